@@ -6,21 +6,33 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from quilltally.plans.accounts import engagement, funnel, groups, sessions
-from quilltally.plans.capacity import occupancy, rhythm
+from quilltally.plans.capacity import occupancy, queues, rhythm
 from quilltally.plans.documents import lifecycle, recognition, uploads
 from quilltally.plans.estimates import audiences, distributions
 from quilltally.plans.jobs import consumers, outcomes, runtimes, sequences
-from quilltally.plans.loading import extract, facts, history, incremental, quality, snapshot, upsert
+from quilltally.plans.loading import (
+    delays,
+    extract,
+    facts,
+    history,
+    incremental,
+    quality,
+    snapshot,
+    upsert,
+)
 from quilltally.plans.models import churn, forecast, job_outcomes, segments, unusual
 from quilltally.plans.report import (
     assembly,
     backfill,
     boards,
+    comparison,
+    evidence,
     figures,
     messages,
     patterns,
     requests,
     restatement,
+    schedule,
 )
 from quilltally.streaming import counters, deduplication, job_feed, savers
 
@@ -30,11 +42,14 @@ Job = Callable[..., DataFrame]
 SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Reports": (
         assembly.usage_report,
-        assembly.scheduled_reports,
+        schedule.scheduled_reports,
+        schedule.report_calendar,
         messages.report_text,
         messages.report_outbox,
         requests.requested_reports,
         restatement.report_restatement,
+        comparison.report_changes,
+        evidence.report_evidence,
         backfill.period_metrics,
         backfill.period_leaderboards,
         boards.user_usage_statements,
@@ -61,6 +76,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         history.job_state_history,
         quality.jobs_quarantine,
         quality.orphan_references,
+        delays.delivery_delays,
         facts.document_images,
         facts.mobile_images,
         facts.job_facts,
@@ -90,6 +106,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Capacity": (
         occupancy.peak_job_concurrency,
         occupancy.daily_engine_occupancy,
+        queues.job_queue_times,
         rhythm.hourly_activity_profile,
         rhythm.daily_usage_anomalies,
     ),

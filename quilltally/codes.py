@@ -5,9 +5,10 @@ SAVE = 1
 LOGIN = 2
 
 # jobs.state
+WAITING = "WAITING"
+RUNNING = "RUNNING"
 FINISHED = "FINISHED"
 FAILED = "FAILED"
-OPEN_STATES = ("WAITING", "RUNNING")
 
 # jobs.type of the four document operations
 CREATE_DOCUMENT = "Create Document"

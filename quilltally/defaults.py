@@ -15,6 +15,7 @@ MONTH_DAYS = 30
 # Backfills and the catch-up of missed reports both end on MONTH_END
 BACKFILL_START = date(2024, 1, 2)
 CATCH_UP_START = date(2024, 1, 26)
+CATCH_UP_CUTOFFS = (date(2024, 1, 28),)
 
 # A night on which the daily, the weekly and the monthly report are all due
 MAILING_NIGHT = date(2023, 10, 1)

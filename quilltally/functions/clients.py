@@ -15,4 +15,8 @@ _KNOWN_PLATFORMS = " ".join(
     f"WHEN {_mentions(*markers)} THEN {literal(platform)}"
     for platform, markers in codes.PLATFORM_MARKERS.items()
 )
-PLATFORM = f"CASE WHEN useragent IS NULL THEN {UNKNOWN_PLATFORM} {_KNOWN_PLATFORMS} ELSE 'other' END"
+PLATFORM = f"""CASE
+    WHEN useragent IS NULL THEN {UNKNOWN_PLATFORM}
+    {_KNOWN_PLATFORMS}
+    ELSE 'other'
+END"""

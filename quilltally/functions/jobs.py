@@ -9,7 +9,7 @@ from quilltally.functions.expressions import literal, one_of, total, translated
 
 IS_FINISHED = f"state = {literal(codes.FINISHED)}"
 IS_FAILED = f"state = {literal(codes.FAILED)}"
-IS_OPEN = one_of("state", codes.OPEN_STATES)
+IS_OPEN = one_of("state", (codes.WAITING, codes.RUNNING))
 
 IS_UPLOAD = f"type = {literal(codes.CREATE_DOCUMENT)}"
 IS_DUPLICATION = f"type = {literal(codes.DUPLICATE_DOCUMENT)}"

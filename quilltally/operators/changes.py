@@ -1,4 +1,4 @@
-"""Reading the job change feed, in which the highest ``change_id`` of a job is its current version."""
+"""The job change feed, in which a job's highest ``change_id`` is its current version."""
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,7 @@ def current_versions(changes: DataFrame, **extras: str) -> DataFrame:
     """One row per job with the columns of its newest change, whatever the order of arrival.
 
     ``extras`` are further aggregates over all of the job's changes. This is an aggregation and not
-    a window, so it also runs on a stream, and a job with endless changes shrinks before the shuffle.
+    a window, so it also runs on a stream, and a job's changes fold up before the shuffle.
     """
     fields = ", ".join(name for name in changes.columns if name != "jobid")
     return (

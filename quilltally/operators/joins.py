@@ -6,8 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quilltally.functions.expressions import one_of
-from quilltally.operators.skew import hot_key_draws, key_hash, shuffle_partitions
+from quilltally.operators.skew import hot_key_draws, is_hot, shuffle_partitions
 
 
 def lookup(
@@ -33,15 +32,14 @@ def lookup(
             to read, usually the table that ``facts`` derives from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _is_small(dimension) or _is_small(facts):
+    if is_small(dimension) or is_small(facts):
         return facts.join(dimension, keys, how)
 
     draws = hot_key_draws(facts if keys_like is None else keys_like, keys)
     if not draws:
         return facts.join(dimension, keys, how)
 
-    is_hot = one_of(key_hash(keys), sorted({draw.key_hash for draw in draws}))
-    salts = f"IF({is_hot}, {_salts_per_hot_key(facts)}, 1)"
+    salts = f"IF({is_hot(keys, draws)}, {_salts_per_hot_key(facts)}, 1)"
     salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt")
     repeated = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -58,7 +56,7 @@ def _salts_per_hot_key(facts: DataFrame) -> int:
     return max(shuffle_partitions(facts.sparkSession), 128)
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

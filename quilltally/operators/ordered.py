@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quilltally.functions.expressions import literal, named, one_of
+from quilltally.functions.expressions import literal, named
 from quilltally.operators.frames import union_all
-from quilltally.operators.skew import hot_key_draws, key_hash
+from quilltally.operators.skew import hot_key_draws, is_hot, key_hash
 from quilltally.sources.scratch import materialise
 
 
@@ -116,7 +116,7 @@ def along_groups(
 def _cut_into_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], draws: Sequence[Row]
 ) -> DataFrame:
-    """Add ``_block``: for a row of a hot group the number of draws at or before it, otherwise -1."""
+    """Add ``_block``: in a hot group the number of draws at or before the row, otherwise -1."""
     fields = ", ".join(f"{name}: {rows.schema[name].dataType.simpleString()}" for name in order)
     as_json = literal(f"[{','.join(draw.json for draw in draws)}]")
     cuts = f"sort_array(from_json({as_json}, 'ARRAY<STRUCT<key_hash: BIGINT, {fields}>>'))"
@@ -124,8 +124,7 @@ def _cut_into_blocks(
     steps = ", ".join(str(2**power) for power in reversed(range(len(draws).bit_length())))
     binary_search = f"""aggregate(array({steps}), 0, (passed, step) ->
         IF(get({cuts}, passed + step - 1) <= {row}, passed + step, passed))"""
-    is_hot = one_of(key_hash(keys), sorted({draw.key_hash for draw in draws}))
-    return rows.selectExpr("*", f"IF({is_hot}, {binary_search}, -1) AS _block")
+    return rows.selectExpr("*", f"IF({is_hot(keys, draws)}, {binary_search}, -1) AS _block")
 
 
 def as_of_join(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quilltally.functions.expressions import named
+from quilltally.functions.expressions import named, only_if
 from quilltally.operators.frames import for_each
 from quilltally.operators.joins import lookup
 from quilltally.sources.scratch import materialise
@@ -14,15 +14,18 @@ BINS_PER_E_FOLD = 512
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
 ) -> DataFrame:
-    """Per group and ``percent``, the smallest ``value`` that so many of the rows do not exceed.
+    """One row per group, with a column for each of the named ``percents``.
 
-    ``value`` is a column of numbers from 0 up, and no key is null. A first pass builds a histogram,
-    which tells the bin that holds each wanted rank. A second pass shuffles only those bins.
+    A percentile is the smallest ``value`` that so many percent of the rows do not exceed. Values
+    are numbers from 0 up, nulls among them are skipped, and no key is null. A first pass builds a
+    histogram, which tells the bin that holds each wanted rank. A second shuffles only those bins.
     """
     group = ", ".join(keys)
-    binned = rows.selectExpr(*keys, value, f"floor(log1p({value}) * {BINS_PER_E_FOLD}) AS bin")
+    binned = rows.where(f"{value} IS NOT NULL").selectExpr(
+        *keys, value, f"floor(log1p({value}) * {BINS_PER_E_FOLD}) AS bin"
+    )
     histogram = (
         binned.groupBy(*keys, "bin")
         .agg(*named(n="count(*)"))
@@ -35,16 +38,20 @@ def exact_percentiles(
         )
     )
     wanted = materialise(
-        for_each(histogram, "percent", percents)
+        for_each(histogram, "percent", set(percents.values()))
         .selectExpr("*", "(size * percent + 99) div 100 - below AS rank_in_bin")
         .where("rank_in_bin BETWEEN 1 AND n")
         .select(*keys, "bin", "percent", "rank_in_bin")
     )
+    columns = {
+        name: f"min({only_if(f'percent = {percent}', value)})" for name, percent in percents.items()
+    }
     return (
         lookup(binned, wanted, [*keys, "bin"], spread_by=value)
         .groupBy(*keys, "percent", "rank_in_bin", value)
         .agg(*named(n="count(*)"))
         .selectExpr("*", f"sum(n) OVER (PARTITION BY {group}, percent ORDER BY {value}) AS reached")
-        .where("reached >= rank_in_bin AND reached - n < rank_in_bin")
-        .select(*keys, "percent", value)
+        .where("reached >= rank_in_bin")
+        .groupBy(*keys)
+        .agg(*named(**columns))
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from quilltally.functions.expressions import named
+from quilltally.functions.expressions import named, one_of
 
 # A key is hot from about half the rows of an average shuffle partition.
 DRAWS_PER_PARTITION = 16
@@ -42,3 +42,8 @@ def hot_key_draws(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] =
     )
     times_drawn = Counter(draw.key_hash for draw in draws)
     return [draw for draw in draws if times_drawn[draw.key_hash] >= DRAWS_OF_HOT_KEY]
+
+
+def is_hot(keys: Sequence[str], draws: Sequence[Row]) -> str:
+    """Whether a row's key is that of any of the ``draws``."""
+    return one_of(key_hash(keys), sorted({draw.key_hash for draw in draws}))

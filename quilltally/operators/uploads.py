@@ -13,9 +13,11 @@ never formed: jobs are counted per document first, and the count weighs the docu
 from pyspark.sql import DataFrame
 
 from quilltally.functions.clients import IS_MOBILE
-from quilltally.functions.expressions import named
+from quilltally.functions.expressions import named, only_if
+from quilltally.functions.times import slot_of, within
 from quilltally.operators.frames import add_up
 from quilltally.operators.joins import lookup
+from quilltally.periods import Period
 
 _SESSION = "session_history_id"
 
@@ -25,6 +27,21 @@ def dated_pages(doc_pages: DataFrame, images: DataFrame) -> DataFrame:
     return lookup(doc_pages, images, "image_id", spread_by="pageid")
 
 
+def page_tallies(
+    doc_pages: DataFrame, images: DataFrame, itemised: Period | None = None
+) -> DataFrame:
+    """The number ``n`` of pages per ``docid`` and ``slot`` in which their image was created.
+
+    Inside the ``itemised`` period the pages are also told apart by ``image_id``, which is null
+    elsewhere. One join of the two largest tables thus serves all-time totals and boards alike.
+    """
+    keys = named(
+        slot=slot_of("created"),
+        image_id=only_if("false" if itemised is None else within("created", itemised), "image_id"),
+    )
+    return dated_pages(doc_pages, images).groupBy("docid", *keys).agg(*named(n="count(*)"))
+
+
 def pages_per_document(doc_pages: DataFrame) -> DataFrame:
     """The number ``n_pages`` of pages per ``docid``, with or without an image."""
     return doc_pages.where("docid IS NOT NULL").groupBy("docid").agg(*named(n_pages="count(*)"))

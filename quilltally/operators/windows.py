@@ -28,7 +28,8 @@ def for_each_period(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
         }
         for period in sorted(set(periods))
     ]
-    return rows.selectExpr("*", f"inline(from_json({literal(json.dumps(listed))}, '{_PERIOD_LIST}'))")
+    constant = f"from_json({literal(json.dumps(listed))}, '{_PERIOD_LIST}')"
+    return rows.selectExpr("*", f"inline({constant})")
 
 
 def period_table(spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
@@ -41,20 +42,28 @@ def in_periods(facts: DataFrame, instant: str, periods: Sequence[Period]) -> Dat
 
     No fact is shuffled. Aggregate the result by period, and the repeats fold up inside each task.
     """
+    if len(periods) == 1:
+        return _labelled(facts.where(within(instant, periods[0])), periods[0])
+    candidates = facts.where(within(instant, span_of(periods)))
+    slotted = candidates.selectExpr("*", f"{slot_of(instant)} AS slot")
+    return slots_in_periods(slotted, periods).drop("slot")
+
+
+def slots_in_periods(tallies: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The same as :func:`in_periods` for rows that have a ``slot`` in place of a time."""
     if len(periods) == 1:
         (period,) = periods
-        key = named(as_of=literal(period.as_of), days=literal(period.days))
-        return facts.where(within(instant, period)).select("*", *key)
+        inside = f"slot BETWEEN {slot(period.start)} AND {slot(period.end)}"
+        return _labelled(tallies.where(inside), period)
     # Bounded by the calendar, not the data: two rows per day of each period.
-    slots = period_table(facts.sparkSession, periods).selectExpr(
-        *PERIOD_KEY, "explode(sequence(first_slot, last_slot)) AS _slot"
-    )
-    return (
-        facts.where(within(instant, span_of(periods)))
-        .selectExpr("*", f"{slot_of(instant)} AS _slot")
-        .join(F.broadcast(slots), "_slot")
-        .drop("_slot")
+    slots = period_table(tallies.sparkSession, periods).selectExpr(
+        *PERIOD_KEY, "explode(sequence(first_slot, last_slot)) AS slot"
     )
+    return tallies.join(F.broadcast(slots), "slot")
+
+
+def _labelled(rows: DataFrame, period: Period) -> DataFrame:
+    return rows.selectExpr("*", f"{literal(period.as_of)} AS as_of", f"{period.days} AS days")
 
 
 def visit_tallies(events: DataFrame, visitor: str, instant: str, name: str) -> DataFrame:

@@ -16,14 +16,14 @@ from quilltally.sources.tables import Source, read_table, read_tables
 
 
 def active_users_by_period(actions: DataFrame, periods: list[Period]) -> DataFrame:
-    """The exact number of ``active_users`` in each period. Overlapping periods cost nothing extra."""
+    """The exact number of ``active_users`` in each period, however much the periods overlap."""
     visits = visit_tallies(actions.where(IS_KNOWN_LOGIN), "user_id", "time", "active_users")
     counts = sum_over_windows(visits, period_table(actions.sparkSession, periods))
     return counts.select("as_of", "days", "active_users")
 
 
 def login_weeks(actions: DataFrame) -> DataFrame:
-    """One row per ``user_id`` and ``week`` with a login: a few rows even for the busiest account."""
+    """One row per ``user_id`` and ``week`` with a login: few even for the busiest account."""
     logins = actions.where(IS_KNOWN_LOGIN)
     return logins.selectExpr("user_id", f"{week_of('time')} AS week").distinct()
 

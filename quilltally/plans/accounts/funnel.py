@@ -53,8 +53,9 @@ def funnel(users: DataFrame, actions: DataFrame, jobs: DataFrame) -> DataFrame:
         .groupBy("user_id", "user_name", "created")
         .agg(*named(first_login="min(time)"))
     )
+    deadlines = step_deadlines(jobs)
     followed = lookup(
-        first_logins, step_deadlines(jobs), "user_name", "left", spread_by="user_id", keys_like=users
+        first_logins, deadlines, "user_name", "left", spread_by="user_id", keys_like=users
     )
     month = named(signup_month=month_of("created"))
     return add_up(

@@ -23,7 +23,7 @@ def people(actions: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def teams(doc_md: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Group the names that uploaded or ran jobs on a common document, directly or through others."""
+    """Group the names that uploaded or ran jobs on one document, directly or through others."""
     touches = doc_md.selectExpr("uploader AS member", "docid AS token", "0 AS weight").unionByName(
         jobs.selectExpr("userid AS member", "docid AS token", "1 AS weight")
     )

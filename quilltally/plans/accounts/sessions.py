@@ -47,5 +47,5 @@ def sessions(actions: DataFrame, pause_minutes: int) -> DataFrame:
 
 
 def editing_sessions(spark: SparkSession, source: Source, pause_minutes: int = 30) -> DataFrame:
-    """Cut each user's actions into sessions, to see how long people work and how often they save."""
+    """Cut each user's actions into sessions: how long people work and how often they save."""
     return sessions(read_table(spark, source, "actions"), pause_minutes)

@@ -9,7 +9,7 @@ from quilltally.functions.actions import IS_LOGIN, IS_REPORTED, IS_SAVE
 from quilltally.functions.expressions import literal, named
 from quilltally.operators.frames import add_up, calendar, for_each, union_all
 from quilltally.periods import whole_days
-from quilltally.sources.tables import Source, open_tables, read_tables
+from quilltally.sources.tables import Source, read_tables
 
 METRICS = ("logins", "saves", "jobs", "images")
 
@@ -84,6 +84,6 @@ def daily_usage_anomalies(
     last: date = defaults.HISTORY_END,
 ) -> DataFrame:
     """Flag the days whose logins, saves, jobs or uploads were far from usual for their weekday."""
-    needed, tables = whole_days(first - BASELINE, last), open_tables(spark, source)
-    actions, jobs, images = (tables.read(name, needed) for name in ("actions", "jobs", "images"))
+    needed = whole_days(first - BASELINE, last)
+    actions, jobs, images = read_tables(spark, source, "actions", "jobs", "images", during=needed)
     return judge_days(actions, jobs, images, first, last)

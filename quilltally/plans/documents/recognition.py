@@ -40,7 +40,7 @@ def _selection_borders(jobs: DataFrame, doc_pages: DataFrame) -> DataFrame:
 
 
 def _crossing(depth: int) -> str:
-    """1 at a border where the number of selecting jobs falls below ``depth``, -1 where it gets there."""
+    """1 where the number of selecting jobs falls below ``depth``, -1 where it rises to it."""
     return f"(int(selected_by >= {depth}) - int(selected_by + step >= {depth}))"
 
 

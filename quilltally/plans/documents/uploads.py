@@ -8,6 +8,7 @@ from quilltally.operators.components import linked_groups
 from quilltally.operators.joins import lookup
 from quilltally.operators.ordered import as_of_join
 from quilltally.operators.uploads import dated_pages, mobile_jobs_by_owner, page_weights
+from quilltally.sources.schemas import UPLOAD_TABLES
 from quilltally.sources.tables import Source, read_table, read_tables
 
 
@@ -77,8 +78,7 @@ def families(doc_pages: DataFrame) -> DataFrame:
 
 def upload_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Show day by day how far the report's upload counts stray from the distinct images."""
-    names = ("images", "doc_pages", "doc_md", "jobs", "session_history")
-    return reconcile(*read_tables(spark, source, *names))
+    return reconcile(*read_tables(spark, source, *UPLOAD_TABLES))
 
 
 def mobile_upload_attribution(spark: SparkSession, source: Source) -> DataFrame:

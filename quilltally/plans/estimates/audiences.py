@@ -82,7 +82,7 @@ def active_users_approx(
     last: date = defaults.LAST_REPORT,
     store: StoreFolder = None,
 ) -> DataFrame:
-    """Store a small login summary per day, and estimate 1-, 7- and 30-day active users from them."""
+    """Store a small login summary per day, and estimate 1-, 7- and 30-day users from those."""
     periods, target = every_period(first, last), Store(spark, store)
     target.replace(SKETCHES_TABLE, daily_login_sketches(read_table(spark, source, "actions")))
     return estimate_active_users(target, periods)

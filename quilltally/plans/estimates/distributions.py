@@ -35,7 +35,7 @@ def pace_quantiles(jobs: DataFrame) -> DataFrame:
 
 
 def dominant_savers(actions: DataFrame) -> DataFrame:
-    """Per month, the names with at least ``HEAVY_SHARE`` of its saves, and their estimated saves."""
+    """Per month, the names with at least ``HEAVY_SHARE`` of its saves, and about how many."""
     most_possible = int(1 / HEAVY_SHARE) + 1
     return (
         actions.where(f"{IS_SAVE} AND {none_null('user_name', 'time')}")

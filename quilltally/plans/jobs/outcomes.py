@@ -74,7 +74,7 @@ def job_outcome_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def job_kind_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Audit which kinds of job the report's code lists miss, such as new engines and misspellings."""
+    """Audit which kinds of job the report's code lists miss, such as new engines and typos."""
     return kinds_of_job(read_table(spark, source, "jobs"))
 
 

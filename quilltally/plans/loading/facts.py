@@ -19,7 +19,9 @@ from quilltally.sources.tables import Source, read_tables
 _PAGE_COLUMNS = ("pageid", "docid", "image_id", "created")
 
 
-def pages_with_documents(doc_pages: DataFrame, images: DataFrame, documents: DataFrame) -> DataFrame:
+def pages_with_documents(
+    doc_pages: DataFrame, images: DataFrame, documents: DataFrame
+) -> DataFrame:
     """The pages that have an image and one of ``documents``, with the columns of both."""
     pages = dated_pages(doc_pages, images)
     joined = lookup(pages, documents, "docid", spread_by="pageid", keys_like=doc_pages)
@@ -32,7 +34,8 @@ def describe_jobs(
     """Every job with its engine, duration, client and document."""
     documents = doc_md.join(pages_per_document(doc_pages), "docid", "full")
     flagged = with_mobile_flag(jobs, sessions)
-    return lookup(flagged, documents, "docid", "left", spread_by="jobid", keys_like=jobs).selectExpr(
+    described = lookup(flagged, documents, "docid", "left", spread_by="jobid", keys_like=jobs)
+    return described.selectExpr(
         "jobid",
         "userid",
         "date(started) AS day",

@@ -40,12 +40,12 @@ def load_new_actions(actions: DataFrame, store: Store, up_to: date | None = None
         return False
     run = table.marks.get("runs", 0) + 1
     rows = pending.where(f"loaded_at <= {literal(newest)}").selectExpr("*", f"{run} AS run")
-    table.append(rows, loaded_through=newest.isoformat(), runs=run)
+    table.append(rows, marks={"loaded_through": newest.isoformat(), "runs": run})
     return True
 
 
 def arrivals_by_day(loaded: DataFrame) -> DataFrame:
-    """Per day: its rows, those that came after its report was due, and the runs that brought them."""
+    """Per day: its rows, those that missed its report, and the runs that brought them."""
     due = midnight_of("date(time) + 1")
     return loaded.groupBy(*named(day="date(time)")).agg(
         *named(

@@ -77,7 +77,8 @@ def broken_references(
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the rows that the report's joins drop because a key is null or points nowhere."""
-    tables = open_tables(spark, source)
+    names = {name for links in REFERENCES.values() for link in links for name in link}
+    tables = open_tables(spark, source, *sorted(names))
     findings = []
     for key, links in REFERENCES.items():
         linked = {name: tables.read(name) for link in links for name in link}

@@ -1,19 +1,18 @@
 """A full copy of the report's source tables, laid out so that a report reads only its months."""
 
 import os
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quilltally.functions.expressions import literal, named, total
+from quilltally.functions.expressions import named
 from quilltally.functions.times import month_of
-from quilltally.operators.frames import union_all
+from quilltally.operators.profiling import profile_columns
+from quilltally.parallel import side_by_side
 from quilltally.sources.database import Database
 from quilltally.sources.files import Files
 from quilltally.sources.folder import month_column
-from quilltally.sources.schemas import REPORT_TABLES, TEXT, TIME, TIME_COLUMNS
+from quilltally.sources.schemas import REPORT_TABLES, TIME_COLUMNS
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, open_tables
 
@@ -30,63 +29,15 @@ def copy_table(name: str, rows: DataFrame, store: Store) -> DataFrame:
     """Replace the stored copy of one table, check its row count, and return it."""
     layout = {month_column(name): month_of(TIME_COLUMNS[name])} if name in MONTHLY_TABLES else {}
     laid_out = rows.select("*", *named(**layout))
-    stored = store.replace(f"{SNAPSHOT_FOLDER}/{name}.parquet", laid_out, list(layout))
+    table = f"{SNAPSHOT_FOLDER}/{name}.parquet"
+    # Exports lie roughly in time order, so each task holds few months and needs no shuffle.
+    stored = store.replace(table, laid_out, list(layout), gather=False)
     expected, found = rows.count(), stored.count()
     if found != expected:
         raise IncompleteCopy(f"{name}: stored {found} rows, but the source has {expected}")
     return stored.drop(*layout)
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: its rows, nulls, exact distinct values and longest text.
-
-    Every table is read once. Equal cells are counted before the shuffle, which then spreads the
-    distinct values of even the largest column over all tasks.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    values = (
-        union_all(*(_cells(name, rows) for name, rows in tables.items()))
-        .groupBy("table_name", "column_name", "text", "instant", "number")
-        .agg(*named(n="count(*)", is_null="text IS NULL AND instant IS NULL AND number IS NULL"))
-    )
-    names = ", ".join(
-        f"({literal(table)}, {literal(column)})"
-        for table, rows in tables.items()
-        for column in rows.columns
-    )
-    every_column = spark.sql(f"VALUES {names} AS listed(table_name, column_name)")
-    return (
-        union_all(values, every_column)
-        .groupBy("table_name", "column_name")
-        .agg(
-            *named(
-                n_rows=total("n"),
-                n_null=total("IF(is_null, n, 0)"),
-                n_distinct="count_if(NOT is_null)",
-                max_length="max(length(text))",
-            )
-        )
-    )
-
-
-def _cells(table: str, rows: DataFrame) -> DataFrame:
-    """One row per cell, with the value in ``text``, ``instant`` or ``number`` by its type."""
-    cells = []
-    for field in rows.schema:
-        text, instant, number = "string(NULL)", "CAST(NULL AS TIMESTAMP_NTZ)", "bigint(NULL)"
-        if field.dataType == TEXT:
-            text = field.name
-        elif field.dataType == TIME:
-            instant = field.name
-        else:
-            number = f"bigint({field.name})"
-        cells.append(f"{literal(field.name)}, {text}, {instant}, {number}")
-    return rows.selectExpr(
-        f"{literal(table)} AS table_name",
-        f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, instant, number)",
-    )
-
-
 def source_snapshot(spark: SparkSession, source: Source, store: StoreFolder = None) -> DataFrame:
     """Copy the report's eight source tables into the store, and profile the stored columns.
 
@@ -94,14 +45,9 @@ def source_snapshot(spark: SparkSession, source: Source, store: StoreFolder = No
     """
     target = Store(spark, store)
     _refuse_copy_onto_itself(source, target)
-    tables = open_tables(spark, source)
-    # Side by side, the small tables fill the cores that the large ones leave idle.
-    in_this_job = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(REPORT_TABLES)) as pool:
-        sources = list(pool.map(in_this_job(tables.read), REPORT_TABLES))
-        copy = in_this_job(lambda name, rows: copy_table(name, rows, target))
-        stored = dict(zip(REPORT_TABLES, pool.map(copy, REPORT_TABLES, sources), strict=True))
-    return profile_columns(stored)
+    tables = open_tables(spark, source, *REPORT_TABLES)
+    copies = (partial(copy_table, name, tables.read(name), target) for name in REPORT_TABLES)
+    return profile_columns(dict(zip(REPORT_TABLES, side_by_side(spark, *copies), strict=True)))
 
 
 def _refuse_copy_onto_itself(source: Source, store: Store) -> None:

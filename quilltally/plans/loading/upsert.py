@@ -10,11 +10,14 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quilltally import defaults
 from quilltally.functions.times import midnight
 from quilltally.operators.changes import current_versions
+from quilltally.operators.joins import is_small
 from quilltally.sources.schemas import JOB_COLUMNS, SCHEMAS
+from quilltally.sources.scratch import materialise
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, open_tables
 from quilltally.sources.versioned import VersionedTable
@@ -53,9 +56,19 @@ def start_copy(jobs: DataFrame, store: Store) -> None:
 def merge_changes(changes: DataFrame, store: Store) -> None:
     """Merge one batch of the change feed, rewriting only the buckets that it touches."""
     table = stored_versions(store)
-    touched = table.partitions_of(changes)
-    if touched:
-        table.replace(current_versions(table.read(touched).unionByName(changes)), touched)
+    arriving = materialise(current_versions(changes)).alias("arriving")
+    touched = table.partitions_of(arriving)
+    if not touched:
+        return
+    stored = table.read(touched).alias("stored")
+    same_job = F.expr("stored.jobid = arriving.jobid")
+    is_news = F.expr("stored.change_id < arriving.change_id")
+    kept = stored.join(arriving, same_job & is_news, "left_anti")
+    # Both joins start from the stored side. A small batch is then broadcast, and the stored rows
+    # go from their old files to their new ones without a shuffle.
+    up_to_date = stored.join(arriving, same_job & ~is_news, "left_semi").select("jobid")
+    merged = kept.unionByName(arriving.join(up_to_date, "jobid", "left_anti"))
+    table.replace(merged, touched, gather=not is_small(arriving))
 
 
 def jobs_upsert(
@@ -69,7 +82,7 @@ def jobs_upsert(
     The first run starts the copy from the export. The feed is merged in batches that end at 00:00
     on the dates in ``commit_after``; a last batch takes the rest.
     """
-    tables, target = open_tables(spark, source), Store(spark, store)
+    tables, target = open_tables(spark, source, "jobs", "job_changes"), Store(spark, store)
     changes = tables.read("job_changes")
     if not stored_versions(target).exists:
         start_copy(tables.read("jobs"), target)

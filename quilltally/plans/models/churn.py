@@ -12,7 +12,7 @@ from quilltally.functions.expressions import literal, named, only_if, total
 from quilltally.functions.times import slot_of
 from quilltally.operators.windows import for_each_period
 from quilltally.periods import MONTHLY, Period
-from quilltally.plans.models.fitting import predicted_risk, risk_classifier, with_prior_labels
+from quilltally.plans.models.fitting import risk_regression, with_prior_labels
 from quilltally.sources.scratch import materialise
 from quilltally.sources.tables import Source, open_tables
 
@@ -30,7 +30,7 @@ def _in_last(days: int, expression: str) -> str:
 
 
 _FEATURES = {
-    "days_since_login": f"(last_slot - max({_in_last(MONTHLY, only_if('logins > 0', 'slot'))})) / 2",
+    "days_since_login": f"min({_in_last(MONTHLY, only_if('logins > 0', 'last_slot - slot'))}) / 2",
     "login_days_in_week": total(_in_last(7, "sign(logins)")),
     "login_days_in_month": total(_in_last(MONTHLY, "sign(logins)")),
     "login_days_in_history": total(_in_last(HISTORY_DAYS, "sign(logins)")),
@@ -77,17 +77,17 @@ def churn_risks(actions: DataFrame, users: DataFrame, cutoff: date) -> DataFrame
         *features, "double(churned) AS label"
     )
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    model = Pipeline(stages=[assembler, risk_classifier()]).fit(
+    model = Pipeline(stages=[assembler, risk_regression()]).fit(
         with_prior_labels(examples, "0D", "1D").fillna(0)
     )
     scored = model.transform(described.where(f"as_of = {literal(cutoff)}"))
-    return scored.select("user_id", "churned", predicted_risk())
+    return scored.select("user_id", "churned", "risk")
 
 
 def user_churn_model(
     spark: SparkSession, source: Source, cutoff: date = defaults.CHURN_CUTOFF
 ) -> DataFrame:
     """Learn which of the users active in the month before a cutoff will not log in in the next."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, "actions", "users")
     needed = Period(cutoff + timedelta(days=MONTHLY), MONTHLY + max(TRAINING_LAGS) + HISTORY_DAYS)
     return churn_risks(tables.read("actions", needed), tables.read("users"), cutoff)

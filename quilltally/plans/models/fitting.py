@@ -1,8 +1,7 @@
 """What the supervised models have in common."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 
 from quilltally.operators.frames import union_all
 
@@ -17,11 +16,11 @@ def with_prior_labels(examples: DataFrame, *labels: str) -> DataFrame:
     return union_all(examples, priors)
 
 
-def risk_classifier() -> LogisticRegression:
-    """A lightly regularised logistic regression, whose probabilities can be read as risks."""
-    return LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4, family="binomial")
+def risk_regression() -> GeneralizedLinearRegression:
+    """A lightly regularised logistic regression that predicts the probability ``risk``.
 
-
-def predicted_risk() -> Column:
-    """The column ``risk`` from the output of a fitted :func:`risk_classifier`."""
-    return vector_to_array("probability")[1].alias("risk")
+    With this few features, reweighted least squares needs far fewer passes than gradient descent.
+    """
+    return GeneralizedLinearRegression(
+        family="binomial", predictionCol="risk", regParam=0.01, maxIter=10, tol=1e-3
+    )

@@ -4,19 +4,22 @@ Both models are Spark ML pipelines that take plain job rows, so a stored model s
 without any other code.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizer, Interaction, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import defaults
+from quilltally.functions.expressions import named
 from quilltally.functions.jobs import DURATION_MS, IS_FAILED, IS_FINISHED
 from quilltally.functions.page_ranges import typed_ranges
 from quilltally.functions.times import DAY_MS, MINUTE_MS, midnight
 from quilltally.operators.clients import with_platform
-from quilltally.plans.models.fitting import predicted_risk, risk_classifier, with_prior_labels
+from quilltally.plans.models.fitting import risk_regression, with_prior_labels
+from quilltally.sources.scratch import materialise
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, read_table, read_tables
 
@@ -35,33 +38,45 @@ _SIZE_FEATURES = {
 }
 
 
-def _feature_stages(codes: str, numbers: dict[str, str]) -> list:
-    """Stages that derive the vectors ``code_flags`` and ``numbers`` from a job row."""
+def _fit(
+    examples: DataFrame, codes: str, numbers: Mapping[str, str], *stages: Estimator | Transformer
+) -> PipelineModel:
+    """Fit ``stages`` on the vectors ``code_flags`` and ``numbers`` of labelled jobs.
+
+    Jobs with equal features are folded into one example with their mean ``label`` and their number
+    as ``weight``. That gives the same fit, and the solver's passes no longer read the jobs.
+    """
     derived = ", ".join(f"{expression} AS {name}" for name, expression in numbers.items())
-    statement = f"SELECT *, array_compact(array({codes})) AS codes, {derived} FROM __THIS__"
-    return [
-        SQLTransformer(statement=statement),
+    features = SQLTransformer(
+        statement=f"SELECT *, array_compact(array({codes})) AS codes, {derived} FROM __THIS__"
+    )
+    folded = materialise(
+        features.transform(examples)
+        .groupBy("codes", *numbers)
+        .agg(*named(label="avg(label)", weight="count(*)"))
+    )
+    vectors = [
         CountVectorizer(inputCol="codes", outputCol="code_flags", vocabSize=KNOWN_CODES),
         VectorAssembler(inputCols=list(numbers), outputCol="numbers"),
     ]
+    return PipelineModel([features, *Pipeline(stages=[*vectors, *stages]).fit(folded).stages])
 
 
 def fit_runtime_model(jobs: DataFrame) -> PipelineModel:
     """Learn the logarithm of the duration of ``jobs``, which all have a positive one.
 
     A job takes a start-up time plus a time per page, which on logarithmic axes is a bent line. Each
-    code gets its own line with bends at fixed sizes, and all are fitted in one pass.
+    code gets its own line, with bends at fixed sizes.
     """
     bends = {f"beyond_{pages}": f"ln(greatest(total_work / {pages}, 1))" for pages in (3, 12, 50)}
-    pipeline = Pipeline(
-        stages=[
-            *_feature_stages(_JOB_CODES, {"base": "1D", **_SIZE_FEATURES, **bends}),
-            Interaction(inputCols=["code_flags", "numbers"], outputCol="features"),
-            LinearRegression(predictionCol="log_ms", regParam=0.01, solver="normal"),
-        ]
+    examples = jobs.selectExpr("*", f"ln({DURATION_MS}) AS label")
+    return _fit(
+        with_prior_labels(examples, f"ln({MINUTE_MS})"),
+        _JOB_CODES,
+        {"base": "1D", **_SIZE_FEATURES, **bends},
+        Interaction(inputCols=["code_flags", "numbers"], outputCol="features"),
+        LinearRegression(predictionCol="log_ms", weightCol="weight", regParam=0.01),
     )
-    examples = jobs.selectExpr("job_impl", "type", "total_work", f"ln({DURATION_MS}) AS label")
-    return pipeline.fit(with_prior_labels(examples, f"ln({MINUTE_MS})"))
 
 
 def predict_runtime(model: PipelineModel, jobs: DataFrame) -> DataFrame:
@@ -71,25 +86,21 @@ def predict_runtime(model: PipelineModel, jobs: DataFrame) -> DataFrame:
 
 
 def fit_failure_model(jobs: DataFrame) -> PipelineModel:
-    """Learn which of ``jobs`` failed. They all have ended, and carry their client's ``platform``."""
+    """Learn which of ``jobs`` failed. All have ended, and carry their client's ``platform``."""
     has_typo = f"size({typed_ranges('pages')}) < size(split(pages, ','))"
-    numbers = {**_SIZE_FEATURES, "bad_selection": f"IF({has_typo}, 1D, 0D)"}
-    pipeline = Pipeline(
-        stages=[
-            *_feature_stages(f"{_JOB_CODES}, 'platform:' || platform", numbers),
-            VectorAssembler(inputCols=["code_flags", "numbers"], outputCol="features"),
-            risk_classifier(),
-        ]
-    )
-    examples = jobs.selectExpr(
-        "job_impl", "type", "total_work", "pages", "platform", f"double({IS_FAILED}) AS label"
+    examples = jobs.selectExpr("*", f"double({IS_FAILED}) AS label")
+    return _fit(
+        with_prior_labels(examples, "0D", "1D"),
+        f"{_JOB_CODES}, 'platform:' || platform",
+        {**_SIZE_FEATURES, "bad_selection": f"IF({has_typo}, 1D, 0D)"},
+        VectorAssembler(inputCols=["code_flags", "numbers"], outputCol="features"),
+        risk_regression().setWeightCol("weight"),
     )
-    return pipeline.fit(with_prior_labels(examples, "0D", "1D"))
 
 
 def predict_failure(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     """Add the ``risk`` of failing to ``jobs``, which carry their client's ``platform``."""
-    return model.transform(jobs).select(*jobs.columns, predicted_risk())
+    return model.transform(jobs).selectExpr(*jobs.columns, "risk")
 
 
 def load_model(store: Store, name: str) -> PipelineModel:

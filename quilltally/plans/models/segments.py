@@ -1,5 +1,7 @@
 """Sorting users by how they use the platform."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from quilltally.functions.actions import IS_SAVE
 from quilltally.functions.expressions import named
 from quilltally.functions.jobs import IS_HTR, IS_LAYOUT, IS_SEARCH, IS_UPLOAD
 from quilltally.operators.frames import add_up
+from quilltally.parallel import side_by_side
 from quilltally.sources.scratch import materialise
 from quilltally.sources.tables import Source, read_tables
 
@@ -33,6 +36,12 @@ def usage_counts(actions: DataFrame, jobs: DataFrame) -> DataFrame:
     return add_up(["user_name"], saves, job_uses).where("user_name IS NOT NULL")
 
 
+def _k_means(segments: int, seed: int) -> KMeans:
+    return KMeans(
+        k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=60, tol=0.01
+    )
+
+
 def segment_users(counts: DataFrame, segments: int) -> DataFrame:
     """Add a ``segment`` by k-means on the logarithms of the counts.
 
@@ -43,10 +52,11 @@ def segment_users(counts: DataFrame, segments: int) -> DataFrame:
     point = array_to_vector(F.expr(f"array({', '.join(f'log1p({use})' for use in USES)})"))
     points = users.groupBy(*USES).count().select(point.alias("features"), "count").persist()
     try:
-        if points.isEmpty():
+        possible = min(segments, points.count())
+        if possible < 2:
             return users.selectExpr("*", "0 AS segment")
-        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=60, tol=0.01)
-        fits = [k_means.setSeed(seed).fit(points) for seed in SEEDS]
+        starts = (partial(_k_means(possible, seed).fit, points) for seed in SEEDS)
+        fits = side_by_side(counts.sparkSession, *starts)
     finally:
         points.unpersist()
     best = min(fits, key=lambda model: model.summary.trainingCost)
@@ -54,5 +64,5 @@ def segment_users(counts: DataFrame, segments: int) -> DataFrame:
 
 
 def user_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
-    """Sort users into segments by their editing, uploads, layout analysis, recognition and search."""
+    """Sort users into segments by their saves, uploads, layout, recognition and search jobs."""
     return segment_users(usage_counts(*read_tables(spark, source, "actions", "jobs")), segments)

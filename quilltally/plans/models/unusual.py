@@ -1,6 +1,6 @@
 """Accounts that behave far from normal, with the reasons, for an administrator to review.
 
-Normal is learned per signal from all accounts that show it: the median and the spread up to the 90th
+Normal is learned per signal from the accounts that show it: the median and the spread to the 90th
 percentile, on a logarithmic scale. The very accounts being looked for cannot shift either. An
 account's deviation on a signal is its distance above the median in standard deviations.
 """
@@ -20,6 +20,7 @@ from quilltally.sources.tables import Source, read_tables
 # Each signal, and what a very high value suggests
 SIGNALS = {
     "actions_per_login": "scripted",
+    "actions_per_day": "scripted",
     "hours_per_day": "scripted",
     "peak_hour_actions": "scripted",
     "logins_per_day": "shared",
@@ -45,6 +46,7 @@ def _action_signals(actions: DataFrame) -> DataFrame:
     return hours.groupBy("user_id").agg(
         *named(
             actions_per_login="sum(n) / (sum(logins) + 1)",
+            actions_per_day="sum(n) / count(DISTINCT day)",
             hours_per_day="count(*) / count(DISTINCT day)",
             peak_hour_actions="max(n)",
             logins_per_day="sum(logins) / count(DISTINCT day)",
@@ -80,8 +82,8 @@ def account_signals(
         "user_id", "user_name", "IF(is_active, 'activated', 'not_activated') AS status"
     )
     accounts = listed.join(_action_signals(actions), "user_id", "full").fillna("erased", ["status"])
-    job_signals = _job_signals(jobs, sessions)
-    joined = lookup(accounts, job_signals, "user_name", "left", spread_by="user_id", keys_like=users)
+    by_name = _job_signals(jobs, sessions)
+    joined = lookup(accounts, by_name, "user_name", "left", spread_by="user_id", keys_like=users)
     signals = {name: f"double(coalesce({name}, 0))" for name in SIGNALS}
     return joined.select("user_id", "user_name", "status", *named(**signals))
 
@@ -131,7 +133,7 @@ def flag_accounts(
 def unusual_account_detection(
     spark: SparkSession, source: Source, threshold: float = 3.0
 ) -> DataFrame:
-    """Learn normal account behaviour and list the accounts that look scripted, shared or abusive."""
+    """Learn normal account behaviour and list accounts that look scripted, shared or abusive."""
     tables = read_tables(spark, source, "actions", "jobs", "session_history", "users")
     signals = materialise(account_signals(*tables))
     return flag_accounts(signals, learn_norms(signals), threshold)

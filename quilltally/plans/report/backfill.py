@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import defaults
 from quilltally.periods import PERIOD_KEY, due_periods
-from quilltally.plans.report.boards import all_scores, leaders
-from quilltally.plans.report.figures import WINDOW_FIGURES, all_figures, read_mobile_owners
-from quilltally.sources.scratch import materialise
+from quilltally.plans.report.boards import leaders, read_scores
+from quilltally.plans.report.figures import read_window_figures
 from quilltally.sources.store import Store, StoreFolder
-from quilltally.sources.tables import Source, open_tables
+from quilltally.sources.tables import Source
 
 
 def period_metrics(
@@ -25,9 +24,8 @@ def period_metrics(
     store: StoreFolder = None,
 ) -> DataFrame:
     """Store one row of figures per daily, weekly and monthly period of a date range."""
-    periods, tables = due_periods(first, last), open_tables(spark, source)
-    figures = all_figures(tables, periods, read_mobile_owners(tables), with_totals=False)
-    rows = figures.selectExpr(*PERIOD_KEY, *WINDOW_FIGURES)
+    periods = due_periods(first, last)
+    rows = read_window_figures(spark, source, periods)
     return Store(spark, store).replace_periods("period_metrics", rows, periods)
 
 
@@ -39,7 +37,7 @@ def period_leaderboards(
     store: StoreFolder = None,
 ) -> DataFrame:
     """Store all seven leaderboards for every daily, weekly and monthly period of a date range."""
-    periods, tables = due_periods(first, last), open_tables(spark, source)
-    entries = leaders(all_scores(tables, periods, materialise(read_mobile_owners(tables))))
+    periods = due_periods(first, last)
+    entries = leaders(read_scores(spark, source, periods))
     rows = entries.selectExpr(*PERIOD_KEY, "board", "rank", "user_name", "value", "work_units")
     return Store(spark, store).replace_periods("period_leaderboards", rows, periods)

@@ -15,9 +15,12 @@ from quilltally.functions.expressions import literal, named, one_of, only_if, to
 from quilltally.functions.jobs import DURATION_MS, IS_FINISHED, JOB_COUNTS
 from quilltally.functions.times import clock_text, slot_of
 from quilltally.operators.frames import add_up, union_all
-from quilltally.operators.uploads import dated_pages, mobile_jobs_by_owner, page_weights
+from quilltally.operators.joins import lookup
+from quilltally.operators.uploads import page_weights
 from quilltally.operators.windows import for_each_period, in_periods, period_table
 from quilltally.periods import DAILY, PERIOD_KEY, Period, dates_between, span_of
+from quilltally.plans.report.uploads import Uploads, read_uploads
+from quilltally.sources.schemas import REPORT_TABLES, UPLOAD_TABLES
 from quilltally.sources.tables import Source, Tables, open_tables, read_table
 
 # Each all-time total, and the growth column that it accumulates
@@ -76,31 +79,22 @@ def model_growth(htr: DataFrame) -> DataFrame:
     )
 
 
-def upload_growth(pages: DataFrame, doc_md: DataFrame, mobile_owners: DataFrame) -> DataFrame:
-    """Per slot, the ``image_uploads`` and ``mobile_uploads`` among dated ``pages``."""
+def upload_growth(uploads: Uploads, doc_md: DataFrame) -> DataFrame:
+    """Per slot, the ``image_uploads`` and the ``mobile_uploads``."""
+    weights = page_weights(doc_md, uploads.mobile_owners)
     return (
-        pages.groupBy("docid", *named(slot=slot_of("created")))
-        .agg(*named(n="count(*)"))
-        .join(page_weights(doc_md, mobile_owners), "docid")
+        lookup(uploads.pages, weights, "docid", spread_by="slot, image_id")
         .groupBy("slot")
         .agg(*named(image_uploads="sum(n * listed)", mobile_uploads="sum(n * mobile_jobs)"))
     )
 
 
-def read_mobile_owners(tables: Tables) -> DataFrame:
-    """Mobile jobs per document and owner. Jobs of any date count, so no period narrows this."""
-    return mobile_jobs_by_owner(tables.read("jobs"), tables.read("session_history"))
-
-
-def platform_growth(
-    tables: Tables, mobile_owners: DataFrame, during: Period | None = None
-) -> DataFrame:
+def platform_growth(tables: Tables, uploads: Uploads, during: Period | None = None) -> DataFrame:
     """New accounts, models and uploads per slot. Rows without a time have a null slot."""
-    pages = dated_pages(tables.read("doc_pages"), tables.read("images", during))
     return union_all(
         account_growth(tables.read("users", during)),
         model_growth(tables.read("htr", during)),
-        upload_growth(pages, tables.read("doc_md"), mobile_owners),
+        upload_growth(uploads, tables.read("doc_md")),
     )
 
 
@@ -122,11 +116,14 @@ def by_period(periods: Sequence[Period], *parts: DataFrame) -> DataFrame:
 
 
 def all_figures(
-    tables: Tables, periods: Sequence[Period], mobile_owners: DataFrame, with_totals: bool
+    tables: Tables, periods: Sequence[Period], uploads: Uploads, with_totals: bool
 ) -> DataFrame:
-    """One row per period with every ``WINDOW_FIGURES`` column, and optionally the ``TOTALS``."""
+    """One row per period with every ``WINDOW_FIGURES`` column, and optionally the ``TOTALS``.
+
+    For the totals, ``uploads`` must cover all time.
+    """
     span = span_of(periods)
-    growth = platform_growth(tables, mobile_owners, None if with_totals else span)
+    growth = platform_growth(tables, uploads, None if with_totals else span)
     return by_period(
         periods,
         action_figures(tables.read("actions", span), periods),
@@ -135,6 +132,16 @@ def all_figures(
     )
 
 
+def read_window_figures(
+    spark: SparkSession, source: Source, periods: Sequence[Period]
+) -> DataFrame:
+    """One row per period with the ``WINDOW_FIGURES``, reading only the span of the periods."""
+    tables = open_tables(spark, source, *REPORT_TABLES)
+    uploads = read_uploads(tables, during=span_of(periods))
+    figures = all_figures(tables, periods, uploads, with_totals=False)
+    return figures.selectExpr(*PERIOD_KEY, *WINDOW_FIGURES)
+
+
 def activity_counters(
     spark: SparkSession,
     source: Source,
@@ -147,7 +154,7 @@ def activity_counters(
     A new account counts once its registration link has been followed, unless ``activated_only``
     is false.
     """
-    period, tables = Period(as_of, days), open_tables(spark, source)
+    period, tables = Period(as_of, days), open_tables(spark, source, "actions", "users")
     figures = by_period(
         [period],
         action_figures(tables.read("actions", period), [period]),
@@ -177,9 +184,8 @@ def upload_counters(
 
     Both count pages, not distinct images; ``upload_reconciliation`` shows the difference.
     """
-    period, tables = Period(as_of, days), open_tables(spark, source)
-    pages = dated_pages(tables.read("doc_pages"), tables.read("images", period))
-    return upload_growth(pages, tables.read("doc_md"), read_mobile_owners(tables)).agg(
+    period, tables = Period(as_of, days), open_tables(spark, source, *UPLOAD_TABLES)
+    return upload_growth(read_uploads(tables, during=period), tables.read("doc_md")).agg(
         *named(image_uploads=total("image_uploads"), mobile_uploads=total("mobile_uploads"))
     )
 
@@ -212,8 +218,8 @@ def runtime_totals(
 
 def all_time_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Total the accounts, models and uploads that exist now, including those without a date."""
-    tables = open_tables(spark, source)
-    growth = platform_growth(tables, read_mobile_owners(tables))
+    tables = open_tables(spark, source, "users", "htr", *UPLOAD_TABLES)
+    growth = platform_growth(tables, read_uploads(tables))
     return growth.agg(*named(**{name: total(column) for name, column in TOTALS.items()}))
 
 
@@ -228,8 +234,8 @@ def running_totals(
     Only creation times are known, so deleted rows and past activation states are not recovered.
     """
     periods = [Period(as_of, DAILY) for as_of in dates_between(first, last)]
-    tables = open_tables(spark, source)
-    growth = platform_growth(tables, read_mobile_owners(tables))
+    tables = open_tables(spark, source, "users", "htr", *UPLOAD_TABLES)
+    growth = platform_growth(tables, read_uploads(tables))
     so_far = {name: only_if("slot <= last_slot", column) for name, column in TOTALS.items()}
     shares = for_each_period(growth, periods).select(*PERIOD_KEY, *named(**so_far))
     return by_period(periods, shares).drop("days")

@@ -13,7 +13,7 @@ from quilltally.operators.windows import for_each_period
 from quilltally.periods import PERIOD_KEY, Period, due_periods
 from quilltally.plans.report.assembly import report_rows
 from quilltally.plans.report.layout import ITEMS
-from quilltally.sources.scratch import materialise
+from quilltally.sources.schemas import REPORT_TABLES
 from quilltally.sources.store import PERIOD_LAYOUT, Store, StoreFolder
 from quilltally.sources.tables import Source, open_tables
 
@@ -38,10 +38,11 @@ def printed_rows(reports: DataFrame) -> DataFrame:
     """
     value = f"IF({one_of('position', _DURATIONS)}, {clock_text('value')}, string(value))"
     extra = f"' | ' || {translated('position', _EXTRA_LABELS)} || ' : ' || extra"
+    line = "coalesce(user_name, 'null') || ' : ' || figure"
     return (
         reports.selectExpr("*", f"{translated('item', _POSITIONS)} AS position")
         .selectExpr("*", f"{value} || coalesce({extra}, '') AS figure")
-        .selectExpr("*", "IF(rank > 0, coalesce(user_name, 'null') || ' : ' || figure, NULL) AS line")
+        .selectExpr("*", f"{only_if('rank > 0', line)} AS line")
     )
 
 
@@ -98,8 +99,8 @@ def report_text(
     store: StoreFolder = None,
 ) -> DataFrame:
     """Render one report as text, store its subject and body, and return its sections."""
-    period = Period(as_of, days)
-    rendered = materialise(sections(report_rows(open_tables(spark, source), [period])))
+    period, tables = Period(as_of, days), open_tables(spark, source, *REPORT_TABLES)
+    rendered = sections(report_rows(tables, [period]))
     Store(spark, store).replace_periods(MESSAGES_TABLE, messages(rendered), [period])
     return rendered.drop(*PERIOD_KEY)
 
@@ -115,11 +116,10 @@ def report_outbox(
     Nothing is sent: a mailer works the outbox table off. Messages already in it are left alone, so
     a rerun adds only those that are missing, such as the ones for a new recipient.
     """
-    due = due_periods(as_of, as_of)
-    tables, outbox = open_tables(spark, source), Store(spark, store)
-    recipients = tables.read("report_recipients")
-    rendered = materialise(messages(sections(report_rows(tables, due))))
-    addressed = address_messages(rendered, recipients, due)
+    due, outbox = due_periods(as_of, as_of), Store(spark, store)
+    tables = open_tables(spark, source, *REPORT_TABLES, "report_recipients")
+    rendered = messages(sections(report_rows(tables, due)))
+    addressed = address_messages(rendered, tables.read("report_recipients"), due)
     queued = outbox.read_periods(OUTBOX_TABLE, addressed.schema, due)
     missing = addressed.join(queued, [*PERIOD_KEY, "recipient_id"], "left_anti")
     outbox.append(OUTBOX_TABLE, missing, PERIOD_LAYOUT)

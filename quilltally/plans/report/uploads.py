@@ -1,0 +1,45 @@
+"""The two expensive joins of the report, done once for all figures and boards that need them."""
+
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from quilltally.operators.uploads import mobile_jobs_by_owner, page_tallies
+from quilltally.parallel import side_by_side
+from quilltally.periods import Period
+from quilltally.sources.scratch import materialise
+from quilltally.sources.tables import Tables
+
+
+@dataclass(frozen=True)
+class Uploads:
+    """What is left of pages, images, jobs and sessions once they are joined and tallied.
+
+    Attributes:
+        pages: The result of :func:`~quilltally.operators.uploads.page_tallies`.
+        mobile_owners: The result of :func:`~quilltally.operators.uploads.mobile_jobs_by_owner`.
+    """
+
+    pages: DataFrame
+    mobile_owners: DataFrame
+
+    @property
+    def new_images(self) -> DataFrame:
+        """The distinct ``docid, image_id, slot`` of the itemised period."""
+        return self.pages.where("image_id IS NOT NULL").selectExpr("docid", "image_id", "slot")
+
+    def materialised(self) -> "Uploads":
+        """The same, computed now, for plans that read it more than once."""
+        steps = (partial(materialise, rows) for rows in (self.pages, self.mobile_owners))
+        return Uploads(*side_by_side(self.pages.sparkSession, *steps))
+
+
+def read_uploads(
+    tables: Tables, during: Period | None = None, itemised: Period | None = None
+) -> Uploads:
+    """The uploads ``during`` a period or of all time. Mobile jobs count whatever their date."""
+    return Uploads(
+        page_tallies(tables.read("doc_pages"), tables.read("images", during), itemised),
+        mobile_jobs_by_owner(tables.read("jobs"), tables.read("session_history")),
+    )

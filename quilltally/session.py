@@ -19,7 +19,7 @@ SETTINGS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Master, memory, partitions and the checkpoint folder come from the cluster."""
+    """Start a session. The cluster sets the master, memory, partitions and checkpoint folder."""
     return (
         SparkSession.builder.appName(app_name)
         .config(map={**SETTINGS, **(settings or {})})

@@ -1,12 +1,12 @@
 """Source tables read in parallel from a relational database over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, IntegralType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampType
 
 from quilltally.periods import Period
 from quilltally.sources.schemas import SCHEMAS, TIME, TIME_COLUMNS, check_schema
@@ -41,41 +41,39 @@ class Database:
             raise ValueError("pieces and max_connections must be at least 1")
 
 
-class DatabaseTables:
-    """The tables in one database. Column names are matched whatever their case."""
+class DatabaseTable:
+    """One table of a database, checked against its declared schema. Names match in any case."""
 
-    def __init__(self, spark: SparkSession, database: Database) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, database: Database, table: str) -> None:
+        self._spark = spark
         self._database = database
-
-    def read(self, table: str, during: Period | None = None) -> DataFrame:
-        """The declared columns of a table. With ``during``, the database sends only that period."""
-        relation = self._database.table_names.get(table, table)
-        probe = self._fetch(relation)
-        casts = _casts_to_declared(table, probe)
-        check_schema(table, probe.selectExpr(*casts.values()).schema)
-
-        quote = self._database.quote
-        column = {name.lower(): f"{quote}{name}{quote}" for name in probe.columns}
+        self._table = table
+        self._relation = database.table_names.get(table, table)
+        found = self._fetch(self._relation)
+        quote = database.quote
+        self._quoted = {name.lower(): f"{quote}{name}{quote}" for name in found.columns}
+        self._casts = _casts_to_declared(table, found.schema)
+        check_schema(table, found.selectExpr(*self._casts).schema)
+
+    def read(self, during: Period | None = None) -> DataFrame:
+        """The declared columns. With ``during``, the database sends only that period's rows."""
         wanted = "1 = 1"
         if during is not None:
             start, end = _jdbc_literal(during.start), _jdbc_literal(during.end)
-            wanted = f"{column[TIME_COLUMNS[table]]} BETWEEN {start} AND {end}"
-
-        times = [declared.name for declared in SCHEMAS[table] if declared.dataType == TIME]
-        cut = _CUT_COLUMNS[table]
-        cuts = self._cut_points(relation, wanted, column[cut], is_time=cut in times)
-        pieces = [f"{wanted} AND {piece}" for piece in _ranges_around(column[cut], cuts)]
-        rows = self._fetch(relation, times, pieces).selectExpr(*casts.values())
-        return rows.coalesce(self._database.max_connections)
-
-    def _cut_points(
-        self, relation: str, wanted: str, column: str, is_time: bool
-    ) -> list[int] | list[datetime]:
-        """Evenly spaced values between the lowest and the highest of a column."""
+            wanted = f"{self._quoted[TIME_COLUMNS[self._table]]} BETWEEN {start} AND {end}"
+        cut = _CUT_COLUMNS[self._table]
+        ranges = _ranges_around(self._quoted[cut], self._cut_points(cut, wanted))
+        times = [column.name for column in SCHEMAS[self._table] if column.dataType == TIME]
+        rows = self._fetch(self._relation, times, [f"{wanted} AND {piece}" for piece in ranges])
+        return rows.selectExpr(*self._casts).coalesce(self._database.max_connections)
+
+    def _cut_points(self, column: str, wanted: str) -> list[int] | list[datetime]:
+        """Evenly spaced values between a column's lowest and highest among the wanted rows."""
+        is_time = SCHEMAS[self._table][column].dataType == TIME
+        name = self._quoted[column]
         query = (
-            f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest "
-            f"FROM {relation} WHERE {wanted}) bounds"
+            f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest "
+            f"FROM {self._relation} WHERE {wanted}) bounds"
         )
         bounds = self._fetch(query, ["lowest", "highest"] if is_time else []).first()
         if bounds[0] is None:
@@ -85,26 +83,26 @@ class DatabaseTables:
         return sorted({lowest + (highest - lowest) * step // pieces for step in range(1, pieces)})
 
     def _fetch(
-        self, relation: str, times: list[str] | None = None, pieces: list[str] | None = None
+        self, relation: str, times: Sequence[str] = (), pieces: list[str] | None = None
     ) -> DataFrame:
         properties = {"fetchsize": "10000", **self._database.properties}
         if times:
             # Times travel as text. As JDBC timestamps they would be shifted by the JVM's zone.
             properties["customSchema"] = ", ".join(f"`{name}` STRING" for name in times)
-        return self.spark.read.jdbc(
+        return self._spark.read.jdbc(
             self._database.url, relation, predicates=pieces, properties=properties
         )
 
 
-def _casts_to_declared(table: str, found: DataFrame) -> dict[str, str]:
+def _casts_to_declared(table: str, found: StructType) -> list[str]:
     """How to select each declared column that exists. A column of the wrong kind is left as is."""
-    types = {column.name.lower(): column.dataType for column in found.schema}
-    casts = {}
+    types = {column.name.lower(): column.dataType for column in found}
+    casts = []
     for declared in SCHEMAS[table]:
         name, kind = declared.name, declared.dataType
         if name in types:
             target = kind if _same_kind(types[name], kind) else types[name]
-            casts[name] = f"CAST(`{name}` AS {target.simpleString()}) AS `{name}`"
+            casts.append(f"CAST(`{name}` AS {target.simpleString()}) AS `{name}`")
     return casts
 
 

@@ -1,4 +1,4 @@
-"""The few file operations that ``spark.read`` and ``write`` lack, on any file system Spark reaches."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
 

@@ -13,37 +13,32 @@ def month_column(table: str) -> str:
     return f"{TIME_COLUMNS[table]}_month"
 
 
-class FolderTables:
-    """The tables in one folder. Each is listed and checked against its schema once."""
+class FolderTable:
+    """One table of a folder, checked against its declared schema."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, table: str) -> None:
+        self._spark = spark
         self._folder = folder.rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self._table = table
+        self._rows = spark.read.parquet(f"{self._folder}/{table}.parquet")
+        check_schema(table, self._rows.schema)
 
-    def read(self, table: str, during: Period | None = None) -> DataFrame:
-        """The declared columns of a table, optionally only the rows of one period."""
-        rows = self._open(table)
+    def read(self, during: Period | None = None) -> DataFrame:
+        """The declared columns, optionally only of the rows of one period."""
+        rows = self._rows
         if during is not None:
-            rows = rows.where(within(TIME_COLUMNS[table], during))
+            rows = rows.where(within(TIME_COLUMNS[self._table], during))
             # Spark cannot skip Parquet row groups by a zone-less timestamp, but it can skip months.
-            if month_column(table) in self._open(table).columns:
+            month = month_column(self._table)
+            if month in self._rows.columns:
                 first, last = literal(during.first_day.replace(day=1)), literal(during.as_of)
-                rows = rows.where(f"{month_column(table)} BETWEEN {first} AND {last}")
-        return rows.selectExpr(*SCHEMAS[table].names)
+                rows = rows.where(f"{month} BETWEEN {first} AND {last}")
+        return rows.selectExpr(*SCHEMAS[self._table].names)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream, in which every new file is a delivery."""
-        self._open(table)
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream, in which every new file is a delivery."""
+        reader = self._spark.readStream.schema(SCHEMAS[self._table])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only if it is named by a pattern.
-        return reader.parquet(f"{self._folder}/{{{table}.parquet}}")
-
-    def _open(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            rows = self.spark.read.parquet(f"{self._folder}/{table}.parquet")
-            check_schema(table, rows.schema)
-            self._opened[table] = rows
-        return self._opened[table]
+        return reader.parquet(f"{self._folder}/{{{self._table}.parquet}}", recursiveFileLookup=True)

@@ -59,17 +59,9 @@ SCHEMAS = {
 
 JOB_COLUMNS = tuple(_JOBS.names)
 
-# The tables that the usage report is made from
-REPORT_TABLES = (
-    "actions",
-    "jobs",
-    "images",
-    "doc_pages",
-    "doc_md",
-    "session_history",
-    "htr",
-    "users",
-)
+# The tables behind the upload figures, and those behind the whole usage report
+UPLOAD_TABLES = ("images", "doc_pages", "doc_md", "jobs", "session_history")
+REPORT_TABLES = ("actions", *UPLOAD_TABLES, "htr", "users")
 
 # The column that places a table's rows in a report period
 TIME_COLUMNS = {

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from quilltally.functions.expressions import one_of
-from quilltally.periods import PERIOD_KEY, Period
+from quilltally.periods import Period
 from quilltally.sources.files import Files
-from quilltally.sources.scratch import materialise, scratch_folder
+from quilltally.sources.scratch import scratch_folder
 
 # Where a job keeps its tables. Without a folder it gets a new one in the scratch space.
 StoreFolder = str | os.PathLike | None
@@ -29,11 +29,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that makes few files per partition and still splits a huge partition over tasks."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def partitioned_writer(
+    rows: DataFrame, partition_by: Sequence[str], gather: bool = True
+) -> DataFrameWriter:
+    """A writer that makes few files per partition and still splits a huge partition over tasks.
+
+    That takes a shuffle. Pass ``gather=False`` for rows that already lie together by partition.
+    """
+    if partition_by and gather:
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.write.partitionBy(*partition_by)
 
 
 class Store:
@@ -71,10 +76,12 @@ class Store:
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         partitioned_writer(rows, partition_by).mode("append").parquet(self.path(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return the stored copy."""
-        writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path(table))
+        writer = partitioned_writer(rows, partition_by, gather)
+        writer.option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite")
         return self.read(table, rows.schema)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -87,13 +94,11 @@ class Store:
 
     def replace_periods(self, table: str, rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
         """Make ``rows`` all that is stored for ``periods``, and return the stored copy."""
-        emptied = []
-        if self.has(table):
-            # Spark swaps only partitions that get rows, but a period may have lost all of its rows.
-            rows = materialise(rows)
-            stored = self.read_periods(table, rows.schema, periods).select(*PERIOD_KEY).distinct()
-            emptied = stored.subtract(rows.select(*PERIOD_KEY).distinct()).collect()
+        partitions = [f"{table}/days={period.days}/as_of={period.as_of}" for period in periods]
+        old_files = {name: self.files.last_matching(self.path(f"{name}/*")) for name in partitions}
         self.replace_partitions(table, rows, PERIOD_LAYOUT)
-        for as_of, days in emptied:
-            self.replace(f"{table}/days={days}/as_of={as_of}", rows.drop(*PERIOD_KEY).where("false"))
+        # Spark swaps only the partitions that get rows, but a period may have lost all of its rows.
+        for name, file in old_files.items():
+            if file is not None and self.files.exists(file):
+                self.replace(name, no_rows(self.spark, rows.drop(*PERIOD_LAYOUT).schema))
         return self.read_periods(table, rows.schema, periods)

@@ -1,32 +1,56 @@
 """One way in to the platform's tables, wherever they lie."""
 
 import os
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quilltally.parallel import side_by_side
 from quilltally.periods import Period
-from quilltally.sources.database import Database, DatabaseTables
-from quilltally.sources.folder import FolderTables
+from quilltally.sources.database import Database, DatabaseTable
+from quilltally.sources.folder import FolderTable
 
 # A folder of Parquet exports, or the database itself
 Source = str | os.PathLike | Database
-Tables = FolderTables | DatabaseTables
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
+@dataclass(frozen=True)
+class Tables:
+    """Source tables that have been found and checked."""
+
+    spark: SparkSession
+    opened: Mapping[str, FolderTable | DatabaseTable]
+
+    def read(self, table: str, during: Period | None = None) -> DataFrame:
+        """The declared columns of a table; with ``during``, only the rows of that period."""
+        return self.opened[table].read(during)
+
+
+def open_tables(spark: SparkSession, source: Source, *tables: str) -> Tables:
+    """Open the named tables, and raise if any is missing or does not have its declared schema.
+
+    A job opens all that it needs first, so that it fails before it has computed or stored anything.
+    """
     if isinstance(source, Database):
-        return DatabaseTables(spark, source)
-    return FolderTables(spark, os.fspath(source))
+        opener = partial(DatabaseTable, spark, source)
+    else:
+        opener = partial(FolderTable, spark, os.fspath(source))
+    opened = side_by_side(spark, *(partial(opener, table) for table in tables))
+    return Tables(spark, dict(zip(tables, opened, strict=True)))
 
 
 def read_table(
     spark: SparkSession, source: Source, table: str, during: Period | None = None
 ) -> DataFrame:
     """One table, checked against its declared schema; optionally only the rows of one period."""
-    return open_tables(spark, source).read(table, during)
+    return open_tables(spark, source, table).read(table, during)
 
 
-def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
-    """Several whole tables, in the order named."""
-    opened = open_tables(spark, source)
-    return [opened.read(table) for table in tables]
+def read_tables(
+    spark: SparkSession, source: Source, *tables: str, during: Period | None = None
+) -> list[DataFrame]:
+    """Several tables, in the order named."""
+    opened = open_tables(spark, source, *tables)
+    return [opened.read(table, during) for table in tables]

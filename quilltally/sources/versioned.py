@@ -13,7 +13,7 @@ rules; :meth:`VersionedTable.superseded_folders` lists them.
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partition that has collected this many appended folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 32
 
-Mark = str | int
+Marks = Mapping[str, str | int]
 
 
 class VersionedTable:
@@ -58,7 +58,7 @@ class VersionedTable:
         return self._manifest["version"] > 0
 
     @property
-    def marks(self) -> dict[str, Mark]:
+    def marks(self) -> Marks:
         """Notes on progress, such as the last batch taken in, published together with the rows."""
         return dict(self._manifest["marks"])
 
@@ -76,15 +76,15 @@ class VersionedTable:
         name = f"coalesce(CAST({self._partition_value} AS STRING), '{_NULL_PARTITION}')"
         return {row[0] for row in rows.selectExpr(name).distinct().collect()}
 
-    def append(self, rows: DataFrame, **marks: Mark) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows``."""
         commits = self._manifest["commits"]
         crowded = [name for name in commits if len(commits[name]) >= MAX_FOLDERS_PER_PARTITION]
         added = rows.selectExpr(*self._schema.names)
-        self.replace(self.read(crowded).unionByName(added), crowded, **marks)
+        self.replace(self.read(crowded).unionByName(added), crowded, marks)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> set[str]:
-        """Put ``rows`` in place of the stored rows with the same key; return the partitions touched.
+        """Put ``rows`` in place of the stored rows with their key; return the partitions touched.
 
         The key decides the partition, and null is a key like any other.
         """
@@ -92,11 +92,25 @@ class VersionedTable:
         self.replace(without_keys(self.read(touched), rows, key).unionByName(rows), touched)
         return touched
 
+    def replace_where(self, rows: DataFrame, condition: str) -> None:
+        """Exchange the stored rows that meet ``condition`` for those of ``rows`` that do.
+
+        This rewrites the whole table, and is meant for small ones.
+        """
+        self.replace(self.read().where(f"NOT ({condition})").unionByName(rows.where(condition)))
+
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, **marks: Mark
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        marks: Marks | None = None,
+        gather: bool = True,
     ) -> None:
-        """Take out the given partitions, or all, and put in ``rows``."""
-        written = self._write(rows)
+        """Take out the given partitions, or all, and put in ``rows``.
+
+        ``gather`` is that of :func:`~quilltally.sources.store.partitioned_writer`.
+        """
+        written = self._write(rows, gather)
         commits = {
             name: list(folders)
             for name, folders in self._manifest["commits"].items()
@@ -105,7 +119,8 @@ class VersionedTable:
         for name, commit in written.items():
             commits.setdefault(name, []).append(commit)
         version = self._manifest["version"] + 1
-        manifest = {"version": version, "commits": commits, "marks": {**self.marks, **marks}}
+        all_marks = {**self.marks, **(marks or {})}
+        manifest = {"version": version, "commits": commits, "marks": all_marks}
         path = f"{self._root}/_manifests/{version:010d}.json"
         self._store.files.create_text(path, json.dumps(manifest))
         self._manifest = manifest
@@ -116,12 +131,12 @@ class VersionedTable:
         found = self._store.files.matching(f"{self._root}/*/commit=*")
         return [path for path in found if "/".join(path.split("/")[-2:]) not in current]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gather: bool) -> dict[str, str]:
         """Write ``rows`` to new folders, and return the commit's name for each partition."""
         commit = f"c{uuid.uuid4().hex}"
         placement = {self._partition_column: F.expr(self._partition_value), "commit": F.lit(commit)}
         placed = rows.selectExpr(*self._schema.names).withColumns(placement)
-        partitioned_writer(placed, list(placement)).mode("append").parquet(self._root)
+        partitioned_writer(placed, list(placement), gather).mode("append").parquet(self._root)
         folders = self._store.files.matching(f"{self._root}/*/commit={commit}")
         return {path.split("/")[-2].partition("=")[2]: commit for path in folders}
 

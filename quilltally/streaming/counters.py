@@ -28,12 +28,12 @@ from quilltally.streaming.runner import (
 
 def action_counters_table(store: Store) -> VersionedTable:
     schema = "day DATE, active_users BIGINT, save_actions BIGINT"
-    return VersionedTable(store, "daily_action_counters", schema, BY_WEEK)
+    return VersionedTable(store, "daily_action_counters", schema)
 
 
 def job_counters_table(store: Store) -> VersionedTable:
     schema = ", ".join(["day DATE", *(f"{name} BIGINT" for name in JOB_COUNTS)])
-    return VersionedTable(store, "daily_job_counters", schema, BY_WEEK)
+    return VersionedTable(store, "daily_job_counters", schema)
 
 
 def uploads_table(store: Store) -> VersionedTable:
@@ -65,7 +65,7 @@ def daily_action_counters_stream(
     def on_change(changed: DataFrame) -> None:
         weeks = user_days.upsert(changed, ["day", "user_id"])
         counts = named(active_users="count(user_id)", save_actions="sum(saves)")
-        result.replace(user_days.read(weeks).groupBy("day").agg(*counts), weeks)
+        result.upsert(user_days.read(weeks).groupBy("day").agg(*counts), ["day"])
 
     run_aggregation(per_user, on_change, target, "daily_action_counters", pace)
     return result.read()
@@ -117,7 +117,8 @@ def daily_uploads_stream(
             .agg(*named(image_uploads="count(*)", distinct_images="count(DISTINCT image_id)"))
         )
         months = result.partitions_of(new_images)
-        result.replace(add_up(["day", "uploader"], result.read(months), added), months, batch=number)
+        merged = add_up(["day", "uploader"], result.read(months), added)
+        result.replace(merged, months, marks={"batch": number})
 
     run_stream(images, on_batch, target, "daily_uploads", pace)
     return result.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quilltally.functions.times import month_of
-from quilltally.operators.joins import without_keys
+from quilltally.operators.frames import add_up
 from quilltally.sources.schemas import SCHEMAS
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.versioned import VersionedTable
@@ -26,6 +26,12 @@ def undated_actions_table(store: Store) -> VersionedTable:
     )
 
 
+def unseen_actions(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``delivered`` actions that are not ``known``, found in a single shuffle."""
+    sightings = add_up(ACTION_KEY, known.selectExpr("*", "1 AS known"), delivered)
+    return sightings.where("known = 0").drop("known")
+
+
 def deduplicated_actions_stream(
     spark: SparkSession, source: SourceFolder, store: StoreFolder = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -39,10 +45,9 @@ def deduplicated_actions_stream(
 
     def on_batch(delivered: DataFrame, number: int) -> None:
         if undated.marks.get("batch") != number:
-            undated.append(delivered.where("time IS NULL"), batch=number)
+            undated.append(delivered.where("time IS NULL"), marks={"batch": number})
         dated = delivered.where("time IS NOT NULL").select(*ACTION_KEY)
-        known = clean.read(clean.partitions_of(dated))
-        clean.append(without_keys(dated.distinct(), known, ACTION_KEY))
+        clean.append(unseen_actions(dated, clean.read(clean.partitions_of(dated))))
 
     actions = stream_table(spark, source, "actions", pace)
     run_stream(actions, on_batch, target, "clean_actions", pace)

@@ -18,6 +18,7 @@ from quilltally.streaming.runner import (
     CATCH_UP,
     Pace,
     SourceFolder,
+    in_weeks,
     run_aggregation,
     stream_table,
 )
@@ -28,7 +29,7 @@ _BOOKING = "jobid BIGINT, day DATE, engine STRING, runtime_ms BIGINT, work_units
 
 def runtime_totals_table(store: Store) -> VersionedTable:
     schema = "day DATE, engine STRING, n_jobs BIGINT, runtime_ms BIGINT, work_units BIGINT"
-    return VersionedTable(store, "daily_runtime_totals", schema, BY_WEEK)
+    return VersionedTable(store, "daily_runtime_totals", schema)
 
 
 def alerts_table(store: Store) -> VersionedTable:
@@ -36,7 +37,7 @@ def alerts_table(store: Store) -> VersionedTable:
 
 
 def _updated(stored: DataFrame, changed: DataFrame, belongs: str) -> DataFrame:
-    """The ``stored`` jobs with the ``changed`` ones taken out, and put back if they still belong."""
+    """The ``stored`` jobs, with the ``changed`` ones kept or added only if they now belong."""
     kept = stored.join(changed, "jobid", "left_anti")
     return kept.unionByName(changed.where(belongs).selectExpr(*stored.columns))
 
@@ -68,7 +69,8 @@ def runtime_totals_change_stream(
         sums = named(
             n_jobs="count(*)", runtime_ms=total("runtime_ms"), work_units=total("work_units")
         )
-        totals.replace(bookings.read(weeks).groupBy("day", "engine").agg(*sums), weeks)
+        recounted = bookings.read(weeks).groupBy("day", "engine").agg(*sums)
+        totals.replace_where(recounted, in_weeks("day", weeks))
 
     run_aggregation(versions, on_change, target, "daily_runtime_totals", pace)
     return totals.read()
@@ -83,7 +85,7 @@ def stalled_jobs_stream(
 ) -> DataFrame:
     """Keep alerts for the jobs that have been waiting or running without a change for too long.
 
-    Time is the feed's own clock, the latest ``changed_at`` seen, so a replay raises the same alerts.
+    The clock is the latest ``changed_at`` in the feed, so a replay raises the same alerts.
     """
     target = Store(spark, store)
     alerts = alerts_table(target)
@@ -100,7 +102,7 @@ def stalled_jobs_stream(
         if "clock" in open_jobs.marks:
             clock = max(clock, datetime.fromisoformat(open_jobs.marks["clock"]))
         still_open = _updated(open_jobs.read(), changed, f"NOT deleted AND {IS_OPEN}")
-        open_jobs.replace(still_open, clock=clock.isoformat())
+        open_jobs.replace(still_open, marks={"clock": clock.isoformat()})
         deadline = clock - timedelta(hours=silent_hours)
         alerts.replace(open_jobs.read().where(f"silent_since < {literal(deadline)}"))
 

@@ -1,24 +1,30 @@
 """Running a stream into the store."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quilltally.functions.expressions import one_of
 from quilltally.functions.times import week_of
-from quilltally.operators.skew import shuffle_partitions
-from quilltally.sources.folder import FolderTables
+from quilltally.sources.folder import FolderTable
 from quilltally.sources.store import Store
 
 # Streams read folders, in which every new file is a delivery.
 SourceFolder = str | os.PathLike
 OnBatch = Callable[[DataFrame, int], None]
 
-# The layout of most tables kept by streams: a batch rewrites only the weeks that it touches.
+# The layout of the large tables kept by streams: a batch rewrites only the weeks that it touches.
 BY_WEEK = ("week", week_of("day"))
 
 
+def in_weeks(day: str, weeks: Collection[str]) -> str:
+    """Whether a date lies in one of the given partitions of a ``BY_WEEK`` table."""
+    return one_of(week_of(day), map(date.fromisoformat, weeks)) if weeks else "false"
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
@@ -38,7 +44,7 @@ CATCH_UP = Pace()
 
 def stream_table(spark: SparkSession, source: SourceFolder, table: str, pace: Pace) -> DataFrame:
     """A source table as a stream with its declared schema."""
-    return FolderTables(spark, os.fspath(source)).stream(table, pace.files_per_batch)
+    return FolderTable(spark, os.fspath(source), table).stream(pace.files_per_batch)
 
 
 def run_stream(rows: DataFrame, on_batch: OnBatch, store: Store, name: str, pace: Pace) -> None:
@@ -67,16 +73,11 @@ def run_aggregation(
 ) -> None:
     """Hand the current values of the ``groups`` that each micro-batch touches to ``on_change``.
 
-    They are cached, so that reading them several times updates Spark's state only once.
+    They are staged in the store first. Reading them several times then updates Spark's state only
+    once, and merges are planned adaptively, which Spark refuses to do inside a stateful stream.
     """
 
     def on_batch(batch: DataFrame, _number: int) -> None:
-        # The coalesce moves nothing. It makes Spark forget that the batch is sorted by its key,
-        # as Spark 4.1 cannot read a sorted cache without that key.
-        changed = batch.coalesce(shuffle_partitions(batch.sparkSession)).persist()
-        try:
-            on_change(changed)
-        finally:
-            changed.unpersist()
+        on_change(store.replace(f"staging/{name}", batch))
 
     run_stream(groups, on_batch, store, name, pace)

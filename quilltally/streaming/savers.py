@@ -6,8 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally.functions.actions import IS_SAVE
-from quilltally.functions.expressions import named, one_of
-from quilltally.functions.times import midnight_of, week_of
+from quilltally.functions.expressions import named
+from quilltally.functions.times import midnight_of
 from quilltally.operators.ranking import top_users
 from quilltally.periods import WEEKLY
 from quilltally.plans.report.boards import BOARD_SIZES
@@ -18,6 +18,7 @@ from quilltally.streaming.runner import (
     CATCH_UP,
     Pace,
     SourceFolder,
+    in_weeks,
     run_aggregation,
     stream_table,
 )
@@ -25,7 +26,7 @@ from quilltally.streaming.runner import (
 
 def boards_table(store: Store) -> VersionedTable:
     schema = "as_of DATE, rank INT, user_name STRING, n BIGINT"
-    return VersionedTable(store, "sliding_top_savers", schema, ("week", week_of("as_of")))
+    return VersionedTable(store, "sliding_top_savers", schema)
 
 
 def sliding_boards(daily_saves: DataFrame) -> DataFrame:
@@ -68,10 +69,8 @@ def sliding_top_savers_stream(
         changed_weeks = daily_saves.upsert(changed, ["day", "at_midnight", "user_name"])
         # A save shows on the boards of its own week and the next.
         stale = _with_neighbours(changed_weeks, 1)
-        if stale:
-            ranked = sliding_boards(daily_saves.read(_with_neighbours(stale, -1)))
-            is_stale = one_of(week_of("as_of"), map(date.fromisoformat, stale))
-            boards.replace(ranked.where(is_stale), stale)
+        ranked = sliding_boards(daily_saves.read(_with_neighbours(stale, -1)))
+        boards.replace_where(ranked, in_weeks("as_of", stale))
 
     run_aggregation(counts, on_change, target, "sliding_top_savers", pace)
     return boards.read()
