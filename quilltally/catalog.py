@@ -34,7 +34,7 @@ from quilltally.plans.report import (
     restatement,
     schedule,
 )
-from quilltally.streaming import counters, deduplication, job_feed, savers
+from quilltally.streaming import closed_days, counters, deduplication, job_feed, savers
 
 # Called as job(spark, source, **options)
 Job = Callable[..., DataFrame]
@@ -136,6 +136,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         counters.daily_action_counters_stream,
         counters.daily_job_counters_stream,
         counters.daily_uploads_stream,
+        closed_days.daily_counters_stream,
         savers.sliding_top_savers_stream,
         job_feed.runtime_totals_change_stream,
         job_feed.stalled_jobs_stream,

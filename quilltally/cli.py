@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import re
 from collections.abc import Sequence
 from datetime import date
@@ -53,8 +54,10 @@ def _job_options(today: date) -> dict[str, dict[str, Any]]:
             "action": argparse.BooleanOptionalAction,
             "help": "count only activated accounts as new",
         },
+        "distinct": {"action": "store_true", "help": "count each image once"},
         "pause_minutes": {**number, "help": "a longer pause ends a session"},
         "silent_hours": {**number, "help": "a longer silence raises an alert"},
+        "wait_hours": {**number, "help": "how long a day stays open for late rows"},
         "segments": {**number, "help": "the number of segments"},
         "horizon_days": {**number, "help": "the number of days to forecast"},
         "threshold": {"type": float, "help": "standard deviations from which an account is listed"},
@@ -107,6 +110,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     if "poll_seconds" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quilltally").setLevel(logging.INFO)
     result = JOBS[name](build_session(f"quilltally {name}"), **options)
     if output is not None:
         result.write.parquet(output)

@@ -6,7 +6,7 @@ Everything goes through ``DATE``: ``date_trunc`` would convert to the session's
 from datetime import date, datetime, time
 
 from quilltally.functions.expressions import literal, translated
-from quilltally.periods import LABELS, Period
+from quilltally.periods import EPOCH, LABELS, Period
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
@@ -40,6 +40,16 @@ def slot_of(instant: str) -> str:
     return f"(2 * unix_date({day}) + IF({instant} = {midnight_of(day)}, 0, 1))"
 
 
+def as_utc(instant: str) -> str:
+    """A wall-clock time read as UTC, for the streaming operators that need a zoned timestamp."""
+    return f"timestamp_micros(({instant} - {midnight(EPOCH)}) div INTERVAL '0.000001' SECOND)"
+
+
+def utc_day(milliseconds: str) -> str:
+    """The UTC date of a number of milliseconds since 1970."""
+    return f"date_from_unix_date(int(floor(({milliseconds}) / {DAY_MS})))"
+
+
 def within(instant: str, period: Period) -> str:
     """Whether a time lies in a period. A null time lies in none."""
     return f"({instant} >= {literal(period.start)} AND {instant} <= {literal(period.end)})"

@@ -39,9 +39,13 @@ def lookup(
     if not draws:
         return facts.join(dimension, keys, how)
 
-    salts = f"IF({is_hot(keys, draws)}, {_salts_per_hot_key(facts)}, 1)"
-    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt")
-    repeated = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    def salts(columns: Sequence[str]) -> str:
+        return f"IF({is_hot(columns, draws)}, {_salts_per_hot_key(facts)}, 1)"
+
+    # Equal numbers of different widths have different hashes.
+    like_facts = [f"try_cast({key} AS {facts.schema[key].dataType.simpleString()})" for key in keys]
+    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts(keys)})) AS _salt")
+    repeated = dimension.selectExpr("*", f"explode(sequence(0, {salts(like_facts)} - 1)) AS _salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

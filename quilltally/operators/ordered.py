@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quilltally.functions.expressions import literal, named
+from quilltally.functions.expressions import named
 from quilltally.operators.frames import union_all
 from quilltally.operators.skew import hot_key_draws, is_hot, key_hash
 from quilltally.sources.scratch import materialise
@@ -118,13 +118,14 @@ def _cut_into_blocks(
 ) -> DataFrame:
     """Add ``_block``: in a hot group the number of draws at or before the row, otherwise -1."""
     fields = ", ".join(f"{name}: {rows.schema[name].dataType.simpleString()}" for name in order)
-    as_json = literal(f"[{','.join(draw.json for draw in draws)}]")
-    cuts = f"sort_array(from_json({as_json}, 'ARRAY<STRUCT<key_hash: BIGINT, {fields}>>'))"
+    as_json = F.lit(f"[{','.join(draw.json for draw in draws)}]")
+    cuts = F.sort_array(F.from_json(as_json, f"ARRAY<STRUCT<key_hash: BIGINT, {fields}>>"))
     row = f"struct({key_hash(keys)} AS key_hash, {', '.join(order)})"
     steps = ", ".join(str(2**power) for power in reversed(range(len(draws).bit_length())))
     binary_search = f"""aggregate(array({steps}), 0, (passed, step) ->
-        IF(get({cuts}, passed + step - 1) <= {row}, passed + step, passed))"""
-    return rows.selectExpr("*", f"IF({is_hot(keys, draws)}, {binary_search}, -1) AS _block")
+        IF(get(_cuts, passed + step - 1) <= {row}, passed + step, passed))"""
+    block = f"IF({is_hot(keys, draws)}, {binary_search}, -1) AS _block"
+    return rows.withColumn("_cuts", cuts).selectExpr("* EXCEPT (_cuts)", block)
 
 
 def as_of_join(

@@ -3,6 +3,7 @@
 The sample drawn here only decides how rows are spread over tasks. Results never depend on it.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from quilltally.functions.expressions import named, one_of
 
+logger = logging.getLogger(__name__)
+
 # A key is hot from about half the rows of an average shuffle partition.
 DRAWS_PER_PARTITION = 16
 DRAWS_OF_HOT_KEY = 8
@@ -41,7 +44,9 @@ def hot_key_draws(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] =
         .collect()
     )
     times_drawn = Counter(draw.key_hash for draw in draws)
-    return [draw for draw in draws if times_drawn[draw.key_hash] >= DRAWS_OF_HOT_KEY]
+    hot = [draw for draw in draws if times_drawn[draw.key_hash] >= DRAWS_OF_HOT_KEY]
+    logger.info("%d of %d rows drawn have a hot %s", len(hot), len(draws), ", ".join(keys))
+    return hot
 
 
 def is_hot(keys: Sequence[str], draws: Sequence[Row]) -> str:

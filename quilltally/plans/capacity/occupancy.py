@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quilltally import codes, defaults
 from quilltally.functions.expressions import literal, named, only_if
 from quilltally.functions.jobs import DURATION_MS, ENGINE, HAS_ENGINE, IS_FINISHED
-from quilltally.functions.times import DAY_MS, HOUR_MS
+from quilltally.functions.times import DAY_MS, HOUR_MS, utc_day
 from quilltally.operators.frames import add_up, calendar, for_each
 from quilltally.periods import EPOCH
 from quilltally.sources.tables import Source, read_table
@@ -22,10 +22,6 @@ def _engine_days(spark: SparkSession, first: date, last: date) -> DataFrame:
     return for_each(calendar(spark, "day", first, last), "engine", codes.ENGINES)
 
 
-def _utc_day(milliseconds: str) -> str:
-    return f"date_from_unix_date(int(floor(({milliseconds}) / {DAY_MS})))"
-
-
 def _runs(jobs: DataFrame, first: date, last: date) -> DataFrame:
     """The engines' jobs with the part ``from_ms`` to ``to_ms`` of their run inside the range."""
     range_start, range_end = (first - EPOCH).days * DAY_MS, ((last - EPOCH).days + 1) * DAY_MS
@@ -64,7 +60,7 @@ def daily_peaks(jobs: DataFrame, first: date, last: date) -> DataFrame:
         hours.selectExpr(
             "*", "sum(net) OVER (PARTITION BY engine ORDER BY hour_ms) - net + rise AS running"
         )
-        .groupBy("engine", *named(day=_utc_day("hour_ms")))
+        .groupBy("engine", *named(day=utc_day("hour_ms")))
         .agg(
             *named(
                 peak_jobs="max(running)",
@@ -81,8 +77,8 @@ def daily_occupancy(jobs: DataFrame, first: date, last: date) -> DataFrame:
     A running job counts as a whole day, less the ``idle_ms`` before its start and after its end.
     """
     entries = f"""stack(3,
-        {_utc_day("from_ms")}, 1, 0, pmod(from_ms, {DAY_MS}), 0L,
-        {_utc_day("to_ms - 1")}, 0, 1, pmod(-to_ms, {DAY_MS}), 0L,
+        {utc_day("from_ms")}, 1, 0, pmod(from_ms, {DAY_MS}), 0L,
+        {utc_day("to_ms - 1")}, 0, 1, pmod(-to_ms, {DAY_MS}), 0L,
         date(started), 0, 0, 0L, {DURATION_MS}
     ) AS (day, begun, ended, idle_ms, booked_ms)"""
     ledger = (

@@ -10,6 +10,7 @@ from quilltally.functions.actions import IS_KNOWN_LOGIN
 from quilltally.functions.expressions import named, none_null
 from quilltally.operators.windows import period_table
 from quilltally.periods import PERIOD_KEY, Period, every_period
+from quilltally.sources.scratch import materialise
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, read_table
 
@@ -52,7 +53,7 @@ def audience_overlaps(jobs: DataFrame) -> DataFrame:
     Jobs are reduced to one sketch per type first; only those are paired.
     """
     # Names are hashed first because the sketch would ignore an empty string.
-    audiences = (
+    audiences = materialise(
         jobs.where(none_null("type", "userid"))
         .groupBy("type")
         .agg(*named(sketch=f"theta_sketch_agg(xxhash64(userid), {THETA_PRECISION})"))

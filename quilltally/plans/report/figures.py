@@ -45,6 +45,12 @@ WINDOW_FIGURES = (
     *(f"{engine}_{measure}" for engine in codes.ENGINES for measure in ("ms", "work")),
 )
 
+_UPLOAD_COUNTS = {"image_uploads": total("n * listed"), "mobile_uploads": total("n * mobile_jobs")}
+_DISTINCT_UPLOAD_COUNTS = {
+    "image_uploads": f"count(DISTINCT {only_if('listed > 0', 'image_id')})",
+    "mobile_uploads": f"count(DISTINCT {only_if('mobile_jobs > 0', 'image_id')})",
+}
+
 
 def action_figures(actions: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Per period, the distinct users who logged in and the number of saves."""
@@ -79,14 +85,17 @@ def model_growth(htr: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_pages(uploads: Uploads, doc_md: DataFrame) -> DataFrame:
+    weights = page_weights(doc_md, uploads.mobile_owners)
+    if uploads.itemised is None:
+        # A document has at most two rows per day then, so none is hot.
+        return uploads.pages.join(weights, "docid")
+    return lookup(uploads.pages, weights, "docid", spread_by="slot, image_id")
+
+
 def upload_growth(uploads: Uploads, doc_md: DataFrame) -> DataFrame:
     """Per slot, the ``image_uploads`` and the ``mobile_uploads``."""
-    weights = page_weights(doc_md, uploads.mobile_owners)
-    return (
-        lookup(uploads.pages, weights, "docid", spread_by="slot, image_id")
-        .groupBy("slot")
-        .agg(*named(image_uploads="sum(n * listed)", mobile_uploads="sum(n * mobile_jobs)"))
-    )
+    return _weighted_pages(uploads, doc_md).groupBy("slot").agg(*named(**_UPLOAD_COUNTS))
 
 
 def platform_growth(tables: Tables, uploads: Uploads, during: Period | None = None) -> DataFrame:
@@ -179,15 +188,17 @@ def upload_counters(
     source: Source,
     as_of: date = defaults.WEEK_END,
     days: int = defaults.WEEK_DAYS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Count the uploads of one period, overall and through the mobile scanning client.
 
-    Both count pages, not distinct images; ``upload_reconciliation`` shows the difference.
+    Like the report, this counts an image once per page, and as a mobile upload once per page and
+    mobile job. With ``distinct`` it counts each image once.
     """
     period, tables = Period(as_of, days), open_tables(spark, source, *UPLOAD_TABLES)
-    return upload_growth(read_uploads(tables, during=period), tables.read("doc_md")).agg(
-        *named(image_uploads=total("image_uploads"), mobile_uploads=total("mobile_uploads"))
-    )
+    uploads = read_uploads(tables, during=period, itemised=period if distinct else None)
+    counts = _DISTINCT_UPLOAD_COUNTS if distinct else _UPLOAD_COUNTS
+    return _weighted_pages(uploads, tables.read("doc_md")).agg(*named(**counts))
 
 
 def models_created(

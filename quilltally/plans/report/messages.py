@@ -19,6 +19,8 @@ from quilltally.sources.tables import Source, open_tables
 
 MESSAGES_TABLE = "report_messages"
 OUTBOX_TABLE = "outbox"
+OUTBOX_SCHEMA = """as_of DATE, days INT, recipient_id BIGINT, address STRING, status STRING,
+    subject STRING, body STRING"""
 
 _AT = dict(enumerate(ITEMS, start=1))
 _POSITIONS = {
@@ -113,14 +115,17 @@ def report_outbox(
 ) -> DataFrame:
     """Render every report due on one night and queue it once per entry of the mailing list.
 
-    Nothing is sent: a mailer works the outbox table off. Messages already in it are left alone, so
-    a rerun adds only those that are missing, such as the ones for a new recipient.
+    Nothing is sent: a mailer works the outbox table off. A rerun adds only the missing messages,
+    such as those for a new recipient, and takes their text from the ones already queued.
     """
     due, outbox = due_periods(as_of, as_of), Store(spark, store)
     tables = open_tables(spark, source, *REPORT_TABLES, "report_recipients")
-    rendered = messages(sections(report_rows(tables, due)))
-    addressed = address_messages(rendered, tables.read("report_recipients"), due)
-    queued = outbox.read_periods(OUTBOX_TABLE, addressed.schema, due)
+    queued = outbox.read_periods(OUTBOX_TABLE, OUTBOX_SCHEMA, due)
+    texts = queued.select(*PERIOD_KEY, "subject", "body").distinct()
+    rendered = {Period(*key) for key in texts.select(*PERIOD_KEY).collect()}
+    if unrendered := [period for period in due if period not in rendered]:
+        texts = texts.unionByName(messages(sections(report_rows(tables, unrendered))))
+    addressed = address_messages(texts, tables.read("report_recipients"), due)
     missing = addressed.join(queued, [*PERIOD_KEY, "recipient_id"], "left_anti")
     outbox.append(OUTBOX_TABLE, missing, PERIOD_LAYOUT)
-    return outbox.read_periods(OUTBOX_TABLE, addressed.schema, due).drop("as_of")
+    return outbox.read_periods(OUTBOX_TABLE, OUTBOX_SCHEMA, due).drop("as_of")

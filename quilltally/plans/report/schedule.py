@@ -1,5 +1,6 @@
 """The reports that fall due by the calendar, and catching up on those that were missed."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -16,6 +17,8 @@ from quilltally.sources.schemas import REPORT_TABLES
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, Tables, open_tables, read_table
 
+logger = logging.getLogger(__name__)
+
 HEADLINE_FIGURES = ("active_users", "save_actions", "jobs_started", "image_uploads")
 
 _PERIOD_DETAILS = {
@@ -28,6 +31,7 @@ _PERIOD_DETAILS = {
 def catch_up(tables: Tables, first: date, last: date, store: Store) -> list[Period]:
     """Publish the reports due from ``first`` to ``last`` that are still missing, and name them."""
     missing = missing_reports(store, due_periods(first, last))
+    logger.info("%d reports due from %s to %s are missing", len(missing), first, last)
     if missing:
         publish_reports(tables, missing, store)
     return missing

@@ -19,10 +19,12 @@ class Uploads:
     Attributes:
         pages: The result of :func:`~quilltally.operators.uploads.page_tallies`.
         mobile_owners: The result of :func:`~quilltally.operators.uploads.mobile_jobs_by_owner`.
+        itemised: The period, if any, in which ``pages`` tells single images apart.
     """
 
     pages: DataFrame
     mobile_owners: DataFrame
+    itemised: Period | None
 
     @property
     def new_images(self) -> DataFrame:
@@ -32,7 +34,7 @@ class Uploads:
     def materialised(self) -> "Uploads":
         """The same, computed now, for plans that read it more than once."""
         steps = (partial(materialise, rows) for rows in (self.pages, self.mobile_owners))
-        return Uploads(*side_by_side(self.pages.sparkSession, *steps))
+        return Uploads(*side_by_side(self.pages.sparkSession, *steps), self.itemised)
 
 
 def read_uploads(
@@ -42,4 +44,5 @@ def read_uploads(
     return Uploads(
         page_tallies(tables.read("doc_pages"), tables.read("images", during), itemised),
         mobile_jobs_by_owner(tables.read("jobs"), tables.read("session_history")),
+        itemised,
     )

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds ``folder``. Nothing here removes or overwrites a file."""
+    """The file system that holds ``folder``. Nothing here changes a file that already exists."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -46,3 +46,10 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+    def create_temporary_folder(self, parent: str) -> str:
+        """Make a folder with a new random name, which is removed when the application ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder

@@ -5,28 +5,32 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quilltally.sources.files import Files
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/quilltally/{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/quilltally/{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return the written copy.
+    """Compute ``rows`` now, once, and return a written copy that lasts as long as the application.
 
     For a result that several branches of a plan read, or that a loop builds on. The copy survives
     the loss of any executor, and Spark knows its true size when it chooses how to join it.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    shared = _shared_folder(spark)
+    folder = Files(spark, shared).create_temporary_folder(f"{shared}/quilltally")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="quilltally-"))

@@ -1,5 +1,6 @@
 """The reporting store: a folder in which each job keeps its tables under fixed names."""
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -11,6 +12,8 @@ from quilltally.periods import Period
 from quilltally.sources.files import Files
 from quilltally.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # Where a job keeps its tables. Without a folder it gets a new one in the scratch space.
 StoreFolder = str | os.PathLike | None
 Schema = StructType | str
@@ -82,6 +85,7 @@ class Store:
         """Make ``rows`` the whole table, and return the stored copy."""
         writer = partitioned_writer(rows, partition_by, gather)
         writer.option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite")
+        logger.info("Replaced %s", self.path(table))
         return self.read(table, rows.schema)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -101,4 +105,5 @@ class Store:
         for name, file in old_files.items():
             if file is not None and self.files.exists(file):
                 self.replace(name, no_rows(self.spark, rows.drop(*PERIOD_LAYOUT).schema))
+        logger.info("Replaced %d periods of %s", len(periods), self.path(table))
         return self.read_periods(table, rows.schema, periods)

@@ -12,6 +12,7 @@ rules; :meth:`VersionedTable.superseded_folders` lists them.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 
@@ -21,9 +22,14 @@ from pyspark.sql import functions as F
 from quilltally.operators.joins import without_keys
 from quilltally.sources.store import Schema, Store, as_struct, no_rows, partitioned_writer
 
+logger = logging.getLogger(__name__)
+
 # Spark's folder name for a null partition value
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The layout of a table that is always read and written whole
+_SINGLE = ("part", "0")
+
 # A partition that has collected this many appended folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 32
 
@@ -42,12 +48,13 @@ class VersionedTable:
     """
 
     def __init__(
-        self, store: Store, name: str, schema: Schema, partition: tuple[str, str] = ("part", "0")
+        self, store: Store, name: str, schema: Schema, partition: tuple[str, str] = _SINGLE
     ) -> None:
         self._store = store
         self._root = store.path(name)
         self._schema = as_struct(schema)
         self._partition_column, self._partition_value = partition
+        self._is_partitioned = partition != _SINGLE
         self._manifest = {"version": 0, "commits": {}, "marks": {}}
         latest = store.files.last_matching(f"{self._root}/_manifests/*.json")
         if latest is not None:
@@ -110,7 +117,7 @@ class VersionedTable:
 
         ``gather`` is that of :func:`~quilltally.sources.store.partitioned_writer`.
         """
-        written = self._write(rows, gather)
+        written = self._write(rows, gather and self._is_partitioned)
         commits = {
             name: list(folders)
             for name, folders in self._manifest["commits"].items()
@@ -124,6 +131,7 @@ class VersionedTable:
         path = f"{self._root}/_manifests/{version:010d}.json"
         self._store.files.create_text(path, json.dumps(manifest))
         self._manifest = manifest
+        logger.info("Published version %d of %s with marks %s", version, self._root, all_marks)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions and of abandoned attempts."""

@@ -1,5 +1,5 @@
 """Jobs that keep result tables current from newly delivered files.
 
-Rows count however late they come, so no stream has a watermark. Each job keeps its tables and its
-checkpoint in the store; called again with the same store, it resumes where it stopped.
+Each job keeps its tables and its checkpoint in the store; called again with the same store, it
+resumes where it stopped. Except in ``closed_days``, rows count however late they come.
 """

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from quilltally.functions.expressions import one_of
 from quilltally.functions.times import week_of
@@ -47,16 +48,9 @@ def stream_table(spark: SparkSession, source: SourceFolder, table: str, pace: Pa
     return FolderTable(spark, os.fspath(source), table).stream(pace.files_per_batch)
 
 
-def run_stream(rows: DataFrame, on_batch: OnBatch, store: Store, name: str, pace: Pace) -> None:
-    """Hand the new or changed ``rows`` of each micro-batch, and its number, to ``on_batch``.
-
-    After a stop Spark replays the batch that it was in, so ``on_batch`` must be safe to repeat.
-    """
-    writer = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", store.path(f"_checkpoints/{name}"))
-        .foreachBatch(on_batch)
-    )
+def run_writer(writer: DataStreamWriter, store: Store, name: str, pace: Pace) -> None:
+    """Run a stream from its checkpoint in the store until it has caught up, or for good."""
+    writer = writer.option("checkpointLocation", store.path(f"_checkpoints/{name}"))
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -68,6 +62,14 @@ def run_stream(rows: DataFrame, on_batch: OnBatch, store: Store, name: str, pace
         query.stop()
 
 
+def run_stream(rows: DataFrame, on_batch: OnBatch, store: Store, name: str, pace: Pace) -> None:
+    """Hand the new or changed ``rows`` of each micro-batch, and its number, to ``on_batch``.
+
+    After a stop Spark replays the batch that it was in, so ``on_batch`` must be safe to repeat.
+    """
+    run_writer(rows.writeStream.outputMode("update").foreachBatch(on_batch), store, name, pace)
+
+
 def run_aggregation(
     groups: DataFrame, on_change: Callable[[DataFrame], object], store: Store, name: str, pace: Pace
 ) -> None:

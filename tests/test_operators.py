@@ -53,7 +53,7 @@ def largest_task_share(rows, needed_column):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_equals_a_plain_join(rigid_spark, how):
     facts = skewed_rows(rigid_spark, "IF(id % 2 = 0, 7, NULL)")
-    dimension = rigid_spark.range(8000).selectExpr("id div 2 AS key", "id AS detail")
+    dimension = rigid_spark.range(8000).selectExpr("int(id div 2) AS key", "id AS detail")
     found = lookup(facts, dimension, "key", how, spread_by="id")
     assert rows_of(found) == rows_of(facts.join(dimension, "key", how))
 

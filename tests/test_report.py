@@ -12,7 +12,7 @@ from quilltally.plans.report.assembly import REPORTS_TABLE, stored_reports, usag
 from quilltally.plans.report.backfill import period_leaderboards
 from quilltally.plans.report.boards import runtime_leaderboards, top_mobile_uploaders, top_savers
 from quilltally.plans.report.evidence import report_evidence
-from quilltally.plans.report.figures import activity_counters, read_window_figures
+from quilltally.plans.report.figures import activity_counters, read_window_figures, upload_counters
 from quilltally.plans.report.messages import (
     MESSAGES_TABLE,
     OUTBOX_TABLE,
@@ -141,6 +141,10 @@ def test_new_accounts_can_include_unactivated_ones(spark, source):
     assert rows_of(counters) == [(2, 4, 2)]
 
 
+def test_uploads_can_count_each_image_once(spark, source):
+    assert rows_of(upload_counters(spark, source, week.AS_OF, 7, distinct=True)) == [(2, 2)]
+
+
 def test_boards_have_their_own_lengths(spark, new_folder):
     runs = [
         {"userid": name, "job_impl": implementation, "state": "FINISHED", "started": "2024-01-05"}
@@ -155,20 +159,21 @@ def test_boards_have_their_own_lengths(spark, new_folder):
     assert top_savers(spark, crowd, week.AS_OF, size=7).count() == 7
 
 
-def test_document_with_many_pages_and_many_mobile_owners_is_not_multiplied_out(spark, new_folder):
+def test_popular_document_and_its_popular_copy_are_not_multiplied_out(spark, new_folder):
     size = 100_000
-    owners = [{"userid": f"{n:06d}", "docid": 1, "session_history_id": 1} for n in range(size)]
-    pages = [{"docid": 1, "image_id": n} for n in range(1, size + 1)]
+    numbered = [(docid, n) for docid in (1, 2) for n in range(1, size + 1)]
+    owners = [{"docid": d, "userid": f"{n:06d}", "session_history_id": 1} for d, n in numbered]
+    pages = [{"docid": docid, "image_id": n} for docid, n in numbered]
     popular = write_source(
         new_folder(),
         images=[{"created": "2024-01-05"}] * (size + 1),
-        doc_pages=[*pages, {"docid": 2, "image_id": 1}, {"docid": 2, "image_id": size + 1}],
-        jobs=[*owners, {**owners[-1], "docid": 2}],
+        doc_pages=[*pages, {"docid": 3, "image_id": 1}, {"docid": 3, "image_id": size + 1}],
+        jobs=[*owners, {**owners[-1], "docid": 3}],
         session_history=[{"useragent": "Android"}],
     )
     assert rows_of(top_mobile_uploaders(spark, popular, week.AS_OF, size=2)) == [
-        (1, "099999", size + 1),
-        (2, "000000", size),
+        (1, "100000", size + 1),
+        (2, "000001", size),
     ]
 
 

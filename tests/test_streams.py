@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quilltally.sources.files import Files
+from quilltally.streaming.closed_days import daily_counters_stream
 from quilltally.streaming.counters import (
     daily_action_counters_stream,
     daily_job_counters_stream,
@@ -117,3 +118,25 @@ def test_rows_without_a_time_reach_the_side_output_once(spark, store, new_folder
     clean = deduplicated_actions_stream(spark, source, store.folder)
     assert rows_of(clean) == [(None, None, 1, datetime(2024, 1, 1))]
     assert rows_of(undated_actions_table(store).read(), "user_id") == [(7,)]
+
+
+def test_day_is_published_once_when_both_streams_have_passed_it(spark, store, new_folder):
+    def login(user_id, time):
+        return {"user_id": user_id, "type_id": 2, "time": time}
+
+    def published():
+        days = daily_counters_stream(spark, source, store.folder, wait_hours=2)
+        return rows_of(days, "day", "active_users", "jobs_started")
+
+    source = write_source(
+        new_folder(),
+        actions=[login(1, "2024-01-01"), login(1, "2024-01-02 02:00")],
+        jobs=[{"started": "2024-01-01 09:00"}],
+    )
+    assert published() == []
+    deliver(source, "actions", [login(1, "2024-01-01 10:00"), login(2, "2024-01-01 23:59")])
+    deliver(source, "actions", [login(1, "2024-01-02 02:01")])
+    deliver(source, "jobs", [{"jobid": 2, "started": "2024-01-02 02:00"}])
+    assert published() == [(date(2024, 1, 1), 2, 1)]
+    deliver(source, "actions", [login(3, "2024-01-01 12:00")])
+    assert published() == [(date(2024, 1, 1), 2, 1)]
