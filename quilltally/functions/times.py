@@ -3,10 +3,12 @@
 Everything goes through ``DATE``: ``date_trunc`` would convert to the session's time zone.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from quilltally.functions.expressions import literal, translated
-from quilltally.periods import EPOCH, LABELS, Period
+from quilltally.functions.expressions import literal, one_of, only_if, translated
+from quilltally.periods import DAILY, EPOCH, LABELS, MONTHLY, SUNDAY, WEEKLY, Period
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
@@ -55,6 +57,23 @@ def within(instant: str, period: Period) -> str:
     return f"({instant} >= {literal(period.start)} AND {instant} <= {literal(period.end)})"
 
 
+def is_period(periods: Sequence[Period]) -> str:
+    """Whether a row's ``as_of`` and ``days`` are those of any of ``periods``."""
+    dates_by_length = defaultdict(list)
+    for period in periods:
+        dates_by_length[period.days].append(period.as_of)
+    return " OR ".join(
+        f"(days = {days} AND {one_of('as_of', dates)})" for days, dates in dates_by_length.items()
+    )
+
+
+def lengths_due(as_of: str) -> str:
+    """The lengths of the periods due on a date, as in :func:`quilltally.periods.due_periods`."""
+    weekly = only_if(f"weekday({as_of}) + 1 = {SUNDAY}", str(WEEKLY))
+    monthly = only_if(f"day({as_of}) = 1", str(MONTHLY))
+    return f"array_compact(array({DAILY}, {weekly}, {monthly}))"
+
+
 def period_label(days: str) -> str:
     """'Daily', 'Weekly' or 'Monthly' for the scheduled period lengths, and '' for any other."""
     return f"coalesce({translated(days, LABELS)}, '')"

@@ -49,6 +49,17 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Leave out ``rows`` whose numeric key lies beyond all those of ``others``, before a join.
+
+    Ids grow with time, so for recent ``others`` the scan of ``rows`` skips most of its row groups.
+    """
+    if is_small(rows):
+        return rows
+    lowest, highest = others.selectExpr(f"min({key})", f"max({key})").first()
+    return rows.where("false" if lowest is None else f"{key} BETWEEN {lowest} AND {highest}")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is not among ``others``. Null equals null here."""
     same_key = F.expr(" AND ".join(f"kept.{name} <=> other.{name}" for name in key))

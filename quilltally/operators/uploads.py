@@ -23,7 +23,7 @@ _SESSION = "session_history_id"
 
 
 def dated_pages(doc_pages: DataFrame, images: DataFrame) -> DataFrame:
-    """The pages that show one of ``images``, with the image's ``created``."""
+    """The pages that show one of ``images``, with the image's columns."""
     return lookup(doc_pages, images, "image_id", spread_by="pageid")
 
 

@@ -24,16 +24,21 @@ from quilltally.sources.versioned import VersionedTable
 
 # Neighbouring ids share a bucket. Changes mostly concern recent jobs, so they touch few buckets.
 IDS_PER_RUN = 65_536
-BUCKETS = 4096
+# A copy gets about one bucket per run of ids when it is started, within these bounds.
+MIN_BUCKETS, MAX_BUCKETS = 16, 4096
 
 # The version of an exported row, which is older than any change
 _EXPORTED = -(2**63)
 
 
+def _table(store: Store, buckets: int) -> VersionedTable:
+    bucket = f"pmod(jobid div {IDS_PER_RUN}, {buckets})"
+    return VersionedTable(store, "jobs_current", SCHEMAS["job_changes"], ("bucket", bucket))
+
+
 def stored_versions(store: Store) -> VersionedTable:
     """The newest known version of every job, tombstones included."""
-    bucket = f"pmod(jobid div {IDS_PER_RUN}, {BUCKETS})"
-    return VersionedTable(store, "jobs_current", SCHEMAS["job_changes"], ("bucket", bucket))
+    return _table(store, _table(store, MIN_BUCKETS).marks.get("buckets", MIN_BUCKETS))
 
 
 def current_jobs(store: Store) -> DataFrame:
@@ -43,14 +48,14 @@ def current_jobs(store: Store) -> DataFrame:
 
 def start_copy(jobs: DataFrame, store: Store) -> None:
     """Make an export of ``jobs`` the stored copy."""
-    stored_versions(store).replace(
-        jobs.selectExpr(
-            f"{_EXPORTED}L AS change_id",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
-            "false AS deleted",
-            "*",
-        )
+    buckets = min(max(jobs.count() // IDS_PER_RUN, MIN_BUCKETS), MAX_BUCKETS)
+    versions = jobs.selectExpr(
+        f"{_EXPORTED}L AS change_id",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
+        "false AS deleted",
+        "*",
     )
+    _table(store, buckets).replace(versions, marks={"buckets": buckets})
 
 
 def merge_changes(changes: DataFrame, store: Store) -> None:

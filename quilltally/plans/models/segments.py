@@ -50,15 +50,12 @@ def segment_users(counts: DataFrame, segments: int) -> DataFrame:
     """
     users = materialise(counts)
     point = array_to_vector(F.expr(f"array({', '.join(f'log1p({use})' for use in USES)})"))
-    points = users.groupBy(*USES).count().select(point.alias("features"), "count").persist()
-    try:
-        possible = min(segments, points.count())
-        if possible < 2:
-            return users.selectExpr("*", "0 AS segment")
-        starts = (partial(_k_means(possible, seed).fit, points) for seed in SEEDS)
-        fits = side_by_side(counts.sparkSession, *starts)
-    finally:
-        points.unpersist()
+    points = materialise(users.groupBy(*USES).count()).withColumn("features", point)
+    possible = min(segments, points.count())
+    if possible < 2:
+        return users.selectExpr("*", "0 AS segment")
+    starts = (partial(_k_means(possible, seed).fit, points) for seed in SEEDS)
+    fits = side_by_side(counts.sparkSession, *starts)
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(users.withColumn("features", point)).drop("features")
 

@@ -12,6 +12,7 @@ from quilltally.operators.frames import union_all
 from quilltally.operators.joins import lookup
 from quilltally.operators.uploads import dated_pages, mobile_jobs_by_owner, page_weights
 from quilltally.periods import Period
+from quilltally.plans.report.uploads import read_pages_and_images
 from quilltally.sources.schemas import REPORT_TABLES
 from quilltally.sources.tables import Source, Tables, open_tables
 
@@ -56,10 +57,11 @@ def _job_evidence(jobs: DataFrame) -> DataFrame:
 
 
 def _upload_evidence(tables: Tables, period: Period) -> DataFrame:
-    doc_pages, doc_md = tables.read("doc_pages"), tables.read("doc_md")
+    doc_pages, images = read_pages_and_images(tables, period)
+    doc_md = tables.read("doc_md")
     mobile_owners = mobile_jobs_by_owner(tables.read("jobs"), tables.read("session_history"))
     documents = page_weights(doc_md, mobile_owners).join(doc_md, "docid", "left")
-    pages = dated_pages(doc_pages, tables.read("images", period))
+    pages = dated_pages(doc_pages, images)
     weighted = lookup(pages, documents, "docid", spread_by="pageid", keys_like=doc_pages)
     shares = (
         _share(only_if("listed > 0", "'image_uploads'")),

@@ -104,7 +104,7 @@ def report_text(
     period, tables = Period(as_of, days), open_tables(spark, source, *REPORT_TABLES)
     rendered = sections(report_rows(tables, [period]))
     Store(spark, store).replace_periods(MESSAGES_TABLE, messages(rendered), [period])
-    return rendered.drop(*PERIOD_KEY)
+    return rendered.drop(*PERIOD_KEY).orderBy("position")
 
 
 def report_outbox(

@@ -2,17 +2,20 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import defaults
 from quilltally.functions.expressions import literal, named, only_if
-from quilltally.functions.times import midnight_of, period_label
-from quilltally.operators.frames import union_all
-from quilltally.operators.windows import period_table
+from quilltally.functions.times import lengths_due, midnight_of, period_label
 from quilltally.periods import PERIOD_KEY, Period, due_periods
-from quilltally.plans.report.assembly import missing_reports, publish_reports, stored_reports
+from quilltally.plans.report.assembly import (
+    missing_reports,
+    publish_reports,
+    stored_reports,
+    whole_reports,
+)
 from quilltally.sources.schemas import REPORT_TABLES
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, Tables, open_tables, read_table
@@ -70,15 +73,15 @@ def report_calendar(spark: SparkSession, source: Source, store: StoreFolder = No
 
     ``fully_logged`` is false for a period that began before the log did.
     """
-    actions = read_table(spark, source, "actions")
-    first_day, last_day = actions.selectExpr("date(min(time))", "date(max(time))").first()
-    night = timedelta(days=1)
-    due = [] if first_day is None else due_periods(first_day + night, last_day + night)
-    missing = missing_reports(Store(spark, store), due)
-    listed = union_all(
-        period_table(spark, missing).selectExpr("*", "false AS stored"),
-        period_table(spark, list(set(due) - set(missing))).selectExpr("*", "true AS stored"),
+    stored = whole_reports(Store(spark, store)).selectExpr("*", "true AS stored")
+    details = named(
+        **_PERIOD_DETAILS, fully_logged="as_of - days >= first_day", stored="stored IS NOT NULL"
+    )
+    return (
+        read_table(spark, source, "actions")
+        .selectExpr("date(min(time)) AS first_day", "date(max(time)) AS last_day")
+        .selectExpr("first_day", "explode(sequence(first_day + 1, last_day + 1)) AS as_of")
+        .selectExpr("*", f"explode({lengths_due('as_of')}) AS days")
+        .join(stored, list(PERIOD_KEY), "left")
+        .select(*PERIOD_KEY, *details)
     )
-    fully_logged = f"as_of - days >= {literal(first_day or date.max)}"
-    details = named(**_PERIOD_DETAILS, fully_logged=fully_logged)
-    return listed.select(*PERIOD_KEY, *details, "stored")

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from quilltally.operators.joins import within_key_range
 from quilltally.operators.uploads import mobile_jobs_by_owner, page_tallies
 from quilltally.parallel import side_by_side
 from quilltally.periods import Period
@@ -37,12 +38,20 @@ class Uploads:
         return Uploads(*side_by_side(self.pages.sparkSession, *steps), self.itemised)
 
 
+def read_pages_and_images(tables: Tables, during: Period | None) -> tuple[DataFrame, DataFrame]:
+    """The pages that can show an image created ``during`` a period, and those images."""
+    doc_pages, images = tables.read("doc_pages"), tables.read("images", during)
+    if during is not None:
+        doc_pages = within_key_range(doc_pages, images, "image_id")
+    return doc_pages, images
+
+
 def read_uploads(
     tables: Tables, during: Period | None = None, itemised: Period | None = None
 ) -> Uploads:
     """The uploads ``during`` a period or of all time. Mobile jobs count whatever their date."""
     return Uploads(
-        page_tallies(tables.read("doc_pages"), tables.read("images", during), itemised),
+        page_tallies(*read_pages_and_images(tables, during), itemised),
         mobile_jobs_by_owner(tables.read("jobs"), tables.read("session_history")),
         itemised,
     )

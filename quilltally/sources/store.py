@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from quilltally.functions.expressions import one_of
+from quilltally.functions.times import is_period
 from quilltally.periods import Period
 from quilltally.sources.files import Files
 from quilltally.sources.scratch import scratch_folder
@@ -66,15 +66,9 @@ class Store:
         rows = self.spark.read.schema(columns).options(**options).parquet(self.path(table))
         return rows.selectExpr(*columns.names)
 
-    def read_periods(
-        self, table: str, schema: Schema, periods: Sequence[Period], **options: str
-    ) -> DataFrame:
+    def read_periods(self, table: str, schema: Schema, periods: Sequence[Period]) -> DataFrame:
         """The rows of the given periods from a table with the ``PERIOD_LAYOUT``."""
-        conditions = [
-            f"days = {days} AND {one_of('as_of', [p.as_of for p in periods if p.days == days])}"
-            for days in sorted({period.days for period in periods})
-        ]
-        return self.read(table, schema, **options).where(" OR ".join(conditions))
+        return self.read(table, schema).where(is_period(periods))
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         partitioned_writer(rows, partition_by).mode("append").parquet(self.path(table))

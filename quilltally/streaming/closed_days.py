@@ -2,7 +2,8 @@
 
 This is the one stream with a watermark. Its state holds only the days that are still open and its
 table is append-only, at the price that a row arriving after its day was published is not counted.
-The other streams and the backfill jobs count every row.
+Nor is one from before 1970, where watermarks begin. The other streams and the backfill jobs count
+every row.
 """
 
 from pyspark.sql import DataFrame, SparkSession

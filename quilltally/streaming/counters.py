@@ -10,7 +10,7 @@ from quilltally.functions.expressions import named, only_if
 from quilltally.functions.jobs import JOB_COUNTS
 from quilltally.functions.times import month_of
 from quilltally.operators.frames import add_up
-from quilltally.operators.joins import lookup
+from quilltally.operators.joins import lookup, within_key_range
 from quilltally.operators.uploads import dated_pages
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import read_tables
@@ -41,6 +41,17 @@ def uploads_table(store: Store) -> VersionedTable:
     return VersionedTable(store, "daily_uploads", schema, ("month", month_of("day")))
 
 
+def uploads_by_day(images: DataFrame, doc_pages: DataFrame, doc_md: DataFrame) -> DataFrame:
+    """The pages and distinct images per uploader and ``day`` of a batch of ``images``."""
+    candidates = within_key_range(doc_pages, images, "image_id")
+    pages = dated_pages(candidates, images)
+    return (
+        lookup(pages, doc_md, "docid", spread_by="pageid", keys_like=candidates)
+        .groupBy("day", "uploader")
+        .agg(*named(image_uploads="count(*)", distinct_images="count(DISTINCT image_id)"))
+    )
+
+
 def daily_action_counters_stream(
     spark: SparkSession, source: SourceFolder, store: StoreFolder = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -111,11 +122,7 @@ def daily_uploads_stream(
         if result.marks.get("batch") == number:
             return
         doc_pages, doc_md = read_tables(spark, source, "doc_pages", "doc_md")
-        added = (
-            lookup(dated_pages(doc_pages, new_images), doc_md, "docid", spread_by="pageid")
-            .groupBy("day", "uploader")
-            .agg(*named(image_uploads="count(*)", distinct_images="count(DISTINCT image_id)"))
-        )
+        added = uploads_by_day(new_images, doc_pages, doc_md)
         months = result.partitions_of(new_images)
         merged = add_up(["day", "uploader"], result.read(months), added)
         result.replace(merged, months, marks={"batch": number})

@@ -19,4 +19,5 @@ SELECT time::DATE AS day,
        count(*) FILTER (module_name = 'CITlabHtrAppModule') AS htr_jobs,
        count(*) FILTER (module_name = 'KwsModule') AS keyword_searches
 FROM events JOIN progress ON time::DATE + 1 <= of_actions AND time::DATE + 1 <= of_jobs
+WHERE time >= TIMESTAMP '1970-01-01'
 GROUP BY day

@@ -3,7 +3,6 @@
 import os
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,7 +22,7 @@ BY_WEEK = ("week", week_of("day"))
 
 def in_weeks(day: str, weeks: Collection[str]) -> str:
     """Whether a date lies in one of the given partitions of a ``BY_WEEK`` table."""
-    return one_of(week_of(day), map(date.fromisoformat, weeks)) if weeks else "false"
+    return one_of(f"string({week_of(day)})", sorted(weeks)) if weeks else "false"
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,5 @@
 """A seven-day leaderboard of savers for every date, kept current."""
 
-from collections.abc import Set
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally.functions.actions import IS_SAVE
@@ -40,10 +37,6 @@ def sliding_boards(daily_saves: DataFrame) -> DataFrame:
     return top_users(scores, ["as_of"], "n", BOARD_SIZES["savers"])
 
 
-def _with_neighbours(weeks: Set[str], direction: int) -> set[str]:
-    return {*weeks, *(str(date.fromisoformat(week) + timedelta(weeks=direction)) for week in weeks)}
-
-
 def sliding_top_savers_stream(
     spark: SparkSession, source: SourceFolder, store: StoreFolder = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -66,10 +59,13 @@ def sliding_top_savers_stream(
     )
 
     def on_change(changed: DataFrame) -> None:
-        changed_weeks = daily_saves.upsert(changed, ["day", "at_midnight", "user_name"])
-        # A save shows on the boards of its own week and the next.
-        stale = _with_neighbours(changed_weeks, 1)
-        ranked = sliding_boards(daily_saves.read(_with_neighbours(stale, -1)))
+        daily_saves.upsert(changed, ["day", "at_midnight", "user_name"])
+        # A save shows on the boards of its own week and the next, which look back one week more.
+        stale, needed = (
+            daily_saves.partitions_of(changed.selectExpr(f"explode(array({days})) AS day"))
+            for days in ("day, day + 7", "day - 7, day, day + 7")
+        )
+        ranked = sliding_boards(daily_saves.read(needed))
         boards.replace_where(ranked, in_weeks("as_of", stale))
 
     run_aggregation(counts, on_change, target, "sliding_top_savers", pace)

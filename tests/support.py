@@ -53,7 +53,8 @@ def write_source(source: Path, **tables: Iterable[Record] | pa.Table) -> Path:
 
 def duck(source: Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a source folder."""
-    with duckdb.connect() as connection:
+    # Without this setting DuckDB would spill into the working directory.
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         for table in SCHEMAS:
             path = source / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
