@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that shuffle little and stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -66,12 +66,12 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")
 
 
-def _salts_per_hot_key(facts: DataFrame) -> int:
-    """Salts land in partitions at random, so a handful of partitions needs many more salts."""
-    return max(shuffle_partitions(facts.sparkSession), 128)
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _salts_per_hot_key(facts: DataFrame) -> int:
+    """Salts land in partitions at random, so a handful of partitions needs many more salts."""
+    return max(shuffle_partitions(facts.sparkSession), 128)

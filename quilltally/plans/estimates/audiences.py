@@ -1,21 +1,21 @@
 """Estimated numbers of distinct users."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import defaults
 from quilltally.functions.actions import IS_KNOWN_LOGIN
-from quilltally.functions.expressions import named, none_null
+from quilltally.functions.expressions import literal, named, none_null
 from quilltally.operators.windows import period_table
-from quilltally.periods import PERIOD_KEY, Period, every_period
+from quilltally.periods import PERIOD_KEY, Period, every_period, span_of
 from quilltally.sources.scratch import materialise
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, read_table
+from quilltally.sources.versioned import VersionedTable
 
 SKETCHES_TABLE = "daily_login_sketches"
-SKETCHES_SCHEMA = "day DATE, sketch BINARY"
 
 # HyperLogLog with 2**15 registers: 32 KB per day, standard error 0.6 percent
 HLL_PRECISION = 15
@@ -23,13 +23,20 @@ HLL_PRECISION = 15
 THETA_PRECISION = 14
 
 
-def daily_login_sketches(actions: DataFrame) -> DataFrame:
+def login_sketches(store: Store) -> VersionedTable:
     """One ``sketch`` per ``day`` of the users who logged in."""
-    return (
+    return VersionedTable(store, SKETCHES_TABLE, "day DATE, sketch BINARY")
+
+
+def summarise_logins(actions: DataFrame, first: date, last: date, store: Store) -> None:
+    """Renew the stored sketches of the days from ``first`` to ``last``, and keep all others."""
+    sketches = (
         actions.where(IS_KNOWN_LOGIN)
         .groupBy(*named(day="date(time)"))
         .agg(*named(sketch=f"hll_sketch_agg(user_id, {HLL_PRECISION})"))
     )
+    renewed = f"day BETWEEN {literal(first)} AND {literal(last)}"
+    login_sketches(store).replace_where(sketches, renewed)
 
 
 def estimate_active_users(store: Store, periods: Sequence[Period]) -> DataFrame:
@@ -41,7 +48,7 @@ def estimate_active_users(store: Store, periods: Sequence[Period]) -> DataFrame:
         *PERIOD_KEY, "explode(sequence(as_of - days, as_of - 1)) AS day"
     )
     return (
-        days.join(store.read(SKETCHES_TABLE, SKETCHES_SCHEMA), "day", "left")
+        days.join(login_sketches(store).read(), "day", "left")
         .groupBy(*PERIOD_KEY)
         .agg(*named(active_users="hll_sketch_estimate(hll_union_agg(sketch, true))"))
     )
@@ -85,7 +92,9 @@ def active_users_approx(
 ) -> DataFrame:
     """Store a small login summary per day, and estimate 1-, 7- and 30-day users from those."""
     periods, target = every_period(first, last), Store(spark, store)
-    target.replace(SKETCHES_TABLE, daily_login_sketches(read_table(spark, source, "actions")))
+    span = span_of(periods)
+    actions = read_table(spark, source, "actions", span)
+    summarise_logins(actions, span.first_day, last - timedelta(days=1), target)
     return estimate_active_users(target, periods)
 
 

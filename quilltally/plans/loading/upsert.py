@@ -1,6 +1,6 @@
 """Keeping a stored copy of ``jobs`` current from the change feed.
 
-Every stored row remembers the change that made it, and a deleted job stays behind as a tombstone.
+A stored row remembers the change that made it, if any, and a deleted job stays as a tombstone.
 Merging then only has to keep the newest version of each job, which makes it safe to apply batches
 twice, out of order or cut in any way.
 """
@@ -10,12 +10,10 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quilltally import defaults
 from quilltally.functions.times import midnight
 from quilltally.operators.changes import current_versions
-from quilltally.operators.joins import is_small
 from quilltally.sources.schemas import JOB_COLUMNS, SCHEMAS
 from quilltally.sources.scratch import materialise
 from quilltally.sources.store import Store, StoreFolder
@@ -27,9 +25,6 @@ IDS_PER_RUN = 65_536
 # A copy gets about one bucket per run of ids when it is started, within these bounds.
 MIN_BUCKETS, MAX_BUCKETS = 16, 4096
 
-# The version of an exported row, which is older than any change
-_EXPORTED = -(2**63)
-
 
 def _table(store: Store, buckets: int) -> VersionedTable:
     bucket = f"pmod(jobid div {IDS_PER_RUN}, {buckets})"
@@ -50,7 +45,7 @@ def start_copy(jobs: DataFrame, store: Store) -> None:
     """Make an export of ``jobs`` the stored copy."""
     buckets = min(max(jobs.count() // IDS_PER_RUN, MIN_BUCKETS), MAX_BUCKETS)
     versions = jobs.selectExpr(
-        f"{_EXPORTED}L AS change_id",
+        "bigint(NULL) AS change_id",
         "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
         "false AS deleted",
         "*",
@@ -59,21 +54,17 @@ def start_copy(jobs: DataFrame, store: Store) -> None:
 
 
 def merge_changes(changes: DataFrame, store: Store) -> None:
-    """Merge one batch of the change feed, rewriting only the buckets that it touches."""
+    """Merge one batch of the change feed, rewriting only the buckets for which it has news."""
     table = stored_versions(store)
-    arriving = materialise(current_versions(changes)).alias("arriving")
-    touched = table.partitions_of(arriving)
-    if not touched:
-        return
-    stored = table.read(touched).alias("stored")
-    same_job = F.expr("stored.jobid = arriving.jobid")
-    is_news = F.expr("stored.change_id < arriving.change_id")
-    kept = stored.join(arriving, same_job & is_news, "left_anti")
-    # Both joins start from the stored side. A small batch is then broadcast, and the stored rows
-    # go from their old files to their new ones without a shuffle.
-    up_to_date = stored.join(arriving, same_job & ~is_news, "left_semi").select("jobid")
-    merged = kept.unionByName(arriving.join(up_to_date, "jobid", "left_anti"))
-    table.replace(merged, touched, gather=not is_small(arriving))
+    changed_before = table.read(table.partitions_of(changes)).where("change_id IS NOT NULL")
+    known = changed_before.selectExpr("jobid", "change_id AS known_id")
+    news = (
+        current_versions(changes)
+        .join(known, "jobid", "left")
+        .where("known_id IS NULL OR known_id < change_id")
+        .drop("known_id")
+    )
+    table.upsert(materialise(news), ["jobid"])
 
 
 def jobs_upsert(

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizer, Interaction, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, Interaction, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,19 @@ _SIZE_FEATURES = {
 }
 
 
+def _code_flags(examples: DataFrame) -> CountVectorizerModel:
+    """One flag for each of the most frequent codes. Ties go by name, so refits agree."""
+    frequent = (
+        examples.selectExpr("explode(codes) AS code", "weight")
+        .groupBy("code")
+        .agg(*named(jobs="sum(weight)"))
+        .orderBy(["jobs", "code"], ascending=[False, True])
+        .take(KNOWN_CODES)
+    )
+    vocabulary = [row.code for row in frequent]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "codes", "code_flags")
+
+
 def _fit(
     examples: DataFrame, codes: str, numbers: Mapping[str, str], *stages: Estimator | Transformer
 ) -> PipelineModel:
@@ -55,10 +68,7 @@ def _fit(
         .groupBy("codes", *numbers)
         .agg(*named(label="avg(label)", weight="count(*)"))
     )
-    vectors = [
-        CountVectorizer(inputCol="codes", outputCol="code_flags", vocabSize=KNOWN_CODES),
-        VectorAssembler(inputCols=list(numbers), outputCol="numbers"),
-    ]
+    vectors = [_code_flags(folded), VectorAssembler(inputCols=list(numbers), outputCol="numbers")]
     return PipelineModel([features, *Pipeline(stages=[*vectors, *stages]).fit(folded).stages])
 
 

@@ -19,7 +19,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quilltally.operators.joins import without_keys
+from quilltally.operators.joins import is_small, without_keys
 from quilltally.sources.store import Schema, Store, as_struct, no_rows, partitioned_writer
 
 logger = logging.getLogger(__name__)
@@ -96,7 +96,16 @@ class VersionedTable:
         The key decides the partition, and null is a key like any other.
         """
         touched = self.partitions_of(rows)
-        self.replace(without_keys(self.read(touched), rows, key).unionByName(rows), touched)
+        if not touched:
+            return touched
+        kept = without_keys(self.read(touched), rows, key)
+        if is_small(rows):
+            # The join is a broadcast then, so the kept rows still lie together by partition.
+            placed = rows.withColumn("_partition", F.expr(self._partition_value))
+            gathered = placed.hint("rebalance", "_partition").drop("_partition")
+            self.replace(kept.unionByName(gathered), touched, gather=False)
+        else:
+            self.replace(kept.unionByName(rows), touched)
         return touched
 
     def replace_where(self, rows: DataFrame, condition: str) -> None:

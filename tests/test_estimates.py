@@ -3,17 +3,19 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
 
 from quilltally import defaults
-from quilltally.periods import every_period
+from quilltally.periods import Period, every_period
 from quilltally.plans.estimates.audiences import (
     SKETCHES_TABLE,
     active_users_approx,
+    estimate_active_users,
     feature_overlap_approx,
+    login_sketches,
 )
 from quilltally.plans.estimates.distributions import heavy_savers_approx, page_time_quantiles_approx
 from tests.awkward import awkward_tables
@@ -64,7 +66,7 @@ def test_active_users_are_within_five_percent(spark, source, store):
 
     result = active_users_approx(spark, source, store=store.folder)
     assert all(SKETCHES_TABLE in file for file in result.inputFiles())
-    assert spark.read.parquet(store.path(SKETCHES_TABLE)).where("length(sketch) > 33000").isEmpty()
+    assert login_sketches(store).read().where("length(sketch) > 33000").isEmpty()
     estimates = rows_of(result)
     periods = every_period(defaults.FIRST_REPORT, defaults.LAST_REPORT)
     assert [row[:2] for row in estimates] == [(period.as_of, period.days) for period in periods]
@@ -73,6 +75,16 @@ def test_active_users_are_within_five_percent(spark, source, store):
         assert is_close(estimate, truth) if truth else estimate == 0
 
 
+def test_sketches_of_separate_runs_answer_a_longer_period(spark, store, new_folder):
+    visits = [(1, "2023-01-10"), (2, "2023-01-10"), (2, "2023-06-10"), (3, "2023-06-10")]
+    logins = [{"user_id": user_id, "type_id": 2, "time": time} for user_id, time in visits]
+    source = write_source(new_folder(), actions=logins)
+    for night in (date(2023, 1, 11), date(2023, 6, 11)):
+        active_users_approx(spark, source, night, night, store.folder)
+    year = Period(date(2024, 1, 1), 365)
+    assert rows_of(estimate_active_users(store, [year]), "active_users") == [(3,)]
+
+
 def test_audiences_and_overlaps_are_within_five_percent(spark, source):
     audiences = defaultdict(set)
     uses = "SELECT type, userid FROM jobs WHERE type IS NOT NULL AND userid IS NOT NULL"

@@ -113,7 +113,11 @@ def test_merge_is_all_or_nothing_and_spares_untouched_buckets(spark, store, monk
 
     merge_changes(deletion, store)
     assert rows_of(current_jobs(store), "jobid") == [(old,)]
-    assert len(files & set(current_jobs(store).inputFiles())) == 1
+    merged_files = set(current_jobs(store).inputFiles())
+    assert len(files & merged_files) == 1
+
+    merge_changes(deletion, store)
+    assert set(current_jobs(store).inputFiles()) == merged_files
 
 
 def test_every_job_lands_in_exactly_one_of_the_clean_and_quarantine_tables(spark, source, store):
