@@ -1,7 +1,6 @@
 """What a row of ``actions`` means."""
 
 from quilltally import codes
-from quilltally.functions.expressions import only_if
 
 IS_LOGIN = f"type_id = {codes.LOGIN}"
 IS_SAVE = f"type_id = {codes.SAVE}"
@@ -9,9 +8,5 @@ IS_SAVE = f"type_id = {codes.SAVE}"
 # A login that can be credited to an account and placed on the calendar
 IS_KNOWN_LOGIN = f"{IS_LOGIN} AND user_id IS NOT NULL AND time IS NOT NULL"
 
-# The report's figures over actions, and the rows that feed them. Repeated rows count as saves.
+# The actions that feed the report
 IS_REPORTED = f"({IS_LOGIN} OR {IS_SAVE})"
-ACTION_COUNTS = {
-    "active_users": f"count(DISTINCT {only_if(IS_LOGIN, 'user_id')})",
-    "save_actions": f"count_if({IS_SAVE})",
-}

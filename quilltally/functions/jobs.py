@@ -29,16 +29,15 @@ COUNTED_KINDS = {
     "htr_jobs": IS_HTR,
     "keyword_searches": IS_SEARCH,
 }
-JOB_COUNTS = {
-    "jobs_started": "count(*)",
-    **{name: f"count_if({condition})" for name, condition in COUNTED_KINDS.items()},
-}
+# What one job adds to each of the report's job counts, and those counts as aggregates
+JOB_FLAGS = {"jobs_started": "1", **{name: f"int({kind})" for name, kind in COUNTED_KINDS.items()}}
+JOB_COUNTS = {name: total(flag) for name, flag in JOB_FLAGS.items()}
 
 _ENGINE_BY_IMPL = {impl: engine for engine, impls in codes.ENGINES.items() for impl in impls}
 ENGINE = translated("job_impl", _ENGINE_BY_IMPL)
 # The same as "ENGINE IS NOT NULL", in a form that reaches the scan
 HAS_ENGINE = one_of("job_impl", _ENGINE_BY_IMPL)
+IS_TIMED = f"{IS_FINISHED} AND {HAS_ENGINE}"
 
+# Null for a job that lacks one of its times. Such a job adds no time, but still adds its work.
 DURATION_MS = "(endtime - starttime)"
-# A job that lacks one of its times adds no time, but still adds its work.
-RUNTIME_SUMS = {"runtime_ms": total(DURATION_MS), "work_units": total("total_work")}

@@ -33,6 +33,11 @@ def calendar(spark: SparkSession, name: str, first: date, last: date) -> DataFra
     return spark.sql(f"SELECT explode(sequence({literal(first)}, {literal(last)})) AS {name}")
 
 
+def listed(spark: SparkSession, name: str, values: Iterable[Constant]) -> DataFrame:
+    """One row per constant, in the column ``name``."""
+    return for_each(spark.range(1, numPartitions=1), name, values).select(name)
+
+
 def for_each(rows: DataFrame, name: str, values: Iterable[Constant]) -> DataFrame:
     """Repeat every row once per constant, which goes in the column ``name``."""
     return rows.selectExpr("*", f"explode(array({', '.join(map(literal, values))})) AS {name}")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import codes, defaults
 from quilltally.functions.expressions import literal, named, one_of, only_if
-from quilltally.functions.jobs import DURATION_MS, ENGINE, HAS_ENGINE, IS_FINISHED
+from quilltally.functions.jobs import DURATION_MS, ENGINE, IS_FINISHED, IS_TIMED
 from quilltally.operators.ordered import sum_after, sum_before
 from quilltally.operators.ranking import rank_all_users
 from quilltally.periods import WEEKLY, Period, due_periods, span_of
 from quilltally.plans.report.boards import BOARD_SIZES, runtime_scores
+from quilltally.plans.report.inputs import period_jobs
 from quilltally.sources.scratch import materialise
 from quilltally.sources.tables import Source, read_table
 
@@ -22,7 +23,7 @@ HEAVY_SHARE = 0.8
 def concentration(jobs: DataFrame) -> DataFrame:
     """Every user of each engine in rank order, with their share and the running total."""
     usage = materialise(
-        jobs.where(f"{IS_FINISHED} AND {HAS_ENGINE}")
+        jobs.where(IS_TIMED)
         .groupBy(*named(engine=ENGINE, user_name="userid"))
         .agg(*named(runtime_ms=f"sum({DURATION_MS})"))
         .where("runtime_ms > 0")
@@ -48,10 +49,9 @@ def concentration(jobs: DataFrame) -> DataFrame:
 
 def movement(jobs: DataFrame, weeks: Sequence[Period], engine: str) -> DataFrame:
     """One engine's board in each of the consecutive ``weeks`` after the first, and how it moved."""
-    own_jobs = jobs.where(one_of("job_impl", codes.ENGINES[engine]))
-    scores = materialise(
-        runtime_scores(own_jobs, weeks).selectExpr("as_of", "user_name", "value AS runtime_ms")
-    )
+    own_jobs = jobs.where(IS_FINISHED).where(one_of("job_impl", codes.ENGINES[engine]))
+    weekly = runtime_scores(period_jobs(own_jobs, weeks))
+    scores = materialise(weekly.selectExpr("as_of", "user_name", "value AS runtime_ms"))
     # A name has one row per week at most, so these windows are small.
     by_name = "OVER (PARTITION BY user_name ORDER BY as_of)"
     ran_last_week = f"lag(as_of) {by_name} = as_of - 7"

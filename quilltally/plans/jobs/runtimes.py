@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import codes
 from quilltally.functions.expressions import named, one_of, only_if
-from quilltally.functions.jobs import DURATION_MS, ENGINE, HAS_ENGINE, IS_FINISHED
+from quilltally.functions.jobs import DURATION_MS, ENGINE, IS_FINISHED, IS_TIMED
 from quilltally.functions.times import month_of, week_of
 from quilltally.operators.frames import add_up
 from quilltally.operators.percentiles import exact_percentiles
@@ -16,7 +16,7 @@ _ENGINE_MONTH = ["engine", "month"]
 
 def engine_runs(jobs: DataFrame) -> DataFrame:
     """The finished, dated jobs of the engines: ``engine, month, duration_ms, total_work``."""
-    return jobs.where(f"{IS_FINISHED} AND {HAS_ENGINE} AND started IS NOT NULL").select(
+    return jobs.where(f"{IS_TIMED} AND started IS NOT NULL").select(
         *named(engine=ENGINE, month=month_of("started"), duration_ms=DURATION_MS), "total_work"
     )
 

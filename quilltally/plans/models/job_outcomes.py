@@ -19,12 +19,13 @@ from quilltally.functions.page_ranges import typed_ranges
 from quilltally.functions.times import DAY_MS, MINUTE_MS, midnight
 from quilltally.operators.clients import with_platform
 from quilltally.plans.models.fitting import risk_regression, with_prior_labels
+from quilltally.sources.models import save_model
 from quilltally.sources.scratch import materialise
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, read_table, read_tables
 
-RUNTIME_MODEL = "models/job_runtime"
-FAILURE_MODEL = "models/job_failure"
+RUNTIME_MODEL = "job_runtime"
+FAILURE_MODEL = "job_failure"
 
 # The most frequent codes get weights of their own; a rarer or unseen one gets the common weights.
 KNOWN_CODES = 64
@@ -113,11 +114,6 @@ def predict_failure(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     return model.transform(jobs).selectExpr(*jobs.columns, "risk")
 
 
-def load_model(store: Store, name: str) -> PipelineModel:
-    """The stored ``RUNTIME_MODEL`` or ``FAILURE_MODEL``."""
-    return PipelineModel.load(store.path(name))
-
-
 def job_runtime_model(
     spark: SparkSession,
     source: Source,
@@ -127,7 +123,7 @@ def job_runtime_model(
     """Learn job durations from before a cutoff, store the model, and predict the later jobs."""
     timed = read_table(spark, source, "jobs").where(f"{IS_FINISHED} AND endtime > starttime")
     model = fit_runtime_model(timed.where(f"started < {midnight(cutoff)}"))
-    model.write().overwrite().save(Store(spark, store).path(RUNTIME_MODEL))
+    save_model(Store(spark, store), RUNTIME_MODEL, model)
     return predict_runtime(model, timed.where(f"started >= {midnight(cutoff)}")).selectExpr(
         "jobid", f"{DURATION_MS} AS actual_ms", "predicted_ms"
     )
@@ -143,7 +139,7 @@ def job_failure_model(
     jobs, sessions = read_tables(spark, source, "jobs", "session_history")
     ended = with_platform(jobs.where(f"{IS_FINISHED} OR {IS_FAILED}"), sessions)
     model = fit_failure_model(ended.where(f"started < {midnight(cutoff)}"))
-    model.write().overwrite().save(Store(spark, store).path(FAILURE_MODEL))
+    save_model(Store(spark, store), FAILURE_MODEL, model)
     return predict_failure(model, ended.where(f"started >= {midnight(cutoff)}")).selectExpr(
         "jobid", f"{IS_FAILED} AS failed", "risk"
     )

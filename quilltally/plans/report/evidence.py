@@ -12,7 +12,7 @@ from quilltally.operators.frames import union_all
 from quilltally.operators.joins import lookup
 from quilltally.operators.uploads import dated_pages, mobile_jobs_by_owner, page_weights
 from quilltally.periods import Period
-from quilltally.plans.report.uploads import read_pages_and_images
+from quilltally.plans.report.inputs import read_pages_and_images
 from quilltally.sources.schemas import REPORT_TABLES
 from quilltally.sources.tables import Source, Tables, open_tables
 

@@ -1,6 +1,6 @@
 """The report's figures, for one period or for many at once.
 
-Every transformation here takes a list of periods and reads its input once, however long the list.
+Every transformation here reads its input once, however many periods there are.
 A single report, a catch-up and a backfill therefore share one definition of each figure.
 """
 
@@ -10,16 +10,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import codes, defaults
-from quilltally.functions.actions import ACTION_COUNTS, IS_REPORTED
-from quilltally.functions.expressions import literal, named, one_of, only_if, total
-from quilltally.functions.jobs import DURATION_MS, IS_FINISHED, JOB_COUNTS
+from quilltally.functions.expressions import literal, named, only_if, total
+from quilltally.functions.jobs import DURATION_MS, ENGINE, IS_TIMED, JOB_COUNTS
 from quilltally.functions.times import clock_text, slot_of
-from quilltally.operators.frames import add_up, union_all
+from quilltally.operators.frames import add_up, listed, union_all
 from quilltally.operators.joins import lookup
 from quilltally.operators.uploads import page_weights
-from quilltally.operators.windows import for_each_period, in_periods, period_table
+from quilltally.operators.windows import for_each_period, period_table
 from quilltally.periods import DAILY, PERIOD_KEY, Period, dates_between, span_of
-from quilltally.plans.report.uploads import Uploads, read_uploads
+from quilltally.plans.report.inputs import (
+    ReportInputs,
+    Uploads,
+    period_actions,
+    read_inputs,
+    read_uploads,
+)
 from quilltally.sources.schemas import REPORT_TABLES, UPLOAD_TABLES
 from quilltally.sources.tables import Source, Tables, open_tables, read_table
 
@@ -52,23 +57,24 @@ _DISTINCT_UPLOAD_COUNTS = {
 }
 
 
-def action_figures(actions: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Per period, the distinct users who logged in and the number of saves."""
-    counted = in_periods(actions.where(IS_REPORTED), "time", periods)
-    return counted.groupBy(*PERIOD_KEY).agg(*named(**ACTION_COUNTS))
+def action_figures(actions: DataFrame) -> DataFrame:
+    """From ``period_actions``, the distinct users who logged in and the saves, repeats included."""
+    return actions.groupBy(*PERIOD_KEY).agg(
+        *named(active_users="count(DISTINCT login)", save_actions="sum(saves)")
+    )
 
 
-def job_figures(jobs: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Per period, the job counts and each engine's machine time and pages.
+def job_figures(jobs: DataFrame) -> DataFrame:
+    """From ``period_jobs``, the job counts and each engine's machine time and pages.
 
     A job's whole duration is booked on the period in which it started.
     """
-    figures = dict(JOB_COUNTS)
-    for engine, implementations in codes.ENGINES.items():
-        timed = f"{IS_FINISHED} AND {one_of('job_impl', implementations)}"
-        figures[f"{engine}_ms"] = total(only_if(timed, DURATION_MS))
-        figures[f"{engine}_work"] = total(only_if(timed, "total_work"))
-    return in_periods(jobs, "started", periods).groupBy(*PERIOD_KEY).agg(*named(**figures))
+    figures = {name: total(name) for name in JOB_COUNTS}
+    for engine in codes.ENGINES:
+        is_own = f"engine = {literal(engine)}"
+        figures[f"{engine}_ms"] = total(only_if(is_own, "runtime_ms"))
+        figures[f"{engine}_work"] = total(only_if(is_own, "work_units"))
+    return jobs.groupBy(*PERIOD_KEY).agg(*named(**figures))
 
 
 def account_growth(users: DataFrame) -> DataFrame:
@@ -124,20 +130,18 @@ def by_period(periods: Sequence[Period], *parts: DataFrame) -> DataFrame:
     return add_up(PERIOD_KEY, every_period, *parts)
 
 
-def all_figures(
-    tables: Tables, periods: Sequence[Period], uploads: Uploads, with_totals: bool
-) -> DataFrame:
+def all_figures(inputs: ReportInputs, with_totals: bool) -> DataFrame:
     """One row per period with every ``WINDOW_FIGURES`` column, and optionally the ``TOTALS``.
 
-    For the totals, ``uploads`` must cover all time.
+    For the totals, the uploads among the ``inputs`` must cover all time.
     """
-    span = span_of(periods)
-    growth = platform_growth(tables, uploads, None if with_totals else span)
+    during = None if with_totals else span_of(inputs.periods)
+    growth = platform_growth(inputs.tables, inputs.uploads, during)
     return by_period(
-        periods,
-        action_figures(tables.read("actions", span), periods),
-        job_figures(tables.read("jobs", span), periods),
-        growth_figures(growth, periods, with_totals),
+        inputs.periods,
+        action_figures(inputs.actions),
+        job_figures(inputs.jobs),
+        growth_figures(growth, inputs.periods, with_totals),
     )
 
 
@@ -147,7 +151,7 @@ def read_window_figures(
     """One row per period with the ``WINDOW_FIGURES``, reading only the span of the periods."""
     tables = open_tables(spark, source, *REPORT_TABLES)
     uploads = read_uploads(tables, during=span_of(periods))
-    figures = all_figures(tables, periods, uploads, with_totals=False)
+    figures = all_figures(read_inputs(tables, periods, uploads), with_totals=False)
     return figures.selectExpr(*PERIOD_KEY, *WINDOW_FIGURES)
 
 
@@ -166,7 +170,7 @@ def activity_counters(
     period, tables = Period(as_of, days), open_tables(spark, source, "actions", "users")
     figures = by_period(
         [period],
-        action_figures(tables.read("actions", period), [period]),
+        action_figures(period_actions(tables.read("actions", period), [period])),
         growth_figures(account_growth(tables.read("users", period)), [period]),
     )
     new_users = "new_users" if activated_only else "registrations AS new_users"
@@ -219,12 +223,12 @@ def runtime_totals(
     days: int = defaults.WEEK_DAYS,
 ) -> DataFrame:
     """Total each engine's machine time and pages over the finished jobs of one period."""
-    period = Period(as_of, days)
-    figures = by_period([period], job_figures(read_table(spark, source, "jobs", period), [period]))
-    rows = ", ".join(f"{literal(engine)}, {engine}_ms, {engine}_work" for engine in codes.ENGINES)
-    return figures.selectExpr(
-        f"stack({len(codes.ENGINES)}, {rows}) AS (engine, runtime_ms, work_units)"
-    ).selectExpr("*", f"{clock_text('runtime_ms')} AS runtime")
+    jobs = read_table(spark, source, "jobs", Period(as_of, days))
+    runs = jobs.where(IS_TIMED).select(
+        *named(engine=ENGINE, runtime_ms=DURATION_MS, work_units="total_work")
+    )
+    totals = add_up(["engine"], runs, listed(spark, "engine", codes.ENGINES))
+    return totals.selectExpr("*", f"{clock_text('runtime_ms')} AS runtime")
 
 
 def all_time_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import defaults
-from quilltally.functions.actions import ACTION_COUNTS, IS_REPORTED
-from quilltally.functions.expressions import named, one_of
+from quilltally.functions.expressions import one_of
 from quilltally.functions.times import midnight_of
-from quilltally.operators.windows import in_periods
-from quilltally.periods import DAILY, PERIOD_KEY, Period, dates_between, span_of
+from quilltally.periods import DAILY, Period, dates_between, span_of
 from quilltally.plans.report.figures import action_figures, by_period
+from quilltally.plans.report.inputs import period_actions
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, read_table
 
@@ -28,13 +27,8 @@ def published(store: Store, periods: Sequence[Period]) -> DataFrame:
 
 def publish_first_versions(actions: DataFrame, periods: Sequence[Period], store: Store) -> None:
     """Store each day that is not stored yet, from the actions delivered by its closing midnight."""
-    on_time = (
-        in_periods(actions.where(IS_REPORTED), "time", periods)
-        .where(f"loaded_at <= {midnight_of('as_of')}")
-        .groupBy(*PERIOD_KEY)
-        .agg(*named(**ACTION_COUNTS))
-    )
-    first_versions = by_period(periods, on_time).selectExpr(
+    on_time = period_actions(actions, periods).where(f"loaded_at <= {midnight_of('as_of')}")
+    first_versions = by_period(periods, action_figures(on_time)).selectExpr(
         "as_of",
         "active_users AS first_active_users",
         "save_actions AS first_save_actions",
@@ -48,7 +42,7 @@ def publish_first_versions(actions: DataFrame, periods: Sequence[Period], store:
 
 def restate(actions: DataFrame, periods: Sequence[Period], store: Store) -> None:
     """Rewrite the stored days whose figures have changed since; leave the others untouched."""
-    current = by_period(periods, action_figures(actions, periods))
+    current = by_period(periods, action_figures(period_actions(actions, periods)))
     corrected = (
         published(store, periods)
         .alias("stored")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from quilltally.functions.actions import IS_LOGIN, IS_SAVE
 from quilltally.functions.expressions import named, only_if, total
-from quilltally.functions.jobs import COUNTED_KINDS
+from quilltally.functions.jobs import JOB_FLAGS
 from quilltally.functions.times import as_utc, utc_day
 from quilltally.operators.frames import union_all
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.streaming.runner import CATCH_UP, Pace, SourceFolder, run_writer, stream_table
 
-_SUMS = {name: total(name) for name in ("save_actions", "jobs_started", *COUNTED_KINDS)}
+_SUMS = {name: total(name) for name in ("save_actions", *JOB_FLAGS)}
 
 
 def _events(rows: DataFrame, instant: str, wait_hours: int, **columns: str) -> DataFrame:
@@ -32,12 +32,11 @@ def finished_days(actions: DataFrame, jobs: DataFrame, wait_hours: int) -> DataF
     to show its lead again. That can delay a day, but loses nothing.
     """
     of_action = {"login": only_if(IS_LOGIN, "user_id"), "save_actions": f"int({IS_SAVE})"}
-    of_job = {name: f"int({condition})" for name, condition in COUNTED_KINDS.items()}
     # A stream cannot count distinct values, so users are grouped first and the groups counted.
     return (
         union_all(
             _events(actions, "time", wait_hours, **of_action),
-            _events(jobs, "started", wait_hours, jobs_started="1", **of_job),
+            _events(jobs, "started", wait_hours, **JOB_FLAGS),
         )
         .groupBy(F.window("instant", "1 day"), "login")
         .agg(*named(**_SUMS))

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally.functions.expressions import literal, named, only_if, total
-from quilltally.functions.jobs import DURATION_MS, ENGINE, HAS_ENGINE, IS_FINISHED, IS_OPEN
+from quilltally.functions.jobs import DURATION_MS, ENGINE, IS_OPEN, IS_TIMED
 from quilltally.operators.changes import current_versions
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.versioned import VersionedTable
@@ -49,7 +49,7 @@ def runtime_totals_change_stream(
     target = Store(spark, store)
     totals = runtime_totals_table(target)
     bookings = VersionedTable(target, "runtime_bookings", _BOOKING, BY_WEEK)
-    is_booked = f"NOT deleted AND {IS_FINISHED} AND {HAS_ENGINE}"
+    is_booked = f"NOT deleted AND {IS_TIMED}"
     changes = stream_table(spark, source, "job_changes", pace).select(
         "jobid",
         "change_id",

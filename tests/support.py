@@ -9,7 +9,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quilltally.catalog import Job, plain_sql
@@ -36,6 +36,11 @@ def arrow_table(table: str, records: Iterable[Record]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
 
+def source_frame(spark: SparkSession, table: str, records: Iterable[Record]) -> DataFrame:
+    """The same rows as a DataFrame with the table's declared schema."""
+    return spark.createDataFrame(arrow_table(table, records), SCHEMAS[table])
+
+
 def deliver(source: Path, table: str, records: Iterable[Record] | pa.Table) -> None:
     """Add one file to a table."""
     folder = source / f"{table}.parquet"

@@ -27,7 +27,14 @@ from quilltally.sources.schemas import SchemaMismatch
 from quilltally.sources.tables import read_table, read_tables
 from tests import week
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, physical_plan, rows_of, write_source
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    physical_plan,
+    rows_of,
+    source_frame,
+    write_source,
+)
 
 
 @pytest.fixture(scope="module")
@@ -100,11 +107,9 @@ def test_merge_does_not_depend_on_the_order_or_repetition_of_batches(spark, sour
 
 def test_merge_is_all_or_nothing_and_spares_untouched_buckets(spark, store, monkeypatch):
     old, recent = 1, 1 + IDS_PER_RUN
-    exported = arrow_table("jobs", [{"jobid": old}, {"jobid": recent}])
-    start_copy(spark.createDataFrame(exported), store)
+    start_copy(source_frame(spark, "jobs", [{"jobid": old}, {"jobid": recent}]), store)
     files = set(current_jobs(store).inputFiles())
-    feed = arrow_table("job_changes", [{"jobid": recent, "deleted": True}])
-    deletion = spark.createDataFrame(feed)
+    deletion = source_frame(spark, "job_changes", [{"jobid": recent, "deleted": True}])
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_publishing(patch)

@@ -17,14 +17,14 @@ from quilltally.plans.models.job_outcomes import (
     RUNTIME_MODEL,
     job_failure_model,
     job_runtime_model,
-    load_model,
     predict_failure,
     predict_runtime,
 )
 from quilltally.plans.models.segments import USES, user_segments
 from quilltally.plans.models.unusual import unusual_account_detection
+from quilltally.sources.models import load_model
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, duck, rows_of, write_source
+from tests.support import duck, rows_of, source_frame, write_source
 
 
 def as_pandas(result):
@@ -39,7 +39,7 @@ def area_under_roc(outcomes: pd.Series, risks: pd.Series) -> float:
 
 def strange_jobs(spark):
     jobs = [{}, {"job_impl": "NeverSeenJob", "total_work": 2**62, "pages": "x"}]
-    return spark.createDataFrame(arrow_table("jobs", jobs)).selectExpr("*", "'other' AS platform")
+    return source_frame(spark, "jobs", jobs).selectExpr("*", "'other' AS platform")
 
 
 def test_runtime_model_beats_the_median_of_each_implementation(spark, test_data, store):

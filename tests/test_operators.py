@@ -155,7 +155,7 @@ def test_distinct_visitors_of_any_windows_equal_brute_force(spark):
         (period.as_of, len({who for who, when in visits if period.start <= when <= period.end}))
         for period in periods
     ]
-    events = frame(spark, who=[who for who, _ in visits], time=[when for _, when in visits])
+    events = spark.createDataFrame(visits, "who INT, time TIMESTAMP_NTZ")
 
     tallies = visit_tallies(events, "who", "time", "n")
     summed = sum_over_windows(tallies, period_table(spark, periods))

@@ -1,5 +1,7 @@
 """The report of a week worked out by hand, and what the runs that publish reports promise."""
 
+import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ArithmeticException
 
-from quilltally.periods import Period
+from quilltally.periods import Period, due_periods
 from quilltally.plans.report.assembly import REPORTS_TABLE, stored_reports, usage_report
 from quilltally.plans.report.backfill import period_leaderboards
 from quilltally.plans.report.boards import runtime_leaderboards, top_mobile_uploaders, top_savers
@@ -26,7 +28,7 @@ from quilltally.plans.report.schedule import catch_up, report_calendar
 from quilltally.sources.schemas import REPORT_TABLES
 from quilltally.sources.tables import open_tables
 from tests import week
-from tests.support import data_files, deliver, rows_of, write_source
+from tests.support import data_files, deliver, physical_plan, rows_of, write_source
 
 WEEKLY_BODY = """\
 Usage report of 2024-01-08, covering 7 days
@@ -136,6 +138,15 @@ def test_half_open_period_leaves_out_the_closing_midnight(spark, source):
     assert rows_of(figures, "active_users", "jobs_started") == [(1, 12)]
 
 
+def test_year_of_figures_scans_the_large_tables_no_more_often_than_a_day(spark, source):
+    year = due_periods(date(2023, 2, 1), date(2024, 2, 1))
+    scanned = Counter(
+        re.findall(r"/(\w+)\.parquet]", physical_plan(read_window_figures(spark, source, year)))
+    )
+    # Jobs are read for the periods, and once more for the mobile jobs of any date.
+    assert [scanned[name] for name in ("actions", "images", "doc_pages", "jobs")] == [1, 1, 1, 2]
+
+
 def test_new_accounts_can_include_unactivated_ones(spark, source):
     counters = activity_counters(spark, source, week.AS_OF, 7, activated_only=False)
     assert rows_of(counters) == [(2, 4, 2)]

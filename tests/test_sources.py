@@ -1,14 +1,18 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from quilltally.periods import Period
 from quilltally.sources import versioned
+from quilltally.sources.models import load_model, save_model
 from quilltally.sources.schemas import SchemaMismatch
-from quilltally.sources.scratch import materialise
+from quilltally.sources.scratch import materialise, scratch_folder
 from quilltally.sources.tables import open_tables, read_table
 from quilltally.sources.versioned import VersionedTable
 from tests.support import arrow_table, physical_plan, rows_of, write_source
@@ -105,3 +109,18 @@ def test_partition_with_many_appends_is_compacted(spark, store, monkeypatch):
         table.append(notes(spark, "x", n))
     assert rows_of(table.read(), "n") == [(1,), (2,), (3,)]
     assert len(table.read().inputFiles()) == 1
+
+
+def test_newest_saved_model_is_the_one_loaded(store):
+    with pytest.raises(FileNotFoundError):
+        load_model(store, "example")
+    for statement in ("SELECT 1 FROM __THIS__", "SELECT 2 FROM __THIS__"):
+        save_model(store, "example", PipelineModel([SQLTransformer(statement=statement)]))
+    assert load_model(store, "example").stages[0].getStatement() == "SELECT 2 FROM __THIS__"
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
