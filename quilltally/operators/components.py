@@ -3,9 +3,10 @@
 The method is the alternation of "large star" and "small star" steps of Kiveris et al., *Connected
 Components in MapReduce and Beyond* (2014). It never adds edges, and the number of steps grows with
 the logarithm of a chain's length. After each step, every task also joins up what is connected
-among its own edges, which saves most of the steps in practice.
+among its own edges, which saves steps whenever linked edges meet in a task.
 """
 
+import logging
 from collections.abc import Iterator
 from itertools import batched, cycle
 
@@ -14,11 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quilltally.functions.expressions import named
+from quilltally.functions.expressions import named, total
 from quilltally.operators.frames import union_all
 from quilltally.operators.joins import lookup
 from quilltally.sources.scratch import materialise
 
+logger = logging.getLogger(__name__)
+
 # A task holds this many Arrow batches of edges at a time: two million edges at Spark's default.
 BATCHES_IN_MEMORY = 200
 
@@ -31,14 +34,18 @@ def linked_groups(links: DataFrame) -> DataFrame:
     group's number of ``members``, number of distinct ``tokens`` and summed ``weight``.
     """
     pairs = materialise(links.groupBy("member", "token").agg(*named(weight="sum(weight)")))
-    hubs = (
+    # A token's hub is its lowest member. Tokens with no other member are only counted.
+    hubs = materialise(
         pairs.where("token IS NOT NULL")
         .groupBy("token")
         .agg(*named(hub="min(member)", shared="count(*) > 1"))
+        .selectExpr("hub", "IF(shared, token, NULL) AS token")
+        .groupBy("hub", "token")
+        .agg(*named(tokens="count(*)"))
     )
-    # The members of a token are tied to the lowest of them, not to each other.
+    # The members of a token are tied to its hub, not to each other.
     edges = (
-        lookup(pairs, hubs.where("shared"), "token", spread_by="member")
+        lookup(pairs, hubs, "token", spread_by="member")
         .where("member != hub")
         .selectExpr("member AS node", "hub")
         .distinct()
@@ -46,13 +53,13 @@ def linked_groups(links: DataFrame) -> DataFrame:
     members = materialise(
         union_all(
             pairs.select("member", "weight"),
-            hubs.selectExpr("hub AS member", "1 AS tokens"),
+            hubs.selectExpr("hub AS member", "tokens"),
             connected_components(edges).selectExpr("node AS member", "hub AS leader"),
         )
         .groupBy("member")
         .agg(
             *named(
-                leader="coalesce(min(leader), member)", tokens="count(tokens)", weight="sum(weight)"
+                leader="coalesce(min(leader), member)", tokens=total("tokens"), weight="sum(weight)"
             )
         )
     )
@@ -68,10 +75,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges, given and returned, run from a ``node`` to a lower ``hub``. The lowest node of a
     component appears only as a hub.
     """
-    steps = cycle((_large_star, _small_star))
     edges = materialise(_contract_within_tasks(edges))
-    while not _is_settled(edges):
-        edges = materialise(_contract_within_tasks(next(steps)(edges)))
+    for steps_taken, step in enumerate(cycle((_large_star, _small_star))):
+        if _is_settled(edges):
+            logger.info("Components settled after %d steps", steps_taken)
+            break
+        edges = materialise(_contract_within_tasks(step(edges)))
     return _lowest_hubs(edges).withColumnRenamed("lowest", "hub")
 
 
