@@ -75,12 +75,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges, given and returned, run from a ``node`` to a lower ``hub``. The lowest node of a
     component appears only as a hub.
     """
-    edges = materialise(_contract_within_tasks(edges))
+    edges = materialise(_connect_within_tasks(edges))
     for steps_taken, step in enumerate(cycle((_large_star, _small_star))):
         if _is_settled(edges):
             logger.info("Components settled after %d steps", steps_taken)
             break
-        edges = materialise(_contract_within_tasks(step(edges)))
+        edges = materialise(_connect_within_tasks(step(edges)))
     return _lowest_hubs(edges).withColumnRenamed("lowest", "hub")
 
 
@@ -112,10 +112,10 @@ def _is_settled(edges: DataFrame) -> bool:
     )
 
 
-def _contract_within_tasks(edges: DataFrame) -> DataFrame:
+def _connect_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace each task's edges by stars that connect the same nodes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, BATCHES_IN_MEMORY):
             ends = pa.Table.from_batches(chunk).columns
             nodes = pa.chunked_array(ends[0].chunks + ends[1].chunks).unique().sort()
@@ -131,4 +131,4 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
 
     ends = edges.select("node", "hub")
     kind = ends.schema["node"].dataType.simpleString()
-    return ends.hint("rebalance", "node").mapInArrow(contract, f"node {kind}, hub {kind}")
+    return ends.hint("rebalance", "node").mapInArrow(to_stars, f"node {kind}, hub {kind}")

@@ -44,7 +44,7 @@ def load_by_hour(actions: DataFrame, jobs: DataFrame, images: DataFrame) -> Data
     )
 
 
-def judge_days(
+def rate_days(
     actions: DataFrame, jobs: DataFrame, images: DataFrame, first: date, last: date
 ) -> DataFrame:
     """Per metric and day: its count, the median of the four weeks before, and a verdict."""
@@ -86,4 +86,4 @@ def daily_usage_anomalies(
     """Flag the days whose logins, saves, jobs or uploads were far from usual for their weekday."""
     needed = whole_days(first - BASELINE, last)
     actions, jobs, images = read_tables(spark, source, "actions", "jobs", "images", during=needed)
-    return judge_days(actions, jobs, images, first, last)
+    return rate_days(actions, jobs, images, first, last)

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampType
 
 from quilltally.periods import Period
-from quilltally.sources.schemas import SCHEMAS, TIME, TIME_COLUMNS, check_schema
+from quilltally.sources.schemas import FLAG, SCHEMAS, TIME, TIME_COLUMNS, check_schema
 
 # Reads are cut along a table's first column, its key. Actions have none, and are cut by delivery.
 _CUT_COLUMNS = {table: schema.names[0] for table, schema in SCHEMAS.items()}
 _CUT_COLUMNS["actions"] = "loaded_at"
 
+# Only periods and key ranges are left to the database. It would compare text by its own collation,
+# which often ignores case or padding.
+_READ_OPTIONS = {"fetchsize": "10000", "pushDownPredicate": "false"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -23,7 +27,8 @@ class Database:
     Attributes:
         url: The JDBC address.
         properties: Connection properties, such as ``user``, ``password`` and ``fetchsize``.
-        table_names: The database's own name for each table that it calls something else.
+        table_names: The database's own name for each table that it calls something else, or a
+            subquery with an alias that supplies the declared columns.
         pieces: The number of key ranges into which the read of a table is cut.
         max_connections: How many of those ranges are read at the same time.
         quote: The character that the database puts around column names.
@@ -85,7 +90,7 @@ class DatabaseTable:
     def _fetch(
         self, relation: str, times: Sequence[str] = (), pieces: list[str] | None = None
     ) -> DataFrame:
-        properties = {"fetchsize": "10000", **self._database.properties}
+        properties = {**_READ_OPTIONS, **self._database.properties}
         if times:
             # Times travel as text. As JDBC timestamps they would be shifted by the JVM's zone.
             properties["customSchema"] = ", ".join(f"`{name}` STRING" for name in times)
@@ -107,8 +112,8 @@ def _casts_to_declared(table: str, found: StructType) -> list[str]:
 
 
 def _same_kind(found: DataType, declared: DataType) -> bool:
-    """Databases have their own spellings of whole numbers and of zone-less timestamps."""
-    if isinstance(declared, IntegralType):
+    """Databases have their own spellings of whole numbers, flags and zone-less timestamps."""
+    if isinstance(declared, IntegralType) or declared == FLAG:
         return isinstance(found, IntegralType) or (
             isinstance(found, DecimalType) and found.scale == 0
         )

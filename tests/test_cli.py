@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -60,3 +61,8 @@ def test_every_job_explains_itself(capsys):
             parser.parse_args([*arguments, "--help"])
         assert stopped.value.code == 0
         assert "usage: quilltally" in capsys.readouterr().out
+
+
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []

@@ -7,6 +7,7 @@ import pytest
 
 from quilltally.plans.loading.extract import extract_period
 from quilltally.plans.report.assembly import usage_report
+from quilltally.plans.report.figures import runtime_totals
 from quilltally.sources.database import Database
 from quilltally.sources.schemas import BIGINT, FLAG, INT, SCHEMAS, TEXT, TIME, SchemaMismatch
 from quilltally.sources.tables import read_table
@@ -52,14 +53,29 @@ def create_database(spark):
 
 def test_report_runs_straight_from_the_database(spark, create_database):
     names = {"doc_pages": "pages"}
-    # Many databases ignore trailing spaces when they compare text. The report must not.
-    near_miss = {**week.TABLES["jobs"][4], "state": "FINISHED ", "started": "2024-01-04"}
-    jobs = [*week.TABLES["jobs"][:5], near_miss, *week.TABLES["jobs"][6:]]
-    url = create_database(names=names, **{**week.TABLES, "jobs": jobs})
+    url = create_database(names=names, **week.TABLES)
     report = usage_report(spark, Database(url, table_names=names), week.AS_OF, 7)
     assert rows_of(report) == week.REPORT
 
 
+@pytest.mark.parametrize("text_type", ["VARCHAR(30)", "CLOB"])
+def test_text_is_compared_by_spark_not_by_the_database(spark, create_database, text_type):
+    """Derby ignores padding in one of these types and cannot compare the other at all."""
+    run = {"job_impl": "CITlabHtrJob", "started": "2024-01-05"}
+    jobs = [{**run, "state": state, "total_work": 1} for state in ("FINISHED", "FINISHED ")]
+    url = create_database(types={**SQL_TYPES, TEXT: text_type}, jobs=jobs)
+    totals = runtime_totals(spark, Database(url), week.AS_OF, 7)
+    assert dict(rows_of(totals, "engine", "work_units"))["htr"] == 1
+
+
+def test_subquery_can_stand_in_for_a_table_and_a_number_for_a_flag(spark, create_database):
+    url = create_database(htr=[{"created": "2024-01-05", "nr_of_words": words} for words in (0, 1)])
+    directory = """(SELECT htr_id AS user_id, CAST('ann' AS VARCHAR(9)) AS user_name, created,
+        nr_of_words AS is_active FROM htr) directory"""
+    users = read_table(spark, Database(url, table_names={"users": directory}), "users")
+    assert rows_of(users, "user_id", "is_active") == [(1, False), (2, True)]
+
+
 @pytest.mark.parametrize("pieces", [1, 3, 50])
 def test_extract_keeps_every_value_and_loses_no_row_between_pieces(spark, create_database, pieces):
     inside = [
