@@ -5,11 +5,11 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from quilltally.plans.accounts import engagement, funnel, groups, sessions
+from quilltally.plans.accounts import engagement, funnel, groups, sessions, spellings
 from quilltally.plans.capacity import occupancy, queues, rhythm
 from quilltally.plans.documents import lifecycle, recognition, uploads
 from quilltally.plans.estimates import audiences, distributions
-from quilltally.plans.jobs import consumers, outcomes, runtimes, sequences
+from quilltally.plans.jobs import consumers, outcomes, quotas, runtimes, sequences
 from quilltally.plans.loading import (
     delays,
     extract,
@@ -90,6 +90,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         sessions.editing_sessions,
         groups.account_alias_groups,
         groups.collaboration_groups,
+        spellings.name_variants,
     ),
     "Jobs": (
         outcomes.job_outcome_rollup,
@@ -102,6 +103,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         runtimes.weekly_training_yield,
         consumers.runtime_concentration,
         consumers.leaderboard_movement,
+        quotas.quota_breaches,
     ),
     "Capacity": (
         occupancy.peak_job_concurrency,

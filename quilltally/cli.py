@@ -56,6 +56,7 @@ def _job_options(today: date) -> dict[str, dict[str, Any]]:
         },
         "distinct": {"action": "store_true", "help": "count each image once"},
         "pause_minutes": {**number, "help": "a longer pause ends a session"},
+        "quota_hours": {**number, "help": "the machine time allowed per user and month"},
         "silent_hours": {**number, "help": "a longer silence raises an alert"},
         "wait_hours": {**number, "help": "how long a day stays open for late rows"},
         "segments": {**number, "help": "the number of segments"},

@@ -1,6 +1,6 @@
 """Exact percentiles without sorting or collecting a group."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,42 +16,49 @@ BINS_PER_E_FOLD = 512
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, **percents: int
 ) -> DataFrame:
-    """One row per group, with a column for each of the named ``percents``.
+    """One row per group: its ``size``, its ``mean`` and a column per named percentile.
 
     A percentile is the smallest ``value`` that so many percent of the rows do not exceed. Values
     are numbers from 0 up, nulls among them are skipped, and no key is null. A first pass builds a
     histogram, which tells the bin that holds each wanted rank. A second shuffles only those bins.
     """
-    group = ", ".join(keys)
     binned = rows.where(f"{value} IS NOT NULL").selectExpr(
         *keys, value, f"floor(log1p({value}) * {BINS_PER_E_FOLD}) AS bin"
     )
-    histogram = (
-        binned.groupBy(*keys, "bin")
-        .agg(*named(n="count(*)"))
-        .select(
-            "*",
-            *named(
-                below=f"sum(n) OVER (PARTITION BY {group} ORDER BY bin) - n",
-                size=f"sum(n) OVER (PARTITION BY {group})",
-            ),
-        )
-    )
-    wanted = materialise(
-        for_each(histogram, "percent", set(percents.values()))
-        .selectExpr("*", "(size * percent + 99) div 100 - below AS rank_in_bin")
-        .where("rank_in_bin BETWEEN 1 AND n")
-        .select(*keys, "bin", "percent", "rank_in_bin")
-    )
+    wanted = materialise(_bins_of_ranks(binned, keys, value, set(percents.values())))
+    in_bin = f"OVER (PARTITION BY {', '.join(keys)}, percent ORDER BY {value})"
     columns = {
         name: f"min({only_if(f'percent = {percent}', value)})" for name, percent in percents.items()
     }
     return (
         lookup(binned, wanted, [*keys, "bin"], spread_by=value)
-        .groupBy(*keys, "percent", "rank_in_bin", value)
+        .groupBy(*wanted.columns, value)
         .agg(*named(n="count(*)"))
-        .selectExpr("*", f"sum(n) OVER (PARTITION BY {group}, percent ORDER BY {value}) AS reached")
+        .selectExpr("*", f"sum(n) {in_bin} AS reached")
         .where("reached >= rank_in_bin")
-        .groupBy(*keys)
+        .groupBy(*keys, "size", "mean")
         .agg(*named(**columns))
     )
+
+
+def _bins_of_ranks(
+    binned: DataFrame, keys: Sequence[str], value: str, percents: Collection[int]
+) -> DataFrame:
+    """Per group and ``percent``, the ``bin`` that holds the wanted value and its rank there."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    histogram = (
+        binned.groupBy(*keys, "bin")
+        .agg(*named(n="count(*)", amount=f"sum(double({value}))"))
+        .selectExpr(
+            "*",
+            f"sum(n) OVER ({group} ORDER BY bin) - n AS below",
+            f"sum(n) OVER ({group}) AS size",
+            f"sum(amount) OVER ({group}) / sum(n) OVER ({group}) AS mean",
+        )
+    )
+    return (
+        for_each(histogram, "percent", percents)
+        .selectExpr("*", "(size * percent + 99) div 100 - below AS rank_in_bin")
+        .where("rank_in_bin BETWEEN 1 AND n")
+        .selectExpr(*keys, "size", "mean", "percent", "bin", "rank_in_bin")
+    )

@@ -37,7 +37,7 @@ def queue_times(changes: DataFrame) -> DataFrame:
     spread = exact_percentiles(
         waits, keys, "wait_ms", p50_wait_ms=50, p90_wait_ms=90, max_wait_ms=100
     )
-    return counts.join(spread, keys, "left")
+    return counts.join(spread.drop("size", "mean"), keys, "left")
 
 
 def job_queue_times(spark: SparkSession, source: Source) -> DataFrame:

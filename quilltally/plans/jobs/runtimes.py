@@ -10,7 +10,7 @@ from quilltally.operators.frames import add_up
 from quilltally.operators.percentiles import exact_percentiles
 from quilltally.sources.tables import Source, read_table, read_tables
 
-PERCENTS = {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99}
+PERCENTS = {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99, "max_ms": 100}
 _ENGINE_MONTH = ["engine", "month"]
 
 
@@ -24,13 +24,8 @@ def engine_runs(jobs: DataFrame) -> DataFrame:
 def duration_spread(jobs: DataFrame) -> DataFrame:
     """Exact percentiles, maximum and mean of the job durations per engine and month."""
     runs = engine_runs(jobs).where("duration_ms >= 0")
-    percentiles = exact_percentiles(runs, _ENGINE_MONTH, "duration_ms", **PERCENTS)
-    return (
-        runs.groupBy(*_ENGINE_MONTH)
-        .agg(*named(n_jobs="count(*)", max_ms="max(duration_ms)", mean_ms="avg(duration_ms)"))
-        .join(percentiles, _ENGINE_MONTH)
-        .selectExpr(*_ENGINE_MONTH, "n_jobs", *PERCENTS, "max_ms", "mean_ms")
-    )
+    spread = exact_percentiles(runs, _ENGINE_MONTH, "duration_ms", **PERCENTS)
+    return spread.selectExpr(*_ENGINE_MONTH, "size AS n_jobs", *PERCENTS, "mean AS mean_ms")
 
 
 def cost_lines(jobs: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def delay_profile(actions: DataFrame) -> DataFrame:
     }
     percentiles = exact_percentiles(delays, ["week"], "delay_s", p50_delay_s=50, p99_delay_s=99)
     completeness = delays.groupBy("week").agg(*named(n_actions="count(*)", **shares))
-    return completeness.join(percentiles, "week")
+    return completeness.join(percentiles.drop("size", "mean"), "week")
 
 
 def delivery_delays(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,7 +16,7 @@ from quilltally.sources.schemas import REPORT_TABLES, TIME_COLUMNS
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, open_tables
 
-# The copy lies in this folder of the store, which can serve as the source of any job.
+# The copy lies in this folder of the store, which can in turn serve as a source.
 SNAPSHOT_FOLDER = "snapshot"
 MONTHLY_TABLES = ("actions", "jobs", "images")
 

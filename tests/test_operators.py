@@ -135,7 +135,10 @@ def test_percentiles_equal_those_of_the_sorted_values(cluster_like_spark):
     key, value = zip(*((name, n) for name, values in groups.items() for n in [*values, None]))
     percents = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
     rows = frame(cluster_like_spark, key=key, value=value)
-    assert rows_of(exact_percentiles(rows, ["key"], "value", **percents)) == sorted(
+    found = exact_percentiles(rows, ["key"], "value", **percents).toArrow()
+    for name, size, mean in rows_of(found, "key", "size", "mean"):
+        assert (size, mean) == (len(groups[name]), pytest.approx(sum(groups[name]) / size))
+    assert rows_of(found, "key", *percents) == sorted(
         (name, *(sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents.values()))
         for name, values in groups.items()
     )
