@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(DATE '2023-09-02', DATE '2024-02-05', INTERVAL 1 DAY))::DATE AS as_of
+    SELECT generate_series::DATE AS as_of
+    FROM generate_series(DATE '2023-09-02', DATE '2024-02-05', INTERVAL 1 DAY)
 ), logins AS (
     SELECT user_id, time FROM actions WHERE type_id = 2 AND user_id IS NOT NULL AND time IS NOT NULL
 )

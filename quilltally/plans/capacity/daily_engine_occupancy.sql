@@ -5,7 +5,8 @@ WITH engines(job_impl, engine) AS (
            ('CITlabHtrTrainingJob', 'training'),
            ('CITlabHtrPlusTrainingJob', 'training')
 ), calendar AS (
-    SELECT unnest(generate_series(DATE '2023-09-01', DATE '2024-02-04', INTERVAL 1 DAY))::DATE AS day
+    SELECT generate_series::DATE AS day
+    FROM generate_series(DATE '2023-09-01', DATE '2024-02-04', INTERVAL 1 DAY)
 ), engine_days AS (
     SELECT unnest(['htr', 'ocr', 'layout', 'training']) AS engine, day,
            epoch_ms(day) AS lo, epoch_ms(day + 1) AS hi

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(DATE '2023-09-01', DATE '2024-02-04', INTERVAL 1 DAY))::DATE AS day
+    SELECT generate_series::DATE AS day
+    FROM generate_series(DATE '2023-09-01', DATE '2024-02-04', INTERVAL 1 DAY)
 ), activity(metric, day) AS (
     SELECT CASE type_id WHEN 1 THEN 'saves' WHEN 2 THEN 'logins' END, time::DATE FROM actions
     UNION ALL

@@ -12,7 +12,8 @@ WITH contents AS (
     WHERE state = 'FINISHED'
     GROUP BY docid
 )
-SELECT docid, uploader, coalesce(pages, 0) AS n_pages, coalesce(images, 0) AS n_images, first_upload,
+SELECT docid, uploader, coalesce(pages, 0) AS n_pages, coalesce(images, 0) AS n_images,
+       first_upload,
        (SELECT count(*) FROM jobs WHERE jobs.docid = doc_md.docid) AS n_jobs,
        first_layout, first_htr, first_export,
        CASE WHEN first_export IS NOT NULL THEN 'exported'

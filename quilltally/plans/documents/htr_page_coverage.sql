@@ -13,7 +13,9 @@ WITH recognitions AS (
     FROM ranges
     WHERE first_page >= 1 AND last_page - first_page BETWEEN 0 AND 99999
 ), sizes AS (
-    SELECT docid, count(*) AS n_pages FROM doc_pages SEMI JOIN recognitions USING (docid) GROUP BY docid
+    SELECT docid, count(*) AS n_pages
+    FROM doc_pages SEMI JOIN recognitions USING (docid)
+    GROUP BY docid
 ), covered_pages AS (
     SELECT docid, page, count(*) AS n_jobs,
            page - row_number() OVER (PARTITION BY docid ORDER BY page) AS run

@@ -5,7 +5,8 @@ WITH engines(job_impl, engine) AS (
            ('CITlabHtrTrainingJob', 'training'),
            ('CITlabHtrPlusTrainingJob', 'training')
 ), runs AS (
-    SELECT engine, date_trunc('month', started)::DATE AS month, endtime - starttime AS ms, total_work
+    SELECT engine, date_trunc('month', started)::DATE AS month,
+           endtime - starttime AS ms, total_work
     FROM jobs JOIN engines USING (job_impl)
     WHERE state = 'FINISHED' AND started IS NOT NULL AND total_work > 0 AND endtime > starttime
 )

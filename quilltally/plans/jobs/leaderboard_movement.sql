@@ -1,5 +1,6 @@
 WITH sundays AS (
-    SELECT unnest(generate_series(DATE '2023-08-27', DATE '2024-02-04', INTERVAL 7 DAY))::DATE AS as_of
+    SELECT generate_series::DATE AS as_of
+    FROM generate_series(DATE '2023-08-27', DATE '2024-02-04', INTERVAL 7 DAY)
 ), scores AS (
     SELECT as_of, userid AS user_name, coalesce(sum(endtime - starttime), 0)::BIGINT AS runtime_ms
     FROM sundays JOIN jobs ON started BETWEEN as_of - 7 AND as_of

@@ -3,7 +3,8 @@ WITH checked AS (
            unnest([
                if(userid IS NULL, 'no_owner', NULL),
                if(state = 'FINISHED' AND started IS NULL, 'no_start', NULL),
-               if(state = 'FINISHED' AND (starttime IS NULL OR endtime IS NULL), 'no_duration', NULL),
+               if(state = 'FINISHED' AND (starttime IS NULL OR endtime IS NULL),
+                  'no_duration', NULL),
                if(endtime < starttime, 'negative_duration', NULL),
                if(total_work < 0, 'negative_work', NULL),
                if(state <> 'FINISHED'

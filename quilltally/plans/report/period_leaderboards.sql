@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(DATE '2024-01-02', DATE '2024-02-01', INTERVAL 1 DAY))::DATE AS as_of
+    SELECT generate_series::DATE AS as_of
+    FROM generate_series(DATE '2024-01-02', DATE '2024-02-01', INTERVAL 1 DAY)
 ), periods AS (
     SELECT as_of, days, (as_of - days)::TIMESTAMP AS lo, as_of::TIMESTAMP AS hi
     FROM (SELECT as_of, unnest([1, 7, 30]) AS days FROM calendar)

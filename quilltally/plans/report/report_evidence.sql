@@ -5,7 +5,9 @@ WITH evidence(source_table, row_id, user_name, time, item, value, extra) AS (
       AND time BETWEEN TIMESTAMP '2024-01-21' AND TIMESTAMP '2024-01-28'
     GROUP BY user_id
     UNION ALL
-    SELECT 'actions', user_id, user_name, time, 'save_actions', 1, NULL FROM actions WHERE type_id = 1
+    SELECT 'actions', user_id, user_name, time, 'save_actions', 1, NULL
+    FROM actions
+    WHERE type_id = 1
     UNION ALL
     SELECT 'jobs', jobid, userid, started,
            unnest([

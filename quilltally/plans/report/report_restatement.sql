@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(DATE '2024-01-02', DATE '2024-02-01', INTERVAL 1 DAY))::DATE AS as_of
+    SELECT generate_series::DATE AS as_of
+    FROM generate_series(DATE '2024-01-02', DATE '2024-02-01', INTERVAL 1 DAY)
 )
 SELECT as_of,
        count(DISTINCT user_id) FILTER (type_id = 2 AND loaded_at <= as_of) AS first_active_users,

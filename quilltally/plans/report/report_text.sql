@@ -50,7 +50,8 @@ WITH engines(job_impl, engine) AS (
            (SELECT count(*) FROM mobile_uploads) AS total_mobile_images
     FROM week_jobs
 ), figures AS (
-    SELECT item, value, NULL AS extra FROM (UNPIVOT counters ON COLUMNS(*) INTO NAME item VALUE value)
+    SELECT item, value, NULL AS extra
+    FROM (UNPIVOT counters ON COLUMNS(*) INTO NAME item VALUE value)
     UNION ALL
     SELECT 'models_created', count(*), coalesce(sum(nr_of_words), 0) FROM week_models
     UNION ALL
@@ -62,7 +63,9 @@ WITH engines(job_impl, engine) AS (
     UNION ALL
     SELECT 'top_uploaders', uploader, count(DISTINCT image_id), NULL FROM week_uploads GROUP BY 2
     UNION ALL
-    SELECT 'top_mobile_uploaders', userid, count(DISTINCT image_id), NULL FROM week_mobile GROUP BY 2
+    SELECT 'top_mobile_uploaders', userid, count(DISTINCT image_id), NULL
+    FROM week_mobile
+    GROUP BY 2
     UNION ALL
     SELECT 'top_' || engine || '_runtime', userid,
            coalesce(sum(endtime - starttime), 0), coalesce(sum(total_work), 0)
@@ -111,7 +114,8 @@ WITH engines(job_impl, engine) AS (
     FROM report
 ), boards AS (
     SELECT item AS board,
-           string_agg(coalesce(user_name, 'null') || ' : ' || figure, chr(10) ORDER BY rank) AS lines
+           string_agg(coalesce(user_name, 'null') || ' : ' || figure,
+                      chr(10) ORDER BY rank) AS lines
     FROM printed
     GROUP BY item
 )

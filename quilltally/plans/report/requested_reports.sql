@@ -6,7 +6,8 @@ WITH accepted AS (
       AND try_cast(days_arg AS INT) BETWEEN 1 AND 36500
 )
 SELECT request_id, 'ok' AS status, as_of, days,
-       CASE days WHEN 1 THEN 'Daily' WHEN 7 THEN 'Weekly' WHEN 30 THEN 'Monthly' ELSE '' END AS label,
+       CASE days WHEN 1 THEN 'Daily' WHEN 7 THEN 'Weekly' WHEN 30 THEN 'Monthly'
+            ELSE '' END AS label,
        (as_of - days)::TIMESTAMP AS window_start,
        (SELECT count(DISTINCT user_id) FROM actions
         WHERE type_id = 2 AND time BETWEEN as_of - days AND as_of) AS active_users,

@@ -1,5 +1,7 @@
 WITH nearby AS (
-    SELECT user_name, time, time::DATE + unnest(range(9))::INT AS as_of FROM actions WHERE type_id = 1
+    SELECT user_name, time, time::DATE + unnest(range(9))::INT AS as_of
+    FROM actions
+    WHERE type_id = 1
 ), scores AS (
     SELECT as_of, user_name, count(*) AS n
     FROM nearby

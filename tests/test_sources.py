@@ -1,3 +1,4 @@
+import statistics
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,9 +14,10 @@ from quilltally.sources import versioned
 from quilltally.sources.models import load_model, save_model
 from quilltally.sources.schemas import SchemaMismatch
 from quilltally.sources.scratch import materialise, scratch_folder
+from quilltally.sources.store import Store
 from quilltally.sources.tables import open_tables, read_table
 from quilltally.sources.versioned import VersionedTable
-from tests.support import arrow_table, physical_plan, rows_of, write_source
+from tests.support import arrow_table, data_files, physical_plan, rows_of, write_source
 
 
 def numbers(store):
@@ -62,6 +64,20 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_huge_partition_is_written_by_several_tasks_and_small_ones_by_one(spark, new_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    rows = session.range(200_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS payload", "IF(id % 1000 <= 20, id % 1000, 0) AS day"
+    )
+    store = Store(session, new_folder())
+    store.replace("skewed", rows, ["day"])
+    huge, *small = (len(data_files(store.path(f"skewed/day={day}"))) for day in range(21))
+    assert huge == 8
+    # The few that hash to the same shuffle partition as the huge one are split along with it.
+    assert statistics.median(small) == 1
+
+
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, store):
     numbers(store).append(notes(spark, "old", 1, 2, 11, None))
     assert len(numbers(store).upsert(notes(spark, "new", 2, 3, None), ["n"])) == 2

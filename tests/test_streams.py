@@ -1,5 +1,7 @@
 """Streams give the batch result, however their input is cut and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -11,13 +13,21 @@ from quilltally.streaming.counters import (
     daily_action_counters_stream,
     daily_job_counters_stream,
     daily_uploads_stream,
+    job_counters_table,
 )
 from quilltally.streaming.deduplication import deduplicated_actions_stream, undated_actions_table
 from quilltally.streaming.job_feed import runtime_totals_change_stream, stalled_jobs_stream
 from quilltally.streaming.runner import Pace
 from quilltally.streaming.savers import sliding_top_savers_stream
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, deliver, rows_of, write_source
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    data_files,
+    deliver,
+    rows_of,
+    write_source,
+)
 
 # Each stream with the table that it reads
 STREAMS = {
@@ -59,9 +69,35 @@ def test_stream_resumes_after_a_stop_in_mid_batch(spark, store, new_folder, monk
     assert_matches_sql(resumed, stream, source)
 
 
+def test_polling_stream_takes_in_new_files_until_it_is_stopped(spark, store, new_folder):
+    def wait_for(jobs_started):
+        deadline = time.monotonic() + 120
+        while rows_of(job_counters_table(store).read(), "jobs_started") != [(jobs_started,)]:
+            assert not running.done()
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    source = write_source(new_folder(), jobs=[{"started": "2024-01-01"}])
+    later = write_source(new_folder(), jobs=[{"jobid": 2, "started": "2024-01-01"}])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(poll_seconds=1)
+        running = pool.submit(daily_job_counters_stream, spark, source, store.folder, pace)
+        try:
+            wait_for(1)
+            # A running stream must never see half a file, so it is moved into place.
+            (delivery,) = data_files(later / "jobs.parquet")
+            delivery.rename(source / "jobs.parquet" / "later.parquet")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result(), "jobs_started") == [(2,)]
+
+
 def test_overtaken_saver_leaves_the_boards_of_a_late_save(spark, store, new_folder):
-    def saves(names, time):
-        return [{"user_name": name, "type_id": 1, "time": time} for name in names]
+    def saves(names, when):
+        return [{"user_name": name, "type_id": 1, "time": when} for name in names]
 
     source = write_source(new_folder(), actions=saves("abcdef", "2024-01-06 12:00"))
     sliding_top_savers_stream(spark, source, store.folder)
@@ -121,8 +157,8 @@ def test_rows_without_a_time_reach_the_side_output_once(spark, store, new_folder
 
 
 def test_day_is_published_once_when_both_streams_have_passed_it(spark, store, new_folder):
-    def login(user_id, time):
-        return {"user_id": user_id, "type_id": 2, "time": time}
+    def login(user_id, when):
+        return {"user_id": user_id, "type_id": 2, "time": when}
 
     def published():
         days = daily_counters_stream(spark, source, store.folder, wait_hours=2)
