@@ -11,7 +11,7 @@ from quilltally.functions.expressions import literal, named
 from quilltally.functions.times import midnight, midnight_of
 from quilltally.sources.schemas import INT, SCHEMAS
 from quilltally.sources.store import Store, StoreFolder
-from quilltally.sources.tables import Source, read_table
+from quilltally.sources.tables import Source, Tables, open_tables
 from quilltally.sources.versioned import VersionedTable
 
 
@@ -21,17 +21,18 @@ def actions_by_day(store: Store) -> VersionedTable:
     return VersionedTable(store, "actions_by_day", schema, ("day", "date(time)"))
 
 
-def load_new_actions(actions: DataFrame, store: Store, up_to: date | None = None) -> bool:
+def load_new_actions(tables: Tables, store: Store, up_to: date | None = None) -> bool:
     """Load the deliveries since the last run, up to 00:00 on ``up_to``; say if there were any.
 
     The rows and the mark of how far loading has come are published together, so a run that is
     stopped or repeated neither loses nor doubles rows. A delivery must be whole when it is read.
     """
     table = actions_by_day(store)
-    pending = actions
     if "loaded_through" in table.marks:
         loaded_through = datetime.fromisoformat(table.marks["loaded_through"])
-        pending = pending.where(f"loaded_at > {literal(loaded_through)}")
+        pending = tables.read_after("actions", "loaded_at", loaded_through)
+    else:
+        pending = tables.read("actions")
     if up_to is not None:
         pending = pending.where(f"loaded_at <= {midnight(up_to)}")
 
@@ -68,7 +69,7 @@ def actions_incremental_load(
     Returns a summary of the stored days. A backlog can be cut into runs that end at 00:00 on the
     dates in ``commit_after``; a last run takes the rest.
     """
-    actions, target = read_table(spark, source, "actions"), Store(spark, store)
+    tables, target = open_tables(spark, source, "actions"), Store(spark, store)
     for up_to in [*commit_after, None]:
-        load_new_actions(actions, target, up_to)
+        load_new_actions(tables, target, up_to)
     return arrivals_by_day(actions_by_day(target).read())

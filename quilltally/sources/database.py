@@ -19,6 +19,8 @@ _CUT_COLUMNS["actions"] = "loaded_at"
 # which often ignores case or padding.
 _READ_OPTIONS = {"fetchsize": "10000", "pushDownPredicate": "false"}
 
+_EVERY_ROW = "1 = 1"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -62,10 +64,17 @@ class DatabaseTable:
 
     def read(self, during: Period | None = None) -> DataFrame:
         """The declared columns. With ``during``, the database sends only that period's rows."""
-        wanted = "1 = 1"
-        if during is not None:
-            start, end = _jdbc_literal(during.start), _jdbc_literal(during.end)
-            wanted = f"{self._quoted[TIME_COLUMNS[self._table]]} BETWEEN {start} AND {end}"
+        if during is None:
+            return self._read_where(_EVERY_ROW)
+        column = self._quoted[TIME_COLUMNS[self._table]]
+        start, end = _jdbc_literal(during.start), _jdbc_literal(during.end)
+        return self._read_where(f"{column} BETWEEN {start} AND {end}")
+
+    def read_after(self, column: str, instant: datetime) -> DataFrame:
+        """The rows whose ``column`` lies after ``instant``. The database sends no others."""
+        return self._read_where(f"{self._quoted[column]} > {_jdbc_literal(instant)}")
+
+    def _read_where(self, wanted: str) -> DataFrame:
         cut = _CUT_COLUMNS[self._table]
         ranges = _ranges_around(self._quoted[cut], self._cut_points(cut, wanted))
         times = [column.name for column in SCHEMAS[self._table] if column.dataType == TIME]
@@ -123,7 +132,7 @@ def _same_kind(found: DataType, declared: DataType) -> bool:
 def _ranges_around(column: str, cuts: list[int] | list[datetime]) -> list[str]:
     """Conditions of which every row, even one with a null, meets exactly one."""
     if not cuts:
-        return ["1 = 1"]
+        return [_EVERY_ROW]
     bounds = [_jdbc_literal(cut) for cut in cuts]
     return [
         f"({column} < {bounds[0]} OR {column} IS NULL)",

@@ -1,5 +1,7 @@
 """Source tables exported as Parquet: one file or folder ``NAME.parquet`` per table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally.functions.expressions import literal
@@ -35,6 +37,18 @@ class FolderTable:
                 rows = rows.where(f"{month} BETWEEN {first} AND {last}")
         return rows.selectExpr(*SCHEMAS[self._table].names)
 
+    def read_after(self, column: str, instant: datetime) -> DataFrame:
+        """The rows whose ``column`` lies after ``instant``.
+
+        A pass over that one column finds the oldest file with such rows. Older files, which are
+        nearly all for a table that grows by deliveries, are then not opened again.
+        """
+        recent = self._rows.where(f"{column} > {literal(instant)}")
+        written = "unix_micros(_metadata.file_modification_time)"
+        (oldest,) = recent.selectExpr(f"min({written})").first()
+        rows = recent.where("false" if oldest is None else f"{written} >= {oldest}")
+        return rows.selectExpr(*SCHEMAS[self._table].names)
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, in which every new file is a delivery."""
         reader = self._spark.readStream.schema(SCHEMAS[self._table])

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ class Tables:
         """The declared columns of a table; with ``during``, only the rows of that period."""
         return self.opened[table].read(during)
 
+    def read_after(self, table: str, column: str, instant: datetime) -> DataFrame:
+        """The rows of a table whose time ``column`` lies after ``instant``."""
+        return self.opened[table].read_after(column, instant)
+
 
 def open_tables(spark: SparkSession, source: Source, *tables: str) -> Tables:
     """Open the named tables, and raise if any is missing or does not have its declared schema.

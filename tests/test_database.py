@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from quilltally.plans.loading.extract import extract_period
+from quilltally.plans.loading.incremental import actions_incremental_load
 from quilltally.plans.report.assembly import usage_report
 from quilltally.plans.report.figures import runtime_totals
 from quilltally.sources.database import Database
@@ -94,6 +95,13 @@ def test_extract_keeps_every_value_and_loses_no_row_between_pieces(spark, create
     assert rows_of(extract) == rows_of(arrow_table("jobs", inside))
 
 
+def test_actions_load_in_runs_from_the_database(spark, create_database, store):
+    delivered = [{"user_id": day, "loaded_at": f"2024-01-0{day}"} for day in (1, 2, 2, 3)]
+    database = Database(create_database(actions=delivered))
+    loaded = actions_incremental_load(spark, database, store.folder, [date(2024, 1, 2)])
+    assert rows_of(loaded, "n_rows", "n_runs") == [(4, 2)]
+
+
 def test_pieces_share_a_bounded_number_of_connections(spark, create_database):
     url = create_database(htr=[{}] * 60)
     models = read_table(spark, Database(url, pieces=6, max_connections=2), "htr")

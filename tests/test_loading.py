@@ -24,7 +24,7 @@ from quilltally.plans.loading.upsert import (
 )
 from quilltally.sources.files import Files
 from quilltally.sources.schemas import SchemaMismatch
-from quilltally.sources.tables import read_table, read_tables
+from quilltally.sources.tables import open_tables, read_table, read_tables
 from tests import week
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -81,17 +81,17 @@ def test_copy_that_lost_rows_is_an_error(spark, source, store, monkeypatch):
 def test_interrupted_and_repeated_loads_neither_lose_nor_double_rows(
     spark, source, store, monkeypatch
 ):
-    actions = read_table(spark, source, "actions")
-    assert load_new_actions(actions, store, date(2024, 1, 21))
+    tables = open_tables(spark, source, "actions")
+    assert load_new_actions(tables, store, date(2024, 1, 21))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_publishing(patch)
-        load_new_actions(actions, store)
-    assert load_new_actions(actions, store, date(2024, 1, 28))
-    assert not load_new_actions(actions, store, date(2024, 1, 28))
-    assert load_new_actions(actions, store)
-    assert not load_new_actions(actions, store)
+        load_new_actions(tables, store)
+    assert load_new_actions(tables, store, date(2024, 1, 28))
+    assert not load_new_actions(tables, store, date(2024, 1, 28))
+    assert load_new_actions(tables, store)
+    assert not load_new_actions(tables, store)
 
-    loaded = actions_by_day(store)
+    actions, loaded = tables.read("actions"), actions_by_day(store)
     assert rows_of(loaded.read().drop("run")) == rows_of(actions)
     one_day = actions.where("date(time) = '2024-01-21'")
     assert rows_of(loaded.read(["2024-01-21"]).drop("run")) == rows_of(one_day)

@@ -1,5 +1,6 @@
+import os
 import statistics
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +18,7 @@ from quilltally.sources.scratch import materialise, scratch_folder
 from quilltally.sources.store import Store
 from quilltally.sources.tables import open_tables, read_table
 from quilltally.sources.versioned import VersionedTable
-from tests.support import arrow_table, data_files, physical_plan, rows_of, write_source
+from tests.support import arrow_table, data_files, deliver, physical_plan, rows_of, write_source
 
 
 def numbers(store):
@@ -58,6 +59,20 @@ def test_period_and_column_choice_reach_the_scan(spark, new_folder):
     assert "ReadSchema: struct<state:string,started:timestamp_ntz>" in plan
 
 
+def test_files_older_than_any_with_new_rows_are_not_opened_again(spark, new_folder):
+    source = new_folder()
+    for day in (1, 3, 2, 4):
+        deliver(source, "actions", [{"user_id": day, "loaded_at": f"2024-01-0{day}"}])
+    files = sorted(data_files(source))
+    for age, file in enumerate(files):
+        os.utime(file, (1000 + age, 1000 + age))
+    tables = open_tables(spark, source, "actions")
+    recent = tables.read_after("actions", "loaded_at", datetime(2024, 1, 2))
+    # The damage is made up for the test: opening this file would now fail.
+    files[0].write_bytes(b"damaged")
+    assert rows_of(recent, "user_id") == [(3,), (4,)]
+
+
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     assert files
