@@ -1,7 +1,10 @@
 """The report's figures, for one period or for many at once.
 
-Every transformation here reads its input once, however many periods there are.
-A single report, a catch-up and a backfill therefore share one definition of each figure.
+Every transformation here reads its input once, however many periods there are, so a single report,
+a catch-up and a backfill share one definition of each figure.
+
+Accounts, models and uploads also have all-time totals. They are first counted as *growth* per slot
+(see :func:`quilltally.periods.slot`), from which both a period's figure and the total are sums.
 """
 
 from collections.abc import Sequence
@@ -126,8 +129,8 @@ def growth_figures(
 
 def by_period(periods: Sequence[Period], *parts: DataFrame) -> DataFrame:
     """Exactly one row per period with the figures of all ``parts``; a quiet period gives zeros."""
-    every_period = period_table(parts[0].sparkSession, periods).select(*PERIOD_KEY)
-    return add_up(PERIOD_KEY, every_period, *parts)
+    keys = period_table(parts[0].sparkSession, periods).select(*PERIOD_KEY)
+    return add_up(PERIOD_KEY, keys, *parts)
 
 
 def all_figures(inputs: ReportInputs, with_totals: bool) -> DataFrame:
