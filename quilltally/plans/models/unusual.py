@@ -1,10 +1,13 @@
 """Accounts that behave far from normal, with the reasons, for an administrator to review.
 
-Normal is learned per signal from the accounts that show it: the median and the spread to the 90th
-percentile, on a logarithmic scale. The very accounts being looked for cannot shift either. An
-account's deviation on a signal is its distance above the median in standard deviations.
+Normal is learned per signal from the accounts that show it: the median and the spread up to the
+90th percentile, on a logarithmic scale. A few extreme accounts hardly shift either. An account's
+deviation on a signal is its distance above the median in standard deviations.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally.functions.actions import IS_LOGIN
@@ -19,6 +22,7 @@ from quilltally.sources.tables import Source, read_tables
 
 # Each signal, and what a very high value suggests
 SIGNALS = {
+    "actions": "scripted",
     "actions_per_login": "scripted",
     "actions_per_day": "scripted",
     "hours_per_day": "scripted",
@@ -37,6 +41,18 @@ _P90_DEVIATIONS = 1.2816
 _LEAST_SPREAD = 0.25
 
 
+@dataclass(frozen=True)
+class Norm:
+    """What is normal for one signal, on the scale ``log1p(value / unit)``."""
+
+    unit: float
+    median: float
+    spread: float
+
+    def deviation(self, value: str) -> str:
+        return f"(log1p({value} / {self.unit}D) - {self.median}D) / {self.spread}D"
+
+
 def _action_signals(actions: DataFrame) -> DataFrame:
     hours = (
         actions.where(none_null("user_id", "time"))
@@ -45,6 +61,7 @@ def _action_signals(actions: DataFrame) -> DataFrame:
     )
     return hours.groupBy("user_id").agg(
         *named(
+            actions="sum(n)",
             actions_per_login="sum(n) / (sum(logins) + 1)",
             actions_per_day="sum(n) / count(DISTINCT day)",
             hours_per_day="count(*) / count(DISTINCT day)",
@@ -88,31 +105,31 @@ def account_signals(
     return joined.select("user_id", "user_name", "status", *named(**signals))
 
 
-def learn_norms(signals: DataFrame) -> dict[str, tuple[float, float]]:
-    """Per signal, the median and the spread of its logarithm among the accounts that show it."""
-    quantiles = {
-        name: f"percentile_approx(log1p(nullif({name}, 0)), array(0.5, 0.9))" for name in SIGNALS
+def learn_norms(signals: DataFrame) -> dict[str, Norm]:
+    """The norm of each signal. Its unit is its mean, so no signal depends on how it is measured."""
+    shown = {name: f"nullif({name}, 0)" for name in SIGNALS}
+    summaries = {
+        name: f"struct(avg({value}), percentile_approx({value}, array(0.5, 0.9)))"
+        for name, value in shown.items()
     }
-    learned = signals.agg(*named(**quantiles)).first()
     norms = {}
-    for name in SIGNALS:
-        median, p90 = learned[name] or (0.0, 0.0)
-        norms[name] = (median, max((p90 - median) / _P90_DEVIATIONS, _LEAST_SPREAD))
+    for name, (mean, quantiles) in signals.agg(*named(**summaries)).first().asDict().items():
+        unit = mean or 1.0
+        median, p90 = (math.log1p(value / unit) for value in quantiles or (0, 0))
+        norms[name] = Norm(unit, median, max((p90 - median) / _P90_DEVIATIONS, _LEAST_SPREAD))
     return norms
 
 
-def flag_accounts(
-    signals: DataFrame, norms: dict[str, tuple[float, float]], threshold: float
-) -> DataFrame:
+def flag_accounts(signals: DataFrame, norms: dict[str, Norm], threshold: float) -> DataFrame:
     """The accounts that deviate by at least ``threshold`` on any signal.
 
     ``score`` is the greatest deviation, ``suspicion`` what that signal suggests, and ``reasons``
     lists all the signals over the threshold, the strongest first.
     """
     deviations = ", ".join(
-        f"""struct((log1p({name}) - {median}D) / {spread}D AS deviation,
+        f"""struct({norm.deviation(name)} AS deviation,
             {literal(name)} AS signal, {literal(SIGNALS[name])} AS suspicion)"""
-        for name, (median, spread) in norms.items()
+        for name, norm in norms.items()
     )
     findings = f"sort_array(filter(array({deviations}), d -> d.deviation >= {threshold:f}), false)"
     return (
@@ -131,7 +148,7 @@ def flag_accounts(
 
 
 def unusual_account_detection(
-    spark: SparkSession, source: Source, threshold: float = 3.0
+    spark: SparkSession, source: Source, threshold: float = 3.5
 ) -> DataFrame:
     """Learn normal account behaviour and list accounts that look scripted, shared or abusive."""
     tables = read_tables(spark, source, "actions", "jobs", "session_history", "users")
