@@ -1,6 +1,5 @@
 """A full copy of the report's source tables, laid out so that a report reads only its months."""
 
-import os
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +8,10 @@ from quilltally.functions.expressions import named
 from quilltally.functions.times import month_of
 from quilltally.operators.profiling import profile_columns
 from quilltally.parallel import side_by_side
-from quilltally.sources.database import Database
-from quilltally.sources.files import Files
 from quilltally.sources.folder import month_column
 from quilltally.sources.schemas import REPORT_TABLES, TIME_COLUMNS
 from quilltally.sources.store import Store, StoreFolder
-from quilltally.sources.tables import Source, open_tables
+from quilltally.sources.tables import Source, check_apart, open_tables
 
 # The copy lies in this folder of the store, which can in turn serve as a source.
 SNAPSHOT_FOLDER = "snapshot"
@@ -44,16 +41,7 @@ def source_snapshot(spark: SparkSession, source: Source, store: StoreFolder = No
     All schemas are checked before anything is written. A rerun replaces the copy.
     """
     target = Store(spark, store)
-    _refuse_copy_onto_itself(source, target)
+    check_apart(spark, source, target.path(SNAPSHOT_FOLDER))
     tables = open_tables(spark, source, *REPORT_TABLES)
     copies = (partial(copy_table, name, tables.read(name), target) for name in REPORT_TABLES)
     return profile_columns(dict(zip(REPORT_TABLES, side_by_side(spark, *copies), strict=True)))
-
-
-def _refuse_copy_onto_itself(source: Source, store: Store) -> None:
-    if isinstance(source, Database):
-        return
-    folder = os.fspath(source)
-    snapshot = store.files.qualified(store.path(SNAPSHOT_FOLDER))
-    if Files(store.spark, folder).qualified(folder) == snapshot:
-        raise ValueError(f"the source is the snapshot itself: {snapshot}")

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report fills the default cache, so a catch-up would compile the same code for every run.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Above 2,000 partitions Spark averages shuffle block sizes, which hides skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The streams accept rows however late they come, so their state must not live on the heap.

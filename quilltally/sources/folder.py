@@ -51,7 +51,8 @@ class FolderTable:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, in which every new file is a delivery."""
-        reader = self._spark.readStream.schema(SCHEMAS[self._table])
+        # By default Spark would pass over a file that was written a week before the newest one.
+        reader = self._spark.readStream.schema(SCHEMAS[self._table]).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only if it is named by a pattern.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quilltally.parallel import side_by_side
 from quilltally.periods import Period
 from quilltally.sources.database import Database, DatabaseTable
+from quilltally.sources.files import Files
 from quilltally.sources.folder import FolderTable
 
 # A folder of Parquet exports, or the database itself
@@ -59,3 +60,12 @@ def read_tables(
     """Several tables, in the order named."""
     opened = open_tables(spark, source, *tables)
     return [opened.read(table, during) for table in tables]
+
+
+def check_apart(spark: SparkSession, source: Source, copy: str) -> None:
+    """Raise if the folder that is to hold a ``copy`` of the source is the source itself."""
+    if isinstance(source, Database):
+        return
+    original, target = (Files(spark, path).qualified(path) for path in (os.fspath(source), copy))
+    if original == target:
+        raise ValueError(f"the copy would overwrite its own source, {original}")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from quilltally.periods import Period
+from quilltally.plans.loading.extract import EXTRACT_FOLDER, extract_period
 from quilltally.plans.loading.facts import document_images
 from quilltally.plans.loading.incremental import actions_by_day, load_new_actions
 from quilltally.plans.loading.quality import CLEAN_TABLE, QUARANTINE_TABLE, jobs_quarantine
@@ -61,10 +62,17 @@ def test_snapshot_replaces_its_copy_and_serves_as_a_source(spark, source, store,
     january = read_table(spark, snapshot, "jobs", Period(week.AS_OF, 5))
     assert january.count() == 12
     assert "PartitionFilters: [isnotnull(started_month" in physical_plan(january)
-    with pytest.raises(ValueError, match="the snapshot itself"):
+    with pytest.raises(ValueError, match="overwrite its own source"):
         source_snapshot(spark, f"file:{snapshot}/", store.folder)
 
 
+def test_extract_refuses_to_overwrite_what_it_reads(spark, store):
+    source = write_source(Path(store.path(EXTRACT_FOLDER)), jobs=[{}])
+    with pytest.raises(ValueError, match="overwrite its own source"):
+        extract_period(spark, source, store=store.folder)
+    assert read_table(spark, source, "jobs").count() == 1
+
+
 def test_snapshot_writes_nothing_if_any_schema_is_wrong(spark, store, new_folder):
     broken = write_source(new_folder(), users=arrow_table("users", []).drop_columns("is_active"))
     with pytest.raises(SchemaMismatch):

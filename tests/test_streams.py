@@ -1,5 +1,6 @@
 """Streams give the batch result, however their input is cut and wherever they are stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -95,6 +96,15 @@ def test_polling_stream_takes_in_new_files_until_it_is_stopped(spark, store, new
     assert rows_of(running.result(), "jobs_started") == [(2,)]
 
 
+def test_delivery_counts_however_old_its_file_is(spark, store, new_folder):
+    source = write_source(new_folder(), jobs=[{"started": "2024-01-01"}])
+    daily_job_counters_stream(spark, source, store.folder)
+    deliver(source, "jobs", [{"jobid": 2, "started": "2024-01-01"}])
+    os.utime(max(data_files(source / "jobs.parquet")), (0, 0))
+    counters = daily_job_counters_stream(spark, source, store.folder)
+    assert rows_of(counters, "jobs_started") == [(2,)]
+
+
 def test_overtaken_saver_leaves_the_boards_of_a_late_save(spark, store, new_folder):
     def saves(names, when):
         return [{"user_name": name, "type_id": 1, "time": when} for name in names]
