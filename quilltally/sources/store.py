@@ -2,6 +2,7 @@
 
 import logging
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -71,7 +72,12 @@ class Store:
         return self.read(table, schema).where(is_period(periods))
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        partitioned_writer(rows, partition_by).mode("append").parquet(self.path(table))
+        """Add ``rows`` under a new value of a last partition column, ``run``.
+
+        Spark's append mode would also commit the files that a killed earlier job left staged.
+        """
+        labelled = rows.selectExpr("*", f"'r{uuid.uuid4().hex}' AS run")
+        self.replace_partitions(table, labelled, [*partition_by, "run"])
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True

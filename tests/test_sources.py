@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.ml import PipelineModel
@@ -93,6 +94,16 @@ def test_huge_partition_is_written_by_several_tasks_and_small_ones_by_one(spark,
     assert statistics.median(small) == 1
 
 
+def test_append_ignores_what_a_killed_job_had_not_yet_committed(spark, store):
+    # Where Spark leaves the output of a finished task until its whole job is done
+    leftover = Path(store.path("notes/_temporary/0/task_202401010000_0001_m_000000/note=x"))
+    leftover.mkdir(parents=True)
+    pq.write_table(pa.table({"n": [1]}), leftover / "part-00000.parquet")
+    store.append("notes", notes(spark, "x", 1), ["note"])
+    store.append("notes", notes(spark, "x", 2), ["note"])
+    assert rows_of(store.read("notes", "n BIGINT, note STRING")) == [(1, "x"), (2, "x")]
+
+
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, store):
     numbers(store).append(notes(spark, "old", 1, 2, 11, None))
     assert len(numbers(store).upsert(notes(spark, "new", 2, 3, None), ["n"])) == 2
