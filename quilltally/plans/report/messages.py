@@ -11,8 +11,9 @@ from quilltally.functions.expressions import named, one_of, only_if, translated
 from quilltally.functions.times import clock_text, period_label
 from quilltally.operators.windows import for_each_period
 from quilltally.periods import PERIOD_KEY, Period, due_periods
-from quilltally.plans.report.assembly import report_rows
+from quilltally.plans.report.assembly import report_rows, stored_reports
 from quilltally.plans.report.layout import ITEMS
+from quilltally.plans.report.schedule import catch_up
 from quilltally.sources.schemas import REPORT_TABLES
 from quilltally.sources.store import PERIOD_LAYOUT, Store, StoreFolder
 from quilltally.sources.tables import Source, open_tables
@@ -115,17 +116,19 @@ def report_outbox(
 ) -> DataFrame:
     """Render every report due on one night and queue it once per entry of the mailing list.
 
-    Nothing is sent: a mailer works the outbox table off. A rerun adds only the missing messages,
-    such as those for a new recipient, and takes their text from the ones already queued.
+    Reports that are not stored yet are computed and stored first. Nothing is sent: a mailer works
+    the outbox table off. A rerun adds only the missing messages, such as those for a new recipient,
+    and takes their text from the ones already queued.
     """
-    due, outbox = due_periods(as_of, as_of), Store(spark, store)
+    due, target = due_periods(as_of, as_of), Store(spark, store)
     tables = open_tables(spark, source, *REPORT_TABLES, "report_recipients")
-    queued = outbox.read_periods(OUTBOX_TABLE, OUTBOX_SCHEMA, due)
+    queued = target.read_periods(OUTBOX_TABLE, OUTBOX_SCHEMA, due)
     texts = queued.select(*PERIOD_KEY, "subject", "body").distinct()
     rendered = {Period(*key) for key in texts.select(*PERIOD_KEY).collect()}
     if unrendered := [period for period in due if period not in rendered]:
-        texts = texts.unionByName(messages(sections(report_rows(tables, unrendered))))
+        catch_up(tables, as_of, as_of, target)
+        texts = texts.unionByName(messages(sections(stored_reports(target, unrendered))))
     addressed = address_messages(texts, tables.read("report_recipients"), due)
     missing = addressed.join(queued, [*PERIOD_KEY, "recipient_id"], "left_anti")
-    outbox.append(OUTBOX_TABLE, missing, PERIOD_LAYOUT)
-    return outbox.read_periods(OUTBOX_TABLE, OUTBOX_SCHEMA, due).drop("as_of")
+    target.append(OUTBOX_TABLE, missing, PERIOD_LAYOUT)
+    return target.read_periods(OUTBOX_TABLE, OUTBOX_SCHEMA, due).drop("as_of")

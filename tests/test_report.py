@@ -10,7 +10,12 @@ import pytest
 from pyspark.errors import ArithmeticException
 
 from quilltally.periods import Period, due_periods
-from quilltally.plans.report.assembly import REPORTS_TABLE, stored_reports, usage_report
+from quilltally.plans.report.assembly import (
+    REPORTS_TABLE,
+    missing_reports,
+    stored_reports,
+    usage_report,
+)
 from quilltally.plans.report.backfill import period_leaderboards
 from quilltally.plans.report.boards import runtime_leaderboards, top_mobile_uploaders, top_savers
 from quilltally.plans.report.evidence import report_evidence
@@ -256,6 +261,8 @@ def test_outbox_queues_each_message_once(spark, store, new_folder):
     ]
     assert ["saved: 2\nann : 2\n" in body for _, _, body in messages] == [False, False, True]
 
+    assert missing_reports(store, due_periods(night, night)) == []
+
     queued = data_files(store.path(OUTBOX_TABLE))
     deliver(source, "report_recipients", [{"recipient_id": 6, "address": "cy@x.example"}])
     rerun = report_outbox(spark, source, night, store.folder)
