@@ -26,7 +26,7 @@ def period_metrics(
     """Store one row of figures per daily, weekly and monthly period of a date range."""
     periods = due_periods(first, last)
     rows = read_window_figures(spark, source, periods)
-    return Store(spark, store).replace_periods("period_metrics", rows, periods)
+    return Store(spark, store).replace_periods("period_metrics", rows, periods, tiny=True)
 
 
 def period_leaderboards(
@@ -40,4 +40,4 @@ def period_leaderboards(
     periods = due_periods(first, last)
     entries = leaders(read_scores(spark, source, periods))
     rows = entries.selectExpr(*PERIOD_KEY, "board", "rank", "user_name", "value", "work_units")
-    return Store(spark, store).replace_periods("period_leaderboards", rows, periods)
+    return Store(spark, store).replace_periods("period_leaderboards", rows, periods, tiny=True)

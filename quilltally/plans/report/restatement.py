@@ -37,7 +37,7 @@ def publish_first_versions(actions: DataFrame, periods: Sequence[Period], store:
         "false AS restated",
     )
     new = first_versions.join(published(store, periods), "as_of", "left_anti")
-    store.replace_partitions(DAILY_TABLE, new, ["as_of"])
+    store.replace_partitions(DAILY_TABLE, new, ["as_of"], tiny=True)
 
 
 def restate(actions: DataFrame, periods: Sequence[Period], store: Store) -> None:
@@ -58,7 +58,7 @@ def restate(actions: DataFrame, periods: Sequence[Period], store: Store) -> None
                 OR now.save_actions != first_save_actions AS restated""",
         )
     )
-    store.replace_partitions(DAILY_TABLE, corrected, ["as_of"])
+    store.replace_partitions(DAILY_TABLE, corrected, ["as_of"], tiny=True)
 
 
 def report_restatement(

@@ -22,6 +22,8 @@ Schema = StructType | str
 # The partition columns of every table that holds rows per period
 PERIOD_LAYOUT = ("days", "as_of")
 
+_TINY_PARTITION_WRITERS = 8
+
 
 def as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -88,19 +90,27 @@ class Store:
         logger.info("Replaced %s", self.path(table))
         return self.read(table, rows.schema)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], *, tiny: bool = False
+    ) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others.
 
         Spark stages the new files and swaps them in at the end, so a failed job changes nothing.
+        ``tiny`` says that no partition can have more than a few dozen rows. Making the folders is
+        then the whole cost, so they are shared out among tasks by name instead of by size.
         """
-        writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
+        if tiny:
+            rows = rows.repartition(_TINY_PARTITION_WRITERS, *partition_by)
+        writer = partitioned_writer(rows, partition_by, gather=not tiny)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
 
-    def replace_periods(self, table: str, rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    def replace_periods(
+        self, table: str, rows: DataFrame, periods: Sequence[Period], *, tiny: bool = False
+    ) -> DataFrame:
         """Make ``rows`` all that is stored for ``periods``, and return the stored copy."""
         partitions = [f"{table}/days={period.days}/as_of={period.as_of}" for period in periods]
         old_files = {name: self.files.last_matching(self.path(f"{name}/*")) for name in partitions}
-        self.replace_partitions(table, rows, PERIOD_LAYOUT)
+        self.replace_partitions(table, rows, PERIOD_LAYOUT, tiny=tiny)
         # Spark swaps only the partitions that get rows, but a period may have lost all of its rows.
         for name, file in old_files.items():
             if file is not None and self.files.exists(file):
