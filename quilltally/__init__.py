@@ -1,3 +1,10 @@
 """Usage reporting and analytics for a document-transcription platform, on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

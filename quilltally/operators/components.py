@@ -112,6 +112,17 @@ def _is_settled(edges: DataFrame) -> bool:
     )
 
 
+def lowest_linked(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the lowest that the edges ``(one, other)`` lead to."""
+    root = np.arange(size)
+    while (one != other).any():
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+        one, other = root[one], root[other]
+    return root
+
+
 def _connect_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace each task's edges by stars that connect the same nodes."""
 
@@ -120,12 +131,7 @@ def _connect_within_tasks(edges: DataFrame) -> DataFrame:
             ends = pa.Table.from_batches(chunk).columns
             nodes = pa.chunked_array(ends[0].chunks + ends[1].chunks).unique().sort()
             one, other = (pc.index_in(end, nodes).to_numpy() for end in ends)
-            root = np.arange(len(nodes))
-            while (one != other).any():
-                np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-                while (root[root] != root).any():
-                    root = root[root]
-                one, other = root[one], root[other]
+            root = lowest_linked(len(nodes), one, other)
             tied = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(tied), nodes.take(root[tied])], ["node", "hub"])
 
