@@ -151,5 +151,5 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in SUBJECTS.values() for job
 
 def plain_sql(job: Job) -> str | None:
     """DuckDB SQL for what a job returns with its default options, where SQL can state that."""
-    file = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = files(job.__module__) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
