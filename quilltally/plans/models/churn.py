@@ -1,5 +1,6 @@
 """Which of one month's active users will stay away during the next."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
@@ -11,18 +12,17 @@ from quilltally.functions.actions import IS_LOGIN
 from quilltally.functions.expressions import literal, named, only_if, total
 from quilltally.functions.times import slot_of
 from quilltally.operators.windows import for_each_period
-from quilltally.periods import MONTHLY, Period
+from quilltally.periods import MAX_DAYS, MONTHLY, Period
 from quilltally.plans.models.fitting import risk_regression, with_prior_labels
 from quilltally.sources.scratch import materialise
 from quilltally.sources.tables import Source, open_tables
 
-# The model learns from the months that ended this many days before the cutoff. By the cutoff, the
-# month after each of them is over, so their outcomes are known.
 TRAINING_LAGS = (30, 45, 60)
-# A user is described by their activity in this many days.
-HISTORY_DAYS = 60
+# All of a user's history counts, but a login half as much as one so many days later.
+HALF_LIFE_DAYS = 30
 
 _MONTH_SLOTS = 2 * MONTHLY
+_FADING = f"pow(2, (slot - last_slot) / {2 * HALF_LIFE_DAYS})"
 
 
 def _in_last(days: int, expression: str) -> str:
@@ -33,7 +33,7 @@ _FEATURES = {
     "days_since_login": f"min({_in_last(MONTHLY, only_if('logins > 0', 'last_slot - slot'))}) / 2",
     "login_days_in_week": total(_in_last(7, "sign(logins)")),
     "login_days_in_month": total(_in_last(MONTHLY, "sign(logins)")),
-    "login_days_in_history": total(_in_last(HISTORY_DAYS, "sign(logins)")),
+    "login_days_in_history": total(only_if("slot <= last_slot", f"sign(logins) * {_FADING}")),
     "actions_in_month": total(_in_last(MONTHLY, "actions")),
 }
 
@@ -68,9 +68,13 @@ def describe_active_users(actions: DataFrame, users: DataFrame, months: list[Per
     )
 
 
-def churn_risks(actions: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
+def churn_risks(
+    actions: DataFrame, users: DataFrame, cutoff: date, training_lags: Sequence[int] = TRAINING_LAGS
+) -> DataFrame:
     """The ``risk`` that each user active in the month up to ``cutoff`` stays away in the next."""
-    months = [Period(cutoff - timedelta(days=lag), MONTHLY) for lag in (0, *TRAINING_LAGS)]
+    if any(lag < MONTHLY for lag in training_lags):
+        raise ValueError(f"an outcome is known only after {MONTHLY} days, got {training_lags}")
+    months = [Period(cutoff - timedelta(days=lag), MONTHLY) for lag in (0, *training_lags)]
     described = materialise(describe_active_users(actions, users, months))
     features = [*_FEATURES, "account_age", "age_unknown"]
     examples = described.where(f"as_of < {literal(cutoff)}").selectExpr(
@@ -85,9 +89,16 @@ def churn_risks(actions: DataFrame, users: DataFrame, cutoff: date) -> DataFrame
 
 
 def user_churn_model(
-    spark: SparkSession, source: Source, cutoff: date = defaults.CHURN_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = defaults.CHURN_CUTOFF,
+    training_lags: Sequence[int] = TRAINING_LAGS,
 ) -> DataFrame:
-    """Learn which of the users active in the month before a cutoff will not log in in the next."""
+    """Learn which of the users active in the month before a cutoff will not log in in the next.
+
+    The labelled examples are the active users of the months that ended ``training_lags`` days
+    before the cutoff. Each is described from all of their earlier actions.
+    """
     tables = open_tables(spark, source, "actions", "users")
-    needed = Period(cutoff + timedelta(days=MONTHLY), MONTHLY + max(TRAINING_LAGS) + HISTORY_DAYS)
-    return churn_risks(tables.read("actions", needed), tables.read("users"), cutoff)
+    needed = Period(cutoff + timedelta(days=MONTHLY), MAX_DAYS)
+    return churn_risks(tables.read("actions", needed), tables.read("users"), cutoff, training_lags)

@@ -5,20 +5,36 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import codes, defaults
-from quilltally.functions.expressions import literal, only_if
+from quilltally.functions.expressions import literal, named, only_if
 from quilltally.functions.jobs import ENGINE, HAS_ENGINE
-from quilltally.functions.times import within
 from quilltally.operators.frames import add_up, calendar, for_each
 from quilltally.periods import Period, whole_days
+from quilltally.sources.scratch import materialise
 from quilltally.sources.tables import Source, read_table
 
-HISTORY = timedelta(weeks=16)
+# All history shapes the trend, but a week counts half as much as the one so many days after it.
+HALF_LIFE_DAYS = 56
 
 
 def _days_needed(cutoff: date, horizon_days: int) -> Period:
     if horizon_days < 1:
         raise ValueError(f"the horizon must be at least a day, got {horizon_days}")
-    return whole_days(cutoff - HISTORY, cutoff + timedelta(days=horizon_days - 1))
+    return whole_days(date.min, cutoff + timedelta(days=horizon_days - 1))
+
+
+def _daily_jobs(jobs: DataFrame, cutoff: date, last: date) -> DataFrame:
+    """Each engine's jobs on day ``t`` from the cutoff, for the horizon and all weeks in service."""
+    counts = materialise(
+        jobs.where(f"{HAS_ENGINE} AND date(started) <= {literal(last)}")
+        .groupBy(*named(engine=ENGINE, t=f"datediff(date(started), {literal(cutoff)})"))
+        .agg(*named(actual_jobs="count(*)"))
+    )
+    weeks = counts.where("t < 0").selectExpr("t - pmod(t, 7) AS first").distinct()
+    horizon = calendar(jobs.sparkSession, "day", cutoff, last)
+    days = weeks.selectExpr("explode(sequence(first, first + 6)) AS t").union(
+        horizon.selectExpr(f"datediff(day, {literal(cutoff)})")
+    )
+    return add_up(["engine", "t"], counts, for_each(days, "engine", codes.ENGINES))
 
 
 def forecast_jobs(jobs: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -27,30 +43,31 @@ def forecast_jobs(jobs: DataFrame, cutoff: date, horizon_days: int) -> DataFrame
     The weekday factors and the weekly levels are medians, so an outage or a rush bends neither.
     After the count there is one row per engine and day, which is all that the windows see.
     """
-    needed = _days_needed(cutoff, horizon_days)
-    days = calendar(jobs.sparkSession, "day", needed.first_day, needed.end.date())
-    started = jobs.where(f"{HAS_ENGINE} AND {within('started', needed)}").selectExpr(
-        f"{ENGINE} AS engine", "date(started) AS day", "1 AS actual_jobs"
-    )
     # Days before an engine's first job say nothing about it.
-    is_history = "t < 0 AND sum(actual_jobs) OVER (PARTITION BY engine ORDER BY day) > 0"
+    is_history = "t < 0 AND sum(actual_jobs) OVER (PARTITION BY engine ORDER BY t) > 0"
     by_week = "OVER (PARTITION BY engine, mid_week)"
-    by_weekday = "OVER (PARTITION BY engine, weekday(day))"
+    by_weekday = "OVER (PARTITION BY engine, pmod(t, 7))"
     by_engine = "OVER (PARTITION BY engine)"
-    trend = f"""regr_intercept(level, mid_week) {by_engine}
-        + regr_slope(level, mid_week) {by_engine} * t"""
+    weight = only_if("level IS NOT NULL", f"pow(2, mid_week / {HALF_LIFE_DAYS})")
+
+    def mean(value: str) -> str:
+        return f"try_divide(sum({weight} * {value}) {by_engine}, sum({weight}) {by_engine})"
+
+    # The small addition gives a single week the slope 0.
+    slope = f"""{mean("(mid_week - centre) * (level - usual)")}
+        / ({mean("pow(mid_week - centre, 2)")} + 0.01)"""
     return (
-        add_up(["engine", "day"], started, for_each(days, "engine", codes.ENGINES))
-        .selectExpr("*", f"datediff(day, {literal(cutoff)}) AS t")
+        _daily_jobs(jobs, cutoff, _days_needed(cutoff, horizon_days).end.date())
         .selectExpr(
             "*", "t - pmod(t, 7) + 3 AS mid_week", f"{only_if(is_history, 'actual_jobs')} AS seen"
         )
         .selectExpr("*", f"try_divide(seen, avg(seen) {by_week}) AS share_of_week")
         .selectExpr("*", f"median(share_of_week) {by_weekday} AS factor")
         .selectExpr("*", f"median(try_divide(seen, factor)) {by_week} AS level")
-        .selectExpr("*", f"coalesce({trend}, avg(level) {by_engine}) * factor AS expected")
+        .selectExpr("*", f"{mean('mid_week')} AS centre", f"{mean('level')} AS usual")
+        .selectExpr("*", f"greatest((usual + {slope} * (t - centre)) * factor, 0) AS forecast_jobs")
         .where("t >= 0")
-        .selectExpr("engine", "day", "actual_jobs", "greatest(expected, 0) AS forecast_jobs")
+        .selectExpr("engine", f"{literal(cutoff)} + t AS day", "actual_jobs", "forecast_jobs")
     )
 
 

@@ -4,21 +4,30 @@ Both models are Spark ML pipelines that take plain job rows, so a stored model s
 without any other code.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, Interaction, SQLTransformer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    HashingTF,
+    Interaction,
+    SQLTransformer,
+    VectorAssembler,
+)
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quilltally import defaults
 from quilltally.functions.expressions import named
 from quilltally.functions.jobs import DURATION_MS, IS_FAILED, IS_FINISHED
 from quilltally.functions.page_ranges import typed_ranges
-from quilltally.functions.times import DAY_MS, MINUTE_MS, midnight
+from quilltally.functions.times import MINUTE_MS, midnight
 from quilltally.operators.clients import with_platform
-from quilltally.plans.models.fitting import risk_regression, with_prior_labels
+from quilltally.plans.models.fitting import with_prior_labels
 from quilltally.sources.models import save_model
 from quilltally.sources.scratch import materialise
 from quilltally.sources.store import Store, StoreFolder
@@ -27,9 +36,12 @@ from quilltally.sources.tables import Source, read_table, read_tables
 RUNTIME_MODEL = "job_runtime"
 FAILURE_MODEL = "job_failure"
 
-# The most frequent codes get weights of their own; a rarer or unseen one gets the common weights.
-KNOWN_CODES = 64
-LONGEST_PREDICTION_MS = 365 * DAY_MS
+# Every code gets weights. Up to so many are listed by name; more are hashed to as many flags.
+MAX_CODE_FLAGS = 1 << 18
+# Up to so many weights are solved for in one pass. More are found by iteration.
+_DIRECTLY_SOLVED = 1024
+# exp() overflows a little above this.
+_LARGEST_LOG = 700
 
 # Every job carries 'any'. Case and padding are dropped, so a misspelt code counts as the real one.
 _JOB_CODES = "'any', 'impl:' || lower(trim(job_impl)), 'type:' || lower(trim(type))"
@@ -39,26 +51,28 @@ _SIZE_FEATURES = {
 }
 
 
-def _code_flags(examples: DataFrame) -> CountVectorizerModel:
-    """One flag for each of the most frequent codes. Ties go by name, so refits agree."""
-    frequent = (
-        examples.selectExpr("explode(codes) AS code", "weight")
-        .groupBy("code")
-        .agg(*named(jobs="sum(weight)"))
-        .orderBy(["jobs", "code"], ascending=[False, True])
-        .take(KNOWN_CODES)
-    )
-    vocabulary = [row.code for row in frequent]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "codes", "code_flags")
+def _code_flags(examples: DataFrame) -> tuple[list[Transformer], int]:
+    """The stages that flag every code of the examples, and the number of flags."""
+    distinct = examples.selectExpr("explode(codes) AS code").distinct()
+    vocabulary = [row.code for row in distinct.orderBy("code").take(MAX_CODE_FLAGS + 1)]
+    if len(vocabulary) > MAX_CODE_FLAGS:
+        hashed = HashingTF(inputCol="codes", outputCol="hashed", numFeatures=MAX_CODE_FLAGS)
+        # The assembler gives each flag the name that an interaction needs.
+        return [hashed, VectorAssembler(inputCols=["hashed"], outputCol="flags")], MAX_CODE_FLAGS
+    return [CountVectorizerModel.from_vocabulary(vocabulary, "codes", "flags")], len(vocabulary)
 
 
 def _fit(
-    examples: DataFrame, codes: str, numbers: Mapping[str, str], *stages: Estimator | Transformer
+    examples: DataFrame,
+    codes: str,
+    numbers: Mapping[str, str],
+    stages: Callable[[int], list[Estimator | Transformer]],
+    classes: Sequence[str] = (),
 ) -> PipelineModel:
-    """Fit ``stages`` on the vectors ``code_flags`` and ``numbers`` of labelled jobs.
+    """Fit the ``stages`` for a number of flags on the vectors ``flags`` and ``numbers``.
 
-    Jobs with equal features are folded into one example with their mean ``label`` and their number
-    as ``weight``. That gives the same fit, and the solver's passes no longer read the jobs.
+    Jobs with equal features and ``classes`` are folded into one example with their mean ``label``
+    and their number as ``weight``. That gives the same fit, and the solver no longer reads jobs.
     """
     derived = ", ".join(f"{expression} AS {name}" for name, expression in numbers.items())
     features = SQLTransformer(
@@ -66,11 +80,13 @@ def _fit(
     )
     folded = materialise(
         features.transform(examples)
-        .groupBy("codes", *numbers)
+        .groupBy("codes", *numbers, *map(F.expr, classes))
         .agg(*named(label="avg(label)", weight="count(*)"))
     )
-    vectors = [_code_flags(folded), VectorAssembler(inputCols=list(numbers), outputCol="numbers")]
-    return PipelineModel([features, *Pipeline(stages=[*vectors, *stages]).fit(folded).stages])
+    flags, width = _code_flags(folded)
+    vectors = [*flags, VectorAssembler(inputCols=list(numbers), outputCol="numbers")]
+    fitted = Pipeline(stages=[*vectors, *stages(width)]).fit(folded)
+    return PipelineModel([features, *fitted.stages])
 
 
 def fit_runtime_model(jobs: DataFrame) -> PipelineModel:
@@ -80,19 +96,22 @@ def fit_runtime_model(jobs: DataFrame) -> PipelineModel:
     code gets its own line, with bends at fixed sizes.
     """
     bends = {f"beyond_{pages}": f"ln(greatest(total_work / {pages}, 1))" for pages in (3, 12, 50)}
+    numbers = {"base": "1D", **_SIZE_FEATURES, **bends}
+
+    def stages(flags: int) -> list[Estimator | Transformer]:
+        regression = LinearRegression(predictionCol="log_ms", weightCol="weight", regParam=0.01)
+        return [
+            Interaction(inputCols=["flags", "numbers"], outputCol="features"),
+            regression.setSolver("l-bfgs" if flags * len(numbers) > _DIRECTLY_SOLVED else "normal"),
+        ]
+
     examples = jobs.selectExpr("*", f"ln({DURATION_MS}) AS label")
-    return _fit(
-        with_prior_labels(examples, f"ln({MINUTE_MS})"),
-        _JOB_CODES,
-        {"base": "1D", **_SIZE_FEATURES, **bends},
-        Interaction(inputCols=["code_flags", "numbers"], outputCol="features"),
-        LinearRegression(predictionCol="log_ms", weightCol="weight", regParam=0.01),
-    )
+    return _fit(with_prior_labels(examples, f"ln({MINUTE_MS})"), _JOB_CODES, numbers, stages)
 
 
 def predict_runtime(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     """Add ``predicted_ms`` to ``jobs``."""
-    predicted = f"greatest(least(exp(log_ms), {LONGEST_PREDICTION_MS}), 1)"
+    predicted = f"greatest(exp(least(log_ms, {_LARGEST_LOG})), 1)"
     return model.transform(jobs).selectExpr(*jobs.columns, f"{predicted} AS predicted_ms")
 
 
@@ -104,14 +123,18 @@ def fit_failure_model(jobs: DataFrame) -> PipelineModel:
         with_prior_labels(examples, "0D", "1D"),
         f"{_JOB_CODES}, 'platform:' || platform",
         {**_SIZE_FEATURES, "bad_selection": f"IF({has_typo}, 1D, 0D)"},
-        VectorAssembler(inputCols=["code_flags", "numbers"], outputCol="features"),
-        risk_regression().setWeightCol("weight"),
+        lambda _flags: [
+            VectorAssembler(inputCols=["flags", "numbers"], outputCol="features"),
+            LogisticRegression(weightCol="weight", regParam=0.003, tol=1e-4),
+        ],
+        classes=["label AS outcome"],
     )
 
 
 def predict_failure(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     """Add the ``risk`` of failing to ``jobs``, which carry their client's ``platform``."""
-    return model.transform(jobs).selectExpr(*jobs.columns, "risk")
+    risk = vector_to_array("probability")[1].alias("risk")
+    return model.transform(jobs).select(*jobs.columns, risk)
 
 
 def job_runtime_model(

@@ -10,7 +10,9 @@ import pytest
 
 from quilltally import codes
 from quilltally.catalog import SUBJECTS
-from quilltally.plans.models.churn import user_churn_model
+from quilltally.periods import Period
+from quilltally.plans.models import job_outcomes
+from quilltally.plans.models.churn import churn_risks, describe_active_users, user_churn_model
 from quilltally.plans.models.forecast import daily_load_forecast
 from quilltally.plans.models.job_outcomes import (
     FAILURE_MODEL,
@@ -62,6 +64,20 @@ def test_runtime_model_beats_the_median_of_each_implementation(spark, test_data,
     assert all(0 < predicted < math.inf for (predicted,) in rows_of(scored, "predicted_ms"))
 
 
+@pytest.mark.parametrize(("implementations", "flags"), [(100, 1 << 18), (200, 1 << 18), (3, 3)])
+def test_every_implementation_gets_weights(spark, monkeypatch, implementations, flags):
+    monkeypatch.setattr(job_outcomes, "MAX_CODE_FLAGS", flags)
+    runs = [
+        {"job_impl": f"Job{n}", "starttime": 0, "endtime": 1000 * 3 ** (n % 7), "total_work": 1}
+        for n in range(implementations)
+    ]
+    jobs = source_frame(spark, "jobs", runs * 20)
+    found = as_pandas(predict_runtime(job_outcomes.fit_runtime_model(jobs), jobs))
+    errors = np.abs(np.log(found.predicted_ms / found.endtime))
+    # With fewer flags than codes some share a flag, but the model still beats a constant.
+    assert errors.max() < 0.05 if flags > implementations else errors.mean() < 0.7
+
+
 def test_failure_model_ranks_and_is_calibrated(spark, test_data, store):
     source = test_data / "sf0.01"
     ended = """SELECT jobid, state = 'FAILED' AS failed FROM jobs
@@ -114,6 +130,17 @@ def test_later_actions_decide_churn_but_not_its_risk(spark, new_folder):
     assert dict(rows_of(blind, "user_id", "risk")) == pytest.approx(risks)
 
 
+def test_logins_of_any_age_describe_a_user(spark):
+    logins = [(1, "2024-01-01"), (2, "2024-01-01"), (2, "2023-01-01")]
+    actions = [{"user_id": user_id, "type_id": 2, "time": when} for user_id, when in logins]
+    tables = source_frame(spark, "actions", actions), source_frame(spark, "users", [])
+    described = describe_active_users(*tables, [Period(date(2024, 1, 2), 30)])
+    history = dict(rows_of(described, "user_id", "login_days_in_history"))
+    assert history[2] > history[1]
+    with pytest.raises(ValueError, match="known only after 30 days"):
+        churn_risks(*tables, date(2024, 1, 2), training_lags=[29])
+
+
 def test_segments_are_compact_and_users_lie_nearest_their_own(spark, test_data):
     users = as_pandas(user_segments(spark, test_data / "sf0.01"))
     points = np.log1p(users[list(USES)].to_numpy())
@@ -166,6 +193,12 @@ def test_forecast_keeps_the_weekly_rhythm_and_ignores_a_rush_and_the_future(spar
         assert expected == pytest.approx(10 if engine == "htr" and day.weekday() < 5 else 0)
 
 
+def test_forecast_learns_from_jobs_of_any_age(spark, new_folder):
+    jobs = [{"job_impl": "CITlabHtrJob", "started": "2023-01-02"}] * 3
+    forecast = daily_load_forecast(spark, write_source(new_folder(), jobs=jobs), horizon_days=1)
+    assert dict(rows_of(forecast, "engine", "forecast_jobs"))["htr"] == pytest.approx(3)
+
+
 def test_planted_accounts_are_flagged_for_the_right_reason_and_no_others(spark, new_folder):
     chance = random.Random(6)
     agents = ["Windows", "Macintosh", "Linux", "Android", "iPhone"]
