@@ -6,6 +6,7 @@ The sample drawn here only decides how rows are spread over tasks. Results never
 import logging
 from collections import Counter
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -18,6 +19,8 @@ DRAWS_PER_PARTITION = 16
 DRAWS_OF_HOT_KEY = 8
 MAX_DRAWS = 32_768
 
+_DRAWN: WeakKeyDictionary[DataFrame, dict[tuple, list[Row]]] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -32,7 +35,15 @@ def hot_key_draws(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] =
     """Draw at most ``MAX_DRAWS`` rows uniformly in one pass, and return those of hot keys.
 
     Each draw has the ``key_hash`` of its row, and that hash followed by ``columns`` as ``json``.
+    A frame that is joined on the same key several times is sampled only once.
     """
+    known, request = _DRAWN.setdefault(rows, {}), (tuple(keys), tuple(columns))
+    if request not in known:
+        known[request] = _draw(rows, keys, columns)
+    return known[request]
+
+
+def _draw(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> list[Row]:
     size = min(DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_DRAWS)
     fields = ["key_hash", *columns]
     # Every row enters one of `size` lotteries, and the lowest ticket of each wins.

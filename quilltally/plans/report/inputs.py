@@ -7,7 +7,7 @@ the large tables once for all its figures and boards.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -59,7 +59,7 @@ class Uploads:
     mobile_owners: DataFrame
     itemised: Period | None
 
-    @property
+    @cached_property
     def new_images(self) -> DataFrame:
         """The distinct ``docid, image_id, slot`` of the itemised period."""
         return self.pages.where("image_id IS NOT NULL").selectExpr("docid", "image_id", "slot")
