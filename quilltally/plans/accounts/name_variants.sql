@@ -15,8 +15,10 @@ SELECT *,
            OVER (alike ORDER BY saves + jobs + documents DESC, user_name) AS usual_name,
        count(*) OVER alike AS n_spellings
 FROM uses
--- By Unicode's rules a dotted capital I keeps its dot in lower case; DuckDB would drop it.
+-- DuckDB cannot fold case. Folding keeps the dot of a capital İ, and turns ß into ss and ς into σ.
 WINDOW alike AS (
-    PARTITION BY nfc_normalize(lower(replace(trim(user_name, ' '), chr(304), 'I' || chr(775))))
+    PARTITION BY nfc_normalize(replace(replace(
+        lower(replace(regexp_replace(user_name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), 'İ', 'I' || chr(775))),
+        'ß', 'ss'), 'ς', 'σ'))
 )
 QUALIFY n_spellings > 1

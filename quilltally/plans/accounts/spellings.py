@@ -1,5 +1,7 @@
 """Names that are written in several ways. The leaderboards rank each spelling as its own user."""
 
+from unicodedata import normalize
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,14 @@ from quilltally.sources.tables import Source, read_tables
 
 
 def _plain_name() -> Column:
-    """Equal for names that differ only in case, surrounding spaces or Unicode form."""
+    """Equal for names that differ only in case, surrounding white space or Unicode form."""
 
     # Spark has no function for this. It runs once per distinct name, not per row.
     @F.pandas_udf("string")
-    def composed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC")
+    def caseless_names(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: normalize("NFC", normalize("NFD", name.strip()).casefold()))
 
-    return composed(F.expr("lower(trim(user_name))"))
+    return caseless_names("user_name")
 
 
 def spellings(actions: DataFrame, jobs: DataFrame, doc_md: DataFrame) -> DataFrame:

@@ -6,33 +6,33 @@ from quilltally import codes
 from quilltally.functions.expressions import literal, named, only_if
 from quilltally.functions.jobs import ENGINE, HAS_ENGINE
 from quilltally.operators.percentiles import exact_percentiles
+from quilltally.plans.loading.history import state_spells
 from quilltally.sources.scratch import materialise
 from quilltally.sources.tables import Source, read_table
 
 
-def _first_seen(state: str) -> str:
-    return f"min({only_if(f'state = {literal(state)}', 'changed_at')})"
-
-
 def queue_times(changes: DataFrame) -> DataFrame:
-    """Per engine and day: the jobs queued, those of them not yet started, and the others' waits.
+    """Per engine and day: the ``waits`` that began, how they ended, and how long they took.
 
-    A wait runs from a job's first change in the waiting state to its first in the running state.
-    Jobs that were already running before they were seen waiting are retries, and are left out.
+    Every spell in the waiting state is a wait, so a job that is sent again waits twice. It has
+    ``started`` if the job runs next, and ``left_queue`` if the job ends or is deleted without being
+    seen running. The percentiles are those of the waits that have started.
     """
+    elapsed = "greatest((valid_to - valid_from) div INTERVAL '0.001' SECOND, 0)"
+    wait_ms = only_if(f"next_state = {literal(codes.RUNNING)}", elapsed)
     waits = materialise(
-        changes.where(f"NOT deleted AND {HAS_ENGINE}")
-        .groupBy("jobid", *named(engine=ENGINE))
-        .agg(*named(queued=_first_seen(codes.WAITING), begun=_first_seen(codes.RUNNING)))
-        .where("queued <= coalesce(begun, queued)")
-        .select(
-            "engine",
-            *named(day="date(queued)", wait_ms="(begun - queued) div INTERVAL '0.001' SECOND"),
-        )
+        state_spells(changes, "job_impl")
+        .where(f"state = {literal(codes.WAITING)} AND {HAS_ENGINE}")
+        .select("valid_to", *named(engine=ENGINE, day="date(valid_from)", wait_ms=wait_ms))
     )
     keys = ["engine", "day"]
     counts = waits.groupBy(*keys).agg(
-        *named(queued_jobs="count(*)", not_started="count_if(wait_ms IS NULL)")
+        *named(
+            waits="count(*)",
+            started="count(wait_ms)",
+            left_queue="count(valid_to) - count(wait_ms)",
+            still_waiting="count_if(valid_to IS NULL)",
+        )
     )
     spread = exact_percentiles(
         waits, keys, "wait_ms", p50_wait_ms=50, p90_wait_ms=90, max_wait_ms=100

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quilltally.functions.actions import ACTION_KEY
 from quilltally.functions.expressions import named
 from quilltally.functions.times import midnight_of, week_of
 from quilltally.operators.percentiles import exact_percentiles
+from quilltally.sources.scratch import materialise
 from quilltally.sources.tables import Source, read_table
 
 # The waits after a day's closing midnight for which completeness is measured
@@ -14,22 +16,24 @@ WAITS_IN_HOURS = (0, 1, 24, 168)
 def delay_profile(actions: DataFrame) -> DataFrame:
     """Per week: exact percentiles of the delay, and the share of actions in after each wait.
 
-    An action stamped later than its delivery has no delay.
+    An action's delay runs to its first delivery, and is 0 if it is stamped later than that. The
+    shares count repeated deliveries too, as the report does.
     """
-    delays = actions.where("time IS NOT NULL").select(
-        *named(
-            week=week_of("time"),
-            delay_s="greatest((loaded_at - time) div INTERVAL '1' SECOND, 0)",
-            overdue=f"loaded_at - {midnight_of('date(time) + 1')}",
-        )
+    dated = actions.where("time IS NOT NULL")
+    first_delay = "greatest((min(loaded_at) - time) div INTERVAL '1' SECOND, 0)"
+    delays = materialise(
+        dated.groupBy(*ACTION_KEY)
+        .agg(*named(delay_s=first_delay))
+        .select(*named(week=week_of("time")), "delay_s")
     )
+    overdue = f"loaded_at - {midnight_of('date(time) + 1')}"
     shares = {
-        f"complete_after_{hours}h": f"avg(int(overdue <= INTERVAL '{hours}' HOUR))"
+        f"complete_after_{hours}h": f"avg(int({overdue} <= INTERVAL '{hours}' HOUR))"
         for hours in WAITS_IN_HOURS
     }
     percentiles = exact_percentiles(delays, ["week"], "delay_s", p50_delay_s=50, p99_delay_s=99)
-    completeness = delays.groupBy("week").agg(*named(n_actions="count(*)", **shares))
-    return completeness.join(percentiles.drop("size", "mean"), "week")
+    weeks = dated.groupBy(*named(week=week_of("time"))).agg(*named(n_actions="count(*)", **shares))
+    return weeks.join(percentiles.drop("size", "mean"), "week")
 
 
 def delivery_delays(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,12 +1,14 @@
 WITH delays AS (
     SELECT date_trunc('week', time)::DATE AS week, loaded_at,
            (time::DATE + 1)::TIMESTAMP AS due,
-           greatest((epoch_us(loaded_at) - epoch_us(time)) // 1000000, 0) AS delay_s
+           CASE row_number() OVER (PARTITION BY user_id, user_name, type_id, time ORDER BY loaded_at)
+               WHEN 1 THEN greatest((epoch_us(loaded_at) - epoch_us(time)) // 1000000, 0)
+           END AS delay_s
     FROM actions
     WHERE time IS NOT NULL
 ), ranked AS (
-    SELECT *, count(*) OVER (PARTITION BY week ORDER BY delay_s) AS not_later,
-           count(*) OVER (PARTITION BY week) AS n
+    SELECT *, count(delay_s) OVER (PARTITION BY week ORDER BY delay_s) AS not_later,
+           count(delay_s) OVER (PARTITION BY week) AS n
     FROM delays
 )
 SELECT week, count(*) AS n_actions,

@@ -14,16 +14,14 @@ from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, read_table
 
 
-def state_spells(changes: DataFrame) -> DataFrame:
+def state_spells(changes: DataFrame, *details: str) -> DataFrame:
     """One row per spell: a longest run of a job's changes that leave its state as it is.
 
     Changes are ordered by ``change_id`` and repeats count once. Being deleted is a state too.
+    ``details`` are further columns to take from the change that opens a spell.
     """
-    steps = materialise(
-        changes.selectExpr(
-            "jobid", "change_id", "changed_at", "deleted", "IF(deleted, NULL, state) AS state"
-        ).distinct()
-    )
+    columns = ("jobid", "change_id", "changed_at", "deleted", "IF(deleted, NULL, state) AS state")
+    steps = materialise(changes.selectExpr(*columns, *details).distinct())
     with_neighbours = along_groups(
         steps,
         ["jobid"],
@@ -41,7 +39,7 @@ def state_spells(changes: DataFrame) -> DataFrame:
         ["jobid"],
         ["change_id"],
         earlier_spells=sum_before("1"),
-        following=first_after("struct(changed_at, changes_left)"),
+        following=first_after("struct(changed_at, changes_left, state)"),
     )
     return spells.selectExpr(
         "jobid",
@@ -51,10 +49,12 @@ def state_spells(changes: DataFrame) -> DataFrame:
         "changes_left - coalesce(following.changes_left, 0) AS n_changes",
         "changed_at AS valid_from",
         "following.changed_at AS valid_to",
+        "following.state AS next_state",
+        *details,
     )
 
 
 def job_state_history(spark: SparkSession, source: Source, store: StoreFolder = None) -> DataFrame:
     """Store the job change feed as a history of states, showing how long jobs waited and ran."""
-    spells = state_spells(read_table(spark, source, "job_changes"))
+    spells = state_spells(read_table(spark, source, "job_changes")).drop("next_state")
     return Store(spark, store).replace("job_state_history", spells)
