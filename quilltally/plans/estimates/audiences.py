@@ -1,5 +1,6 @@
 """Estimated numbers of distinct users."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quilltally import defaults
 from quilltally.functions.actions import IS_KNOWN_LOGIN
 from quilltally.functions.expressions import literal, named, none_null
+from quilltally.operators.skew import shuffle_partitions
 from quilltally.operators.windows import period_table
 from quilltally.periods import PERIOD_KEY, Period, every_period, span_of
 from quilltally.sources.scratch import materialise
@@ -21,6 +23,7 @@ SKETCHES_TABLE = "daily_login_sketches"
 HLL_PRECISION = 15
 # Theta sketches of 2**14 hashes: at most 256 KB per job type, standard error 0.8 percent
 THETA_PRECISION = 14
+TYPES_PER_BLOCK = 16
 
 
 def login_sketches(store: Store) -> VersionedTable:
@@ -57,7 +60,8 @@ def estimate_active_users(store: Store, periods: Sequence[Period]) -> DataFrame:
 def audience_overlaps(jobs: DataFrame) -> DataFrame:
     """For each pair of job types, the estimated users of either and of both.
 
-    Jobs are reduced to one sketch per type first; only those are paired.
+    Jobs are reduced to one sketch per type first. The types are dealt into blocks, and the pairs of
+    blocks are spread over the tasks.
     """
     # Names are hashed first because the sketch would ignore an empty string.
     audiences = materialise(
@@ -65,18 +69,19 @@ def audience_overlaps(jobs: DataFrame) -> DataFrame:
         .groupBy("type")
         .agg(*named(sketch=f"theta_sketch_agg(xxhash64(userid), {THETA_PRECISION})"))
     )
-    pairs = (
-        audiences.selectExpr("sort_array(collect_list(type)) AS types")
-        .selectExpr("types", "posexplode(types) AS (position, type_b)")
-        .selectExpr("explode(slice(types, 1, position)) AS type_a", "type_b")
-    )
-    for side in ("a", "b"):
-        audience = audiences.selectExpr(
+    blocks = max(math.ceil(audiences.count() / TYPES_PER_BLOCK), 1)
+    tasks = min(blocks**2, shuffle_partitions(jobs.sparkSession))
+    first, second = (
+        audiences.selectExpr(
             f"type AS type_{side}",
             f"sketch AS sketch_{side}",
             f"theta_sketch_estimate(sketch) AS users_{side}",
-        )
-        pairs = pairs.join(audience, f"type_{side}")
+            f"pmod(hash(type), {blocks}) AS block_{side}",
+            f"explode(sequence(0, {blocks - 1})) AS block_{other}",
+        ).repartition(tasks, "block_a", "block_b")
+        for side, other in ("ab", "ba")
+    )
+    pairs = first.join(second.hint("merge"), ["block_a", "block_b"]).where("type_a < type_b")
     shared = "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))"
     return pairs.selectExpr(
         "type_a", "type_b", "users_a", "users_b", f"least({shared}, users_a, users_b) AS users_both"

@@ -101,6 +101,15 @@ def test_audiences_and_overlaps_are_within_five_percent(spark, source):
         assert 0 <= users_both <= min(users_a, users_b)
 
 
+def test_a_thousand_types_are_paired_by_all_tasks(spark, new_folder):
+    jobs = [{"type": f"type {n}", "userid": f"user{n % 2}"} for n in range(1000)]
+    overlaps = feature_overlap_approx(spark, write_source(new_folder(), jobs=jobs))
+    per_task = overlaps.selectExpr("spark_partition_id() AS task", "1 AS pairs", "users_both")
+    _, pairs, shared = zip(*rows_of(per_task.groupBy("task").sum("pairs", "users_both")))
+    assert (sum(pairs), sum(shared)) == (1000 * 999 // 2, 500 * 499)
+    assert max(pairs) < sum(pairs) / 4
+
+
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, source):
     groups = duck(
         source,
