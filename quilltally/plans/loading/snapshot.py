@@ -15,6 +15,8 @@ from quilltally.sources.tables import Source, check_apart, open_tables
 
 # The copy lies in this folder of the store, which can in turn serve as a source.
 SNAPSHOT_FOLDER = "snapshot"
+# Copies take turns in these subfolders, so the last good one is never written over.
+SLOTS = ("a", "b")
 MONTHLY_TABLES = ("actions", "jobs", "images")
 
 
@@ -26,11 +28,10 @@ def copy_table(name: str, rows: DataFrame, store: Store) -> DataFrame:
     """Replace the stored copy of one table, check its row count, and return it."""
     layout = {month_column(name): month_of(TIME_COLUMNS[name])} if name in MONTHLY_TABLES else {}
     laid_out = rows.select("*", *named(**layout))
-    table = f"{SNAPSHOT_FOLDER}/{name}.parquet"
+    expected = rows.count()
     # Exports lie roughly in time order, so each task holds few months and needs no shuffle.
-    stored = store.replace(table, laid_out, list(layout), gather=False)
-    expected, found = rows.count(), stored.count()
-    if found != expected:
+    stored = store.replace(f"{name}.parquet", laid_out, list(layout), gather=False)
+    if (found := stored.count()) != expected:
         raise IncompleteCopy(f"{name}: stored {found} rows, but the source has {expected}")
     return stored.drop(*layout)
 
@@ -38,10 +39,17 @@ def copy_table(name: str, rows: DataFrame, store: Store) -> DataFrame:
 def source_snapshot(spark: SparkSession, source: Source, store: StoreFolder = None) -> DataFrame:
     """Copy the report's eight source tables into the store, and profile the stored columns.
 
-    All schemas are checked before anything is written. A rerun replaces the copy.
+    All schemas are checked before anything is written. A rerun replaces the copy: all eight tables
+    at once, and only when all are whole. Until then, and after a failure, readers get the old one.
     """
     target = Store(spark, store)
-    check_apart(spark, source, target.path(SNAPSHOT_FOLDER))
+    folder = target.path(SNAPSHOT_FOLDER)
+    check_apart(spark, source, folder)
     tables = open_tables(spark, source, *REPORT_TABLES)
-    copies = (partial(copy_table, name, tables.read(name), target) for name in REPORT_TABLES)
-    return profile_columns(dict(zip(REPORT_TABLES, side_by_side(spark, *copies), strict=True)))
+    in_use = target.files.published_version(folder)
+    slot = next(name for name in SLOTS if f"{folder}/{name}" != in_use)
+    draft = Store(spark, f"{folder}/{slot}")
+    steps = (partial(copy_table, name, tables.read(name), draft) for name in REPORT_TABLES)
+    copies = side_by_side(spark, *steps)
+    target.files.publish_version(folder, slot)
+    return profile_columns(dict(zip(REPORT_TABLES, copies, strict=True)))

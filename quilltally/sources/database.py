@@ -1,23 +1,25 @@
-"""Source tables read in parallel from a relational database over JDBC."""
+"""Source tables read in parallel from a relational database over JDBC.
 
-from collections.abc import Mapping, Sequence
+The database tests periods, numbers and nulls, and sends only the columns that a job uses. Text is
+compared in Spark, because a database's collation often ignores case or padding.
+"""
+
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampType
 
 from quilltally.periods import Period
-from quilltally.sources.schemas import FLAG, SCHEMAS, TIME, TIME_COLUMNS, check_schema
+from quilltally.sources.schemas import BIGINT, FLAG, SCHEMAS, TEXT, TIME, TIME_COLUMNS, check_schema
 
 # Reads are cut along a table's first column, its key. Actions have none, and are cut by delivery.
 _CUT_COLUMNS = {table: schema.names[0] for table, schema in SCHEMAS.items()}
 _CUT_COLUMNS["actions"] = "loaded_at"
 
-# Only periods and key ranges are left to the database. It would compare text by its own collation,
-# which often ignores case or padding.
-_READ_OPTIONS = {"fetchsize": "10000", "pushDownPredicate": "false"}
+_READ_OPTIONS = {"fetchsize": "10000"}
 
 _EVERY_ROW = "1 = 1"
 
@@ -56,7 +58,7 @@ class DatabaseTable:
         self._database = database
         self._table = table
         self._relation = database.table_names.get(table, table)
-        found = self._fetch(self._relation)
+        found = self._fetch(self._relation, {})
         quote = database.quote
         self._quoted = {name.lower(): f"{quote}{name}{quote}" for name in found.columns}
         self._casts = _casts_to_declared(table, found.schema)
@@ -74,11 +76,25 @@ class DatabaseTable:
         """The rows whose ``column`` lies after ``instant``. The database sends no others."""
         return self._read_where(f"{self._quoted[column]} > {_jdbc_literal(instant)}")
 
+    def read_unseen(self, seen: Collection[int]) -> tuple[DataFrame, list[int]]:
+        """A database has no files by which to tell new rows, so this is the whole table."""
+        return self.read(), [0]
+
+    def count_by_day(self, column: str, through: datetime) -> dict[date, int]:
+        """The number of rows per date of ``column``, up to an instant. The database counts them."""
+        name = self._quoted[column]
+        query = (
+            f"(SELECT CAST({name} AS DATE) AS dated, COUNT(*) AS counted FROM {self._relation} "
+            f"WHERE {name} <= {_jdbc_literal(through)} GROUP BY CAST({name} AS DATE)) counts"
+        )
+        counts = self._fetch(query, {"dated": TIME, "counted": BIGINT})
+        return dict(counts.groupBy(counts["dated"].cast("date")).sum("counted").collect())
+
     def _read_where(self, wanted: str) -> DataFrame:
         cut = _CUT_COLUMNS[self._table]
         ranges = _ranges_around(self._quoted[cut], self._cut_points(cut, wanted))
-        times = [column.name for column in SCHEMAS[self._table] if column.dataType == TIME]
-        rows = self._fetch(self._relation, times, [f"{wanted} AND {piece}" for piece in ranges])
+        kinds = {column.name: column.dataType for column in SCHEMAS[self._table]}
+        rows = self._fetch(self._relation, kinds, [f"{wanted} AND {piece}" for piece in ranges])
         return rows.selectExpr(*self._casts).coalesce(self._database.max_connections)
 
     def _cut_points(self, column: str, wanted: str) -> list[int] | list[datetime]:
@@ -89,7 +105,7 @@ class DatabaseTable:
             f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest "
             f"FROM {self._relation} WHERE {wanted}) bounds"
         )
-        bounds = self._fetch(query, ["lowest", "highest"] if is_time else []).first()
+        bounds = self._fetch(query, {"lowest": TIME, "highest": TIME} if is_time else {}).first()
         if bounds[0] is None:
             return []
         lowest, highest = map(datetime.fromisoformat if is_time else int, bounds)
@@ -97,12 +113,18 @@ class DatabaseTable:
         return sorted({lowest + (highest - lowest) * step // pieces for step in range(1, pieces)})
 
     def _fetch(
-        self, relation: str, times: Sequence[str] = (), pieces: list[str] | None = None
+        self, relation: str, kinds: Mapping[str, DataType], pieces: list[str] | None = None
     ) -> DataFrame:
         properties = {**_READ_OPTIONS, **self._database.properties}
-        if times:
-            # Times travel as text. As JDBC timestamps they would be shifted by the JVM's zone.
-            properties["customSchema"] = ", ".join(f"`{name}` STRING" for name in times)
+        # Times travel as text. As JDBC timestamps they would be shifted by the JVM's zone. Numbers
+        # arrive in their declared type, because a test on a cast would stay in Spark.
+        fetched_as = [
+            f"`{name}` {(TEXT if kind == TIME else kind).simpleString()}"
+            for name, kind in kinds.items()
+            if kind == TIME or isinstance(kind, IntegralType)
+        ]
+        if fetched_as:
+            properties["customSchema"] = ", ".join(fetched_as)
         return self._spark.read.jdbc(
             self._database.url, relation, predicates=pieces, properties=properties
         )
@@ -116,7 +138,9 @@ def _casts_to_declared(table: str, found: StructType) -> list[str]:
         name, kind = declared.name, declared.dataType
         if name in types:
             target = kind if _same_kind(types[name], kind) else types[name]
-            casts.append(f"CAST(`{name}` AS {target.simpleString()}) AS `{name}`")
+            # Spark hands the database only tests on bare columns.
+            value = f"concat(`{name}`, '')" if target == TEXT else f"`{name}`"
+            casts.append(f"CAST({value} AS {target.simpleString()}) AS `{name}`")
     return casts
 
 

@@ -1,16 +1,21 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterable
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
+_POINTERS = "_versions"
+
 
 class Files:
-    """The file system that holds ``folder``. Nothing here changes a file that already exists."""
+    """The file system that holds ``folder``. It changes nothing that it has not made itself."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_names: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -47,6 +52,33 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def publish_version(self, folder: str, version: str) -> None:
+        """Make the subfolder ``version`` the current one, through a numbered file that names it."""
+        latest = self.last_matching(f"{folder}/{_POINTERS}/*.txt")
+        number = 1 if latest is None else int(PurePosixPath(latest).stem) + 1
+        self.create_text(f"{folder}/{_POINTERS}/{number:06d}.txt", version)
+
+    def published_version(self, folder: str) -> str | None:
+        """The path of the current subfolder, if one has been published."""
+        latest = self.last_matching(f"{folder}/{_POINTERS}/*.txt")
+        return latest and f"{folder}/{self.read_text(latest)}"
+
+    def new_name(self, prefix: str) -> str:
+        """A random name for folders that are about to be written, and may later be discarded."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def discard_own(self, folders: Iterable[str]) -> list[str]:
+        """Remove those of ``folders`` that this object has named, and return the others."""
+        others = []
+        for folder in folders:
+            if PurePosixPath(folder).name in self._own_names:
+                self._system.delete(self._path(folder), True)
+            else:
+                others.append(folder)
+        return others
+
     def create_temporary_folder(self, parent: str) -> str:
         """Make a folder with a new random name, which is removed when the application ends."""
         folder = f"{parent}/{uuid.uuid4().hex}"

@@ -1,14 +1,23 @@
 """Source tables exported as Parquet: one file or folder ``NAME.parquet`` per table."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quilltally.functions.expressions import literal
+from quilltally.functions.expressions import literal, named, one_of
 from quilltally.functions.times import within
 from quilltally.periods import Period
 from quilltally.sources.schemas import SCHEMAS, TIME_COLUMNS, check_schema
 
+# Changes when a file is written anew, even under its old name
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+
+def day_column(table: str) -> str:
+    """The partition column of a table that is laid out by day, such as ``started_day``."""
+    return f"{TIME_COLUMNS[table]}_day"
+
 
 def month_column(table: str) -> str:
     """The partition column of a table that is laid out by month, such as ``started_month``."""
@@ -30,11 +39,14 @@ class FolderTable:
         rows = self._rows
         if during is not None:
             rows = rows.where(within(TIME_COLUMNS[self._table], during))
-            # Spark cannot skip Parquet row groups by a zone-less timestamp, but it can skip months.
-            month = month_column(self._table)
-            if month in self._rows.columns:
-                first, last = literal(during.first_day.replace(day=1)), literal(during.as_of)
-                rows = rows.where(f"{month} BETWEEN {first} AND {last}")
+            # Spark cannot skip row groups by a zone-less timestamp, but it can skip partitions.
+            layouts = {
+                day_column(self._table): during.first_day,
+                month_column(self._table): during.first_day.replace(day=1),
+            }
+            for name in layouts.keys() & self._rows.columns:
+                first, last = literal(layouts[name]), literal(during.as_of)
+                rows = rows.where(f"{name} BETWEEN {first} AND {last}")
         return rows.selectExpr(*SCHEMAS[self._table].names)
 
     def read_after(self, column: str, instant: datetime) -> DataFrame:
@@ -49,6 +61,17 @@ class FolderTable:
         rows = recent.where("false" if oldest is None else f"{written} >= {oldest}")
         return rows.selectExpr(*SCHEMAS[self._table].names)
 
+    def read_unseen(self, seen: Collection[int]) -> tuple[DataFrame, list[int]]:
+        """The rows of the files whose ids are not ``seen``, and those ids. No other is opened."""
+        rows = self._rows.where(f"NOT {one_of(_FILE_ID, seen)}") if seen else self._rows
+        ids = [row[0] for row in rows.selectExpr(_FILE_ID).distinct().collect()]
+        return rows.selectExpr(*SCHEMAS[self._table].names), ids
+
+    def count_by_day(self, column: str, through: datetime) -> dict[date, int]:
+        """The number of rows per date of ``column``, up to an instant."""
+        early = self._rows.where(f"{column} <= {literal(through)}")
+        return dict(early.groupBy(*named(day=f"date({column})")).count().collect())
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, in which every new file is a delivery."""
         # By default Spark would pass over a file that was written a week before the newest one.

@@ -3,7 +3,8 @@
 import logging
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -84,9 +85,16 @@ class Store:
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True
     ) -> DataFrame:
-        """Make ``rows`` the whole table, and return the stored copy."""
-        writer = partitioned_writer(rows, partition_by, gather)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite")
+        """Make ``rows`` the whole table, and return the stored copy.
+
+        A job that fails changes nothing. Spark stages only partitioned writes, so a table without
+        a layout lies in the single partition ``part=0``.
+        """
+        laid_out = rows if partition_by else rows.selectExpr("*", "0 AS part")
+        layout, gather = partition_by or ["part"], gather and bool(partition_by)
+        partitions = self.files.matching("/".join([self.path(table), *(f"{n}=*" for n in layout)]))
+        with self._replacing(partitions, laid_out.drop(*layout).schema):
+            self._swap_in(table, partitioned_writer(laid_out, layout, gather))
         logger.info("Replaced %s", self.path(table))
         return self.read(table, rows.schema)
 
@@ -101,19 +109,26 @@ class Store:
         """
         if tiny:
             rows = rows.repartition(_TINY_PARTITION_WRITERS, *partition_by)
-        writer = partitioned_writer(rows, partition_by, gather=not tiny)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
+        self._swap_in(table, partitioned_writer(rows, partition_by, gather=not tiny))
 
     def replace_periods(
         self, table: str, rows: DataFrame, periods: Sequence[Period], *, tiny: bool = False
     ) -> DataFrame:
         """Make ``rows`` all that is stored for ``periods``, and return the stored copy."""
         partitions = [f"{table}/days={period.days}/as_of={period.as_of}" for period in periods]
-        old_files = {name: self.files.last_matching(self.path(f"{name}/*")) for name in partitions}
-        self.replace_partitions(table, rows, PERIOD_LAYOUT, tiny=tiny)
-        # Spark swaps only the partitions that get rows, but a period may have lost all of its rows.
-        for name, file in old_files.items():
-            if file is not None and self.files.exists(file):
-                self.replace(name, no_rows(self.spark, rows.drop(*PERIOD_LAYOUT).schema))
+        with self._replacing(map(self.path, partitions), rows.drop(*PERIOD_LAYOUT).schema):
+            self.replace_partitions(table, rows, PERIOD_LAYOUT, tiny=tiny)
         logger.info("Replaced %d periods of %s", len(periods), self.path(table))
         return self.read_periods(table, rows.schema, periods)
+
+    def _swap_in(self, table: str, writer: DataFrameWriter) -> None:
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
+
+    @contextmanager
+    def _replacing(self, partitions: Iterable[str], schema: StructType) -> Iterator[None]:
+        """Spark swaps only the partitions that get rows, but one may have lost all of its rows."""
+        old_files = {folder: self.files.last_matching(f"{folder}/part-*") for folder in partitions}
+        yield
+        for folder, file in old_files.items():
+            if file is not None and self.files.exists(file):
+                no_rows(self.spark, schema).write.parquet(folder, "overwrite")

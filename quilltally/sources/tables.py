@@ -1,10 +1,11 @@
 """One way in to the platform's tables, wherever they lie."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,16 @@ from quilltally.sources.folder import FolderTable
 Source = str | os.PathLike | Database
 
 
+class Readable(Protocol):
+    def read(self, during: Period | None = None) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Tables:
     """Source tables that have been found and checked."""
 
     spark: SparkSession
-    opened: Mapping[str, FolderTable | DatabaseTable]
+    opened: Mapping[str, FolderTable | DatabaseTable | Readable]
 
     def read(self, table: str, during: Period | None = None) -> DataFrame:
         """The declared columns of a table; with ``during``, only the rows of that period."""
@@ -33,6 +38,14 @@ class Tables:
         """The rows of a table whose time ``column`` lies after ``instant``."""
         return self.opened[table].read_after(column, instant)
 
+    def read_unseen(self, table: str, seen: Collection[int]) -> tuple[DataFrame, list[int]]:
+        """The rows of a table that may be new since the files ``seen``, and their files' ids."""
+        return self.opened[table].read_unseen(seen)
+
+    def count_by_day(self, table: str, column: str, through: datetime) -> dict[date, int]:
+        """A table's number of rows per date of the time ``column``, up to an instant."""
+        return self.opened[table].count_by_day(column, through)
+
 
 def open_tables(spark: SparkSession, source: Source, *tables: str) -> Tables:
     """Open the named tables, and raise if any is missing or does not have its declared schema.
@@ -42,11 +55,17 @@ def open_tables(spark: SparkSession, source: Source, *tables: str) -> Tables:
     if isinstance(source, Database):
         opener = partial(DatabaseTable, spark, source)
     else:
-        opener = partial(FolderTable, spark, os.fspath(source))
+        opener = partial(FolderTable, spark, current_folder(spark, source))
     opened = side_by_side(spark, *(partial(opener, table) for table in tables))
     return Tables(spark, dict(zip(tables, opened, strict=True)))
 
 
+def current_folder(spark: SparkSession, source: str | os.PathLike) -> str:
+    """Where a folder's tables lie: in its published version if it has one, as a snapshot does."""
+    folder = os.fspath(source).rstrip("/")
+    return Files(spark, folder).published_version(folder) or folder
+
+
 def read_table(
     spark: SparkSession, source: Source, table: str, during: Period | None = None
 ) -> DataFrame:
@@ -63,9 +82,9 @@ def read_tables(
 
 
 def check_apart(spark: SparkSession, source: Source, copy: str) -> None:
-    """Raise if the folder that is to hold a ``copy`` of the source is the source itself."""
+    """Raise if the folder that is to hold a ``copy`` of the source holds the source itself."""
     if isinstance(source, Database):
         return
     original, target = (Files(spark, path).qualified(path) for path in (os.fspath(source), copy))
-    if original == target:
+    if f"{original}/".startswith(f"{target}/"):
         raise ValueError(f"the copy would overwrite its own source, {original}")

@@ -7,14 +7,17 @@ writes new folders and then publishes a small manifest of the folders that are c
     TABLE/day=2024-01-05/commit=c41d.../part-....parquet
     TABLE/_manifests/0000000007.json
 
-A table has one writer at a time. Folders that no longer count are left for the storage's retention
-rules; :meth:`VersionedTable.superseded_folders` lists them.
+A table has one writer at a time. A run removes the folders that it wrote itself once they have not
+counted for some versions, so a stream that keeps running does not fill the disk. Those of earlier
+runs are left to the storage's retention rules; :meth:`VersionedTable.superseded_folders`
+lists them.
 """
 
 import json
 import logging
-import uuid
+from collections import deque
 from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +36,11 @@ _SINGLE = ("part", "0")
 # A partition that has collected this many appended folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 32
 
-Marks = Mapping[str, str | int]
+# A reader can finish with its version while so many newer ones are published.
+KEPT_VERSIONS = 16
+
+# Anything that JSON can hold
+Marks = Mapping[str, Any]
 
 
 class VersionedTable:
@@ -56,6 +63,7 @@ class VersionedTable:
         self._partition_column, self._partition_value = partition
         self._is_partitioned = partition != _SINGLE
         self._manifest = {"version": 0, "commits": {}, "marks": {}}
+        self._dropped: deque[set[str]] = deque()
         latest = store.files.last_matching(f"{self._root}/_manifests/*.json")
         if latest is not None:
             self._manifest = json.loads(store.files.read_text(latest))
@@ -69,6 +77,10 @@ class VersionedTable:
         """Notes on progress, such as the last batch taken in, published together with the rows."""
         return dict(self._manifest["marks"])
 
+    @property
+    def partitions(self) -> set[str]:
+        return set(self._manifest["commits"])
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
         folders = self._current_folders(partitions)
@@ -139,8 +151,16 @@ class VersionedTable:
         manifest = {"version": version, "commits": commits, "marks": all_marks}
         path = f"{self._root}/_manifests/{version:010d}.json"
         self._store.files.create_text(path, json.dumps(manifest))
-        self._manifest = manifest
-        logger.info("Published version %d of %s with marks %s", version, self._root, all_marks)
+        before, self._manifest = set(self._current_folders(None)), manifest
+        logger.info("Published version %d of %s", version, self._root)
+        self._dropped.append(before.difference(self._current_folders(None)))
+        if len(self._dropped) > KEPT_VERSIONS:
+            expired = self._dropped.popleft()
+            self._store.files.discard_own(f"{self._root}/{folder}" for folder in expired)
+
+    def reclaim(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of earlier runs."""
+        return self._store.files.discard_own(self.superseded_folders())
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions and of abandoned attempts."""
@@ -150,7 +170,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, gather: bool) -> dict[str, str]:
         """Write ``rows`` to new folders, and return the commit's name for each partition."""
-        commit = f"c{uuid.uuid4().hex}"
+        commit = self._store.files.new_name("commit=c").removeprefix("commit=")
         placement = {self._partition_column: F.expr(self._partition_value), "commit": F.lit(commit)}
         placed = rows.selectExpr(*self._schema.names).withColumns(placement)
         partitioned_writer(placed, list(placement), gather).mode("append").parquet(self._root)

@@ -1,10 +1,12 @@
 """Reading over JDBC, from a Derby database that lives in the memory of the test's own JVM."""
 
+import re
 import uuid
 from datetime import date, datetime
 
 import pytest
 
+from quilltally.functions.actions import IS_REPORTED
 from quilltally.plans.loading.extract import extract_period
 from quilltally.plans.loading.incremental import actions_incremental_load
 from quilltally.plans.report.assembly import usage_report
@@ -69,6 +71,15 @@ def test_text_is_compared_by_spark_not_by_the_database(spark, create_database, t
     assert dict(rows_of(totals, "engine", "work_units"))["htr"] == 1
 
 
+def test_numbers_and_nulls_are_tested_by_the_database(spark, create_database):
+    actions = read_table(spark, Database(create_database(**week.TABLES)), "actions")
+    wanted = actions.where(f"{IS_REPORTED} AND user_id IS NOT NULL AND user_name = 'bob'")
+    (pushed,) = re.findall("PushedFilters: .*", physical_plan(wanted))
+    assert "EqualTo(TYPE_ID,2)" in pushed and "IsNotNull(USER_ID)" in pushed
+    assert "bob" not in pushed
+    assert rows_of(wanted, "type_id") == [(1,), (2,)]
+
+
 def test_subquery_can_stand_in_for_a_table_and_a_number_for_a_flag(spark, create_database):
     url = create_database(htr=[{"created": "2024-01-05", "nr_of_words": words} for words in (0, 1)])
     directory = """(SELECT htr_id AS user_id, CAST('ann' AS VARCHAR(9)) AS user_name, created,

@@ -60,6 +60,17 @@ def test_period_and_column_choice_reach_the_scan(spark, new_folder):
     assert "ReadSchema: struct<state:string,started:timestamp_ntz>" in plan
 
 
+def test_table_that_is_laid_out_by_day_is_read_only_in_the_period(spark, new_folder):
+    source = new_folder()
+    for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
+        folder = source / "images.parquet" / f"created_day={day}"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table("images", [{"created": day}]), folder / "part.parquet")
+    # The damage is made up for the test: opening the last day would fail.
+    (folder / "part.parquet").write_bytes(b"damaged")
+    assert read_table(spark, source, "images", Period(date(2024, 1, 2), 1)).count() == 2
+
+
 def test_files_older_than_any_with_new_rows_are_not_opened_again(spark, new_folder):
     source = new_folder()
     for day in (1, 3, 2, 4):
@@ -127,6 +138,18 @@ def test_reader_keeps_its_version_while_the_table_moves_on(spark, store):
     assert rows_of(table.read(), "n") == [(11,)]
 
 
+def test_run_removes_its_own_old_versions_but_none_of_an_earlier_run(spark, store, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+    numbers(Store(spark, store.folder)).append(notes(spark, "earlier run", 0))
+    (earlier,) = data_files(store.folder)
+    table = numbers(store)
+    for n in range(1, 5):
+        table.replace(notes(spark, "this run", n))
+    assert len(table.superseded_folders()) == 2
+    assert table.reclaim() == table.superseded_folders() == [f"file:{earlier.parent}"]
+    assert rows_of(table.read(), "n") == [(4,)]
+
+
 def test_failed_change_leaves_rows_and_marks_as_they_were(spark, store):
     numbers(store).append(notes(spark, "old", 1), marks={"batch": 1})
     failing = spark.range(3).selectExpr("id AS n", "string(raise_error('disk full')) AS note")
