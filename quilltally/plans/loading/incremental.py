@@ -1,15 +1,16 @@
 """Adding newly delivered actions to a table laid out by the day on which they happened."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from quilltally import defaults
-from quilltally.functions.expressions import literal, named
+from quilltally.functions.expressions import literal, named, one_of
 from quilltally.functions.times import midnight, midnight_of
+from quilltally.operators.frames import union_all
 from quilltally.sources.schemas import INT, SCHEMAS
+from quilltally.sources.scratch import materialise
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, Tables, open_tables
 from quilltally.sources.versioned import VersionedTable
@@ -21,27 +22,52 @@ def actions_by_day(store: Store) -> VersionedTable:
     return VersionedTable(store, "actions_by_day", schema, ("day", "date(time)"))
 
 
+def _counts(tables: Tables, through: datetime) -> dict[str, int]:
+    counts = tables.count_by_day("actions", "loaded_at", through)
+    return {day.isoformat(): rows for day, rows in counts.items()}
+
+
+def _stragglers(tables: Tables, table: VersionedTable, through: datetime) -> DataFrame | None:
+    """The rows of deliveries that were not whole yet when they were loaded, if there are any."""
+    loaded = table.marks.get("delivered_rows", {})
+    surplus = {day: rows - loaded.get(day, 0) for day, rows in _counts(tables, through).items()}
+    grown = sorted(date.fromisoformat(day) for day, rows in surplus.items() if rows > 0)
+    if not grown:
+        return None
+    affected = f"{one_of('date(loaded_at)', grown)} AND loaded_at <= {literal(through)}"
+    eve = datetime.combine(grown[0], time.min) - timedelta.resolution
+    delivered = tables.read_after("actions", "loaded_at", eve).where(affected)
+    missing = materialise(delivered.exceptAll(table.read().where(affected).drop("run")))
+    if missing.count() > sum(surplus[day.isoformat()] for day in grown):
+        raise RuntimeError(f"deliveries from {grown[0]} on grew after rows of theirs were retired")
+    return missing
+
+
 def load_new_actions(tables: Tables, store: Store, up_to: date | None = None) -> bool:
     """Load the deliveries since the last run, up to 00:00 on ``up_to``; say if there were any.
 
     The rows and the mark of how far loading has come are published together, so a run that is
-    stopped or repeated neither loses nor doubles rows. A delivery must be whole when it is read.
+    stopped or repeated neither loses nor doubles rows. The mark also counts the rows delivered per
+    day, which shows when a delivery has grown since; only such days are compared row by row.
     """
     table = actions_by_day(store)
+    pending, through, parts = tables.read("actions"), None, []
     if "loaded_through" in table.marks:
-        loaded_through = datetime.fromisoformat(table.marks["loaded_through"])
-        pending = tables.read_after("actions", "loaded_at", loaded_through)
-    else:
-        pending = tables.read("actions")
+        through = datetime.fromisoformat(table.marks["loaded_through"])
+        pending = tables.read_after("actions", "loaded_at", through)
+        if (stragglers := _stragglers(tables, table, through)) is not None:
+            parts.append(stragglers)
     if up_to is not None:
         pending = pending.where(f"loaded_at <= {midnight(up_to)}")
 
     (newest,) = pending.selectExpr("max(loaded_at)").first()
-    if newest is None:
+    if newest is not None:
+        parts.append(pending.where(f"loaded_at <= {literal(newest)}"))
+    if not parts:
         return False
-    run = table.marks.get("runs", 0) + 1
-    rows = pending.where(f"loaded_at <= {literal(newest)}").selectExpr("*", f"{run} AS run")
-    table.append(rows, marks={"loaded_through": newest.isoformat(), "runs": run})
+    through, run = newest or through, table.marks.get("runs", 0) + 1
+    marks = {"loaded_through": through.isoformat(), "delivered_rows": _counts(tables, through)}
+    table.append(union_all(*parts).selectExpr("*", f"{run} AS run"), {**marks, "runs": run})
     return True
 
 
@@ -62,7 +88,7 @@ def actions_incremental_load(
     spark: SparkSession,
     source: Source,
     store: StoreFolder = None,
-    commit_after: Sequence[date] = defaults.LOAD_CUTOFFS,
+    commit_after: Sequence[date] = (),
 ) -> DataFrame:
     """Load all actions delivered since the last run, filing late rows under their own day.
 

@@ -2,7 +2,8 @@
 
 A stored row remembers the change that made it, if any, and a deleted job stays as a tombstone.
 Merging then only has to keep the newest version of each job, which makes it safe to apply batches
-twice, out of order or cut in any way.
+twice, out of order or cut in any way. A batch is merely appended to the *recent* versions, and
+readers lay those over the *settled* ones. The two are compacted once that has become worth it.
 """
 
 from collections.abc import Sequence
@@ -10,79 +11,81 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from quilltally import defaults
 from quilltally.functions.times import midnight
 from quilltally.operators.changes import current_versions
-from quilltally.sources.schemas import JOB_COLUMNS, SCHEMAS
-from quilltally.sources.scratch import materialise
+from quilltally.sources.schemas import INT, JOB_COLUMNS, SCHEMAS
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.tables import Source, open_tables
-from quilltally.sources.versioned import VersionedTable
+from quilltally.sources.versioned import Marks, VersionedTable
 
-# Neighbouring ids share a bucket. Changes mostly concern recent jobs, so they touch few buckets.
-IDS_PER_RUN = 65_536
-# A copy gets about one bucket per run of ids when it is started, within these bounds.
-MIN_BUCKETS, MAX_BUCKETS = 16, 4096
+SETTLED, RECENT = "0", "1"
+# Compacting at this share of the settled rows rewrites five rows per change, whatever the size.
+MAX_RECENT_SHARE = 0.25
 
 
-def _table(store: Store, buckets: int) -> VersionedTable:
-    bucket = f"pmod(jobid div {IDS_PER_RUN}, {buckets})"
-    return VersionedTable(store, "jobs_current", SCHEMAS["job_changes"], ("bucket", bucket))
+def _table(store: Store) -> VersionedTable:
+    schema = StructType([*SCHEMAS["job_changes"].fields, StructField("layer", INT)])
+    return VersionedTable(store, "job_versions", schema, ("layer", "layer"))
 
 
-def stored_versions(store: Store) -> VersionedTable:
-    """The newest known version of every job, tombstones included."""
-    return _table(store, _table(store, MIN_BUCKETS).marks.get("buckets", MIN_BUCKETS))
+def _newest_versions(table: VersionedTable) -> DataFrame:
+    settled, recent = (table.read([layer]).drop("layer") for layer in (SETTLED, RECENT))
+    changed = recent.select("jobid")
+    rivals = settled.where("change_id IS NOT NULL").join(changed, "jobid", "left_semi")
+    untouched = settled.join(changed, "jobid", "left_anti")
+    return untouched.unionByName(current_versions(recent.unionByName(rivals)))
+
+
+def _settle(table: VersionedTable, versions: DataFrame) -> None:
+    table.replace(versions.selectExpr("*", f"{SETTLED} AS layer"), gather=False)
 
 
 def current_jobs(store: Store) -> DataFrame:
     """The stored copy of ``jobs`` as of the last complete merge."""
-    return stored_versions(store).read().where("NOT deleted").selectExpr(*JOB_COLUMNS)
+    return _newest_versions(_table(store)).where("NOT deleted").selectExpr(*JOB_COLUMNS)
 
 
 def start_copy(jobs: DataFrame, store: Store) -> None:
     """Make an export of ``jobs`` the stored copy."""
-    buckets = min(max(jobs.count() // IDS_PER_RUN, MIN_BUCKETS), MAX_BUCKETS)
     versions = jobs.selectExpr(
         "bigint(NULL) AS change_id",
         "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
         "false AS deleted",
         "*",
     )
-    _table(store, buckets).replace(versions, marks={"buckets": buckets})
-
-
-def merge_changes(changes: DataFrame, store: Store) -> None:
-    """Merge one batch of the change feed, rewriting only the buckets for which it has news."""
-    table = stored_versions(store)
-    changed_before = table.read(table.partitions_of(changes)).where("change_id IS NOT NULL")
-    known = changed_before.selectExpr("jobid", "change_id AS known_id")
-    news = (
-        current_versions(changes)
-        .join(known, "jobid", "left")
-        .where("known_id IS NULL OR known_id < change_id")
-        .drop("known_id")
-    )
-    table.upsert(materialise(news), ["jobid"])
+    _settle(_table(store), versions)
+
+
+def merge_changes(changes: DataFrame, store: Store, marks: Marks | None = None) -> None:
+    """Merge one batch of the change feed. Short of a compaction, no stored row is read."""
+    table = _table(store)
+    table.append(current_versions(changes).selectExpr("*", f"{RECENT} AS layer"), marks)
+    if table.read([RECENT]).count() > MAX_RECENT_SHARE * table.read([SETTLED]).count():
+        _settle(table, _newest_versions(table))
 
 
 def jobs_upsert(
     spark: SparkSession,
     source: Source,
     store: StoreFolder = None,
-    commit_after: Sequence[date] = defaults.MERGE_CUTOFFS,
+    commit_after: Sequence[date] = (),
 ) -> DataFrame:
     """Merge the job change feed into the stored copy of ``jobs``, and return that copy.
 
-    The first run starts the copy from the export. The feed is merged in batches that end at 00:00
-    on the dates in ``commit_after``; a last batch takes the rest.
+    The first run starts the copy from the export. Later ones open only the feed's new files, so
+    changes count however late they come. These are merged in batches that end at 00:00 on the dates
+    in ``commit_after``; a last batch takes the rest.
     """
     tables, target = open_tables(spark, source, "jobs", "job_changes"), Store(spark, store)
-    changes = tables.read("job_changes")
-    if not stored_versions(target).exists:
+    if not _table(target).exists:
         start_copy(tables.read("jobs"), target)
+    merged_files = _table(target).marks.get("merged_files", [])
+    changes, new_files = tables.read_unseen("job_changes", merged_files)
+    done = {"merged_files": sorted({*merged_files, *new_files})}
     reached = ["false", *(f"changed_at <= {midnight(day)}" for day in sorted(commit_after)), "true"]
-    for merged_before, merged_after in pairwise(reached):
-        merge_changes(changes.where(f"{merged_after} AND NOT {merged_before}"), target)
+    for before, after in pairwise(reached) if new_files else ():
+        batch = changes.where(f"{after} AND NOT {before}")
+        merge_changes(batch, target, done if after == reached[-1] else None)
     return current_jobs(target)
