@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from quilltally.functions.expressions import literal, one_of, only_if, translated
-from quilltally.periods import DAILY, EPOCH, LABELS, MONTHLY, SUNDAY, WEEKLY, Period
+from quilltally.periods import DAILY, LABELS, MONTHLY, SUNDAY, WEEKLY, Period
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
@@ -42,11 +42,6 @@ def slot_of(instant: str) -> str:
     return f"(2 * unix_date({day}) + IF({instant} = {midnight_of(day)}, 0, 1))"
 
 
-def as_utc(instant: str) -> str:
-    """A wall-clock time read as UTC, for the streaming operators that need a zoned timestamp."""
-    return f"timestamp_micros(({instant} - {midnight(EPOCH)}) div INTERVAL '0.000001' SECOND)"
-
-
 def utc_day(milliseconds: str) -> str:
     """The UTC date of a number of milliseconds since 1970."""
     return f"date_from_unix_date(int(floor(({milliseconds}) / {DAY_MS})))"

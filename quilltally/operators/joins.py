@@ -6,7 +6,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quilltally.operators.skew import hot_key_draws, is_hot, shuffle_partitions
+from quilltally.functions.expressions import named
+from quilltally.operators.skew import hot_key_draws, is_hot, key_hash, shuffle_partitions
+
+# A Bloom filter has at most so many sections of so many 64-bit words.
+FILTER_SECTIONS, WORDS_PER_SECTION = 32, 1 << 15
 
 
 def lookup(
@@ -66,6 +70,26 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")
 
 
+def probably_among(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], section: str
+) -> DataFrame:
+    """All ``rows`` whose key is among ``others`` and few further ones, found without a shuffle.
+
+    ``others`` are broadcast as the set words of a Bloom filter, whose size has a fixed bound. The
+    number ``section``, such as a day, must follow from the key. Very many keys in one section then
+    let through more rows of that section only.
+    """
+    hashed = key_hash(key)
+    place = named(
+        _word=f"""pmod({section}, {FILTER_SECTIONS}) * {WORDS_PER_SECTION}
+            + pmod({hashed}, {WORDS_PER_SECTION})""",
+        _bits=" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n})))" for n in (40, 48, 56)),
+    )
+    words = others.select(*place).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
+    candidates = rows.select("*", *place).join(F.broadcast(words), "_word")
+    return candidates.where("_bits & _set = _bits").select(*rows.columns)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -12,11 +12,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Above 2,000 partitions Spark averages shuffle block sizes, which hides skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # The streams accept rows however late they come, so their state must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

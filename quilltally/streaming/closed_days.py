@@ -1,49 +1,99 @@
 """The daily report's counts, published once per finished day like the nightly report itself.
 
-This is the one stream with a watermark. Its state holds only the days that are still open and its
-table is append-only, at the price that a row arriving after its day was published is not counted.
-Nor is one from before 1970, where watermarks begin. The other streams and the backfill jobs count
-every row.
+Only the days that are still open are kept as state, and a published day never changes. A row that
+arrives after its day was published goes to a table of late rows instead, so every dated row is in
+exactly one place. Spark's own watermark would drop such rows without a trace, which is why each
+stream keeps its *frontier*, the first open day, together with its tables.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quilltally.functions.actions import IS_LOGIN, IS_SAVE
-from quilltally.functions.expressions import named, only_if, total
+from quilltally.functions.expressions import literal, named, only_if, total
 from quilltally.functions.jobs import JOB_FLAGS
-from quilltally.functions.times import as_utc, utc_day
-from quilltally.operators.frames import union_all
+from quilltally.functions.times import month_of
+from quilltally.operators.frames import add_up
+from quilltally.parallel import side_by_side
+from quilltally.sources.schemas import SCHEMAS, TIME_COLUMNS
 from quilltally.sources.store import Store, StoreFolder
-from quilltally.streaming.runner import CATCH_UP, Pace, SourceFolder, run_writer, stream_table
+from quilltally.sources.versioned import VersionedTable
+from quilltally.streaming.runner import CATCH_UP, Pace, SourceFolder, run_stream, stream_table
 
-_SUMS = {name: total(name) for name in ("save_actions", *JOB_FLAGS)}
 
+@dataclass(frozen=True)
+class _Counters:
+    """What a table's rows add to their day, whom they show as active, and how far time has come."""
 
-def _events(rows: DataFrame, instant: str, wait_hours: int, **columns: str) -> DataFrame:
-    dated = rows.where(f"{instant} IS NOT NULL").select(*named(instant=as_utc(instant), **columns))
-    return dated.withWatermark("instant", f"{wait_hours:d} hours")
+    amounts: Mapping[str, str]
+    clock: str
+    login: str | None = None
 
+    @property
+    def figures(self) -> dict[str, str]:
+        active = {"active_users": "count(DISTINCT login)"} if self.login else {}
+        return {**active, **{name: total(name) for name in self.amounts}}
 
-def finished_days(actions: DataFrame, jobs: DataFrame, wait_hours: int) -> DataFrame:
-    """One row per day, emitted once both streams have run ``wait_hours`` past the day's end.
 
-    Over a restart Spark remembers only how far the slower stream had come, so the faster one has
-    to show its lead again. That can delay a day, but loses nothing.
-    """
-    of_action = {"login": only_if(IS_LOGIN, "user_id"), "save_actions": f"int({IS_SAVE})"}
-    # A stream cannot count distinct values, so users are grouped first and the groups counted.
-    return (
-        union_all(
-            _events(actions, "time", wait_hours, **of_action),
-            _events(jobs, "started", wait_hours, **JOB_FLAGS),
-        )
-        .groupBy(F.window("instant", "1 day"), "login")
-        .agg(*named(**_SUMS))
-        .groupBy(F.window("window", "1 day"))
-        .agg(*named(active_users="count(login)", **_SUMS))
-        .selectExpr(f"{utc_day('unix_millis(window.start)')} AS day", "* EXCEPT (window)")
-    )
+_COUNTERS = {
+    # An action stamped in the future must not close the days before it.
+    "actions": _Counters(
+        {"save_actions": f"int({IS_SAVE})"}, "least(time, loaded_at)", only_if(IS_LOGIN, "user_id")
+    ),
+    "jobs": _Counters(JOB_FLAGS, "started"),
+}
+
+
+def published_days(store: Store, table: str) -> VersionedTable:
+    """One row per finished day of ``actions`` or ``jobs``."""
+    schema = ", ".join(["day DATE", *(f"{name} BIGINT" for name in _COUNTERS[table].figures)])
+    return VersionedTable(store, f"finished_days_of_{table}", schema)
+
+
+def late_rows(store: Store, table: str) -> VersionedTable:
+    """The rows of ``actions`` or ``jobs``, as delivered, that came after their day was closed."""
+    by_month = ("month", month_of(TIME_COLUMNS[table]))
+    return VersionedTable(store, f"late_{table}", SCHEMAS[table], by_month)
+
+
+def _frontier(table: VersionedTable) -> date:
+    return date.fromordinal(table.marks.get("frontier", 1))
+
+
+def _follow(source: SourceFolder, table: str, store: Store, pace: Pace, wait_hours: int) -> None:
+    counters, day = _COUNTERS[table], f"date({TIME_COLUMNS[table]})"
+    published, late = published_days(store, table), late_rows(store, table)
+    tally = ", ".join(["day DATE", *(f"{name} BIGINT" for name in ("login", *counters.amounts))])
+    open_days = VersionedTable(store, f"open_days_of_{table}", tally)
+
+    def take_in(rows: DataFrame, number: int) -> None:
+        is_late = f"{day} < {literal(_frontier(open_days))}"
+        closed = f"date(max({counters.clock}) - INTERVAL '{wait_hours:d}' HOUR)"
+        frontier, any_late = rows.selectExpr(
+            f"greatest({closed}, {literal(_frontier(open_days))})", f"any({is_late})"
+        ).first()
+        if any_late and late.marks.get("batch") != number:
+            late.append(rows.where(is_late), marks={"batch": number})
+        added = named(day=day, login=counters.login or "bigint(NULL)", **counters.amounts)
+        kept = open_days.read().where(f"day >= {literal(_frontier(published))}")
+        tallies = add_up(["day", "login"], kept, rows.where(f"NOT {is_late}").select(*added))
+        open_days.replace(tallies, marks={"batch": number, "frontier": frontier.toordinal()})
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        if open_days.marks.get("batch") != number:
+            take_in(rows, number)
+        first, end = _frontier(published), _frontier(open_days)
+        if first < end:
+            finished = open_days.read().where(f"day >= {literal(first)} AND day < {literal(end)}")
+            figures = finished.groupBy("day").agg(*named(**counters.figures))
+            published.append(figures, marks={"frontier": end.toordinal()})
+
+    dated = stream_table(store.spark, source, table, pace).where(f"{day} IS NOT NULL")
+    run_stream(dated, on_batch, store, f"finished_days_of_{table}", pace)
 
 
 def daily_counters_stream(
@@ -52,11 +102,22 @@ def daily_counters_stream(
     store: StoreFolder = None,
     pace: Pace = CATCH_UP,
     wait_hours: int = 24,
+    tables: Sequence[str] = tuple(_COUNTERS),
 ) -> DataFrame:
-    """Append each day's login, save and job counts to a table once the day is over."""
-    target, name = Store(spark, store), "daily_counters"
-    actions, jobs = (stream_table(spark, source, table, pace) for table in ("actions", "jobs"))
-    days = finished_days(actions, jobs, wait_hours)
-    writer = days.writeStream.format("parquet").option("path", target.path(name))
-    run_writer(writer, target, name, pace)
-    return target.read(name, days.schema)
+    """Append each day's login, save and job counts to a table once the day is over.
+
+    A day is over for one of the ``tables`` when that stream has run ``wait_hours`` past its end.
+    Neither stream waits for the other: until it has closed a day, its counts for it are null.
+    """
+    if not tables or set(tables) - set(_COUNTERS):
+        raise ValueError(f"choose the tables from {', '.join(_COUNTERS)}, not {tables}")
+    target, chosen = Store(spark, store), [table for table in _COUNTERS if table in tables]
+    side_by_side(spark, *(partial(_follow, source, t, target, pace, wait_hours) for t in chosen))
+    published = {table: published_days(target, table) for table in chosen}
+    known = {
+        name: only_if(f"day < {literal(_frontier(days))}", name)
+        for table, days in published.items()
+        for name in _COUNTERS[table].figures
+    }
+    merged = add_up(["day"], *(days.read() for days in published.values()))
+    return merged.select("day", *named(**known))

@@ -9,7 +9,7 @@ from quilltally.functions.actions import IS_LOGIN, IS_SAVE
 from quilltally.functions.expressions import named, only_if
 from quilltally.functions.jobs import JOB_COUNTS
 from quilltally.functions.times import month_of
-from quilltally.operators.frames import add_up
+from quilltally.operators.frames import add_up, union_all
 from quilltally.operators.joins import lookup, within_key_range
 from quilltally.operators.uploads import dated_pages
 from quilltally.sources.store import Store, StoreFolder
@@ -41,14 +41,14 @@ def uploads_table(store: Store) -> VersionedTable:
     return VersionedTable(store, "daily_uploads", schema, ("month", month_of("day")))
 
 
-def uploads_by_day(images: DataFrame, doc_pages: DataFrame, doc_md: DataFrame) -> DataFrame:
-    """The pages and distinct images per uploader and ``day`` of a batch of ``images``."""
+def _linked_pages(images: DataFrame, doc_pages: DataFrame, doc_md: DataFrame) -> DataFrame:
+    """The number of ``pages`` per ``image_id``, ``day`` and ``uploader`` of a batch of images."""
     candidates = within_key_range(doc_pages, images, "image_id")
     pages = dated_pages(candidates, images)
     return (
         lookup(pages, doc_md, "docid", spread_by="pageid", keys_like=candidates)
-        .groupBy("day", "uploader")
-        .agg(*named(image_uploads="count(*)", distinct_images="count(DISTINCT image_id)"))
+        .groupBy("image_id", "day", "uploader")
+        .agg(*named(pages="count(*)"))
     )
 
 
@@ -107,25 +107,36 @@ def daily_uploads_stream(
 ) -> DataFrame:
     """Keep each uploader's daily pages and distinct images current from the stream of images.
 
-    An image arrives once, so even the distinct counts of two batches add up and no state is needed.
-    Its pages and documents are looked up as they stand when it arrives.
+    An image counts once, with the pages that it has when it is first found in a document, so even
+    the distinct counts of two batches add up. Until then it waits, and is looked up again with
+    every batch and at the start of every run.
     """
     target = Store(spark, store)
     result = uploads_table(target)
-    images = (
-        stream_table(spark, source, "images", pace)
-        .where("created IS NOT NULL")
-        .selectExpr("image_id", "date(created) AS day")
+    # The result names the step whose waiting images go with it, so the two tables change as one.
+    waiting = VersionedTable(
+        target, "unlinked_images", "image_id BIGINT, day DATE, step INT", ("step", "step")
     )
 
-    def on_batch(new_images: DataFrame, number: int) -> None:
-        if result.marks.get("batch") == number:
-            return
-        doc_pages, doc_md = read_tables(spark, source, "doc_pages", "doc_md")
-        added = uploads_by_day(new_images, doc_pages, doc_md)
-        months = result.partitions_of(new_images)
+    def count_images(*new_images: DataFrame, **marks: int) -> None:
+        step = result.marks.get("step", 0)
+        images = union_all(waiting.read([str(step)]).drop("step"), *new_images)
+        pages = _linked_pages(images, *read_tables(spark, source, "doc_pages", "doc_md"))
+        linked = target.replace("staging/daily_uploads", pages)
+        unlinked = images.join(linked, "image_id", "left_anti").selectExpr("*", f"{step + 1} step")
+        waiting.replace(unlinked, waiting.partitions - {str(step)})
+        added = linked.selectExpr("day", "uploader", "pages image_uploads", "1 distinct_images")
+        months = result.partitions_of(added)
         merged = add_up(["day", "uploader"], result.read(months), added)
-        result.replace(merged, months, marks={"batch": number})
+        result.replace(merged, months, marks={**marks, "step": step + 1})
+
+    def on_batch(new_images: DataFrame, number: int) -> None:
+        if result.marks.get("batch") != number:
+            count_images(new_images, batch=number)
 
+    if str(result.marks.get("step")) in waiting.partitions:
+        count_images()
+    dated = stream_table(spark, source, "images", pace).where("created IS NOT NULL")
+    images = dated.selectExpr("image_id", "date(created) AS day")
     run_stream(images, on_batch, target, "daily_uploads", pace)
     return result.read()

@@ -1,23 +1,30 @@
-WITH events AS (
-    SELECT time, user_id, type_id FROM actions
-    UNION ALL BY NAME
-    SELECT started AS time, jobid, type, module_name FROM jobs
-), progress AS (
-    SELECT max(time) FILTER (jobid IS NULL) - INTERVAL 24 HOUR AS of_actions,
-           max(time) FILTER (jobid IS NOT NULL) - INTERVAL 24 HOUR AS of_jobs
-    FROM events
+WITH days AS (
+    SELECT time::DATE AS day FROM actions
+    WHERE time::DATE < (SELECT (max(least(time, loaded_at)) - INTERVAL 24 HOUR)::DATE
+                        FROM actions WHERE time IS NOT NULL)
+    UNION
+    SELECT started::DATE FROM jobs
+    WHERE started::DATE < (SELECT (max(started) - INTERVAL 24 HOUR)::DATE FROM jobs)
+), of_actions AS (
+    SELECT day,
+           count(DISTINCT user_id) FILTER (type_id = 2) AS active_users,
+           count(*) FILTER (type_id = 1) AS save_actions
+    FROM days LEFT JOIN actions ON day = time::DATE
+    WHERE day < (SELECT (max(least(time, loaded_at)) - INTERVAL 24 HOUR)::DATE
+                 FROM actions WHERE time IS NOT NULL)
+    GROUP BY day
+), of_jobs AS (
+    SELECT day,
+           count(jobid) AS jobs_started,
+           count(*) FILTER (type = 'Create Document') AS documents_created,
+           count(*) FILTER (type = 'Duplicate Document') AS documents_duplicated,
+           count(*) FILTER (type = 'Export Document') AS documents_exported,
+           count(*) FILTER (type = 'Delete Document') AS documents_deleted,
+           count(*) FILTER (module_name IN ('NcsrLaModule', 'LaModule')) AS layout_jobs,
+           count(*) FILTER (module_name = 'CITlabHtrAppModule') AS htr_jobs,
+           count(*) FILTER (module_name = 'KwsModule') AS keyword_searches
+    FROM days LEFT JOIN jobs ON day = started::DATE
+    WHERE day < (SELECT (max(started) - INTERVAL 24 HOUR)::DATE FROM jobs)
+    GROUP BY day
 )
-SELECT time::DATE AS day,
-       count(DISTINCT user_id) FILTER (type_id = 2) AS active_users,
-       count(*) FILTER (type_id = 1) AS save_actions,
-       count(jobid) AS jobs_started,
-       count(*) FILTER (type = 'Create Document') AS documents_created,
-       count(*) FILTER (type = 'Duplicate Document') AS documents_duplicated,
-       count(*) FILTER (type = 'Export Document') AS documents_exported,
-       count(*) FILTER (type = 'Delete Document') AS documents_deleted,
-       count(*) FILTER (module_name IN ('NcsrLaModule', 'LaModule')) AS layout_jobs,
-       count(*) FILTER (module_name = 'CITlabHtrAppModule') AS htr_jobs,
-       count(*) FILTER (module_name = 'KwsModule') AS keyword_searches
-FROM events JOIN progress ON time::DATE + 1 <= of_actions AND time::DATE + 1 <= of_jobs
-WHERE time >= TIMESTAMP '1970-01-01'
-GROUP BY day
+FROM of_actions FULL JOIN of_jobs USING (day)

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quilltally.functions.actions import ACTION_KEY
 from quilltally.functions.times import month_of
 from quilltally.operators.frames import add_up
+from quilltally.operators.joins import probably_among
 from quilltally.sources.schemas import SCHEMAS
 from quilltally.sources.store import Store, StoreFolder
 from quilltally.sources.versioned import VersionedTable
 from quilltally.streaming.runner import CATCH_UP, Pace, SourceFolder, run_stream, stream_table
 
-# Rows that agree in these columns are one action, whenever they were delivered.
-ACTION_KEY = ("user_id", "user_name", "type_id", "time")
-
 
 def clean_actions_table(store: Store) -> VersionedTable:
     schema = StructType([SCHEMAS["actions"][name] for name in ACTION_KEY])
@@ -27,8 +26,12 @@ def undated_actions_table(store: Store) -> VersionedTable:
 
 
 def unseen_actions(delivered: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct ``delivered`` actions that are not ``known``, found in a single shuffle."""
-    sightings = add_up(ACTION_KEY, known.selectExpr("*", "1 AS known"), delivered)
+    """The distinct ``delivered`` actions that are not ``known``.
+
+    Of the known ones, little more than the repeats is shuffled, however large their days are.
+    """
+    repeats = probably_among(known, delivered, ACTION_KEY, section="unix_date(date(time))")
+    sightings = add_up(ACTION_KEY, repeats.selectExpr("*", "1 AS known"), delivered)
     return sightings.where("known = 0").drop("known")
 
 

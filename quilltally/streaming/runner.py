@@ -1,16 +1,18 @@
 """Running a stream into the store."""
 
 import os
+import threading
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quilltally.functions.expressions import one_of
 from quilltally.functions.times import week_of
 from quilltally.sources.folder import FolderTable
 from quilltally.sources.store import Store
+from quilltally.sources.tables import current_folder
 
 # Streams read folders, in which every new file is a delivery.
 SourceFolder = str | os.PathLike
@@ -19,6 +21,15 @@ OnBatch = Callable[[DataFrame, int], None]
 # The layout of the large tables kept by streams: a batch rewrites only the weeks that it touches.
 BY_WEEK = ("week", week_of("day"))
 
+# The streams accept rows however late they come, so their state must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 def in_weeks(day: str, weeks: Collection[str]) -> str:
     """Whether a date lies in one of the given partitions of a ``BY_WEEK`` table."""
@@ -44,31 +55,41 @@ CATCH_UP = Pace()
 
 def stream_table(spark: SparkSession, source: SourceFolder, table: str, pace: Pace) -> DataFrame:
     """A source table as a stream with its declared schema."""
-    return FolderTable(spark, os.fspath(source), table).stream(pace.files_per_batch)
+    return FolderTable(spark, current_folder(spark, source), table).stream(pace.files_per_batch)
+
 
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start with those ``STATE_SETTINGS`` that the caller has not set, and leave none behind."""
+    with _STARTING:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
-def run_writer(writer: DataStreamWriter, store: Store, name: str, pace: Pace) -> None:
-    """Run a stream from its checkpoint in the store until it has caught up, or for good."""
+
+def run_stream(rows: DataFrame, on_batch: OnBatch, store: Store, name: str, pace: Pace) -> None:
+    """Hand the new or changed ``rows`` of each micro-batch, and its number, to ``on_batch``.
+
+    The stream runs from its checkpoint in the store until it has caught up, or for good. After a
+    stop Spark replays the batch that it was in, so ``on_batch`` must be safe to repeat.
+    """
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", store.path(f"_checkpoints/{name}"))
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    query = writer.start()
+    query = _start(writer, rows.sparkSession)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_stream(rows: DataFrame, on_batch: OnBatch, store: Store, name: str, pace: Pace) -> None:
-    """Hand the new or changed ``rows`` of each micro-batch, and its number, to ``on_batch``.
-
-    After a stop Spark replays the batch that it was in, so ``on_batch`` must be safe to repeat.
-    """
-    run_writer(rows.writeStream.outputMode("update").foreachBatch(on_batch), store, name, pace)
-
-
 def run_aggregation(
     groups: DataFrame, on_change: Callable[[DataFrame], object], store: Store, name: str, pace: Pace
 ) -> None:

@@ -4,12 +4,14 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quilltally.operators.joins import probably_among
 from quilltally.sources.files import Files
-from quilltally.streaming.closed_days import daily_counters_stream
+from quilltally.streaming.closed_days import daily_counters_stream, late_rows
 from quilltally.streaming.counters import (
     daily_action_counters_stream,
     daily_job_counters_stream,
@@ -18,7 +20,7 @@ from quilltally.streaming.counters import (
 )
 from quilltally.streaming.deduplication import deduplicated_actions_stream, undated_actions_table
 from quilltally.streaming.job_feed import runtime_totals_change_stream, stalled_jobs_stream
-from quilltally.streaming.runner import Pace
+from quilltally.streaming.runner import STATE_SETTINGS, Pace
 from quilltally.streaming.savers import sliding_top_savers_stream
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -26,6 +28,7 @@ from tests.support import (
     assert_matches_sql,
     data_files,
     deliver,
+    physical_plan,
     rows_of,
     write_source,
 )
@@ -166,9 +169,36 @@ def test_rows_without_a_time_reach_the_side_output_once(spark, store, new_folder
     assert rows_of(undated_actions_table(store).read(), "user_id") == [(7,)]
 
 
-def test_day_is_published_once_when_both_streams_have_passed_it(spark, store, new_folder):
+def test_small_batch_picks_little_more_than_its_keys_out_of_a_large_day(cluster_like_spark):
+    stored = cluster_like_spark.range(1_000_000).selectExpr("nullif(id, 0) AS id")
+    candidates = probably_among(stored, stored.where("id IS NULL OR id < 10"), ["id"], "0")
+    found = rows_of(candidates)
+    assert {(None,), *zip(range(1, 10))} <= set(found) and len(found) < 15
+    assert "BroadcastHashJoin" in physical_plan(candidates)
+
+
+def test_image_that_arrives_before_its_page_counts_once(spark, store, new_folder):
+    def uploads():
+        return rows_of(daily_uploads_stream(spark, source, store.folder))
+
+    source = write_source(new_folder(), images=[{"created": "2024-01-01"}], doc_md=[{}])
+    assert uploads() == []
+    deliver(source, "doc_pages", [{"docid": 1, "image_id": 1}] * 2)
+    assert uploads() == [(date(2024, 1, 1), None, 2, 1)]
+    deliver(source, "images", [{"image_id": 2, "created": "2024-01-01"}])
+    assert uploads() == [(date(2024, 1, 1), None, 2, 1)]
+
+
+def test_state_lies_off_the_heap_on_any_session(spark, store, new_folder):
+    source = write_source(new_folder(), jobs=[{"started": "2024-01-01"}])
+    daily_job_counters_stream(spark, source, store.folder)
+    assert "RocksDB" in Path(store.path("_checkpoints/daily_job_counters/offsets/0")).read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_day_is_published_once_and_later_rows_are_set_aside(spark, store, new_folder):
     def login(user_id, when):
-        return {"user_id": user_id, "type_id": 2, "time": when}
+        return {"user_id": user_id, "type_id": 2, "time": when, "loaded_at": "2024-01-02 02:00"}
 
     def published():
         days = daily_counters_stream(spark, source, store.folder, wait_hours=2)
@@ -176,13 +206,36 @@ def test_day_is_published_once_when_both_streams_have_passed_it(spark, store, ne
 
     source = write_source(
         new_folder(),
-        actions=[login(1, "2024-01-01"), login(1, "2024-01-02 02:00")],
+        actions=[login(1, "2024-01-01"), login(1, "2024-01-02 01:59")],
         jobs=[{"started": "2024-01-01 09:00"}],
     )
     assert published() == []
     deliver(source, "actions", [login(1, "2024-01-01 10:00"), login(2, "2024-01-01 23:59")])
-    deliver(source, "actions", [login(1, "2024-01-02 02:01")])
+    deliver(source, "actions", [login(1, "9999-01-01")])
+    assert published() == [(date(2024, 1, 1), 2, None)]
+    deliver(source, "actions", [login(3, "2024-01-01 12:00"), login(4, "2024-01-02")])
     deliver(source, "jobs", [{"jobid": 2, "started": "2024-01-02 02:00"}])
     assert published() == [(date(2024, 1, 1), 2, 1)]
-    deliver(source, "actions", [login(3, "2024-01-01 12:00")])
-    assert published() == [(date(2024, 1, 1), 2, 1)]
+    assert rows_of(late_rows(store, "actions").read(), "user_id") == [(3,)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_published_and_late_saves_add_up_despite_stops(
+    spark, store, new_folder, monkeypatch, files_per_batch
+):
+    def run():
+        return daily_counters_stream(
+            spark, source, store.folder, Pace(files_per_batch), tables=["actions"]
+        )
+
+    source = new_folder()
+    for days in ([1, 2, 4], [1, 3, 3, 6], [2, 4, 5, 9]):
+        deliver(source, "actions", [{"type_id": 1, "time": f"2024-01-0{day}"} for day in days])
+    for _ in range(3 if files_per_batch else 2):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            stop_after_first_table(patch)
+            run()
+    counted = [day.day for day, n in rows_of(run(), "day", "save_actions") for _ in range(n)]
+    late = [when.day for (when,) in rows_of(late_rows(store, "actions").read(), "time")]
+    assert late == ([1, 2, 4] if files_per_batch else [])
+    assert sorted(counted + late) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 6]
