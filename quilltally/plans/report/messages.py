@@ -11,7 +11,7 @@ from quilltally.functions.expressions import named, one_of, only_if, translated
 from quilltally.functions.times import clock_text, period_label
 from quilltally.operators.windows import for_each_period
 from quilltally.periods import PERIOD_KEY, Period, due_periods
-from quilltally.plans.report.assembly import report_rows, stored_reports
+from quilltally.plans.report.assembly import missing_reports, publish_reports, stored_reports
 from quilltally.plans.report.layout import ITEMS
 from quilltally.plans.report.schedule import catch_up
 from quilltally.sources.schemas import REPORT_TABLES
@@ -101,10 +101,16 @@ def report_text(
     days: int = defaults.WEEK_DAYS,
     store: StoreFolder = None,
 ) -> DataFrame:
-    """Render one report as text, store its subject and body, and return its sections."""
+    """Render one report as text, store its subject and body, and return its sections.
+
+    The text is that of the stored report, which is computed only if it is not stored yet.
+    """
     period, tables = Period(as_of, days), open_tables(spark, source, *REPORT_TABLES)
-    rendered = sections(report_rows(tables, [period]))
-    Store(spark, store).replace_periods(MESSAGES_TABLE, messages(rendered), [period])
+    target = Store(spark, store)
+    if missing_reports(target, [period]):
+        publish_reports(tables, [period], target)
+    rendered = sections(stored_reports(target, [period]))
+    target.replace_periods(MESSAGES_TABLE, messages(rendered), [period])
     return rendered.drop(*PERIOD_KEY).orderBy("position")
 
 

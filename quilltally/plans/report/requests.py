@@ -8,9 +8,9 @@ from quilltally.functions.times import midnight_of, period_label, slot_of
 from quilltally.operators.frames import union_all
 from quilltally.operators.joins import lookup
 from quilltally.operators.windows import sum_over_windows, visit_tallies
-from quilltally.periods import PERIOD_KEY
+from quilltally.periods import DAILY, EPOCH, PERIOD_KEY, Period
 from quilltally.sources.store import Store, StoreFolder
-from quilltally.sources.tables import Source, read_tables
+from quilltally.sources.tables import Source, open_tables
 
 REJECTED_TABLE = "rejected_requests"
 MAX_REQUESTED_DAYS = 36_500
@@ -70,8 +70,12 @@ def answer_requests(validated: DataFrame, actions: DataFrame, jobs: DataFrame) -
 
 def requested_reports(spark: SparkSession, source: Source, store: StoreFolder = None) -> DataFrame:
     """Answer all ad hoc report launches, and store the refused ones with their reasons."""
-    requests, actions, jobs = read_tables(spark, source, "report_requests", "actions", "jobs")
-    validated = validate_requests(requests)
+    tables = open_tables(spark, source, "report_requests", "actions", "jobs")
+    validated = validate_requests(tables.read("report_requests"))
     refused = validated.where("reason IS NOT NULL").drop(*PERIOD_KEY)
     Store(spark, store).replace(REJECTED_TABLE, refused)
-    return answer_requests(validated, actions, jobs)
+    length = "datediff(max(as_of), min(as_of - days))"
+    last, days = validated.selectExpr("max(as_of)", length).first()
+    # Without an accepted request no fact is needed, and any day will do.
+    span = Period(last or EPOCH, days or DAILY)
+    return answer_requests(validated, tables.read("actions", span), tables.read("jobs", span))

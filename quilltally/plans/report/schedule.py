@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally import defaults
-from quilltally.functions.expressions import literal, named, only_if
-from quilltally.functions.times import lengths_due, midnight_of, period_label
-from quilltally.periods import PERIOD_KEY, Period, due_periods
+from quilltally.functions.expressions import literal, named, only_if, total
+from quilltally.functions.times import is_period, lengths_due, midnight_of, period_label, slot_of
+from quilltally.operators.frames import calendar, union_all
+from quilltally.operators.windows import slots_in_periods
+from quilltally.periods import PERIOD_KEY, Period, due_periods, span_of
 from quilltally.plans.report.assembly import (
     missing_reports,
     publish_reports,
@@ -54,7 +56,7 @@ def scheduled_reports(
     first: date = defaults.CATCH_UP_START,
     last: date = defaults.MONTH_END,
     store: StoreFolder = None,
-    commit_after: Sequence[date] = defaults.CATCH_UP_CUTOFFS,
+    commit_after: Sequence[date] = (),
 ) -> DataFrame:
     """Store every daily, weekly and monthly report due in a range that is not stored yet.
 
@@ -68,20 +70,31 @@ def scheduled_reports(
     return headlines(stored_reports(reports, due))
 
 
-def report_calendar(spark: SparkSession, source: Source, store: StoreFolder = None) -> DataFrame:
-    """List the reports due over the days that the action log covers, and which of them are stored.
+def report_calendar(
+    spark: SparkSession,
+    source: Source,
+    first: date = defaults.FIRST_REPORT,
+    last: date = defaults.LAST_REPORT,
+    store: StoreFolder = None,
+) -> DataFrame:
+    """List the reports due in a range, the actions behind each, and whether it is stored.
 
-    ``fully_logged`` is false for a period that began before the log did.
+    A report that was made before its ``last_loaded_at`` lacks some of its ``n_actions``.
     """
-    stored = whole_reports(Store(spark, store)).selectExpr("*", "true AS stored")
-    details = named(
-        **_PERIOD_DETAILS, fully_logged="as_of - days >= first_day", stored="stored IS NOT NULL"
+    due = due_periods(first, last)
+    per_slot = (
+        read_table(spark, source, "actions", span_of(due))
+        .groupBy(*named(slot=slot_of("time")))
+        .agg(*named(n_actions="count(*)", loaded_at="max(loaded_at)"))
+    )
+    stored = whole_reports(Store(spark, store)).where(is_period(due)).selectExpr("*", "1 AS whole")
+    facts = named(
+        n_actions=total("n_actions"), last_loaded_at="max(loaded_at)", stored="count(whole) > 0"
     )
+    dates = calendar(spark, "as_of", first, last)
+    periods = dates.selectExpr("*", f"explode({lengths_due('as_of')}) AS days")
     return (
-        read_table(spark, source, "actions")
-        .selectExpr("date(min(time)) AS first_day", "date(max(time)) AS last_day")
-        .selectExpr("first_day", "explode(sequence(first_day + 1, last_day + 1)) AS as_of")
-        .selectExpr("*", f"explode({lengths_due('as_of')}) AS days")
-        .join(stored, list(PERIOD_KEY), "left")
-        .select(*PERIOD_KEY, *details)
+        union_all(periods, slots_in_periods(per_slot, due), stored)
+        .groupBy(*PERIOD_KEY)
+        .agg(*named(**_PERIOD_DETAILS), *facts)
     )

@@ -2,14 +2,14 @@
 
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ArithmeticException
 
-from quilltally.periods import Period, due_periods
+from quilltally.periods import Period, due_periods, slot
 from quilltally.plans.report.assembly import (
     REPORTS_TABLE,
     missing_reports,
@@ -17,9 +17,15 @@ from quilltally.plans.report.assembly import (
     usage_report,
 )
 from quilltally.plans.report.backfill import period_leaderboards
-from quilltally.plans.report.boards import runtime_leaderboards, top_mobile_uploaders, top_savers
+from quilltally.plans.report.boards import (
+    mobile_uploader_scores,
+    runtime_leaderboards,
+    top_mobile_uploaders,
+    top_savers,
+)
 from quilltally.plans.report.evidence import report_evidence
 from quilltally.plans.report.figures import activity_counters, read_window_figures, upload_counters
+from quilltally.plans.report.inputs import Uploads
 from quilltally.plans.report.messages import (
     MESSAGES_TABLE,
     OUTBOX_TABLE,
@@ -193,6 +199,42 @@ def test_popular_document_and_its_popular_copy_are_not_multiplied_out(spark, new
     ]
 
 
+@pytest.mark.parametrize(("copies", "private_owners"), [(10, 0), (2, 1), (2, 10)])
+def test_many_copies_and_private_documents_are_not_multiplied_out(
+    cluster_like_spark, copies, private_owners
+):
+    size, period = 100_000, Period(week.AS_OF, 7)
+    numbers = cluster_like_spark.range(size)
+    popular = numbers.selectExpr("id", f"explode(sequence(1, {copies})) AS docid")
+    # Each image is also in a document of its own, whose owners include one of the popular ones'.
+    private = numbers.selectExpr("id", "-1 - id AS docid")
+    names = f"explode(slice(sequence(0, -9), 1, {private_owners})) AS id"
+    uploads = Uploads(
+        popular.union(private).selectExpr("docid", "id AS image_id", f"{slot(period.end)} AS slot"),
+        popular.union(private.selectExpr(names, "docid")).selectExpr("docid", "string(id) userid"),
+        period,
+    )
+    scores = mobile_uploader_scores(uploads, [period]).groupBy("value").count()
+    assert rows_of(scores) == [(size, size + max(private_owners - 1, 0))]
+
+
+def test_text_comes_from_the_stored_report(spark, source, store, new_folder):
+    usage_report(spark, source, week.AS_OF, 7, store.folder)
+    report_text(spark, write_source(new_folder()), week.AS_OF, 7, store.folder)
+    assert rows_of(spark.read.parquet(store.path(MESSAGES_TABLE)), "body") == [(WEEKLY_BODY,)]
+
+
+def test_calendar_covers_its_range_whatever_the_dates_in_the_log(spark, new_folder):
+    saves = [save("ann", when, "2024-01-09") for when in ("2024-01-06", "9999-01-01")]
+    source = write_source(new_folder(), actions=saves)
+    calendar = report_calendar(spark, source, date(2024, 1, 7), date(2024, 1, 8))
+    assert rows_of(calendar, "as_of", "label", "n_actions", "last_loaded_at") == [
+        (date(2024, 1, 7), "Daily", 1, datetime(2024, 1, 9)),
+        (date(2024, 1, 7), "Weekly", 1, datetime(2024, 1, 9)),
+        (date(2024, 1, 8), "Daily", 0, None),
+    ]
+
+
 def test_patterns_know_only_two_wildcards(spark, new_folder):
     jobs = [
         {"job_impl": name, "state": "FINISHED", "started": "2024-01-05", "total_work": work}
@@ -283,6 +325,8 @@ def test_refused_requests_are_stored_with_their_reasons(spark, store, new_folder
     assert rows_of(answers, "request_id", "label", "active_users", "jobs_started") == [
         (1, "Weekly", 2, 13)
     ]
+    scans = re.findall(r"/(?:actions|jobs)\.parquet]\n(.*)", physical_plan(answers))
+    assert scans and all(",2024-01-01T00:00)" in filters for filters in scans)
     assert rows_of(spark.read.parquet(store.path(REJECTED_TABLE)), "request_id", "reason") == [
         (2, "no period length"),
         (3, "period length is not a plain number"),
