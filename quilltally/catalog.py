@@ -9,6 +9,7 @@ from quilltally.plans.accounts import engagement, funnel, groups, sessions, spel
 from quilltally.plans.capacity import occupancy, queues, rhythm
 from quilltally.plans.documents import lifecycle, recognition, uploads
 from quilltally.plans.estimates import audiences, distributions
+from quilltally.plans.housekeeping import erasure, retention, unused_images
 from quilltally.plans.jobs import consumers, outcomes, quotas, runtimes, sequences
 from quilltally.plans.loading import (
     delays,
@@ -29,6 +30,7 @@ from quilltally.plans.report import (
     evidence,
     figures,
     messages,
+    nightly,
     patterns,
     requests,
     restatement,
@@ -43,6 +45,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Reports": (
         assembly.usage_report,
         schedule.scheduled_reports,
+        nightly.nightly_reports,
         schedule.report_calendar,
         messages.report_text,
         messages.report_outbox,
@@ -81,6 +84,11 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         facts.mobile_images,
         facts.job_facts,
     ),
+    "Housekeeping": (
+        retention.actions_retention,
+        erasure.account_erasure,
+        unused_images.reclaimable_images,
+    ),
     "Accounts": (
         engagement.rolling_active_users,
         engagement.signup_cohort_retention,

@@ -46,6 +46,9 @@ def _job_options(today: date) -> dict[str, dict[str, Any]]:
         "last": {**day, "help": "the last date of the range"},
         "cutoff": {**day, "help": "learn only from before 00:00 on this date"},
         "commit_after": {**day, "nargs": "*", "default": (), "help": "dates that end a batch"},
+        "retire_before": {**day, "required": True, "help": "summarise the days before this date"},
+        "training_lags": {**number, "nargs": "+", "help": "learn from months so many days back"},
+        "tables": {"nargs": "+", "help": "the streams to follow: actions, jobs or both"},
         "size": {**number, "help": "the number of places on the board"},
         "patterns": {"nargs": "+", "help": "job implementations, with %% and _ as wildcards"},
         "table": {"help": "the table to extract"},

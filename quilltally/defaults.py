@@ -15,7 +15,6 @@ MONTH_DAYS = 30
 # Backfills and the catch-up of missed reports both end on MONTH_END
 BACKFILL_START = date(2024, 1, 2)
 CATCH_UP_START = date(2024, 1, 26)
-CATCH_UP_CUTOFFS = (date(2024, 1, 28),)
 
 # A night on which the daily, the weekly and the monthly report are all due
 MAILING_NIGHT = date(2023, 10, 1)
@@ -26,12 +25,8 @@ HISTORY_END = date(2024, 2, 4)
 FIRST_REPORT = date(2023, 9, 2)
 LAST_REPORT = date(2024, 2, 5)
 
-# The midnights on which runs of the action load end. Naming one again repeats that run, as a
-# restart after a crash would, and adds nothing.
-LOAD_CUTOFFS = (date(2024, 1, 1), date(2024, 1, 28), date(2024, 1, 28))
-
-# The midnights on which batches of the job change feed end
-MERGE_CUTOFFS = (date(2024, 2, 8),)
+# Actions from before this midnight are kept only as daily summaries
+RETENTION_CUTOFF = date(2024, 1, 2)
 
 # Models learn only from what happened before these midnights
 JOB_MODEL_CUTOFF = date(2024, 1, 1)
