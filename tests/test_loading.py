@@ -1,11 +1,15 @@
 """What the loading jobs promise about their tables, across reruns and stops."""
 
+import os
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from quilltally.periods import Period
+from quilltally.plans.drills import staged_load, staged_merge
 from quilltally.plans.loading.extract import EXTRACT_FOLDER, extract_period
 from quilltally.plans.loading.facts import document_images
 from quilltally.plans.loading.incremental import actions_by_day, load_new_actions
@@ -16,13 +20,7 @@ from quilltally.plans.loading.snapshot import (
     copy_table,
     source_snapshot,
 )
-from quilltally.plans.loading.upsert import (
-    IDS_PER_RUN,
-    current_jobs,
-    jobs_upsert,
-    merge_changes,
-    start_copy,
-)
+from quilltally.plans.loading.upsert import current_jobs, jobs_upsert, merge_changes, start_copy
 from quilltally.sources.files import Files
 from quilltally.sources.schemas import SchemaMismatch
 from quilltally.sources.tables import open_tables, read_table, read_tables
@@ -31,6 +29,8 @@ from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
     assert_matches_sql,
+    data_files,
+    deliver,
     physical_plan,
     rows_of,
     source_frame,
@@ -66,6 +66,31 @@ def test_snapshot_replaces_its_copy_and_serves_as_a_source(spark, source, store,
         source_snapshot(spark, f"file:{snapshot}/", store.folder)
 
 
+def damage(file):
+    """Make a file unreadable without changing its size or age. The damage is made up."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_failed_reruns_leave_the_last_good_tables(spark, store, new_folder):
+    good = write_source(new_folder(), **week.TABLES)
+    source_snapshot(spark, good, store.folder)
+    jobs_quarantine(spark, good, store.folder)
+    clean = rows_of(spark.read.parquet(store.path(CLEAN_TABLE)))
+
+    broken = write_source(new_folder(), users=[{}], jobs=[{}])
+    deliver(broken, "jobs", [{"jobid": 2}])
+    damage(max(data_files(broken / "jobs.parquet")))
+    for job in (source_snapshot, jobs_quarantine):
+        with pytest.raises(Py4JJavaError):
+            job(spark, broken, store.folder)
+    for table, records in week.TABLES.items():
+        stored = read_table(spark, store.path(SNAPSHOT_FOLDER), table)
+        assert rows_of(stored) == rows_of(arrow_table(table, records))
+    assert rows_of(spark.read.parquet(store.path(CLEAN_TABLE))) == clean != []
+
+
 def test_extract_refuses_to_overwrite_what_it_reads(spark, store):
     source = write_source(Path(store.path(EXTRACT_FOLDER)), jobs=[{}])
     with pytest.raises(ValueError, match="overwrite its own source"):
@@ -105,6 +130,22 @@ def test_interrupted_and_repeated_loads_neither_lose_nor_double_rows(
     assert rows_of(loaded.read(["2024-01-21"]).drop("run")) == rows_of(one_day)
 
 
+def test_delivery_that_arrives_in_parts_is_loaded_whole(spark, store, new_folder):
+    first, second = ({"user_id": 1, "loaded_at": f"2024-01-0{day}"} for day in (1, 2))
+    source = new_folder()
+    for part in ([first], [first, {**first, "user_id": None}], [second], [first, second]):
+        deliver(source, "actions", part)
+        tables = open_tables(spark, source, "actions")
+        assert load_new_actions(tables, store)
+        assert rows_of(actions_by_day(store).read().drop("run")) == rows_of(tables.read("actions"))
+    assert not load_new_actions(tables, store)
+
+
+def test_staged_load_and_merge_end_with_the_right_tables(spark, source):
+    assert_matches_sql(staged_load(spark, source), staged_load, source)
+    assert_matches_sql(staged_merge(spark, source), jobs_upsert, source)
+
+
 def test_merge_does_not_depend_on_the_order_or_repetition_of_batches(spark, source, store):
     jobs, changes = read_tables(spark, source, "jobs", "job_changes")
     start_copy(jobs, store)
@@ -113,32 +154,45 @@ def test_merge_does_not_depend_on_the_order_or_repetition_of_batches(spark, sour
     assert_matches_sql(current_jobs(store), jobs_upsert, source)
 
 
-def test_merge_is_all_or_nothing_and_spares_untouched_buckets(spark, store, monkeypatch):
-    old, recent = 1, 1 + IDS_PER_RUN
-    start_copy(source_frame(spark, "jobs", [{"jobid": old}, {"jobid": recent}]), store)
+def test_merge_is_all_or_nothing_and_reads_only_new_files(spark, store, new_folder, monkeypatch):
+    def merged_ids():
+        return [jobid for (jobid,) in rows_of(jobs_upsert(spark, source, store.folder), "jobid")]
+
+    deletions = [{"change_id": 100 - n, "jobid": n, "deleted": True} for n in range(1, 12)]
+    source = write_source(new_folder(), jobs=[{}] * 100)
+    deliver(source, "job_changes", deletions[:1])
+    assert merged_ids() == list(range(2, 101))
     files = set(current_jobs(store).inputFiles())
-    deletion = source_frame(spark, "job_changes", [{"jobid": recent, "deleted": True}])
 
+    damage(max(data_files(source / "job_changes.parquet")))
+    deliver(source, "job_changes", deletions[1:])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_publishing(patch)
-        merge_changes(deletion, store)
-    assert rows_of(current_jobs(store), "jobid") == [(old,), (recent,)]
+        merged_ids()
+    assert current_jobs(store).count() == 99
 
-    merge_changes(deletion, store)
-    assert rows_of(current_jobs(store), "jobid") == [(old,)]
+    assert merged_ids() == list(range(12, 101))
     merged_files = set(current_jobs(store).inputFiles())
-    assert len(files & merged_files) == 1
-
-    merge_changes(deletion, store)
+    assert files < merged_files and spark.read.parquet(*merged_files - files).count() == 10
+    assert merged_ids() == list(range(12, 101))
     assert set(current_jobs(store).inputFiles()) == merged_files
 
 
+def test_late_change_cannot_revive_a_job_after_compaction(spark, store):
+    start_copy(source_frame(spark, "jobs", [{}] * 8), store)
+    deletions = [{"change_id": 10 + n, "jobid": n, "deleted": True} for n in range(1, 8)]
+    merge_changes(source_frame(spark, "job_changes", deletions), store)
+    assert all("layer=0" in file for file in current_jobs(store).inputFiles())
+    merge_changes(source_frame(spark, "job_changes", [{"change_id": 1, "jobid": 1}]), store)
+    assert rows_of(current_jobs(store), "jobid") == [(8,)]
+
+
 def test_every_job_lands_in_exactly_one_of_the_clean_and_quarantine_tables(spark, source, store):
     jobs_quarantine(spark, source, store.folder)
     clean = spark.read.parquet(store.path(CLEAN_TABLE))
     quarantined = spark.read.parquet(store.path(QUARANTINE_TABLE))
     assert quarantined.where("size(problems) = 0").isEmpty()
-    both = clean.unionByName(quarantined.drop("problems"))
+    both = clean.unionByName(quarantined.drop("problems")).drop("part")
     assert rows_of(both) == rows_of(read_table(spark, source, "jobs"))
 
 
@@ -151,5 +205,6 @@ def test_fact_table_is_laid_out_by_month_and_replaced_whole(spark, source, store
         doc_md=[{}],
     )
     assert document_images(spark, smaller, store.folder).count() == 2
-    months = sorted(path.name for path in Path(store.path("document_images")).glob("month=*"))
+    files = data_files(store.path("document_images"))
+    months = sorted({file.parent.name for file in files if pq.read_metadata(file).num_rows})
     assert months == ["month=2024-01-01", "month=__HIVE_DEFAULT_PARTITION__"]
