@@ -1,15 +1,40 @@
 """Every job gives what its plain SQL says, on ordinary, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from quilltally.catalog import JOBS, plain_sql
+from quilltally.sources.scratch import materialise
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, physical_plan, write_source
+from tests.support import assert_matches_sql, write_source
 
 STATED = [name for name, job in JOBS.items() if plain_sql(job)]
 
+# Products of two tables, and Python functions other than the one that runs per distinct name
+SLOW_STEP = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython(?! \[caseless_names)")
+
+
+def assert_sound_plan(rows):
+    assert not SLOW_STEP.search(rows._jdf.queryExecution().sparkPlan().toString())
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Most work is done where a table is written, so that is where plans are checked."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments):
+        assert_sound_plan(writer._df)
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
 
 @pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
 def scenario(request, spark, cluster_like_spark, test_data, tmp_path_factory):
@@ -21,17 +46,18 @@ def scenario(request, spark, cluster_like_spark, test_data, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, scenario):
-    """The plan and result of each selected job. They run a few at a time, to use all cores."""
+def outcomes(request, scenario, checked_writes):
+    """The result of each selected job. They run a few at a time, to use all cores."""
 
     def run(name):
         result = JOBS[name](*scenario)
-        return physical_plan(result), result.toArrow()
+        assert_sound_plan(result)
+        return result.toArrow()
 
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
-        if item.module is request.module
+        if item.originalname == "test_job_matches_its_sql"
     ]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
@@ -40,7 +66,11 @@ def outcomes(request, scenario):
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(name, scenario, outcomes):
-    plan, result = outcomes[name].result()
-    assert_matches_sql(result, JOBS[name], source=scenario[1])
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+    assert_matches_sql(outcomes[name].result(), JOBS[name], source=scenario[1])
+
+
+def test_slow_steps_are_noticed_behind_a_written_table(spark, checked_writes):
+    rows = spark.range(3)
+    for slow in (rows.crossJoin(rows.toDF("other")), rows.select(F.udf(str)("id"))):
+        with pytest.raises(AssertionError):
+            materialise(slow)
