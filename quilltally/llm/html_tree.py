@@ -12,10 +12,8 @@ from xxhash import xxh3_64_intdigest
 
 # Kinds of HTML element
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | frozenset(
-    """blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr
-    ul""".split()
-)
+TABLE = frozenset("caption table tbody td tfoot th thead tr".split())
+PROSE = HEADINGS | TABLE | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 BLOCKS = PROSE | frozenset(
     """address article aside body center details dialog div fieldset footer form head header hgroup
     hr html main menu nav section summary""".split()
@@ -36,6 +34,7 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -58,6 +57,7 @@ class Node:
     # Visible characters of the subtree, and those of them that are in links
     chars: int = 0
     link_chars: int = 0
+    has_unlinked_words: bool = False
 
     @property
     def key(self) -> int:
@@ -68,7 +68,9 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page, the root first. Text that a reader would not see is left out."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    # Browsers drop a tag that never ends. The parser would search for its end again and again.
+    unfinished = _TAG_START.search(html, html.rfind(">") + 1)
+    builder.feed(html[: unfinished.start()] if unfinished else html)
     builder.close()
     nodes = builder.nodes
     for index in range(len(nodes) - 1, -1, -1):
@@ -77,6 +79,7 @@ def parse_page(html: str) -> list[Node]:
         words = "".join(node.text.split())
         node.chars += len(words)
         node.link_chars += len(words) * node.in_link
+        node.has_unlinked_words |= not node.in_link and any(map(str.isalnum, words))
         node.subtree = xxh3_64_intdigest(f"{node.tag}>{words}".encode(), node.subtree)
         if index:
             parent = nodes[node.parent]
@@ -85,6 +88,7 @@ def parse_page(html: str) -> list[Node]:
                 parent.subtree = xxh3_64_intdigest(node.subtree.to_bytes(8), parent.subtree)
                 parent.chars += node.chars
                 parent.link_chars += node.link_chars
+                parent.has_unlinked_words |= node.has_unlinked_words
     return nodes
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from quilltally.functions.expressions import named, only_if
-from quilltally.llm.html_tree import BLOCKS, HEADINGS, PROSE, Node, parse_page
+from quilltally.llm.html_tree import BLOCKS, HEADINGS, PROSE, TABLE, Node, parse_page
 from quilltally.llm.rows import column_function, whole_text
 from quilltally.operators.joins import lookup
 from quilltally.sources.scratch import materialise
@@ -33,9 +33,13 @@ FURNITURE_WORDS = frozenset(
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+_SHORT_CELL = 30
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as has-sidebar or tag-social describe an element instead of naming it.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S+")
+# Class names such as has-sidebar or tag-social describe an element instead of naming it, and the
+# header of an article is no furniture.
+_DESCRIPTION = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S+|(?:article|entry|post|story)[-_]+header)"
+)
 
 
 @dataclass(frozen=True)
@@ -122,8 +126,8 @@ def _extract(html: str, recurring: list | None, pervasive: list | None) -> tuple
 
 
 def _is_counted(node: Node) -> bool:
-    """Inline elements and table cells are too small a unit: they recur within running text."""
-    return node.chars > 0 and node.tag in BLOCKS and node.tag not in ("td", "th")
+    """Inline elements and short table cells are too small a unit: they recur within articles."""
+    return node.tag in BLOCKS and node.chars > (_SHORT_CELL if node.tag in ("td", "th") else 0)
 
 
 def _is_marked_article(node: Node) -> bool:
@@ -184,6 +188,13 @@ class _Page:
     def _holds(self, outer: int, inner: int) -> bool:
         return outer <= inner < self.nodes[outer].end
 
+    def _is_container(self, index: int) -> bool:
+        """Whether a node arranges the page. A table does if the headline is somewhere inside it."""
+        node = self.nodes[index]
+        if node.tag in TABLE:
+            return (index if node.tag == "table" else node.parent) in self._titled
+        return node.tag in BLOCKS and node.tag not in PROSE
+
     def _with_ancestors(self, indices: Iterator[int]) -> set[int]:
         found = set()
         for index in indices:
@@ -208,20 +219,14 @@ class _Page:
                 index in self._titled and (index in in_article or (is_bulk and not marked))
             ):
                 continue
-            is_sentence = node.tag == "p" or node.tag in HEADINGS
-            may_be_menu = _is_counted(node) and not is_sentence and node.tag not in ("li", "tr")
-            if _looks_like_furniture(node) or (may_be_menu and self._is_menu(index)):
+            if _looks_like_furniture(node) or self._is_menu(index):
                 furniture.add(index)
         return furniture
 
     def _is_menu(self, index: int) -> bool:
         node = self.nodes[index]
-        if index in self._titled or 4 * node.link_chars < 3 * node.chars:
-            return False
-        return all(
-            inner.in_link or not any(map(str.isalnum, inner.text))
-            for inner in map(self.nodes.__getitem__, range(index, node.end))
-        )
+        only_links = node.link_chars and not node.has_unlinked_words and index not in self._titled
+        return bool(only_links) and (node.tag in ("ul", "ol", "table") or self._is_container(index))
 
     def _weigh(self) -> list[float]:
         """How much text of its own each subtree has: neither furniture, links nor template."""
@@ -242,23 +247,27 @@ class _Page:
         visible = set(self._walk(0, self._furniture)) - self._furniture
         marked = [index for index in self._marked if index in visible]
         headed = self._with_ancestors(i for i in visible if nodes[i].tag == "h1" and weights[i])
-        if marked:
-            candidates = [index for index in marked if index in headed] or marked
-            main = max(candidates, key=weights.__getitem__)
-            inner = [index for index in candidates if index > main and self._holds(main, index)]
-            return inner[0] if len(inner) == 1 and nodes[main].tag != "article" else main
-        main = 0
+        candidates = [index for index in marked if index in headed] or marked
+        main = max(candidates, key=weights.__getitem__, default=None)
+        # Marks that miss both the headline and most of the text are those of teasers or comments.
+        if main is None or (headed and main not in headed and 2 * weights[main] < weights[0]):
+            return self._descend(headed)
+        inner = [index for index in candidates if index > main and self._holds(main, index)]
+        return inner[0] if len(inner) == 1 and nodes[main].tag != "article" else main
+
+    def _descend(self, headed: Collection[int]) -> int:
+        """Go down from the root, giving up siblings only for a child that is a whole article."""
+        nodes, weights, main = self.nodes, self._weights, 0
         while children := [i for i in self._walk(main, range(len(nodes))) if weights[i]]:
             best = max(children, key=lambda child: weights[child] * (4 if child in headed else 1))
-            if nodes[best].tag in PROSE or not nodes[best].tag:
-                break
-            # Siblings are given up only for a child that is a whole article by itself.
-            has_prose = any(nodes[i].tag in PROSE or nodes[i].tag not in BLOCKS for i in children)
-            runs = (nodes[i] for i in self._walk(best, ()) if weights[i] and not nodes[i].tag)
-            leads = best in headed if main in headed else 3 * weights[best] > 2 * weights[main]
-            is_whole = leads and len({run.block for run in runs}) > 1
-            if len(children) > 1 and (has_prose or not is_whole):
+            if not nodes[best].tag or (nodes[best].tag in BLOCKS and not self._is_container(best)):
                 break
+            if len(children) > 1:
+                runs = (nodes[i] for i in self._walk(best, ()) if weights[i] and not nodes[i].tag)
+                leads = best in headed if main in headed else 3 * weights[best] > 2 * weights[main]
+                is_whole = leads and len({run.block for run in runs}) > 1
+                if not is_whole or not all(map(self._is_container, children)):
+                    break
             main = best
         return main
 
@@ -278,5 +287,5 @@ class _Page:
                 carriers[nodes[nodes[index].block].path] += self._weights[index]
         body = max(carriers, key=carriers.get, default=None)
         paragraphs = self._with_ancestors(i for i in self._walk(main, ()) if nodes[i].path == body)
-        boxes = {index for index in inside - paragraphs if nodes[index].tag not in PROSE}
+        boxes = {index for index in inside - paragraphs if self._is_container(index)}
         return around | (boxes - self._titled) | (inside & self._pervasive)

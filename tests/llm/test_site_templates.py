@@ -30,6 +30,10 @@ SINGLE_PAGES = {
     "<div><a href=1>Home</a> | <a href=2>News</a></div><p>see <a href=3>this</a>": "see this",
     f"<div><h1>T</h1><p>{LONG}</div><div><h3>Readers</h3><p>{LONG} x</div>": f"T\n{LONG}",
     f"<div><h1>T</h1></div><div><p>{LONG}<p>b</div>": f"T\n{LONG}\nb",
+    "<div class=post-header><h1>T</h1></div><div><p>a<p>b</div>": "T\na\nb",
+    f"<div><h1>T</h1><p>{LONG}</div><div><article><p>A teaser</article></div>": f"T\n{LONG}",
+    f"<table><tr><td><a href=1>Home</a><td><h1>T</h1><p>{LONG}<td><p>Offer</table>": f"T\n{LONG}",
+    "<p>1 < 2 " + "<a " * 50_000: "1 < 2",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p><b>line" * 20_000: "\n".join(["line"] * 20_000),
 }
