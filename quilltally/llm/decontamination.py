@@ -156,10 +156,10 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         return [b" ".join(words[start : start + window_words]) for start in starts]
 
     windows = column_function(windows_of, "array<binary>")(whole_text().cast("binary"))
-    run = f"xxhash64(item_id, pos DIV {_WINDOWS_PER_RUN})"
+    item = named(item_id="string(item_id)", item="xxhash64(item_id, text)")
     return (
-        benchmark.select(*named(item_id="string(item_id)"), F.posexplode(windows))
-        .select("item_id", *named(window="col", run=run))
+        benchmark.select(*item, F.posexplode(windows))
+        .select("item_id", *named(window="col", run=f"xxhash64(item, pos DIV {_WINDOWS_PER_RUN})"))
         .distinct()
     )
 
