@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from quilltally.functions.expressions import named, total
 from quilltally.operators.frames import union_all
 from quilltally.operators.joins import lookup
-from quilltally.sources.scratch import materialise
+from quilltally.sources.scratch import materialise, supersede
 
 logger = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if _is_settled(edges):
             logger.info("Components settled after %d steps", steps_taken)
             break
-        edges = materialise(_connect_within_tasks(step(edges)))
+        edges = supersede(edges, _connect_within_tasks(step(edges)))
     return _lowest_hubs(edges).withColumnRenamed("lowest", "hub")
 
 

@@ -63,7 +63,7 @@ class Files:
         latest = self.last_matching(f"{folder}/{_POINTERS}/*.txt")
         return latest and f"{folder}/{self.read_text(latest)}"
 
-    def new_name(self, prefix: str) -> str:
+    def new_name(self, prefix: str = "") -> str:
         """A random name for folders that are about to be written, and may later be discarded."""
         name = f"{prefix}{uuid.uuid4().hex}"
         self._own_names.add(name)
@@ -81,7 +81,7 @@ class Files:
 
     def create_temporary_folder(self, parent: str) -> str:
         """Make a folder with a new random name, which is removed when the application ends."""
-        folder = f"{parent}/{uuid.uuid4().hex}"
+        folder = f"{parent}/{self.new_name()}"
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
         return folder

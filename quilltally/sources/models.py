@@ -1,34 +1,20 @@
 """Trained models in the store. Each is saved beside the earlier ones, never over them."""
 
-import uuid
-from pathlib import PurePosixPath
-
 from pyspark.ml import PipelineModel
 
 from quilltally.sources.store import Store
 
 
-def _current_version(store: Store, name: str) -> int:
-    """Each completely saved version has a numbered file that names its folder; 0 if none has."""
-    pointer = store.files.last_matching(store.path(f"models/{name}/*.txt"))
-    return 0 if pointer is None else int(PurePosixPath(pointer).stem)
-
-
-def _pointer(store: Store, name: str, version: int) -> str:
-    return store.path(f"models/{name}/{version:06d}.txt")
-
-
 def save_model(store: Store, name: str, model: PipelineModel) -> None:
     """Make ``model`` the current version. Until it is whole, the previous one stays in use."""
-    folder = uuid.uuid4().hex
-    model.save(store.path(f"models/{name}/{folder}"))
-    store.files.create_text(_pointer(store, name, _current_version(store, name) + 1), folder)
+    folder, version = store.path(f"models/{name}"), store.files.new_name()
+    model.save(f"{folder}/{version}")
+    store.files.publish_version(folder, version)
 
 
 def load_model(store: Store, name: str) -> PipelineModel:
     """The current version of a model."""
-    version = _current_version(store, name)
-    if version == 0:
+    folder = store.files.published_version(store.path(f"models/{name}"))
+    if folder is None:
         raise FileNotFoundError(f"no model {name} has been saved in {store.folder}")
-    folder = store.files.read_text(_pointer(store, name, version))
-    return PipelineModel.load(store.path(f"models/{name}/{folder}"))
+    return PipelineModel.load(folder)

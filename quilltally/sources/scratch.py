@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quilltally.sources.files import Files
 
+_COPIES: WeakKeyDictionary[DataFrame, tuple[Files, str]] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path that every executor can reach."""
@@ -21,9 +24,24 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     shared = _shared_folder(spark)
-    folder = Files(spark, shared).create_temporary_folder(f"{shared}/quilltally")
+    files = Files(spark, shared)
+    folder = files.create_temporary_folder(f"{shared}/quilltally")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    copy = spark.read.schema(rows.schema).parquet(folder)
+    _COPIES[copy] = files, folder
+    return copy
+
+
+def supersede(copy: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialise the next step of a loop, and free the ``copy`` that it was computed from.
+
+    A frame that :func:`materialise` has not made, such as a source table, is left alone.
+    """
+    following = materialise(rows)
+    if copy in _COPIES:
+        files, folder = _COPIES.pop(copy)
+        files.discard_own([folder])
+    return following
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -15,7 +15,7 @@ from quilltally.periods import Period
 from quilltally.sources import versioned
 from quilltally.sources.models import load_model, save_model
 from quilltally.sources.schemas import SchemaMismatch
-from quilltally.sources.scratch import materialise, scratch_folder
+from quilltally.sources.scratch import materialise, scratch_folder, supersede
 from quilltally.sources.store import Store
 from quilltally.sources.tables import open_tables, read_table
 from quilltally.sources.versioned import VersionedTable
@@ -91,6 +91,16 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_loop_frees_its_own_steps_but_never_its_input(spark, new_folder):
+    source = write_source(new_folder(), htr=[{}])
+    table = read_table(spark, source, "htr")
+    first = supersede(table, table.select("htr_id"))
+    (file,) = first.inputFiles()
+    assert rows_of(supersede(first, first.selectExpr("htr_id + 1 AS htr_id"))) == [(2,)]
+    assert not Path(file.removeprefix("file://")).exists()
+    assert table.count() == 1
+
+
 def test_huge_partition_is_written_by_several_tasks_and_small_ones_by_one(spark, new_folder):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
