@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quilltally.llm import decontamination, packing, pii, simhash, toxicity
 from quilltally.llm.jobs import read_corpus_table, toxicity_chain
-from quilltally.sources.scratch import materialise
+from quilltally.sources.scratch import supersede
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:
-        docs = materialise(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
