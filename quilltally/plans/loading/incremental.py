@@ -1,5 +1,6 @@
 """Adding newly delivered actions to a table laid out by the day on which they happened."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
@@ -22,23 +23,15 @@ def actions_by_day(store: Store) -> VersionedTable:
     return VersionedTable(store, "actions_by_day", schema, ("day", "date(time)"))
 
 
-def _counts(tables: Tables, through: datetime) -> dict[str, int]:
-    counts = tables.count_by_day("actions", "loaded_at", through)
-    return {day.isoformat(): rows for day, rows in counts.items()}
-
-
-def _stragglers(tables: Tables, table: VersionedTable, through: datetime) -> DataFrame | None:
-    """The rows of deliveries that were not whole yet when they were loaded, if there are any."""
-    loaded = table.marks.get("delivered_rows", {})
-    surplus = {day: rows - loaded.get(day, 0) for day, rows in _counts(tables, through).items()}
-    grown = sorted(date.fromisoformat(day) for day, rows in surplus.items() if rows > 0)
-    if not grown:
-        return None
+def _stragglers(tables: Tables, table: VersionedTable, surplus: Counter[str]) -> DataFrame:
+    """The rows of deliveries that were not whole yet when they were loaded."""
+    through = datetime.fromisoformat(table.marks["loaded_through"])
+    grown = sorted(map(date.fromisoformat, surplus))
     affected = f"{one_of('date(loaded_at)', grown)} AND loaded_at <= {literal(through)}"
     eve = datetime.combine(grown[0], time.min) - timedelta.resolution
     delivered = tables.read_after("actions", "loaded_at", eve).where(affected)
     missing = materialise(delivered.exceptAll(table.read().where(affected).drop("run")))
-    if missing.count() > sum(surplus[day.isoformat()] for day in grown):
+    if missing.count() > surplus.total():
         raise RuntimeError(f"deliveries from {grown[0]} on grew after rows of theirs were retired")
     return missing
 
@@ -51,23 +44,29 @@ def load_new_actions(tables: Tables, store: Store, up_to: date | None = None) ->
     day, which shows when a delivery has grown since; only such days are compared row by row.
     """
     table = actions_by_day(store)
-    pending, through, parts = tables.read("actions"), None, []
+    pending, through, parts, delivered = tables.read("actions"), datetime.min, [], Counter()
     if "loaded_through" in table.marks:
         through = datetime.fromisoformat(table.marks["loaded_through"])
         pending = tables.read_after("actions", "loaded_at", through)
-        if (stragglers := _stragglers(tables, table, through)) is not None:
-            parts.append(stragglers)
+        for day, rows in tables.count_by_day("actions", "loaded_at", through).items():
+            delivered[day.isoformat()] = rows
+        if surplus := delivered - Counter(table.marks.get("delivered_rows")):
+            parts.append(_stragglers(tables, table, surplus))
     if up_to is not None:
         pending = pending.where(f"loaded_at <= {midnight(up_to)}")
 
-    (newest,) = pending.selectExpr("max(loaded_at)").first()
-    if newest is not None:
-        parts.append(pending.where(f"loaded_at <= {literal(newest)}"))
+    per_day = pending.where("loaded_at IS NOT NULL").groupBy(*named(day="date(loaded_at)"))
+    new_days = per_day.agg(*named(rows="count(*)", newest="max(loaded_at)")).toArrow().to_pylist()
+    for new in new_days:
+        delivered[new["day"].isoformat()] += new["rows"]
+        through = max(through, new["newest"])
+    if new_days:
+        parts.append(pending.where(f"loaded_at <= {literal(through)}"))
     if not parts:
         return False
-    through, run = newest or through, table.marks.get("runs", 0) + 1
-    marks = {"loaded_through": through.isoformat(), "delivered_rows": _counts(tables, through)}
-    table.append(union_all(*parts).selectExpr("*", f"{run} AS run"), {**marks, "runs": run})
+    run = table.marks.get("runs", 0) + 1
+    marks = {"loaded_through": through.isoformat(), "delivered_rows": delivered, "runs": run}
+    table.append(union_all(*parts).selectExpr("*", f"{run} AS run"), marks)
     return True
 
 
