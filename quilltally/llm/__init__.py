@@ -2,4 +2,7 @@
 
 Each module holds one operator on DataFrames, and ``jobs`` applies them to a folder of tables.
 Nothing else in the library depends on this package.
+
+All operators read texts whole, however long, and give an empty result for an empty table. Columns
+that an operator does not name never affect it: filters pass them on, and the others ignore them.
 """

@@ -143,7 +143,8 @@ def format_conversations(
     Turns ascend by number, null last; ties go by role and then by a hash of the content. Repeated
     rows are repeated turns, and rows without ``conv_id`` are one conversation. Null roles, parts
     and texts are empty. A part of unknown type is a document if it has a ``uri``, and else text. A
-    size that is missing or not positive takes its default. Other columns are ignored.
+    size that is missing or not positive takes its default. No turns give no rows, and other columns
+    are ignored.
     """
     rendered = _render_turns(turns, frozenset(trained_roles), costs, vocabulary)
     rendered = materialise(rendered.select("*", *named(row="monotonically_increasing_id()")))

@@ -97,9 +97,12 @@ def with_benchmark_overlap(
     The struct holds the document's ``n_words``, the positions ``hit_words`` of those inside any
     occurrence of a window, and the ``item_ids`` of these windows as sorted, distinct strings.
 
-    A null text has no words. An item without an id hits words but is not listed. Repeated documents
-    each get their result. Up to ``shard_bytes`` of windows, documents are read once and not
-    shuffled; each further shard reads them again and joins its hits back, with the same result.
+    Texts are searched whole, and a null or empty one has no words. An item without an id hits words
+    but is not listed, repeated items count once, and an empty benchmark hits nothing. Every row of
+    ``docs``, if it has any, stays with all its columns, even if it repeats another.
+
+    Up to ``shard_bytes`` of windows, documents are read once and not shuffled. Each further shard
+    reads them again, and the hits are joined back, with the same result.
     """
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, not {window_words}")

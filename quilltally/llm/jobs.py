@@ -146,3 +146,17 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its SimHash and the lowest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+JOBS = (
+    page_texts,
+    document_languages,
+    quality_scores,
+    toxicity_scores,
+    simhash_groups,
+    document_fingerprints,
+    benchmark_contamination,
+    personal_data_spans,
+    formatted_conversations,
+    packing_plan,
+)

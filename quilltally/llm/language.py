@@ -141,6 +141,7 @@ def language_mixture(spark: SparkSession, model: LanguageModel, text: Column | s
     ``lang`` is the first of them, and ``score`` its share times the certainty that it is not a
     rival language. Ties go to the more common language, then to the first by name. A text that is
     null or has no letter, or a model that has learned nothing, gives ``und``, 0 and no mixture.
+    Only the text counts, so repeated rows agree, and other rows and columns do not matter.
     """
     shared = share(spark, model)
     identify = column_function(

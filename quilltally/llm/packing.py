@@ -43,7 +43,7 @@ def token_pieces(
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is one
     piece that holds only ``end_id``. Every row is a document, even if it repeats another or has no
-    id. Other columns are ignored.
+    id. No rows give no pieces, and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")

@@ -81,8 +81,8 @@ def personal_data(text: Column | str) -> Column:
     """The personal data in a whole text, as an array of ``(kind, start, end)``.
 
     Positions count code points, and the end is exclusive. Spans are sorted by start and then in the
-    order of ``KINDS``. Those of one kind never overlap; those of different kinds may. A null text
-    has none. Each of the ``PLAIN_KINDS`` takes the leftmost, longest value of its form:
+    order of ``KINDS``. Those of one kind never overlap; those of different kinds may. A null or
+    empty text has none. Each of the ``PLAIN_KINDS`` takes the leftmost, longest value of its form:
 
     - ``email``: a mailbox, ``@`` and a domain of two or more labels.
     - ``ip``: four numbers of at most 255, joined by dots.
@@ -97,8 +97,9 @@ def personal_data(text: Column | str) -> Column:
 def redact(docs: DataFrame) -> DataFrame:
     """Replace the :func:`personal_data` in ``text`` by markers such as ``[EMAIL]``.
 
-    Overlapping spans become one marker, named for the first. Every row stays, a null text stays
-    null, and ``n_chars``, if there is one, follows the new text. Other columns are unchanged.
+    Overlapping spans become one marker, named for the first. Every row stays, repeated ones too,
+    and an empty table stays empty. A null text stays null, and ``n_chars``, if there is one,
+    follows the new text. Other columns are unchanged.
     """
     masked = column_function(Scanner().masked, "string")
     redacted = docs.withColumn("text", masked(F.make_valid_utf8("text")))

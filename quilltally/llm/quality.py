@@ -85,7 +85,11 @@ class QualityModel:
 
 
 def text_statistics(text: Column | str) -> Column:
-    """The ``STATISTICS`` of a whole text, as an array. A null text has those of an empty one."""
+    """The ``STATISTICS`` of a whole text, as an array.
+
+    A null text has those of an empty one, and is scored like any other. Only the text counts, so
+    repeated rows agree, and other rows and columns do not matter.
+    """
     kinds = character_kinds()
     measure = column_function(lambda whole: _statistics(whole, kinds), "array<double>")
     return measure(whole_text(text))
@@ -102,7 +106,7 @@ def fit_quality_model(
 
     Rows with a null label are skipped, and repeated rows count as often as they occur. Without any
     example every text scores 0.5. The kernel's width is ``bandwidth`` times the typical distance of
-    standardised statistics from their mean.
+    standardised statistics from their mean. Tied scores get one probability.
     """
     known = examples.where("label IS NOT NULL AND statistics IS NOT NULL")
     known = materialise(known.selectExpr("statistics", "double(int(label) > 0) AS label"))

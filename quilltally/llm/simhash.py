@@ -51,7 +51,7 @@ def near_duplicate_groups(
 
     Returns a row for each row of ``docs``, repeated ones too: ``doc_id``, ``fingerprint`` and
     ``component_id``, the lowest id of its group. Null ids count only if the group has no other.
-    Texts without words are one group. Other columns are ignored.
+    Texts without words are one group, and no rows give no groups. Other columns are ignored.
     """
     grouped = _with_leaders(docs, shingle_words, radius)
     return grouped.selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id")

@@ -103,7 +103,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     are those of :func:`site_templates`, by default learned from ``pages``.
 
     A page with null or empty HTML or without an article has an empty text. One without a host has
-    no template. Repeated rows each get their result, and other columns are ignored.
+    no template. Of equally good candidates for the article the first wins. Pages are read whole,
+    repeated rows each get their result, no rows give none, and other columns are ignored.
     """
     if templates is None:
         templates = materialise(site_templates(pages))

@@ -29,7 +29,8 @@ def winnow(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column
 
     Positions ascend and count code points from 0. Texts are taken as they are, so fold case or
     spacing first if those should not matter. A text shorter than a window has one mark, one shorter
-    than a gram is hashed whole, and a null or empty text has none.
+    than a gram is hashed whole, and a null or empty text has none. Only the text counts, so
+    repeated rows agree, and other rows and columns do not matter.
     """
     if min(gram, window) < 1 or gram + window > _BLOCK // 2:
         raise ValueError(f"gram and window must be positive, and at most {_BLOCK // 2} together")

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from quilltally.llm.__main__ import main
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from tests.llm.test_packing import count_sound_sequences, plain_pieces
 from tests.support import rows_of
@@ -42,3 +43,9 @@ def test_stages_pass_on_their_columns_even_without_documents(spark, folder):
     *cleaned, packed = (stage(spark, nothing, folder) for _, stage in corpus_pipeline.STAGES)
     assert [result.dtypes for result in cleaned] == [nothing.dtypes] * 4
     assert all(rows_of(result) == [] for result in (*cleaned, packed))
+
+
+def test_command_writes_the_result_of_a_job(spark, folder, new_folder):
+    output = str(new_folder())
+    main(["personal_data_spans", "--source", folder, "--output", output])
+    assert rows_of(spark.read.parquet(output).where("spans != ''"), "doc_id") == [(500,)]
