@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus
-tables. All but the last return the columns that they were given. Null and empty texts pass the
-filters, count as copies of each other, and are packed as a lone end token. No documents in, none
-out.
+tables. All but the last return the columns that they were given, whatever their names. Texts are
+read whole. Null and empty ones pass the filters, count as copies of each other, and are packed as a
+lone end token. Of repeated rows one stays. No documents in, none out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
