@@ -109,7 +109,7 @@ def daily_uploads_stream(
 
     An image counts once, with the pages that it has when it is first found in a document, so even
     the distinct counts of two batches add up. Until then it waits, and is looked up again with
-    every batch and at the start of every run.
+    every batch, or once in a run that has none.
     """
     target = Store(spark, store)
     result = uploads_table(target)
@@ -134,9 +134,10 @@ def daily_uploads_stream(
         if result.marks.get("batch") != number:
             count_images(new_images, batch=number)
 
-    if str(result.marks.get("step")) in waiting.partitions:
-        count_images()
+    first_step = result.marks.get("step")
     dated = stream_table(spark, source, "images", pace).where("created IS NOT NULL")
     images = dated.selectExpr("image_id", "date(created) AS day")
     run_stream(images, on_batch, target, "daily_uploads", pace)
+    if result.marks.get("step") == first_step and str(first_step) in waiting.partitions:
+        count_images()
     return result.read()
