@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quilltally.functions.expressions import named, only_if
+from quilltally.functions.expressions import named, only_if, total
 from quilltally.llm.html_tree import BLOCKS, HEADINGS, PROSE, TABLE, Node, parse_page
 from quilltally.llm.rows import column_function, whole_text
 from quilltally.operators.joins import lookup
@@ -58,6 +58,8 @@ RECURRING = Recurrence(pages=2, share=0.05)
 # Needed to delete one inside it, since articles do share stock sentences
 PERVASIVE = Recurrence(pages=4, share=0.6)
 
+BROADCAST_BYTES = 32 << 20
+
 
 def host_of(url: Column | str) -> Column:
     """The lower-cased host of a URL, without login and port; null if it has none."""
@@ -79,9 +81,11 @@ def site_templates(
     )
     # Every page also has the key -1, whose count is therefore that of the host's pages.
     counts = materialise(
-        outlines.selectExpr("host", "page.article", "explode(array_append(page.keys, -1L)) AS key")
+        outlines.groupBy("host", "page.article")
+        .agg(*named(keys="min(page.keys)"))
+        .selectExpr("host", "explode(array_append(keys, -1L)) AS key")
         .groupBy("host", "key")
-        .agg(*named(pages="count(DISTINCT article)"))
+        .agg(*named(pages="count(*)"))
         .where(f"pages >= {recurring.pages}")
     )
     hosts = counts.where("key = -1").selectExpr("host", "pages AS host_pages")
@@ -94,13 +98,16 @@ def site_templates(
     )
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, templates: DataFrame | None = None, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """The article of each of ``pages``, which have ``page_id``, ``url`` and ``html``.
 
     Returns ``page_id``, ``url``, ``text`` and ``template_chars``, the visible characters that were
     deleted as part of the site's template. Character references are decoded, white space in a block
     becomes one space, and blocks are joined by line breaks; ``<br>`` ends a block. ``templates``
-    are those of :func:`site_templates`, by default learned from ``pages``.
+    are those of :func:`site_templates`, by default learned from ``pages``. Up to
+    ``broadcast_bytes`` they travel to the pages; beyond, pages are shuffled and large hosts salted.
 
     A page with null or empty HTML or without an article has an empty text. One without a host has
     no template. Of equally good candidates for the article the first wins. Pages are read whole,
@@ -109,7 +116,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     if templates is None:
         templates = materialise(site_templates(pages))
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    matched = lookup(hosted, templates, "host", "left", spread_by="page_id, url")
+    size = total("64 + octet_length(host) + 8L * (size(recurring) + size(pervasive))")
+    if templates.selectExpr(size).first()[0] <= broadcast_bytes:
+        matched = hosted.join(F.broadcast(templates), "host", "left")
+    else:
+        matched = lookup(hosted, templates, "host", "left", spread_by="page_id, url")
     extract = column_function(_extract, "struct<text: string, template_chars: long>")
     extracted = extract(whole_text("html"), "recurring", "pervasive").alias("extracted")
     return matched.select("page_id", "url", extracted).select("page_id", "url", "extracted.*")
@@ -118,7 +129,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 def _outline(html: str) -> tuple[int, list[int]]:
     page = _Page(parse_page(html), (), ())
     keys = {node.key for node in page.nodes if _is_counted(node)}
-    return xxh3_64_intdigest(page.text().encode()) >> 1, list(keys)
+    return xxh3_64_intdigest(page.text().encode()) >> 1, sorted(keys)
 
 
 def _extract(html: str, recurring: list | None, pervasive: list | None) -> tuple[str, int]:

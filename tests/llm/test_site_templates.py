@@ -39,9 +39,9 @@ SINGLE_PAGES = {
 }
 
 
-def extract(spark, rows):
+def extract(spark, rows, **options):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
-    return site_templates.extract_main_text(with_clashes(pages))
+    return site_templates.extract_main_text(with_clashes(pages), **options)
 
 
 def test_sample_pages_give_exactly_their_articles(spark, test_data):
@@ -79,7 +79,8 @@ def test_what_a_host_repeats_goes_although_no_markup_betrays_it(cluster_like_spa
     for n in range(8):
         add(f"http://copies.example/{n}", f"<nav>{n}</nav><p>one</p><p>two</p>", "one\ntwo")
         add(f"http://versions.example/{n}", f"<article><h1>T</h1><p>a<p>{n}", f"T\na\n{n}")
-    result = extract(cluster_like_spark, [*rows, rows[0], (None, "no url", "<p>x")]).toArrow()
+    rows += [rows[0], (None, "no url", "<p>x")]
+    result = extract(cluster_like_spark, rows, broadcast_bytes=0).toArrow()
     assert rows_of(result, "page_id", "text") == in_order([*expected, expected[0], (None, "x")])
     assert rows_of(result, "page_id", "template_chars")[2] == (1, len("Wevalueyourprivacy."))
 
