@@ -32,7 +32,9 @@ SEED_WORDS = {
 
 _WORD = re.compile(r"\w+")
 _STEM_LETTERS = 5
-# The log-likelihood ratio by which a term must favour a category to enter the model
+# To enter the model, a term must multiply the odds of a category by so much, which common words
+# do not, and must do so with this log-likelihood ratio, which chance does not.
+_MIN_ODDS_RATIO = 3.0
 _MIN_EVIDENCE = 6.0
 # Positive examples are rare, and missing one costs more than a false alarm.
 _POSITIVE_WEIGHT = 2.0
@@ -175,7 +177,8 @@ def _telling_terms(
             own = f"avg(targets[{link}])"
             divergence = f"""{own} * ln({own} / {rate}D)
                 + coalesce((1 - {own}) * ln((1 - {own}) / {1 - rate}D), 0)"""
-            ratios.append(f"IF({own} > {rate}D, count(targets[{link}]) * ({divergence}), 0)")
+            least = _MIN_ODDS_RATIO * rate / (1 - rate + _MIN_ODDS_RATIO * rate)
+            ratios.append(f"IF({own} > {least}D, count(targets[{link}]) * ({divergence}), 0)")
     best = (
         sample.selectExpr("explode(terms) AS term", "targets")
         .groupBy("term")
