@@ -8,7 +8,7 @@ no article, such as adverts and comments, is recognised by its markup.
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -207,7 +207,7 @@ class _Page:
             return (index if node.tag == "table" else node.parent) in self._titled
         return node.tag in BLOCKS and node.tag not in PROSE
 
-    def _with_ancestors(self, indices: Iterator[int]) -> set[int]:
+    def _with_ancestors(self, indices: Iterable[int]) -> set[int]:
         found = set()
         for index in indices:
             while index not in found:
@@ -231,7 +231,9 @@ class _Page:
                 index in self._titled and (index in in_article or (is_bulk and not marked))
             ):
                 continue
-            if _looks_like_furniture(node) or self._is_menu(index):
+            # In source code, class names such as "comment" only set a colour.
+            is_code = nodes[node.block].tag == "pre"
+            if not is_code and (_looks_like_furniture(node) or self._is_menu(index)):
                 furniture.add(index)
         return furniture
 
@@ -274,15 +276,21 @@ class _Page:
             best = max(children, key=lambda child: weights[child] * (4 if child in headed else 1))
             if not nodes[best].tag or (nodes[best].tag in BLOCKS and not self._is_container(best)):
                 break
-            if len(children) > 1:
-                runs = (nodes[i] for i in self._walk(best, ()) if weights[i] and not nodes[i].tag)
-                leads = best in headed if main in headed else 3 * weights[best] > 2 * weights[main]
-                is_whole = leads and len({run.block for run in runs}) > 1
-                if not is_whole or not all(map(self._is_container, children)):
-                    break
+            if len(children) > 1 and not self._is_whole(best, children, headed):
+                break
             main = best
         return main
 
+    def _is_whole(self, child: int, siblings: Sequence[int], headed: Collection[int]) -> bool:
+        """Whether a child has several blocks, the headline if there is one, and enough text."""
+        nodes, weights, parent = self.nodes, self._weights, self.nodes[child].parent
+        blocks = {nodes[i].block for i in self._walk(child, ()) if weights[i] and not nodes[i].tag}
+        share = weights[child] / weights[parent]
+        loose = sum(weights[i] for i in siblings if not self._is_container(i)) / weights[parent]
+        if parent in headed:
+            return len(blocks) > 1 and child in headed and share > 0.2 and loose < 0.2
+        return len(blocks) > 1 and share > 2 / 3 and not loose
+
     def _find_template(self) -> set[int]:
         """Recurring subtrees around the article, and pervasive ones inside it."""
         nodes, main = self.nodes, self._main
@@ -292,12 +300,14 @@ class _Page:
             # Pages that share even their headline are versions of one article.
             is_version = any(nodes[index].tag == "h1" for index in inside & self._pervasive)
             return around if is_version else around | (inside & self._pervasive)
-        # Without a marked article, a recurring box between the paragraphs lies around it, too.
+        # Without a marked article, a box between the paragraphs lies around it, too, if it recurs
+        # or if the site labels it, as it does its adverts and comments.
         carriers = Counter()
         for index in self._walk(main, self._furniture):
             if not nodes[index].tag:
                 carriers[nodes[nodes[index].block].path] += self._weights[index]
         body = max(carriers, key=carriers.get, default=None)
         paragraphs = self._with_ancestors(i for i in self._walk(main, ()) if nodes[i].path == body)
-        boxes = {index for index in inside - paragraphs if self._is_container(index)}
+        labelled = self._with_ancestors(inside & self._pervasive) - self._with_ancestors([main])
+        boxes = {index for index in (inside | labelled) - paragraphs if self._is_container(index)}
         return around | (boxes - self._titled) | (inside & self._pervasive)

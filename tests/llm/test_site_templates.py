@@ -33,6 +33,9 @@ SINGLE_PAGES = {
     "<div class=post-header><h1>T</h1></div><div><p>a<p>b</div>": "T\na\nb",
     f"<div><h1>T</h1><p>{LONG}</div><div><article><p>A teaser</article></div>": f"T\n{LONG}",
     f"<table><tr><td><a href=1>Home</a><td><h1>T</h1><p>{LONG}<td><p>Offer</table>": f"T\n{LONG}",
+    f"<div><h1>T</h1><p>By Ann</div><div><p>{LONG}</div>": f"T\nBy Ann\n{LONG}",
+    f"<div><h1>T</h1><p>{LONG}</div><div>Offer</div><p>Legal": f"T\n{LONG}",
+    "<pre>x = 1 <span class=comment># one</span></pre>": "x = 1 # one",
     "<p>1 < 2 " + "<a " * 50_000: "1 < 2",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p><b>line" * 20_000: "\n".join(["line"] * 20_000),
@@ -71,7 +74,8 @@ def test_what_a_host_repeats_goes_although_no_markup_betrays_it(cluster_like_spa
 
     for n in range(30):
         body = f"<h1>Title {n}</h1><p>{prose(n, 9)}</p>{stock * (n < 9)}"
-        page = f"<div id=x{n}><p>{LONG}</p></div><div>{body}<div>Offer {n % 5}</div>{notice}</div>"
+        boxes = f"<div>Offer {n % 5}</div><div><h3>Readers say</h3><p>Remark {n}</p></div>"
+        page = f"<div id=x{n}><p>{LONG}</p></div><div>{body}{boxes}{notice}</div>"
         text = f"Title {n}\n{prose(n, 9)}" + "\nA stock sentence." * (n < 9)
         add(f"https://{('ONE', 'me@one')[n % 2]}.example:80/{n}", page, text)
         add(f"http://two.example/{n}", f"<article>{body}{notice}</article>", text)
