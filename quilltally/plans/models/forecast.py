@@ -8,7 +8,7 @@ from quilltally import codes, defaults
 from quilltally.functions.expressions import literal, named, only_if
 from quilltally.functions.jobs import ENGINE, HAS_ENGINE
 from quilltally.operators.frames import add_up, calendar, for_each
-from quilltally.periods import Period, whole_days
+from quilltally.periods import MAX_DAYS, Period
 from quilltally.sources.scratch import materialise
 from quilltally.sources.tables import Source, read_table
 
@@ -19,7 +19,7 @@ HALF_LIFE_DAYS = 56
 def _days_needed(cutoff: date, horizon_days: int) -> Period:
     if horizon_days < 1:
         raise ValueError(f"the horizon must be at least a day, got {horizon_days}")
-    return whole_days(date.min, cutoff + timedelta(days=horizon_days - 1))
+    return Period(cutoff + timedelta(days=horizon_days), MAX_DAYS, closed=False)
 
 
 def _daily_jobs(jobs: DataFrame, cutoff: date, last: date) -> DataFrame:

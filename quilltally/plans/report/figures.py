@@ -99,7 +99,8 @@ def _weighted_pages(uploads: Uploads, doc_md: DataFrame) -> DataFrame:
     if uploads.itemised is None:
         # A document has at most two rows per day then, so none is hot.
         return uploads.pages.join(weights, "docid")
-    return lookup(uploads.pages, weights, "docid", spread_by="slot, image_id")
+    itemised = uploads.new_images
+    return lookup(uploads.pages, weights, "docid", spread_by="slot, image_id", keys_like=itemised)
 
 
 def upload_growth(uploads: Uploads, doc_md: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ Schema = StructType | str
 # The partition columns of every table that holds rows per period
 PERIOD_LAYOUT = ("days", "as_of")
 
+# Spark's folder name for a null partition value
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _TINY_PARTITION_WRITERS = 8
 
 
@@ -92,9 +95,14 @@ class Store:
         """
         laid_out = rows if partition_by else rows.selectExpr("*", "0 AS part")
         layout, gather = partition_by or ["part"], gather and bool(partition_by)
-        partitions = self.files.matching("/".join([self.path(table), *(f"{n}=*" for n in layout)]))
-        with self._replacing(partitions, laid_out.drop(*layout).schema):
+        partitions = "".join(f"/{name}=*" for name in layout)
+        schema = laid_out.drop(*layout).schema
+        with self._replacing(self.files.matching(self.path(table) + partitions), schema):
             self._swap_in(table, partitioned_writer(laid_out, layout, gather))
+        if self.files.last_matching(self.path(table) + partitions) is None:
+            # Without any file, a reader could not tell the columns of an empty table.
+            folder = self.path(table) + partitions.replace("*", NULL_PARTITION)
+            no_rows(self.spark, schema).write.parquet(folder)
         logger.info("Replaced %s", self.path(table))
         return self.read(table, rows.schema)
 

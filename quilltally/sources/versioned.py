@@ -23,13 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quilltally.operators.joins import is_small, without_keys
-from quilltally.sources.store import Schema, Store, as_struct, no_rows, partitioned_writer
+from quilltally.sources.store import (
+    NULL_PARTITION,
+    Schema,
+    Store,
+    as_struct,
+    no_rows,
+    partitioned_writer,
+)
 
 logger = logging.getLogger(__name__)
 
-# Spark's folder name for a null partition value
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # The layout of a table that is always read and written whole
 _SINGLE = ("part", "0")
 
@@ -92,7 +96,7 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
-        name = f"coalesce(CAST({self._partition_value} AS STRING), '{_NULL_PARTITION}')"
+        name = f"coalesce(CAST({self._partition_value} AS STRING), '{NULL_PARTITION}')"
         return {row[0] for row in rows.selectExpr(name).distinct().collect()}
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:

@@ -14,8 +14,7 @@ from quilltally.plans.housekeeping.retention import (
 from quilltally.plans.housekeeping.unused_images import reclaimable_images
 from quilltally.plans.loading.incremental import load_new_actions
 from quilltally.sources.tables import open_tables
-from tests.support import data_files, deliver, rows_of, write_source
-from tests.test_streams import stop_after_first_table
+from tests.support import data_files, deliver, rows_of, stop_after_first_table, write_source
 
 CUTOFF = date(2024, 1, 2)
 TIMES = ["2024-01-01", "2024-01-01", "2024-01-01 23:59", "2024-01-02", None]

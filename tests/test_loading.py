@@ -66,6 +66,13 @@ def test_snapshot_replaces_its_copy_and_serves_as_a_source(spark, source, store,
         source_snapshot(spark, f"file:{snapshot}/", store.folder)
 
 
+def test_snapshot_of_empty_tables_serves_as_a_source(spark, store, new_folder):
+    source_snapshot(spark, write_source(new_folder()), store.folder)
+    snapshot, period = store.path(SNAPSHOT_FOLDER), Period(week.AS_OF, 5)
+    for rows in read_tables(spark, snapshot, "jobs", "htr", during=period):
+        assert rows_of(rows) == []
+
+
 def damage(file):
     """Make a file unreadable without changing its size or age. The damage is made up."""
     before = file.stat()

@@ -10,7 +10,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quilltally.operators.joins import probably_among
-from quilltally.sources.files import Files
 from quilltally.streaming.closed_days import daily_counters_stream, late_rows
 from quilltally.streaming.counters import (
     daily_action_counters_stream,
@@ -30,6 +29,7 @@ from tests.support import (
     deliver,
     physical_plan,
     rows_of,
+    stop_after_first_table,
     write_source,
 )
 
@@ -45,17 +45,6 @@ STREAMS = {
 }
 
 
-def stop_after_first_table(patch):
-    """Make a batch die once it has published one table, before Spark has recorded it as done."""
-    publish = Files.create_text
-
-    def publish_and_stop(*arguments):
-        publish(*arguments)
-        raise InterruptedError
-
-    patch.setattr(Files, "create_text", publish_and_stop)
-
-
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_stream_resumes_after_a_stop_in_mid_batch(spark, store, new_folder, monkeypatch, stream):
     tables, name = awkward_tables(seed=2), STREAMS[stream]
