@@ -79,9 +79,11 @@ class Encoder:
         return self._ids.take(place)
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+        """Encode the words as one text, which is faster, and part the ids where each word ends."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_ends = np.cumsum([-1, *(len(word) + 1 for word in words)])
+        cuts = np.searchsorted([end for _, end in encoding.offsets], word_ends, "right")
+        return pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(encoding.ids, pa.uint32()))
 
 
 def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Broadcast:
