@@ -258,7 +258,7 @@ def test_catching_up_makes_only_missing_and_damaged_reports(spark, source, store
     shortened.with_name(f".{shortened.name}.crc").unlink()
     (truncated,) = data_files(store.path(f"{REPORTS_TABLE}/days=1/as_of={sunday}"))
     truncated.write_bytes(truncated.read_bytes()[:100])
-    calendar = report_calendar(spark, source, store.folder)
+    calendar = report_calendar(spark, source, saturday, monday, store.folder)
     assert rows_of(calendar.where("stored"), "as_of", "days") == [(saturday, 1)]
 
     remade = catch_up(tables, saturday, monday, store)
