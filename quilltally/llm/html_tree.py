@@ -34,6 +34,8 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
+# Python refuses to read thousands of digits as a number, and eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _TAG_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -68,6 +70,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page, the root first. Text that a reader would not see is left out."""
     builder = _TreeBuilder()
+    html = _LONG_REFERENCE.sub(r"&#\1", html)
     # Browsers drop a tag that never ends. The parser would search for its end again and again.
     unfinished = _TAG_START.search(html, html.rfind(">") + 1)
     builder.feed(html[: unfinished.start()] if unfinished else html)

@@ -36,6 +36,7 @@ SINGLE_PAGES = {
     f"<div><h1>T</h1><p>By Ann</div><div><p>{LONG}</div>": f"T\nBy Ann\n{LONG}",
     f"<div><h1>T</h1><p>{LONG}</div><div>Offer</div><p>Legal": f"T\n{LONG}",
     "<pre>x = 1 <span class=comment># one</span></pre>": "x = 1 # one",
+    f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \N{REPLACEMENT CHARACTER}",
     "<p>1 < 2 " + "<a " * 50_000: "1 < 2",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p><b>line" * 20_000: "\n".join(["line"] * 20_000),
