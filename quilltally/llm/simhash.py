@@ -67,7 +67,8 @@ def drop_near_duplicates(
     key = unused_name(docs, "key")
     groups = _groups(_classes(_fingerprints(docs, shingle_words), radius))
     distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(groups.selectExpr(f"leader AS {key}"), key, "left_semi").drop(key)
+    # Spark would move a semi join below the step above, and so shuffle the texts twice.
+    return distinct.join(groups.selectExpr(f"leader AS {key}"), key).drop(key)
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from quilltally.llm import jobs, simhash
 from quilltally.operators.components import connected_components
 from tests.llm.corpus import documents, in_order, odd_rows, prose, sample_rows
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def plain_simhash(text):
@@ -85,6 +85,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(cluster_like_spark):
     docs = documents(cluster_like_spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)]", physical_plan(kept))
+    assert sum(int(columns) >= len(docs.columns) for columns in shuffled) == 1
     staying = [rows[index] for index in (0, 3, 4, 5, 8, 9, 11, 12, 14)]
     assert rows_of(kept, "doc_id", "text", "key") == in_order((*row, "extra") for row in staying)
 
