@@ -19,8 +19,9 @@ from quilltally.functions.expressions import named
 from quilltally.llm.rows import column_function, share, whole_text
 from quilltally.sources.scratch import materialise
 
+# The labelled sample has at most so many texts, whose terms take up at most so many bytes.
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 2048
+MAX_SAMPLE_BYTES = 256 << 20
 THRESHOLD = 0.5
 
 # Common English words of three kinds of abuse, for labels that say only whether a text is toxic
@@ -115,32 +116,37 @@ def fit_chain(
     categories: Sequence[str] = (*SEED_WORDS, "toxic"),
     folds: int = 3,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    max_sample_bytes: int = MAX_SAMPLE_BYTES,
 ) -> Chain:
     """Fit one link per category, in order, on ``text`` and a 0/1 column for each category.
 
-    Spark finds the ``max_terms`` terms that point most clearly to a category. The links are then
-    fitted in this process, on those terms of at most ``max_examples`` examples. Copies of a text
-    count once, and never lie in two folds. A null label leaves an example out of that link only,
-    and a category without positive examples gets a probability near 0.
+    Whole examples are drawn in the order of a hash, up to ``max_examples`` of them and up to
+    ``max_sample_bytes`` of terms, which also bounds the model. Spark finds all terms that point to
+    a category, and the links are fitted on these in this process. Copies of a text count once, and
+    never lie in two folds. A null label leaves an example out of that link only, and a category
+    without positive examples gets a probability near 0.
     """
     of_text = column_function(lambda text: list(terms(text)), "array<string>")
     targets = F.array(*(F.col(name).cast("int") for name in categories))
     # Copies, and most near copies, agree in their lowest term hashes.
     sketch = "xxhash64(slice(sort_array(transform(terms, term -> xxhash64(term))), 1, 12))"
+    size = "octet_length(array_join(terms, ' '))"
     described = materialise(
         examples.select(of_text(whole_text()).alias("terms"), targets.alias("targets")).select(
-            "*", *named(sketch=sketch, example="monotonically_increasing_id()")
+            "*", *named(sketch=sketch, bytes=size, example="monotonically_increasing_id()")
         )
     )
     chosen = materialise(
         described.groupBy("sketch", "targets")
-        .agg(*named(example="min(example)"))
+        .agg(*named(example="min(example)", bytes="min_by(bytes, example)"))
         .orderBy("sketch", "targets")
         .limit(max_examples)
+        .withColumn("bytes", F.expr("sum(bytes) OVER (ORDER BY sketch, targets)"))
+        .where(f"bytes <= {max_sample_bytes}")
+        .drop("bytes")
     )
     sample = described.join(F.broadcast(chosen.select("example")), "example")
-    vocabulary = _telling_terms(sample, chosen, len(categories), max_terms)
+    vocabulary = _telling_terms(sample, chosen, len(categories))
 
     numbers = column_function(
         lambda found: sorted(vocabulary[term] for term in vocabulary.keys() & found.split()),
@@ -167,9 +173,7 @@ def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> D
     return docs.where(probabilities[chain.categories[-1]] < threshold)
 
 
-def _telling_terms(
-    sample: DataFrame, chosen: DataFrame, links: int, max_terms: int
-) -> dict[str, int]:
+def _telling_terms(sample: DataFrame, chosen: DataFrame, links: int) -> dict[str, int]:
     rates = chosen.selectExpr(*(f"avg(targets[{link}])" for link in range(links))).first()
     ratios = ["0D"]
     for link, rate in enumerate(rates):
@@ -179,15 +183,14 @@ def _telling_terms(
                 + coalesce((1 - {own}) * ln((1 - {own}) / {1 - rate}D), 0)"""
             least = _MIN_ODDS_RATIO * rate / (1 - rate + _MIN_ODDS_RATIO * rate)
             ratios.append(f"IF({own} > {least}D, count(targets[{link}]) * ({divergence}), 0)")
-    best = (
+    telling = (
         sample.selectExpr("explode(terms) AS term", "targets")
         .groupBy("term")
         .agg(*named(examples="count(*)", evidence=f"array_max(array({', '.join(ratios)}))"))
         .where(f"examples > 1 AND evidence >= {_MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
+        .select("term")
     )
-    return {row.term: number for number, row in enumerate(best.collect())}
+    return {row.term: number for number, row in enumerate(sorted(telling.collect()))}
 
 
 def _fit_links(

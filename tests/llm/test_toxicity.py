@@ -80,3 +80,14 @@ def test_examples_are_bounded(spark):
     docs = documents(spark, [(n, "text") for n in range(50)])
     known = labels(spark, [(n, 0) for n in range(50)])
     assert toxicity.labelled_examples(docs, known, max_examples=7).count() == 7
+
+
+def test_every_telling_term_of_the_bounded_sample_gets_a_weight(spark):
+    insults = [f"{n:03x}q" for n in range(4000)]
+    draw = random.Random(0)
+    rows = [(" ".join(draw.sample(insults, 3000)), 1) for _ in range(40)]
+    rows += [(prose(n, 20), 0) for n in range(400)]
+    examples = spark.createDataFrame(rows, "text string, toxic int").coalesce(1)
+    assert toxicity.fit_chain(examples, ["toxic"]).vocabulary.keys() == set(insults)
+    # No abusive text fits into so small a sample.
+    assert not toxicity.fit_chain(examples, ["toxic"], max_sample_bytes=10_000).vocabulary
