@@ -246,8 +246,8 @@ def _local_phone(text: str, start: int, end: int, read: int) -> Parsed:
 
 def _url(text: str, start: int, end: int, read: int) -> Parsed:
     """A web address is personal if it holds a login, a profile or an identifying parameter."""
-    first, rest = _expand_left(text, start, _SCHEME, read), _URL_REST.match(text, end)
-    if first == start or not rest:
+    first = _expand_left(text, start, _SCHEME, read)
+    if first == start or not (rest := _URL_REST.match(text, end)):
         return read, []
     personal = _PERSONAL_IN_URL.search(rest[0])
     return rest.end(), [("personal_url", first, rest.end())] if personal else []

@@ -113,3 +113,9 @@ def test_redaction_keeps_every_row_and_column(spark):
     )
     assert rows_of(docs.where("doc_id = 1").select(pii.personal_data("text"))) == [([],)]
     assert rows_of(pii.redact(documents(spark, []))) == []
+
+
+def test_long_run_of_anchors_without_a_scheme_is_read_once():
+    # The address is made up for the test.
+    masked = pii.Scanner().masked("://" * 200_000 + "https://example.org/~ann")
+    assert masked == "://" * 200_000 + "[PERSONAL_URL]"
