@@ -6,6 +6,7 @@ Documents stay where they are: the tables of the search travel to them.
 """
 
 import math
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from zlib import crc32
@@ -49,6 +50,8 @@ class WuManber:
                 self._shifts[block] = min(self._shifts[block], self._span - end)
             # The first word keeps the buckets of common endings short.
             self._buckets.setdefault((block, words[0]), []).append((len(words), pattern))
+        for bucket in self._buckets.values():
+            bucket.sort()
 
     def occurrences(self, words: Sequence[bytes]) -> Iterator[tuple[int, int, bytes]]:
         """The first word, the end and the pattern of every occurrence."""
@@ -57,11 +60,23 @@ class WuManber:
             block = crc32(b" ".join(words[end - size : end])) & mask
             if not (shift := shifts[block]):
                 start = end - self._span
-                for length, pattern in self._buckets.get((block, words[start]), ()):
-                    if b" ".join(words[start : start + length]) == pattern:
-                        yield start, start + length, pattern
+                if bucket := self._buckets.get((block, words[start])):
+                    yield from self._confirmed(bucket, words, start)
             end += shift or 1
 
+    @staticmethod
+    def _confirmed(
+        bucket: Sequence[tuple[int, bytes]], words: Sequence[bytes], start: int
+    ) -> Iterator[tuple[int, int, bytes]]:
+        """Compare by bisection, since items written from one template all share a bucket."""
+        passed = 0
+        while passed < len(bucket):
+            length = bucket[passed][0]
+            passage = b" ".join(words[start : start + length])
+            if bucket[bisect(bucket, (length, passage)) - 1] == (length, passage):
+                yield start, start + length, passage
+            passed = bisect(bucket, (length + 1, b""))
+
 
 class _Search:
     """All windows of a shard. Short items get tables of their own, so they slow no others down."""

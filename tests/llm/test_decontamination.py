@@ -101,3 +101,12 @@ def test_empty_tables(spark):
     drop = decontamination.drop_contaminated
     assert drop(documents(spark, odd_rows()), benchmark(spark, [])).count() == len(odd_rows())
     assert drop(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
+
+
+def test_items_from_one_template_are_all_found_in_their_crowded_bucket():
+    asked = [b"what is %d plus one in all" % n for n in range(60_000)]
+    longer = asked[2] + b" what"
+    search = decontamination.WuManber([longer, *asked[::2]])
+    expected = [(7 * n, 7 * n + 7, asked[n]) for n in range(0, len(asked), 2)]
+    found = search.occurrences(b" ".join(asked).split())
+    assert list(found) == sorted([*expected, (14, 22, longer)])
