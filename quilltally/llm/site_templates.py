@@ -272,24 +272,35 @@ class _Page:
     def _descend(self, headed: Collection[int]) -> int:
         """Go down from the root, giving up siblings only for a child that is a whole article."""
         nodes, weights, main = self.nodes, self._weights, 0
+        composite = self._with_several_blocks()
         while children := [i for i in self._walk(main, range(len(nodes))) if weights[i]]:
             best = max(children, key=lambda child: weights[child] * (4 if child in headed else 1))
             if not nodes[best].tag or (nodes[best].tag in BLOCKS and not self._is_container(best)):
                 break
-            if len(children) > 1 and not self._is_whole(best, children, headed):
+            is_whole = best in composite and self._is_whole(best, children, headed)
+            if len(children) > 1 and not is_whole:
                 break
             main = best
         return main
 
+    def _with_several_blocks(self) -> set[int]:
+        """The elements whose text lies in more than one block, found in one pass upward."""
+        nodes, forks = self.nodes, []
+        block = {i: node.block for i, node in enumerate(nodes) if self._weights[i] and not node.tag}
+        for index in range(len(nodes) - 1, 0, -1):
+            parent = nodes[index].parent
+            if index in block and block.setdefault(parent, block[index]) != block[index]:
+                forks.append(parent)
+        return self._with_ancestors(forks)
+
     def _is_whole(self, child: int, siblings: Sequence[int], headed: Collection[int]) -> bool:
-        """Whether a child has several blocks, the headline if there is one, and enough text."""
-        nodes, weights, parent = self.nodes, self._weights, self.nodes[child].parent
-        blocks = {nodes[i].block for i in self._walk(child, ()) if weights[i] and not nodes[i].tag}
+        """Whether a child has the headline, if there is one, and enough of the text."""
+        weights, parent = self._weights, self.nodes[child].parent
         share = weights[child] / weights[parent]
         loose = sum(weights[i] for i in siblings if not self._is_container(i)) / weights[parent]
         if parent in headed:
-            return len(blocks) > 1 and child in headed and share > 0.2 and loose < 0.2
-        return len(blocks) > 1 and share > 2 / 3 and not loose
+            return child in headed and share > 0.2 and loose < 0.2
+        return share > 2 / 3 and not loose
 
     def _find_template(self) -> set[int]:
         """Recurring subtrees around the article, and pervasive ones inside it."""

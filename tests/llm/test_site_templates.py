@@ -109,3 +109,11 @@ def test_any_markup_gives_a_well_formed_tree(page):
     nodes = parse_page(page)
     for index, node in enumerate(nodes[1:], start=1):
         assert node.parent < index < node.end <= nodes[node.parent].end
+
+
+def test_article_is_found_below_very_many_wrappers_with_text_of_their_own(spark):
+    article = "<h1>Title</h1><p>First words.</p><p>Second words.</p>"
+    html = "<div>" * 30_000 + article + "</div><div>x</div>" * 30_000
+    page = spark.createDataFrame([(1, None, html)], "page_id long, url string, html string")
+    extracted = site_templates.extract_main_text(page.coalesce(1))
+    assert rows_of(extracted, "text") == [("Title\nFirst words.\nSecond words.",)]
