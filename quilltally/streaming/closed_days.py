@@ -44,7 +44,8 @@ _COUNTERS = {
     "actions": _Counters(
         {"save_actions": f"int({IS_SAVE})"}, "least(time, loaded_at)", only_if(IS_LOGIN, "user_id")
     ),
-    "jobs": _Counters(JOB_FLAGS, "started"),
+    # Jobs carry no time of delivery, so theirs is held against the present.
+    "jobs": _Counters(JOB_FLAGS, only_if("started <= localtimestamp()", "started")),
 }
 
 

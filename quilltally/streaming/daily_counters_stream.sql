@@ -4,7 +4,8 @@ WITH days AS (
                         FROM actions WHERE time IS NOT NULL)
     UNION
     SELECT started::DATE FROM jobs
-    WHERE started::DATE < (SELECT (max(started) - INTERVAL 24 HOUR)::DATE FROM jobs)
+    WHERE started::DATE < (SELECT (max(started) - INTERVAL 24 HOUR)::DATE
+                           FROM jobs WHERE started <= localtimestamp)
 ), of_actions AS (
     SELECT day,
            count(DISTINCT user_id) FILTER (type_id = 2) AS active_users,
@@ -24,7 +25,8 @@ WITH days AS (
            count(*) FILTER (module_name = 'CITlabHtrAppModule') AS htr_jobs,
            count(*) FILTER (module_name = 'KwsModule') AS keyword_searches
     FROM days LEFT JOIN jobs ON day = started::DATE
-    WHERE day < (SELECT (max(started) - INTERVAL 24 HOUR)::DATE FROM jobs)
+    WHERE day < (SELECT (max(started) - INTERVAL 24 HOUR)::DATE
+                 FROM jobs WHERE started <= localtimestamp)
     GROUP BY day
 )
 FROM of_actions FULL JOIN of_jobs USING (day)

@@ -208,6 +208,20 @@ def test_day_is_published_once_and_later_rows_are_set_aside(spark, store, new_fo
     assert rows_of(late_rows(store, "actions").read(), "user_id") == [(3,)]
 
 
+def test_job_dated_in_the_future_closes_no_day(spark, store, new_folder):
+    def published():
+        days = daily_counters_stream(spark, source, store.folder, tables=["jobs"])
+        return rows_of(days, "day", "jobs_started")
+
+    jobs = [{"jobid": 1, "started": "2024-01-01 09:00"}, {"jobid": 2, "started": "9999-01-01"}]
+    source = write_source(new_folder(), jobs=jobs)
+    assert published() == []
+    jobs = [{"jobid": 3, "started": "2024-01-01 10:00"}, {"jobid": 4, "started": "2024-01-03"}]
+    deliver(source, "jobs", jobs)
+    assert published() == [(date(2024, 1, 1), 2)]
+    assert late_rows(store, "jobs").read().isEmpty()
+
+
 @pytest.mark.parametrize("files_per_batch", [1, None])
 def test_published_and_late_saves_add_up_despite_stops(
     spark, store, new_folder, monkeypatch, files_per_batch
