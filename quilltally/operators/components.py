@@ -4,6 +4,9 @@ The method is the alternation of "large star" and "small star" steps of Kiveris
 Components in MapReduce and Beyond* (2014). It never adds edges, and the number of steps grows with
 the logarithm of a chain's length. After each step, every task also joins up what is connected
 among its own edges, which saves steps whenever linked edges meet in a task.
+
+No join here is a broadcast. Both sides grow with the graph, and Spark judges a written copy by its
+compressed size, so it would send many times its threshold through the driver, at every step.
 """
 
 import logging
@@ -45,7 +48,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     )
     # The members of a token are tied to its hub, not to each other.
     edges = (
-        lookup(pairs, hubs, "token", spread_by="member")
+        lookup(pairs, hubs, "token", spread_by="member", may_broadcast=False)
         .where("member != hub")
         .selectExpr("member AS node", "hub")
         .distinct()
@@ -66,7 +69,8 @@ def linked_groups(links: DataFrame) -> DataFrame:
     groups = members.groupBy("leader").agg(
         *named(members="count(*)", tokens="sum(tokens)", weight="sum(weight)")
     )
-    return lookup(members.select("member", "leader"), groups, "leader", spread_by="member")
+    leaders = members.select("member", "leader")
+    return lookup(leaders, groups, "leader", spread_by="member", may_broadcast=False)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -91,13 +95,13 @@ def _lowest_hubs(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own lowest hub."""
     onward = _lowest_hubs(edges).withColumnRenamed("node", "hub")
-    moved = lookup(edges, onward, "hub", "left", spread_by="node")
+    moved = lookup(edges, onward, "hub", "left", spread_by="node", may_broadcast=False)
     return moved.selectExpr("node", "coalesce(lowest, hub) AS hub")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its lowest hub, and tie its other hubs to that one."""
-    both = lookup(edges, _lowest_hubs(edges), "node", spread_by="hub")
+    both = lookup(edges, _lowest_hubs(edges), "node", spread_by="hub", may_broadcast=False)
     return both.selectExpr("IF(hub = lowest, node, hub) AS node", "lowest AS hub")
 
 

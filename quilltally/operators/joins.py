@@ -21,6 +21,7 @@ def lookup(
     *,
     spread_by: str,
     keys_like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has few rows per key. The result is that of ``join``.
 
@@ -34,14 +35,20 @@ def lookup(
         spread_by: Columns of ``facts`` that differ between the rows of one key, such as a row id.
         keys_like: A frame whose keys are distributed like those of ``facts`` and that is cheaper
             to read, usually the table that ``facts`` derives from.
+        may_broadcast: If false, both sides are shuffled whatever their estimated size, so neither
+            passes through the driver. Hot keys are then salted unless ``facts`` is small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(dimension) or is_small(facts):
-        return facts.join(dimension, keys, how)
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side if may_broadcast else side.hint("merge")
+
+    if (may_broadcast and is_small(dimension)) or is_small(facts):
+        return facts.join(hinted(dimension), keys, how)
 
     draws = hot_key_draws(facts if keys_like is None else keys_like, keys)
     if not draws:
-        return facts.join(dimension, keys, how)
+        return facts.join(hinted(dimension), keys, how)
 
     def salts(columns: Sequence[str]) -> str:
         return f"IF({is_hot(columns, draws)}, {_salts_per_hot_key(facts)}, 1)"
@@ -50,7 +57,7 @@ def lookup(
     like_facts = [f"try_cast({key} AS {facts.schema[key].dataType.simpleString()})" for key in keys]
     salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts(keys)})) AS _salt")
     repeated = dimension.selectExpr("*", f"explode(sequence(0, {salts(like_facts)} - 1)) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(hinted(repeated), [*keys, "_salt"], how).drop("_salt")
 
 
 def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

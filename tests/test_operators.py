@@ -73,6 +73,22 @@ def test_lookup_leaves_a_small_dimension_to_a_broadcast(spark):
     assert "_salt" not in physical_plan(found)
 
 
+@pytest.mark.parametrize("hot_key", ["7", "id % 5000"])
+def test_lookup_without_a_broadcast_stays_balanced(spark, hot_key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    facts = skewed_rows(session, hot_key)
+    dimension = session.range(5000).selectExpr("id AS key", "id AS detail")
+    plain = facts.join(dimension, "key")
+    assert "BroadcastHashJoin" in physical_plan(plain)
+    found = lookup(facts, dimension, "key", spread_by="id", may_broadcast=False)
+    assert "Broadcast" not in physical_plan(found)
+    assert largest_task_share(found, "detail") < 0.1
+    assert rows_of(found) == rows_of(plain)
+
+
 @pytest.mark.parametrize("groups", [["hot"] * 4 + [None] * 2 + ["rare"], [*map(str, range(400))]])
 def test_measures_along_groups_equal_brute_force(spark, groups):
     chance = random.Random(1)
@@ -200,3 +216,21 @@ def test_groups_count_their_members_tokens_and_weight(spark):
         ("\uff5a", "\uff5a", 2, 2, 10),
         ("\U0001d4c6", "\uff5a", 2, 2, 10),
     ]
+
+
+def test_groups_are_found_without_a_broadcast(spark):
+    session = spark.newSession()
+    # Any broadcast fails, also one that adaptive execution chooses while a step runs.
+    session.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chain = [f"name{n:02d}" for n in range(16)]
+    links = frame(
+        session,
+        member=[*chain, *chain, "alone"],
+        token=[*range(16), *range(1, 17), 99],
+        weight=[1] * 33,
+    )
+    assert rows_of(linked_groups(links), "member", "leader", "members", "tokens", "weight") == [
+        ("alone", "alone", 1, 1, 1),
+        *((name, "name00", 16, 17, 32) for name in chain),
+    ]
